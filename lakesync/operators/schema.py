@@ -1,0 +1,115 @@
+"""Fitting rows to a table's schema by column name, and widening a schema for new columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    MapType,
+    NullType,
+    StructField,
+    StructType,
+)
+
+from lakesync.errors import SchemaError
+from lakesync.functions.columns import column, quote
+
+# The decimal digits that each whole-number type can need.
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+_EXACT_IN_DOUBLE = {"tinyint", "smallint", "int", "float"}
+
+
+def align_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in the order and types of ``schema``. Missing columns are null; unknown ones fail."""
+    unknown = [name for name in rows.columns if name not in schema.names]
+    if unknown:
+        raise SchemaError(f"the table has no column {', '.join(unknown)}; it has {schema.names}")
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    return select_as(rows, schema)
+
+
+def select_as(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """The given fields of ``rows``, cast to their types, or null where ``rows`` lacks them."""
+    return rows.select(*(_fitted(rows, field) for field in fields))
+
+
+def _fitted(rows: DataFrame, field: StructField) -> Column | str:
+    wanted = StructType([field]).toNullable()[0].dataType
+    if field.name not in rows.columns:
+        return F.lit(None).cast(wanted).alias(field.name)
+    found = rows.schema[field.name].dataType
+    if found.simpleString() == wanted.simpleString():
+        return quote(field.name)
+    return _cast_by_name(column(field.name), found, wanted).alias(field.name)
+
+
+def _cast_by_name(value: Column, found: DataType, wanted: DataType) -> Column:
+    """A cast that matches the fields of structs by name; Spark's own goes by position."""
+    if found.simpleString() == wanted.simpleString():
+        return value
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        members = [
+            _cast_by_name(value[field.name], found[field.name].dataType, field.dataType)
+            if field.name in found.names
+            else F.lit(None)
+            for field in wanted
+        ]
+        value = F.when(value.isNotNull(), F.struct(*members))
+    elif isinstance(found, ArrayType) and isinstance(wanted, ArrayType):
+        types = found.elementType, wanted.elementType
+        value = F.transform(value, lambda element: _cast_by_name(element, *types))
+    elif isinstance(found, MapType) and isinstance(wanted, MapType):
+        types = found.valueType, wanted.valueType
+        value = F.transform_values(value, lambda _, entry: _cast_by_name(entry, *types))
+    return value.cast(wanted)
+
+
+def merge_schemas(table: StructType, incoming: StructType) -> StructType:
+    """``table`` followed by the columns that only ``incoming`` has.
+
+    Existing columns keep their place and type. Raises :class:`SchemaError` if one of them cannot
+    hold every value of its incoming type.
+    """
+    spelling = {name.lower(): name for name in table.names}
+    added = []
+    for field in incoming:
+        if field.name.lower() not in spelling:
+            added.append(field)
+        elif field.name not in table.names:
+            raise SchemaError(f"{field.name} and {spelling[field.name.lower()]} differ only in case")
+        elif not can_hold(table[field.name].dataType, field.dataType):
+            raise SchemaError(
+                f"column {field.name} is {table[field.name].dataType.simpleString()}"
+                f" and cannot take {field.dataType.simpleString()}"
+            )
+    return StructType([*table, *added]).toNullable()
+
+
+def can_hold(stored: DataType, incoming: DataType) -> bool:
+    """Whether every value of the ``incoming`` type fits the ``stored`` type without loss."""
+    stored_name, incoming_name = stored.simpleString(), incoming.simpleString()
+    if stored_name == incoming_name or isinstance(incoming, NullType):
+        return True
+    if stored_name in _DIGITS and incoming_name in _DIGITS:
+        return _DIGITS[stored_name] >= _DIGITS[incoming_name]
+    if isinstance(stored, DecimalType) and incoming_name in _DIGITS:
+        return stored.precision - stored.scale >= _DIGITS[incoming_name]
+    if type(stored) is not type(incoming):
+        return stored_name == "double" and incoming_name in _EXACT_IN_DOUBLE
+    if isinstance(stored, DecimalType):
+        return 0 <= stored.scale - incoming.scale <= stored.precision - incoming.precision
+    if isinstance(stored, ArrayType):
+        return can_hold(stored.elementType, incoming.elementType)
+    if isinstance(stored, MapType):
+        keys_fit = can_hold(stored.keyType, incoming.keyType)
+        return keys_fit and can_hold(stored.valueType, incoming.valueType)
+    return isinstance(stored, StructType) and all(
+        field.name in stored.names and can_hold(stored[field.name].dataType, field.dataType)
+        for field in incoming
+    )
