@@ -20,7 +20,7 @@ SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
 
-# Frequency sketches are merged in this many groups first, so no task merges those of all tasks.
+# Frequency sketches are merged in this many groups, so that no task merges those of all tasks.
 _MERGE_GROUPS = 256
 
 
@@ -62,19 +62,16 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The values of ``key`` that hold at least ``share`` of its non-null rows.
 
     Returns each with its ``estimated_rows`` and the exact ``total_rows``. No such value is missed,
-    and none with less than half that share is listed: the sketch is sized so that its error stays
-    below a quarter of the share, and the threshold lies at three quarters.
+    and none with less than half that share is listed: the sketches are sized so that their joint
+    error stays below a quarter of the share, and the threshold lies at three quarters.
     """
-    tracked = ceil(20 / share)
+    most_frequent = f"approx_top_k({quote(key)}, {ceil(10 / share)}, {ceil(20 / share)})"
     groups = with_filled_key(rows, [key]).withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-    sketches = groups.groupBy("_group").agg(
-        F.expr(f"approx_top_k_accumulate({quote(key)}, {tracked}) AS sketch"), F.count("*").alias("counted")
-    )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(counted) AS total_rows")
-    frequent = merged.where("total_rows > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))", "total_rows"
-    )
-    return frequent.where(F.col("count") >= 0.75 * share * F.col("total_rows")).toDF(key, "estimated_rows", "total_rows")
+    sketches = groups.groupBy("_group").agg(F.expr(most_frequent).alias("items"), F.count("*").alias("counted"))
+    # This window has no partitions, but it sees only one row per group of tasks.
+    items = sketches.selectExpr("items", "sum(counted) OVER () AS total_rows").selectExpr("inline(items)", "total_rows")
+    estimates = items.groupBy("item").agg(F.sum("count"), F.max("total_rows")).toDF(key, "estimated_rows", "total_rows")
+    return estimates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
 
 
 def extract_overlaps(extracts: DataFrame, key: Key, time_column: str) -> DataFrame:
