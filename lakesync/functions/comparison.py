@@ -69,12 +69,15 @@ def rows_differ(fields: Sequence[StructField], left: str, right: str, null_safe:
 
     Without ``null_safe``, a change to or from null does not count, as with SQL's ``<>``.
     """
-    if null_safe:
-        return ~row_image(fields, left).eqNullSafe(row_image(fields, right))
-    return any_of(
-        values_differ(column(field.name, left), column(field.name, right), field.dataType, False)
+    test = "NOT {} <=> {}" if null_safe else "{} != {}"
+    plain = [field.name for field in fields if is_orderable(field.dataType)]
+    tests = [test.format(quote(name, left), quote(name, right)) for name in plain]
+    converted = [
+        values_differ(column(field.name, left), column(field.name, right), field.dataType, null_safe)
         for field in fields
-    )
+        if field.name not in plain
+    ]
+    return any_of([F.expr(" OR ".join(tests) or "false"), *converted])
 
 
 def row_hash(fields: Sequence[StructField], seed: int = 0) -> Column:

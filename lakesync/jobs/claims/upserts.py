@@ -12,9 +12,10 @@ from lakesync.jobs.tables import CLAIM_KEY, CLASS_KEY, CUSTOMER_KEY, RUN_TIME
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.diff import change_feed
 from lakesync.operators.hard_delete import audit_on_delete, audit_on_insert, audit_on_update
-from lakesync.operators.joins import lookup, mark_found, union_all
+from lakesync.operators.joins import union_all
 from lakesync.operators.merge import when_matched, when_not_matched, when_not_matched_by_source
 from lakesync.operators.reconcile import group_totals, updated_totals
+from lakesync.operators.skew import find_hot_keys, lookup, mark_found
 from lakesync.operators.validation import OK, VERDICT, judge_further, judge_keys
 from lakesync.plans.edits import merge_into, overwrite_merging_schema
 from lakesync.plans.incremental import upsert_load, watermark_load
@@ -89,13 +90,15 @@ def validated_class_load(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     workspace = Workspace(spark, data_dir, work_dir)
     classes = workspace.input("claim_classes")
-    rows = mark_found(judge_keys(classes, CLASS_KEY), workspace.input("claims"), CLAIM_KEY, "has_claim")
+    rows = judge_keys(classes, CLASS_KEY)
+    rows = mark_found(rows, workspace.input("claims"), find_hot_keys(classes, CLAIM_KEY), "has_claim")
+    rows = lookup(rows, workspace.input("class_codes"), find_hot_keys(classes, "class_code"))
     faults = {
         "unknown_claim": ~F.col("has_claim"),
         "unknown_code": F.isnull("is_active"),
         "retired_code": ~F.col("is_active"),
     }
-    judged = judge_further(lookup(rows, workspace.input("class_codes"), "class_code"), faults)
+    judged = judge_further(rows, faults)
 
     curated, quarantine = workspace.table("claim_classes_curated"), workspace.table("claim_classes_quarantine")
     columns = [*classes.columns, "class_group"]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lakesync.functions.columns import Key, key_columns, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import INSERTED_TIME, UPDATED_TIME, audit_on_update
-from lakesync.operators.joins import mark_found, union_all
+from lakesync.operators.joins import union_all
 from lakesync.operators.keys import earliest_by_key, latest_by_key
 from lakesync.operators.schema import select_as
+from lakesync.operators.skew import mark_found
 from lakesync.operators.timeline import Timeline
 
 DROPPED_ROWS = "dropped_rows"
@@ -44,9 +45,9 @@ def distinct_deletions(deleted_rows: DataFrame, key: Key) -> DataFrame:
 
 def describe_deletions(deletions: DataFrame, stage: DataFrame, key: Key) -> DataFrame:
     """Distinct deletions with their ``deletion_no`` within the key, and whether it is ``back_in_stage``."""
-    numbered = Timeline(deletions, key, [INSERTED_TIME]).with_number(deletions, "deletion_no")
-    numbered = numbered.select(*quoted(deletions.columns), "deletion_no")
-    return mark_found(numbered, stage, key, "back_in_stage")
+    timeline = Timeline(deletions, key, [INSERTED_TIME])
+    numbered = timeline.with_number(deletions, "deletion_no").select(*quoted(deletions.columns), "deletion_no")
+    return mark_found(numbered, stage, timeline.hot_keys, "back_in_stage")
 
 
 def size_by_day(stage: DataFrame, deleted_rows: DataFrame, key: Key) -> DataFrame:

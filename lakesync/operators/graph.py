@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import other_columns, quote, quoted
-from lakesync.operators.joins import lookup
+from lakesync.operators.skew import find_hot_keys, lookup
 from lakesync.sources.scratch import Scratch, materialize
 
 # The most links that one task holds in memory while it labels them.
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 100_000
 
 _JUMPS_PER_PASS = 3
 
@@ -44,14 +44,13 @@ def descendants(rows: DataFrame, node: str, parent: str, is_root: str) -> DataFr
         arrived = 0
         while measured["underway"] and measured["arrived"] > arrived:
             arrived = measured["arrived"]
-            jumps = state.toDF("ancestor", "_next", "_further", "_arrives")
             moving = state.where("NOT arrived")
+            hot, reach = find_hot_keys(moving, "ancestor"), state
             for _ in range(_JUMPS_PER_PASS):
-                moving = lookup(moving, jumps, "ancestor", "inner").selectExpr(
-                    "node", "_next AS ancestor", "depth + _further AS depth", "_arrives AS arrived"
-                )
-            advanced = state.where("arrived").union(moving).hint("rebalance")
-            state, measured = scratch.save(advanced, **counts)
+                jumps = reach.toDF("ancestor", "_next", "_further", "_arrives")
+                moved = lookup(moving, jumps, hot, "inner").selectExpr("node", "_next", "depth + _further", "_arrives")
+                reach = state.where("arrived").union(moved)
+            state, measured = scratch.save(reach.hint("rebalance"), **counts)
         return materialize(state.where("arrived").drop("arrived").toDF(node, "root", "depth"))
 
 
@@ -91,7 +90,9 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
             )
             labels = scratch.save(labels).rows
             contractions.append(labels)
-            ends = lookup(lookup(links, labels.toDF("a", "_a"), "a"), labels.toDF("b", "_b"), "b")
+            ends = links
+            for end in ("a", "b"):
+                ends = lookup(ends, labels.toDF(end, f"_{end}"), find_hot_keys(links, end))
             remaining = ends.where("_a != _b").selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b")
             links, measured = scratch.save(remaining.distinct(), **size)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.columns import column, quote
 from lakesync.operators.graph import connected_groups, links_by_shared_value
-from lakesync.operators.joins import lookup
 from lakesync.operators.keys import with_filled_key
+from lakesync.operators.skew import lookup
 from lakesync.operators.soft_delete import live_rows
 from lakesync.sources.scratch import materialize
 
@@ -42,8 +42,10 @@ def rekeyed_rows(source: DataFrame, target: DataFrame, key: str, identity: Seque
     names = [f"_{number}" for number in range(len(identity))]
 
     def only_in(rows: DataFrame, other: DataFrame, role: str) -> DataFrame:
-        described = with_filled_key(rows.select(column(key), *identity).toDF(role, *names), [role, *names])
-        return lookup(described, other.select(column(key).alias(role)).distinct(), role, "left_anti")
+        unmatched = lookup(rows, other.select(quote(key)).distinct(), [key], "left_anti")
+        # Exploding keeps the null test, and with it the costly expressions, behind the anti join.
+        described = unmatched.select(quote(key), F.inline(F.array(F.struct(*identity))))
+        return with_filled_key(described.toDF(role, *names), [role, *names])
 
     vanished = only_in(live_rows(target), source, "old_key")
     arrived = only_in(source, target, "new_key").distinct()

@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, column, key_columns, quote
+from lakesync.functions.columns import Key, key_columns, quote
 
 SOURCE = "source"
 TARGET = "target"
 
 _PRESENT = "_present"
-_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 def pair_by_key(source: DataFrame, target: DataFrame, key: Key, how: str = "full") -> DataFrame:
@@ -40,24 +39,6 @@ def paired_key(key: Key) -> list[Column]:
     return [F.coalesce(quote(n, TARGET), quote(n, SOURCE)).alias(n) for n in key_columns(key)]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key or null may be very common, to a table with unique keys.
-
-    Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution spreads
-    each hot key over many tasks, but it does so only for a join that shares its shuffle with no
-    aggregation before or after it. ``coalesce`` with no effective limit moves no data and ends
-    that sharing, so the join can always be split.
-    """
-    unshared = table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
-    return rows.join(unshared, key_columns(key), how).coalesce(_ANY_NUMBER_OF_PARTITIONS)
-
-
-def mark_found(rows: DataFrame, others: DataFrame, key: Key, name: str) -> DataFrame:
-    """``rows`` with a column ``name`` that says whether ``others`` holds the row's key."""
-    keys = others.select(*map(quote, key_columns(key))).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, keys, key).withColumn(name, column(name).isNotNull())
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

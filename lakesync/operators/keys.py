@@ -22,7 +22,7 @@ from lakesync.functions.columns import (
     require_columns,
 )
 from lakesync.functions.comparison import is_orderable, row_image
-from lakesync.operators.joins import lookup
+from lakesync.operators.skew import lookup
 
 ROW_COUNT = "_row_count"
 CONFLICT = "_conflict"

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from lakesync.functions.columns import column, fields_of, quote, quoted
 from lakesync.functions.comparison import row_hash
 from lakesync.operators.graph import connected_groups, links_by_shared_value
-from lakesync.operators.joins import lookup, union_all
+from lakesync.operators.joins import union_all
 from lakesync.operators.keys import group_equal_rows, with_filled_key
+from lakesync.operators.skew import find_hot_keys, lookup
 from lakesync.sources.scratch import materialize
 
 # For each column, the forms in which it is compared, from the strictest to the loosest.
@@ -132,7 +133,7 @@ def resolve_people(records: DataFrame, key: str, model: MatchModel, probability:
     agreeing = (
         F.when(F.expr(_agrees(name, len(weights) - 2, "_main")), name) for name, weights in model.weights.items()
     )
-    return union_all([lookup(linked, mains, "group"), alone]).select(
+    return union_all([lookup(linked, mains, find_hot_keys(groups, "group")), alone]).select(
         *quoted(names),
         "in_source",
         "in_target",

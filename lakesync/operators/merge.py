@@ -167,9 +167,10 @@ def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Seq
     actions = " ".join(f"WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
     action = F.expr(f"CASE _clause {actions} ELSE '{UNCHANGED}' END")
     kept = F.when(in_target(), action != DELETE).otherwise(action == INSERT)
+    # Exploding has the clause chosen once; Spark would copy a plain column into every later filter.
     return (
         pair_by_key(prepared, target, key)
-        .withColumn("_clause", chosen)
+        .withColumn("_clause", F.explode(F.array(chosen)))
         .select(*map(merged, target.columns), action.alias(ACTION), kept.alias(KEPT), ROW_COUNT)
     )
 

@@ -18,17 +18,15 @@ from pyspark.sql.types import ArrayType
 from lakesync.functions.columns import Key, key_columns, quoted
 from lakesync.functions.comparison import EXACT_JSON
 from lakesync.operators.keys import distinct_rows
+from lakesync.operators.skew import SAMPLES_PER_SEGMENT, find_hot_keys, segment_rows
 
 PREVIOUS = "_previous"
 FOLLOWING = "_following"
 
-# The session setting for the least number of rows worth a segment of their own, and its default.
-SEGMENT_ROWS_SETTING = "spark.lakesync.segmentRows"
-SEGMENT_ROWS = 50_000
-
-# Together these bound the sample and the list of cuts, whatever the size of the input.
+# This bounds the sample and the list of cuts, whatever the size of the input.
 MAX_SEGMENTS = 32_768
-SAMPLES_PER_SEGMENT = 16
+
+_SEGMENT = 16
 
 _SEGMENT = "_segment"
 
@@ -36,17 +34,16 @@ _SEGMENT = "_segment"
 class Timeline:
     """The rows of each non-null ``key`` in the order of ``order_by``.
 
-    ``like`` is counted and sampled once, reading only those columns. It need only be distributed
-    like the rows passed to the methods, so it can be their input before any costly step.
+    ``like`` is sampled, reading only those columns. It need only be distributed like the
+    rows passed to the methods, so it can be their input before any costly step.
     """
 
     def __init__(self, like: DataFrame, key: Key, order_by: Sequence[str]):
         self._key = key_columns(key)
         self._position = F.struct(*quoted([*self._key, *order_by]))
-        self._key_hash = f"xxhash64({', '.join(quoted(self._key))})"
-        cuts = self._choose_cuts(like)
-        self._hot_hashes = sorted({key_hash for key_hash, _ in cuts})
-        self._cuts = sorted({cut for _, cut in cuts})
+        self.hot_keys = find_hot_keys(like, key)
+        cuts = self._choose_cuts(like) if self.hot_keys else []
+        self._cuts = sorted(set(cuts))
         self.has_mass_repeats = len(self._cuts) < len(cuts)
         self._segment_key = [*self._key, _SEGMENT] if cuts else self._key
         self._within_segment = Window.partitionBy(*quoted(self._segment_key)).orderBy(*quoted(order_by))
@@ -113,26 +110,14 @@ class Timeline:
         joined = result.join(carried, self._segment_key, "left")
         return joined.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0))).drop("_carry")
 
-    def _choose_cuts(self, like: DataFrame) -> list[tuple[int, str]]:
-        """Key hash and position, as JSON, of evenly spaced sample rows of each large key."""
-        settings = like.sparkSession.conf
-        total = like.count()
-        segment_rows = max(int(settings.get(SEGMENT_ROWS_SETTING, str(SEGMENT_ROWS))), total // MAX_SEGMENTS)
-        if total < 2 * segment_rows:
-            return []
-        spacing = min(SAMPLES_PER_SEGMENT, segment_rows)
-        fraction = spacing / segment_rows
-        partition_rows = total / int(settings.get("spark.sql.shuffle.partitions"))
-        sample = like.select(F.expr(f"{self._key_hash} AS hash"), self._position.alias("position"))
-        cuts = (
-            sample.sample(fraction, seed=0)
-            .groupBy("hash")
-            .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-            .where(F.size("positions") > max(spacing, partition_rows * fraction))
-            .select("hash", F.posexplode("positions"))
-            .where(f"pos > 0 AND pos % {spacing} = 0")
-        )
-        return [tuple(row) for row in cuts.select("hash", F.to_json("col", EXACT_JSON)).collect()]
+    def _choose_cuts(self, like: DataFrame) -> list[str]:
+        """The positions, as JSON, of evenly spaced rows in a sample of the hot keys."""
+        size = max(segment_rows(like.sparkSession), self.hot_keys.total_rows // MAX_SEGMENTS)
+        spacing = min(SAMPLES_PER_SEGMENT, size)
+        sample = like.where(self.hot_keys.is_hot()).select(self._position.alias("position"))
+        ordered = sample.sample(spacing / size, seed=0).agg(F.sort_array(F.collect_list("position")).alias("all"))
+        cuts = ordered.select(F.posexplode("all")).where(f"pos > 0 AND pos % {spacing} = 0")
+        return [row[0] for row in cuts.select(F.to_json("col", EXACT_JSON)).collect()]
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Give each row of a large key the number of cuts at or before it, by binary search."""
@@ -146,14 +131,11 @@ class Timeline:
             return F.when(F.get(cuts, passed + step - 1) <= self._position, passed + step).otherwise(passed)
 
         number = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumn(_SEGMENT, F.when(self._is_hot(), number).otherwise(0))
+        return rows.withColumn(_SEGMENT, F.when(self.hot_keys.is_hot(), number).otherwise(0))
 
     def _summaries(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        segments = rows.where(self._is_hot()).groupBy(*quoted(self._segment_key))
+        segments = rows.where(self.hot_keys.is_hot()).groupBy(*quoted(self._segment_key))
         return segments.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
     def _earlier_segments(self) -> WindowSpec:
         return self._across_segments.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _is_hot(self) -> Column:
-        return F.expr(f"{self._key_hash} IN ({', '.join(f'{value}L' for value in self._hot_hashes)})")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, any_null, key_columns, quoted
-from lakesync.operators.joins import lookup
 from lakesync.operators.keys import CONFLICTING_KEY, NULL_KEY, distinct_rows, with_filled_key
+from lakesync.operators.skew import find_hot_keys, lookup
 from lakesync.operators.soft_delete import IS_DELETED, UPDATED_TIME
 
 VERDICT = "verdict"
@@ -22,7 +22,7 @@ def judge_keys(rows: DataFrame, key: Key) -> DataFrame:
     distinct = distinct_rows(rows)
     sizes = with_filled_key(distinct, key).groupBy(*quoted(key)).agg(F.count("*").alias("_versions"))
     verdict = F.when(any_null(key), NULL_KEY).when(F.isnotnull("_versions"), CONFLICTING_KEY).otherwise(OK)
-    judged = lookup(distinct, sizes.where("_versions > 1"), key)
+    judged = lookup(distinct, sizes.where("_versions > 1"), find_hot_keys(rows, key))
     return judged.select(*quoted(rows.columns), verdict.alias(VERDICT))
 
 

@@ -14,7 +14,7 @@ from lakesync.operators import hard_delete, soft_delete
 from lakesync.operators.deleted_rows import DROPPED_ROWS, distinct_deletions, rows_to_undelete
 from lakesync.operators.dml import delete_where, update_where
 from lakesync.operators.graph import descendants
-from lakesync.operators.joins import mark_found
+from lakesync.operators.skew import mark_found
 from lakesync.plans.loads import DELETED_ROWS
 from lakesync.plans.runs import restartable_run
 from lakesync.sources.storage import read_parquet

@@ -18,7 +18,7 @@ from lakesync.operators.feed import (
     keyed_changes,
     validity_periods,
 )
-from lakesync.operators.joins import lookup, mark_found
+from lakesync.operators.skew import lookup, mark_found
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table, Version, files_of
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied

@@ -18,9 +18,9 @@ from lakesync.operators.feed import (
     FEED_ORDER,
     keyed_changes,
 )
-from lakesync.operators.joins import lookup
 from lakesync.operators.keys import latest_by_key
 from lakesync.operators.schema import align_columns, merge_schemas
+from lakesync.operators.skew import lookup
 from lakesync.sources.table import Table
 from lakesync.streaming.base import TableStream
 from lakesync.streaming.state import FoldedTable
