@@ -5,30 +5,13 @@ out), ``plans`` (restartable work on stored tables), ``streaming``, ``sources``,
 the ready-made ``jobs``.
 """
 
-from lakesync.errors import (
-    ConcurrentWrite,
-    KeyViolation,
-    LakesyncError,
-    SchemaError,
-    UnknownTable,
-    UnknownVersion,
-)
+from lakesync.errors import ConcurrentWrite, KeyViolation, LakesyncError, SchemaError, UnknownTable, UnknownVersion
 from lakesync.operators.diff import change_feed, changed_rows, snapshot_diff
 from lakesync.operators.dml import delete_where, insert_rows, update_where
 from lakesync.operators.hard_delete import hard_delete_sync, hard_upsert
 from lakesync.operators.keys import dedup_by_key, key_quality, latest_by_key
-from lakesync.operators.merge import (
-    merge,
-    when_matched,
-    when_not_matched,
-    when_not_matched_by_source,
-)
-from lakesync.operators.soft_delete import (
-    ChangeRule,
-    changes_since,
-    init_soft_target,
-    soft_delete_sync,
-)
+from lakesync.operators.merge import merge, when_matched, when_not_matched, when_not_matched_by_source
+from lakesync.operators.soft_delete import ChangeRule, changes_since, init_soft_target, soft_delete_sync
 from lakesync.plans.copies import deep_clone, shallow_clone
 from lakesync.plans.edits import delete_rows, merge_batch_into, merge_into, update_rows
 from lakesync.plans.loads import LoadReport, hard_delete_load, load_stage, soft_delete_load

@@ -1,0 +1,58 @@
+"""The command line: one subcommand per ready-made job, with the job's parameters as options."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+
+from lakesync.errors import LakesyncError
+from lakesync.jobs.registry import Job, all_jobs
+from lakesync.session import build_session
+
+log = logging.getLogger("lakesync")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
+    options = vars(build_parser().parse_args(arguments))
+    job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        result = job(build_session(f"lakesync {job.__name__}"), **options)
+    except LakesyncError as error:
+        log.error("%s was refused: %s", job.__name__, error)
+        return 1
+    if output:
+        result.write.parquet(output, mode="errorifexists")
+    else:
+        result.show()
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """A parser whose help texts are the jobs' docstrings."""
+    parser = argparse.ArgumentParser(prog="lakesync", description="Keep keyed tables in step with their sources.")
+    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    for name, job in sorted(all_jobs().items()):
+        purpose = inspect.getdoc(job)
+        _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
+    return parser
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
+    command.add_argument("data_dir", help="the folder that holds the inputs as <table>.parquet")
+    command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if parameter.name == "work_dir":
+            command.add_argument(flag, help="the folder of the job's tables; name it again to continue from them")
+        elif isinstance(default, tuple):
+            command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
+        else:
+            parse = datetime.fromisoformat if isinstance(default, datetime) else type(default)
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.functions.contacts import (
-    address_forms,
-    blank_to_null,
-    email_forms,
-    fold_case,
-    name_forms,
-    phone_forms,
-)
+from lakesync.functions.contacts import address_forms, blank_to_null, email_forms, fold_case, name_forms, phone_forms
 from lakesync.jobs.tables import CUSTOMER_KEY, NO_PHONE
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.identity import identity_clusters, rekeyed_rows

@@ -13,12 +13,7 @@ from lakesync.jobs.workspace import Workspace
 from lakesync.operators.extracts import Extracts, feed_between_versions, validity_history
 from lakesync.operators.joins import union_all
 from lakesync.operators.sketches import extract_overlaps
-from lakesync.plans.backfill import (
-    backfill_soft_target,
-    backfill_stage,
-    guard_against_mass_deletes,
-    store_as_versions,
-)
+from lakesync.plans.backfill import backfill_soft_target, backfill_stage, guard_against_mass_deletes, store_as_versions
 
 SNAPSHOT_TIME = "snapshot_time"
 

@@ -11,14 +11,7 @@ from lakesync.functions.times import in_period
 from lakesync.jobs.tables import CLAIM_KEY, CUSTOMER_KEY, RUN_TIME
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.diff import snapshot_diff
-from lakesync.operators.feed import (
-    COMMIT_TIME,
-    apply_changes,
-    continuity_problems,
-    join_as_of,
-    net_changes,
-    roll_back,
-)
+from lakesync.operators.feed import COMMIT_TIME, apply_changes, continuity_problems, join_as_of, net_changes, roll_back
 from lakesync.operators.soft_delete import live_rows
 
 # What it says about a replica if a sync with the source would still have this to do.

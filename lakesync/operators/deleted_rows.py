@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, key_columns, quoted
+from lakesync.functions.schema import select_as
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import INSERTED_TIME, UPDATED_TIME, audit_on_update
 from lakesync.operators.joins import union_all
 from lakesync.operators.keys import earliest_by_key, latest_by_key
-from lakesync.operators.schema import select_as
 from lakesync.operators.skew import mark_found
 from lakesync.operators.timeline import Timeline
 

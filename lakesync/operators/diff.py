@@ -9,28 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakesync.errors import SchemaError
-from lakesync.functions.columns import (
-    Key,
-    column,
-    fields_of,
-    key_columns,
-    quoted,
-    shared_columns,
-)
+from lakesync.functions.columns import Key, column, fields_of, key_columns, quoted, shared_columns
 from lakesync.functions.comparison import orderable, rows_differ, values_differ
+from lakesync.functions.schema import select_as
 from lakesync.operators.feed import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from lakesync.operators.joins import (
-    SOURCE,
-    TARGET,
-    explode_labels,
-    in_source,
-    in_target,
-    pair_by_key,
-    paired_key,
-)
+from lakesync.operators.joins import SOURCE, TARGET, explode_labels, in_source, in_target, pair_by_key, paired_key
 from lakesync.operators.keys import CONFLICT, group_equal_rows, with_filled_key
 from lakesync.operators.merge import prepare_source
-from lakesync.operators.schema import select_as
 
 FILLED = "filled"
 CLEARED = "cleared"

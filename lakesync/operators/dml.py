@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import column, is_true
+from lakesync.functions.schema import align_columns
 from lakesync.operators.merge import Assignments, Expression, typed_values
-from lakesync.operators.schema import align_columns
 
 
 def update_where(rows: DataFrame, condition: Expression, values: Assignments) -> DataFrame:

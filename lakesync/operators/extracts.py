@@ -16,15 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import (
-    Key,
-    column,
-    fields_of,
-    is_true,
-    key_columns,
-    other_columns,
-    quoted,
-)
+from lakesync.functions.columns import Key, column, fields_of, is_true, key_columns, other_columns, quoted
 from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators import feed, hard_delete, soft_delete

@@ -12,14 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import (
-    Key,
-    fields_of,
-    key_columns,
-    quoted,
-    require_columns,
-    shared_columns,
-)
+from lakesync.functions.columns import Key, fields_of, key_columns, quoted, require_columns, shared_columns
 from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators.joins import SOURCE, TARGET, in_source

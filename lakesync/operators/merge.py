@@ -30,9 +30,9 @@ from lakesync.functions.columns import (
     require_columns,
     shared_columns,
 )
+from lakesync.functions.schema import select_as
 from lakesync.operators.joins import SOURCE, TARGET, in_source, in_target, pair_by_key
 from lakesync.operators.keys import CONFLICT, CONFLICTING_KEY, NULL_KEY, ROW_COUNT, collapse_by_key
-from lakesync.operators.schema import select_as
 
 # Bookkeeping columns of a merge's outcome: what happens to a key, and whether it has a row after.
 ACTION = "_action"

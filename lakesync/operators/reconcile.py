@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from lakesync.functions.columns import (
-    Key,
-    column,
-    fields_of,
-    key_columns,
-    quote,
-    quoted,
-    shared_columns,
-)
+from lakesync.functions.columns import Key, column, fields_of, key_columns, quote, quoted, shared_columns
 from lakesync.functions.comparison import row_hash
+from lakesync.functions.schema import select_as
 from lakesync.functions.times import month_label
 from lakesync.operators.feed import CHANGE_TYPE, INSERT, POSTIMAGE
 from lakesync.operators.joins import union_all
-from lakesync.operators.schema import select_as
 
 TOTAL = "total"
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, column, key_columns, quoted
-from lakesync.operators.schema import select_as
+from lakesync.functions.schema import select_as
 from lakesync.sources.storage import observed
 
 # The session setting for the least number of rows that are worth a task, and its default.

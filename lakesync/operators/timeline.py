@@ -26,8 +26,6 @@ FOLLOWING = "_following"
 # This bounds the sample and the list of cuts, whatever the size of the input.
 MAX_SEGMENTS = 32_768
 
-_SEGMENT = 16
-
 _SEGMENT = "_segment"
 
 

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import quote
-from lakesync.operators.extracts import (
-    VERSION,
-    Extracts,
-    replay_hard_syncs,
-    replay_soft_syncs,
-    screen_extracts,
-)
+from lakesync.operators.extracts import VERSION, Extracts, replay_hard_syncs, replay_soft_syncs, screen_extracts
 from lakesync.operators.hard_delete import IS_DELETED
 from lakesync.plans.loads import DELETED_ROWS
 from lakesync.plans.runs import restartable_run

@@ -13,18 +13,10 @@ from pyspark.sql import functions as F
 
 from lakesync.errors import KeyViolation
 from lakesync.functions.columns import Key, any_null, key_columns, quoted
+from lakesync.functions.schema import merge_schemas
 from lakesync.operators import dml
 from lakesync.operators.keys import CONFLICT
-from lakesync.operators.merge import (
-    Assignments,
-    Clause,
-    Expression,
-    kept_rows,
-    merge,
-    merge_outcome,
-    prepare_source,
-)
-from lakesync.operators.schema import merge_schemas
+from lakesync.operators.merge import Assignments, Clause, Expression, kept_rows, merge, merge_outcome, prepare_source
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table, Version, files_of
 

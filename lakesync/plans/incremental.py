@@ -9,12 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakesync.functions.columns import Key, column, quoted, shared_columns
+from lakesync.functions.schema import merge_schemas
 from lakesync.functions.times import timestamp
 from lakesync.operators import hard_delete, soft_delete
 from lakesync.operators.joins import SOURCE, TARGET
 from lakesync.operators.keys import latest_by_key
 from lakesync.operators.merge import when_matched, when_not_matched
-from lakesync.operators.schema import merge_schemas
 from lakesync.operators.validation import OK, VERDICT
 from lakesync.operators.watermark import high_water_mark, rows_between_marks
 from lakesync.plans.edits import write_batch_merge

@@ -19,22 +19,8 @@ from lakesync.functions.columns import Key, all_of, column, key_columns, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import hard_sync_outcome, init_stage
 from lakesync.operators.keys import CONFLICTING_KEY, NULL_KEY, ROW_COUNT, unmergeable_rows
-from lakesync.operators.merge import (
-    ACTION,
-    DELETE,
-    INSERT,
-    KEPT,
-    UNCHANGED,
-    UPDATE,
-    without_bookkeeping,
-)
-from lakesync.operators.soft_delete import (
-    ANY_CHANGE,
-    IS_DELETED,
-    ChangeRule,
-    init_soft_target,
-    soft_sync_outcome,
-)
+from lakesync.operators.merge import ACTION, DELETE, INSERT, KEPT, UNCHANGED, UPDATE, without_bookkeeping
+from lakesync.operators.soft_delete import ANY_CHANGE, IS_DELETED, ChangeRule, init_soft_target, soft_sync_outcome
 from lakesync.plans.runs import Run, restartable_run
 from lakesync.sources.catalog import NamedTable
 from lakesync.sources.scratch import Scratch

@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from lakesync.errors import KeyViolation, SchemaError
-from lakesync.operators.schema import select_as
+from lakesync.functions.schema import select_as
 from lakesync.sources.storage import Journal
 from lakesync.sources.table import Table, Version
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.errors import UnknownTable, UnknownVersion
-from lakesync.functions.columns import column, is_true, quote
-from lakesync.operators.schema import align_columns
+from lakesync.functions.columns import column, is_true
+from lakesync.functions.schema import align_columns
 from lakesync.sources.storage import Folder, Journal, escape_glob, location_of, parent_of, read_parquet
 
 FILE = "_file"

@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, key_columns, other_columns, quoted
+from lakesync.functions.schema import align_columns, merge_schemas
 from lakesync.operators import soft_delete
-from lakesync.operators.feed import (
-    CHANGE_ID,
-    CHANGE_TYPE,
-    COMMIT_TIME,
-    DELETE,
-    FEED_COLUMNS,
-    FEED_ORDER,
-    keyed_changes,
-)
+from lakesync.operators.feed import CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, DELETE, FEED_COLUMNS, FEED_ORDER, keyed_changes
 from lakesync.operators.keys import latest_by_key
-from lakesync.operators.schema import align_columns, merge_schemas
 from lakesync.operators.skew import lookup
 from lakesync.sources.table import Table
 from lakesync.streaming.base import TableStream
