@@ -5,28 +5,42 @@ out), ``plans`` (restartable work on stored tables), ``streaming``, ``sources``,
 the ready-made ``jobs``.
 """
 
-from lakesync.errors import ConcurrentWrite, KeyViolation, LakesyncError, SchemaError, UnknownTable, UnknownVersion
+from lakesync.errors import (
+    ConcurrentWrite,
+    InputRefused,
+    KeyViolation,
+    LakesyncError,
+    MassDeletion,
+    SchemaError,
+    UnknownTable,
+    UnknownVersion,
+)
 from lakesync.operators.diff import change_feed, changed_rows, snapshot_diff
 from lakesync.operators.dml import delete_where, insert_rows, update_where
 from lakesync.operators.hard_delete import hard_delete_sync, hard_upsert
 from lakesync.operators.keys import dedup_by_key, key_quality, latest_by_key
 from lakesync.operators.merge import merge, when_matched, when_not_matched, when_not_matched_by_source
 from lakesync.operators.soft_delete import ChangeRule, changes_since, init_soft_target, soft_delete_sync
-from lakesync.plans.copies import deep_clone, shallow_clone
+from lakesync.plans.changes import table_changes
+from lakesync.plans.copies import deep_clone, land_database_table, shallow_clone
 from lakesync.plans.edits import delete_rows, merge_batch_into, merge_into, update_rows
 from lakesync.plans.loads import LoadReport, hard_delete_load, load_stage, soft_delete_load
 from lakesync.session import build_session
 from lakesync.sources.catalog import Namespace
 from lakesync.sources.jdbc import Connection, read_jdbc
+from lakesync.sources.layout import Layout
 from lakesync.sources.table import Table
 
 __all__ = [
     "ChangeRule",
     "ConcurrentWrite",
     "Connection",
+    "InputRefused",
     "KeyViolation",
     "LakesyncError",
+    "Layout",
     "LoadReport",
+    "MassDeletion",
     "Namespace",
     "SchemaError",
     "Table",
@@ -46,6 +60,7 @@ __all__ = [
     "init_soft_target",
     "insert_rows",
     "key_quality",
+    "land_database_table",
     "latest_by_key",
     "load_stage",
     "merge",
@@ -56,6 +71,7 @@ __all__ = [
     "snapshot_diff",
     "soft_delete_load",
     "soft_delete_sync",
+    "table_changes",
     "update_rows",
     "update_where",
     "when_matched",

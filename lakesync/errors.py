@@ -5,14 +5,22 @@ class LakesyncError(Exception):
     """Base class of all errors of this library."""
 
 
-class SchemaError(LakesyncError):
+class InputRefused(LakesyncError):
+    """The input is at fault, so running the job again with the same data will not help."""
+
+
+class SchemaError(InputRefused):
     """A column is missing, unknown, or of a type that does not fit."""
 
 
-class KeyViolation(LakesyncError):
+class KeyViolation(InputRefused):
     """A source has null keys, or differing rows under one key, and no quarantine was given."""
 
 
+class MassDeletion(InputRefused):
+    """A load would delete more of its target than it may, as happens when an extract is cut off."""
+
+
 class UnknownTable(LakesyncError):
     """A name or location does not lead to a table of this library."""
 

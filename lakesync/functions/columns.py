@@ -34,6 +34,11 @@ def quoted(names: Iterable[str], within: str | None = None) -> list[str]:
     return [quote(name, within) for name in names]
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a string literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str, within: str | None = None) -> Column:
     """The column called exactly ``name``, even if that holds dots or spaces."""
     return F.col(quote(name, within))

@@ -34,9 +34,8 @@ def fold_case(text: Column) -> Column:
 
 
 def letters_and_digits(text: Column) -> Column:
-    """``text`` without case, common accents, punctuation or white space; null if nothing is left."""
-    plain = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
-    return blank_to_null(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""))
+    """``text`` without case, common accents, punctuation or white space."""
+    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]+", "")
 
 
 def name_forms(name: Column) -> list[Column]:
@@ -47,17 +46,16 @@ def name_forms(name: Column) -> list[Column]:
 
 def email_forms(email: Column) -> list[Column]:
     """An e-mail address as a whole, and its mailbox without domain, +tag or punctuation."""
-    whole = blank_to_null(fold_case(email))
+    whole = fold_case(email)
     return [whole, letters_and_digits(F.substring_index(F.substring_index(whole, "@", 1), "+", 1))]
 
 
 def phone_forms(phone: Column) -> list[Column]:
     """A phone number by all its digits, and by the last seven, which leaves out the dialling codes."""
-    digits = blank_to_null(F.regexp_replace(phone, r"\D+", ""))
-    return [digits, F.right(digits, F.lit(7))]
+    digits = F.regexp_replace(phone, r"\D+", "")
+    return [digits, F.substring(digits, -7, 7)]
 
 
 def address_forms(address: Column) -> list[Column]:
     """An address by its letters and digits, and by those of the house number and street alone."""
-    street = letters_and_digits(F.substring_index(address, ",", 1))
-    return [F.concat(street, letters_and_digits(address)), street]
+    return [letters_and_digits(address), letters_and_digits(F.substring_index(address, ",", 1))]

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def naive_utc(time: datetime) -> datetime:
+    """``time`` without a zone. One that has a zone is converted to UTC first."""
+    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+
+def utc_now() -> datetime:
+    """The current time in UTC, without a zone."""
+    return naive_utc(datetime.now(timezone.utc))
+
+
 def timestamp(value: datetime) -> Column:
     """A literal with microseconds: ``timestamp_ntz`` if ``value`` is naive, else ``timestamp``."""
     kind = "TIMESTAMP_LTZ" if value.tzinfo else "TIMESTAMP_NTZ"

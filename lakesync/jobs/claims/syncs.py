@@ -13,7 +13,9 @@ from lakesync.jobs.tables import CLAIM_KEY, CLASS_KEY, RUN_TIME
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.dml import delete_where
 from lakesync.operators.joins import union_all
+from lakesync.plans.changes import table_changes
 from lakesync.plans.loads import QUARANTINE, hard_delete_load, load_stage
+from lakesync.sources.layout import Layout
 from lakesync.sources.table import Table
 
 # Source table, target table and key of each nightly stage load.
@@ -22,7 +24,11 @@ STAGE_LOADS = (
     ("claim_classes", "claim_classes_stage", CLASS_KEY),
 )
 
-_REPORTED_COUNTS = ("null_key_rows", "conflicting", "inserted", "updated", "deleted", "unchanged")
+# The Parquet bytes that one task of a load is meant to handle.
+BUCKET_BYTES = 512 * 2**20
+
+# Spark's default for spark.sql.sources.bucketing.maxBuckets.
+MAX_BUCKETS = 100_000
 
 
 def hard_delete_sync(
@@ -83,7 +89,7 @@ def multi_table_stage_load(
         stage = workspace.working_copy(target, stages)
         source_name = workspace.publish_input(source, sources)
         report = load_stage(spark, source_name, f"{stages.name}.{target}", key, run_time)
-        counts = [f"{getattr(report, name)}L AS {name}" for name in _REPORTED_COUNTS]
+        counts = [f"{count}L AS {name}" for name, count in report.counts().items()]
         reports.append(stage.read().selectExpr(f"'{target}' AS target_table", *counts, "count(*) AS rows_after"))
     return union_all(reports)
 
@@ -99,7 +105,8 @@ def partition_scoped_sync(
     loss_month = month_label(F.col("loss_date"))
     stage = workspace.table("claims_stage_by_month")
     if not stage.exists():
-        stage.replace(workspace.input("claims_stage").withColumn("loss_month", loss_month), "loss_month")
+        rows = workspace.input("claims_stage").withColumn("loss_month", loss_month)
+        stage.replace(rows, Layout.partitioned("loss_month"))
     before = stage.version()
     source = workspace.input("claims").withColumn("loss_month", loss_month)
     deleted_rows = workspace.working_copy("claims_stage_deleted_rows")
@@ -119,6 +126,33 @@ def partition_scoped_sync(
     )
 
 
+def bucketed_stage_sync(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Sync a claims stage that is stored in buckets by key, so that only the export is shuffled.
+
+    The first run sorts the stage into buckets; every load leaves it that way. Returns the stage.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    stage = workspace.table("claims_stage_bucketed")
+    if not stage.exists():
+        buckets = max(spark.sparkContext.defaultParallelism, workspace.input_bytes("claims_stage") // BUCKET_BYTES)
+        stage.replace(workspace.input("claims_stage"), Layout.bucketed(CLAIM_KEY, min(buckets, MAX_BUCKETS)))
+    hard_delete_load(workspace.input("claims"), stage, CLAIM_KEY, run_time)
+    return stage.read()
+
+
+def stage_change_feed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Sync the claims stage, and return that load's inserts, old and new images, and deletes.
+
+    Tables downstream of the stage can apply these rows instead of reading the whole stage again.
+    """
+    stage, _ = _sync_claims(Workspace(spark, data_dir, work_dir), run_time)
+    return table_changes(stage, CLAIM_KEY, after=stage.version().number - 1).drop("commit_time")
+
+
 def _claim_tables(workspace: Workspace) -> tuple[Table, Table]:
     return workspace.working_copy("claims_stage"), workspace.working_copy("claims_stage_deleted_rows")
 

@@ -12,6 +12,9 @@ from lakesync.operators.identity import identity_clusters, rekeyed_rows
 from lakesync.operators.matching import Forms, comparable_records, fit_match_model, resolve_people
 from lakesync.sources.inline import inline_rows
 
+# The details that people who live together may share.
+HOUSEHOLD_FIELDS = ("email", "phone_number", "address")
+
 
 def rekeyed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair vanished customers with new ids that have the same name and address."""
@@ -38,7 +41,7 @@ def fuzzy_customer_matching(
     workspace = Workspace(spark, data_dir, work_dir)
     forms = customer_forms()
     records = comparable_records(workspace.input("customers"), workspace.input("customers_target"), CUSTOMER_KEY, forms)
-    model = fit_match_model(records, CUSTOMER_KEY, forms)
+    model = fit_match_model(records, CUSTOMER_KEY, forms, HOUSEHOLD_FIELDS)
     weights = [(model.prior, name, *levels) for name, levels in model.weights.items()]
     schema = "prior double, field string, equal double, similar double, different double"
     workspace.table("match_weights").replace(inline_rows(spark, weights, schema))

@@ -76,7 +76,8 @@ def time_travel_read(
     for request, choice in {"by_version": {"number": version}, "by_time": {"as_of": as_of}}.items():
         with suppress(UnknownVersion):
             found = table.version(**choice)
-            answers.append(table.scan(found).selectExpr(f"'{request}' AS request", f"{found.number} AS table_version", "*"))
+            labels = f"'{request}' AS request", f"{found.number} AS table_version"
+            answers.append(table.scan(found).selectExpr(*labels, "*"))
     return union_all(answers)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesync.jobs.tables import DECLARED_SCHEMAS
 from lakesync.sources.catalog import Namespace
 from lakesync.sources.scratch import fresh_location
+from lakesync.sources.storage import Folder
 from lakesync.sources.table import Table
 from lakesync.streaming.base import read_file_stream
 
@@ -37,6 +38,10 @@ class Workspace:
         reader = self.spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else self.spark.read
         return reader.parquet(self._path(name))
 
+    def input_bytes(self, name: str) -> int:
+        """The size of an input table's files."""
+        return Folder(self.spark, self._path(name)).size()
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, with its declared schema."""
         return read_file_stream(self.spark, self._path(name), DECLARED_SCHEMAS[name])

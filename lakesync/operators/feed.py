@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, column, fields_of, key_columns, other_columns, quoted
-from lakesync.functions.comparison import row_hash, row_image, rows_differ
+from lakesync.functions.comparison import row_hash, row_image, rows_differ, values_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators.joins import explode_labels, union_all
 from lakesync.operators.keys import distinct_rows, earliest_by_key, latest_by_key, with_filled_key
@@ -91,26 +91,30 @@ def continuity_problems(feed: DataFrame, key: Key) -> DataFrame:
     key = key_columns(key)
     image = row_image(fields_of(feed, other_columns(feed, [*key, *FEED_COLUMNS])))
     known = with_filled_key(of_types(feed, INSERT, PREIMAGE, POSTIMAGE, DELETE), key)
-    rows = known.select(*quoted(key), *FEED_ORDER, CHANGE_TYPE, image.alias("_image"))
+    whole = F.struct(CHANGE_TYPE, *FEED_ORDER, image.alias("image"))
+    rows = known.select(*quoted(key), *FEED_ORDER, CHANGE_TYPE, whole.alias("_row"))
     timeline = Timeline(rows, key, FEED_ORDER)
     rows = timeline.with_neighbours(
-        timeline.without_repeats(rows),
-        previous=F.struct(CHANGE_TYPE, COMMIT_VERSION, "_image"),
-        following=F.struct(CHANGE_TYPE, COMMIT_VERSION),
+        timeline.without_mass_repeats(rows),
+        previous=F.col("_row"),
+        following=F.struct(CHANGE_TYPE, *FEED_ORDER),
     )
 
     def lacks(own: str, neighbour: str, partner: str) -> str:
         return f"""{CHANGE_TYPE} = '{own}' AND NOT ({neighbour}.{CHANGE_TYPE} <=> '{partner}'
                    AND {neighbour}.{COMMIT_VERSION} <=> {COMMIT_VERSION})"""
 
-    was_live = f"{PREVIOUS}.{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
+    # Redelivered copies lie side by side. The first of them looks back, and the last looks ahead.
+    is_first, is_last = (f"NOT {neighbour}.{CHANGE_ID} <=> {CHANGE_ID}" for neighbour in (PREVIOUS, FOLLOWING))
+    was_live = f"{is_first} AND {PREVIOUS}.{CHANGE_TYPE} IN ('{INSERT}', '{POSTIMAGE}')"
+    was_deleted = f"{is_first} AND {PREVIOUS}.{CHANGE_TYPE} = '{DELETE}'"
     is_old_image = f"{CHANGE_TYPE} IN ('{PREIMAGE}', '{DELETE}')"
     problems = {
-        "missing_postimage": lacks(PREIMAGE, FOLLOWING, POSTIMAGE),
-        "missing_preimage": lacks(POSTIMAGE, PREVIOUS, PREIMAGE),
+        "missing_postimage": f"{is_last} AND {lacks(PREIMAGE, FOLLOWING, POSTIMAGE)}",
+        "missing_preimage": f"{is_first} AND {lacks(POSTIMAGE, PREVIOUS, PREIMAGE)}",
         "insert_of_live_key": f"{CHANGE_TYPE} = '{INSERT}' AND {was_live}",
-        "change_after_delete": f"{CHANGE_TYPE} != '{INSERT}' AND {PREVIOUS}.{CHANGE_TYPE} = '{DELETE}'",
-        "image_mismatch": f"{is_old_image} AND {was_live} AND {PREVIOUS}._image != _image",
+        "change_after_delete": f"{CHANGE_TYPE} != '{INSERT}' AND {was_deleted}",
+        "image_mismatch": f"{is_old_image} AND {was_live} AND {PREVIOUS}.image != _row.image",
     }
     found = explode_labels(rows, "problem", {name: F.expr(test) for name, test in problems.items()})
     return found.select(CHANGE_ID, *quoted(key), "problem")
@@ -159,14 +163,15 @@ def validity_periods(changes: DataFrame, key: Key, tracked: Sequence[str]) -> Da
     """
     key = key_columns(key)
     timeline = Timeline(changes, key, FEED_ORDER)
-    is_delete = F.col(CHANGE_TYPE) == DELETE
-    state = F.struct(is_delete.alias("gone"), row_image(fields_of(changes, tracked)).alias("image"))
-    rows = timeline.with_neighbours(changes, previous=state)
-    turning_points = rows.where(~F.col(PREVIOUS).eqNullSafe(state))
+    state = F.struct((F.col(CHANGE_TYPE) == DELETE).alias("gone"), F.struct(*quoted(tracked)).alias("image"))
+    states = changes.select(*quoted(key), *FEED_ORDER, COMMIT_TIME, state.alias("_state"))
+    is_turning_point = values_differ(F.col(PREVIOUS), F.col("_state"), states.schema["_state"].dataType)
+    turning_points = timeline.with_neighbours(states, previous=F.col("_state")).where(is_turning_point)
     periods = timeline.with_neighbours(turning_points, following=F.struct(COMMIT_TIME, COMMIT_VERSION))
-    return periods.where(~is_delete).selectExpr(
+    return periods.where("NOT _state.gone").selectExpr(
         CHANGE_ID,
-        *quoted([*key, *tracked]),
+        *quoted(key),
+        *quoted(tracked, "_state.image"),
         f"{COMMIT_TIME} AS valid_from",
         f"{FOLLOWING}.{COMMIT_TIME} AS valid_to",
         COMMIT_VERSION,

@@ -5,6 +5,10 @@ log ratio of two chances: that two records of one person agree that closely, and
 do. The first is measured on keys that source and target both hold, the second from how often the
 target's values repeat. Keys serve only for that; they are no evidence of a match.
 
+That model takes the fields to be independent, which an address, a telephone and an e-mail account
+are not: a household shares them. Among such fields only the strongest agreement counts, so that
+people who live together stay apart.
+
 No candidate pairs are formed. The weights tell which combinations of agreeing fields suffice, and
 records that are equal in such a combination are linked to one of them. The connected groups are
 those that scoring all pairs would give, at a cost linear in the number of records.
@@ -12,7 +16,7 @@ those that scoring all pairs would give, at a cost linear in the number of recor
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise, product
 from math import log
@@ -29,7 +33,8 @@ from lakesync.operators.skew import find_hot_keys, lookup
 from lakesync.sources.scratch import materialize
 
 # For each column, the forms in which it is compared, from the strictest to the loosest.
-# Records that are equal in one form must be equal in the looser ones; null agrees with nothing.
+# Records that are equal in one form must be equal in the looser ones.
+# A value whose loosest form is null or empty agrees with nothing.
 Forms = Mapping[str, Sequence[Column]]
 
 # Added to every count, so that a kind of agreement never seen does not get an infinite weight.
@@ -41,21 +46,25 @@ class MatchModel:
     """The log odds that two random records match, and what each field's agreement adds.
 
     A field has one weight for each of its forms, counted if that is the strictest in which two
-    records agree, and a last one for no agreement.
+    records agree, and a last one for no agreement. Of the ``household`` fields every negative
+    weight counts, but only the greatest positive one.
     """
 
     prior: float
     weights: Mapping[str, Sequence[float]]
+    household: Collection[str] = ()
+
+    def log_odds(self, levels: Sequence[int]) -> float:
+        """The log odds of a match between records whose fields agree in the forms with these numbers."""
+        weights = {name: self.weights[name][level] for name, level in zip(self.weights, levels)}
+        shared = [weight for name, weight in weights.items() if name in self.household and weight > 0]
+        return self.prior + sum(weights.values()) - sum(shared) + max(shared, default=0)
 
     def sufficient_agreements(self, probability: float) -> list[dict[str, int]]:
         """The least demanding choices of fields and forms whose agreement reaches ``probability``."""
-        needed = log(probability / (1 - probability)) - self.prior
-        tables = list(self.weights.values())
-        enough = {
-            levels
-            for levels in product(*(range(len(table)) for table in tables))
-            if sum(table[level] for table, level in zip(tables, levels)) >= needed
-        }
+        needed = log(probability / (1 - probability))
+        patterns = product(*(range(len(weights)) for weights in self.weights.values()))
+        enough = {levels for levels in patterns if self.log_odds(levels) >= needed}
         least = [
             levels
             for levels in sorted(enough)
@@ -69,11 +78,13 @@ class MatchModel:
 
     def probability(self, other: str) -> Column:
         """The chance that a record and the one in the struct ``other`` are one person."""
-        terms = [repr(self.prior)]
+        terms, shared = [f"{self.prior!r}D"], ["0"]
         for name, (*agreeing, disagreeing) in self.weights.items():
             cases = [f"WHEN {_agrees(name, level, other)} THEN {weight!r}D" for level, weight in enumerate(agreeing)]
-            terms.append(f"CASE {' '.join(cases)} ELSE {disagreeing!r}D END")
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+            weight = f"CASE {' '.join(cases)} ELSE {disagreeing!r}D END"
+            terms.append(f"least({weight}, 0)" if name in self.household else weight)
+            shared += [weight] if name in self.household else []
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)} + array_max(array({', '.join(shared)})))))")
 
 
 def comparable_records(source: DataFrame, target: DataFrame, key: str, forms: Forms) -> DataFrame:
@@ -83,16 +94,17 @@ def comparable_records(source: DataFrame, target: DataFrame, key: str, forms: Fo
         rows.select(*quoted(names), F.lit(rows is source).alias("_from_source")) for rows in (source, target)
     )
     records = group_equal_rows(both, names, in_source=F.max("_from_source"), in_target=~F.min("_from_source"))
-    hashed = {
-        _form(name, level): F.when(form.isNotNull(), F.xxhash64(form))
+    texts = {_form(name, level): form for name, levels in forms.items() for level, form in enumerate(levels)}
+    hashes = {
+        _form(name, level): F.when(column(_form(name, len(levels) - 1)) != "", F.xxhash64(quote(_form(name, level))))
         for name, levels in forms.items()
-        for level, form in enumerate(levels)
+        for level in range(len(levels))
     }
-    return materialize(records.withColumns({**hashed, "node": F.monotonically_increasing_id()}))
+    return materialize(records.withColumns(texts).withColumns({**hashes, "node": F.monotonically_increasing_id()}))
 
 
-def fit_match_model(records: DataFrame, key: str, forms: Forms) -> MatchModel:
-    """Learn the weights from :func:`comparable_records`."""
+def fit_match_model(records: DataFrame, key: str, forms: Forms, household: Collection[str] = ()) -> MatchModel:
+    """Learn the weights from :func:`comparable_records`. ``household`` names fields that people share."""
     slots = [_form(name, level) for name, levels in forms.items() for level in range(len(levels))]
     known_pairs, agreements = _agreements_under_one_key(records, key, slots)
     people, coincidences = _agreements_among_strangers(records, slots)
@@ -104,7 +116,7 @@ def fit_match_model(records: DataFrame, key: str, forms: Forms) -> MatchModel:
         ratios = [log(m / u) for m, u in zip(same, chance)]
         # Closer agreement must never count for less than looser agreement.
         weights[name] = list(accumulate(reversed(ratios), max))[::-1]
-    return MatchModel(-log(max(people, 1)), weights)
+    return MatchModel(-log(max(people, 1)), weights, household)
 
 
 def resolve_people(records: DataFrame, key: str, model: MatchModel, probability: float) -> DataFrame:

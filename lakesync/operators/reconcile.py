@@ -25,7 +25,7 @@ def reconcile_by_month(source: DataFrame, stage: DataFrame, key: Key, date: str,
     key = quoted(key_columns(key))
     sides = {"source": source, "stage": stage}
     rows = union_all(
-        side.select(*key, F.lit(1).alias(name), column(date).alias(f"{name}_date"), column(amount).alias(f"{name}_amount"))
+        side.selectExpr(*key, f"1 AS {name}", f"{quote(date)} AS {name}_date", f"{quote(amount)} AS {name}_amount")
         for name, side in sides.items()
     )
     per_key = rows.groupBy(*key).agg(*(F.max(name).alias(name) for name in rows.columns[len(key) :]))

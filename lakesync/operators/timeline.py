@@ -38,11 +38,12 @@ class Timeline:
 
     def __init__(self, like: DataFrame, key: Key, order_by: Sequence[str]):
         self._key = key_columns(key)
-        self._position = F.struct(*quoted([*self._key, *order_by]))
+        self._columns = [*self._key, *order_by]
+        self._position = F.struct(*quoted(self._columns))
         self.hot_keys = find_hot_keys(like, key)
         cuts = self._choose_cuts(like) if self.hot_keys else []
         self._cuts = sorted(set(cuts))
-        self.has_mass_repeats = len(self._cuts) < len(cuts)
+        self._has_mass_repeats = len(self._cuts) < len(cuts)
         self._segment_key = [*self._key, _SEGMENT] if cuts else self._key
         self._within_segment = Window.partitionBy(*quoted(self._segment_key)).orderBy(*quoted(order_by))
         self._across_segments = Window.partitionBy(*quoted(self._key)).orderBy(_SEGMENT)
@@ -54,13 +55,7 @@ class Timeline:
 
     def without_mass_repeats(self, rows: DataFrame) -> DataFrame:
         """``rows``, made distinct if one row is repeated so often that no cut could divide it."""
-        return distinct_rows(rows) if self.has_mass_repeats else rows
-
-    def without_repeats(self, rows: DataFrame) -> DataFrame:
-        """One row per position. This normally shares the shuffle of the window that follows."""
-        rows = self._segmented(self.without_mass_repeats(rows))
-        is_repeat = F.lag(self._position).over(self._within_segment).eqNullSafe(self._position)
-        return rows.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
+        return distinct_rows(rows) if self._has_mass_repeats else rows
 
     def with_neighbours(
         self, rows: DataFrame, previous: Column | None = None, following: Column | None = None
@@ -112,8 +107,8 @@ class Timeline:
         """The positions, as JSON, of evenly spaced rows in a sample of the hot keys."""
         size = max(segment_rows(like.sparkSession), self.hot_keys.total_rows // MAX_SEGMENTS)
         spacing = min(SAMPLES_PER_SEGMENT, size)
-        sample = like.where(self.hot_keys.is_hot()).select(self._position.alias("position"))
-        ordered = sample.sample(spacing / size, seed=0).agg(F.sort_array(F.collect_list("position")).alias("all"))
+        sample = like.select(*quoted(self._columns)).sample(spacing / size, seed=0).where(self.hot_keys.is_hot())
+        ordered = sample.agg(F.sort_array(F.collect_list(self._position)).alias("all"))
         cuts = ordered.select(F.posexplode("all")).where(f"pos > 0 AND pos % {spacing} = 0")
         return [row[0] for row in cuts.select(F.to_json("col", EXACT_JSON)).collect()]
 

@@ -13,6 +13,7 @@ from lakesync.operators.hard_delete import IS_DELETED
 from lakesync.plans.loads import DELETED_ROWS
 from lakesync.plans.runs import restartable_run
 from lakesync.sources.inline import inline_rows
+from lakesync.sources.layout import PLAIN
 from lakesync.sources.storage import read_parquet
 from lakesync.sources.table import Table, Version
 
@@ -34,12 +35,12 @@ def backfill_stage(extracts: Extracts, stage: Table, deleted_rows: Table | None
     pending = extracts.after(_last_applied(stage.head()))
     if stage.exists() and not pending.times:
         return stage.head()
-    with restartable_run(stage) as run:
+    with restartable_run(stage, "backfill") as run:
         rows = replay_hard_syncs(pending, stage.scan(run.base) if run.base.exists else None)
-        kept, deleted = stage.write_apart(rows, F.col(IS_DELETED) == 1, run.base.partition_by)
+        kept, deleted = stage.write_apart(rows, F.col(IS_DELETED) == 1, run.base.layout)
         history = deleted_rows or stage.companion(DELETED_ROWS)
         run.record(history, read_parquet(stage.spark, deleted, rows.schema), is_empty=not deleted)
-        return run.finish("backfill", kept, schema=rows.schema, marks=_progress(pending))
+        return run.finish(kept, schema=rows.schema, marks=_progress(pending))
 
 
 def store_as_versions(extracts: Extracts, table: Table) -> None:
@@ -48,10 +49,10 @@ def store_as_versions(extracts: Extracts, table: Table) -> None:
     pending = extracts.after(_last_applied(head))
     rows = pending.numbered()
     folders = table.write_split(rows, VERSION) if pending.times else {}
-    layout = {"schema": rows.drop(VERSION).schema, "partition_by": None}
+    shape = {"schema": rows.drop(VERSION).schema, "layout": PLAIN}
     for number, time in enumerate(pending.times):
         marks, paths = {LAST_EXTRACT: time.isoformat()}, folders[str(number)]
-        head = table.commit(head.successor("extract", marks, paths=paths, commit_time=time, **layout))
+        head = table.commit(head.successor("extract", marks, paths=paths, commit_time=time, **shape))
 
 
 def guard_against_mass_deletes(extracts: Extracts, max_deleted_share: float, decisions: Table) -> DataFrame:

@@ -7,6 +7,7 @@ rows, reading only the columns needed for that, and rewrites no others.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,13 @@ def delete_rows(table: Table, condition: Expression) -> Version:
 def overwrite_merging_schema(table: Table, rows: DataFrame) -> Version:
     """Replace a table's rows. It keeps all its columns and gains those that only ``rows`` has."""
     head = table.head()
-    return table.publish(head, "overwrite", rows, schema=merge_schemas(head.schema, rows.schema))
+    return table.publish(replace(head, schema=merge_schemas(head.schema, rows.schema)), "overwrite", rows)
 
 
 def merge_into(table: Table, source: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:
     """Merge a source that concerns much of a table: one join, and the table is written anew."""
     base = table.version()
-    return table.publish(base, "merge", merge(table.scan(base), source, key, clauses))
+    return table.publish(base, "merge", merge(table.scan(base), source, key, clauses), joined_by=key)
 
 
 def merge_batch_into(table: Table, batch: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:

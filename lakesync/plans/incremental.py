@@ -37,7 +37,8 @@ def upsert_load(
     if evolve_schema:
         incoming = source.drop(*hard_delete.AUDIT_COLUMNS).schema
         base = replace(base, schema=merge_schemas(base.schema, incoming))
-    return stage.publish(base, "upsert", hard_delete.hard_upsert(source, stage.scan(base), key, run_time))
+    upserted = hard_delete.hard_upsert(source, stage.scan(base), key, run_time)
+    return stage.publish(base, "upsert", upserted, joined_by=key)
 
 
 def watermark_load(source: DataFrame, stage: Table, key: Key, time: str, run_time: datetime) -> Version:
@@ -72,7 +73,7 @@ def upsert_newer_records(
     revives a tombstone.
     """
     time = newest_by[0]
-    with restartable_run(target, run_time) as run, Scratch(target.spark) as scratch:
+    with restartable_run(target, "upsert", run_time) as run, Scratch(target.spark) as scratch:
         record = shared_columns(judged, target.read(), soft_delete.AUDIT_COLUMNS)
         judged = scratch.save(judged).rows
         run.record(quarantine, judged.where(f"{VERDICT} != '{OK}'").drop(*record))
@@ -85,4 +86,4 @@ def upsert_newer_records(
             when_not_matched().insert_all(soft_delete.audit_on_insert(now)),
         ]
         newest = latest_by_key(valid, key, newest_by)
-        return run.finish("upsert", write_batch_merge(target, run.base, newest, key, clauses))
+        return run.finish(write_batch_merge(target, run.base, newest, key, clauses))

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.errors import KeyViolation
+from lakesync.errors import KeyViolation, MassDeletion, UnknownTable
 from lakesync.functions.columns import Key, all_of, column, key_columns, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import hard_sync_outcome, init_stage
@@ -48,6 +48,15 @@ class LoadReport:
     deleted: int
     unchanged: int
 
+    @property
+    def has_bad_keys(self) -> bool:
+        """Whether some source rows could not be loaded."""
+        return bool(self.null_key_rows or self.conflicting)
+
+    def counts(self) -> dict[str, int]:
+        """The numbers by name, as they are also stored with the target's version."""
+        return {name: value for name, value in vars(self).items() if name != "run_time"}
+
 
 def hard_delete_load(
     source: DataFrame,
@@ -58,19 +67,30 @@ def hard_delete_load(
     source_keys: DataFrame | None = None,
     deleted_rows: Table | None = None,
     quarantine: Table | None = None,
+    max_deleted_share: float = 1.0,
 ) -> LoadReport:
     """Sync a stored stage with its source, moving vanished rows to a deleted-rows table.
 
-    That table is ``<stage>_deleted_rows`` unless another is given. Missing tables are created.
-    Source rows with a null or conflicting key go to ``quarantine`` and their stage rows stay
-    untouched; without a quarantine they raise :class:`KeyViolation` and nothing is published.
-    For ``source_keys`` see :func:`~lakesync.operators.hard_delete.hard_sync_outcome`.
+    Args:
+        source: A full extract. The columns that it shares with the stage are compared and copied.
+        stage: The table to bring in step. Like the side tables, it is created if it is missing.
+        key: Column names, as a list or separated by commas.
+        run_time: The time for all audit values, now by default. A restart keeps the first one.
+        source_keys: The whole source table, if ``source`` is only a cleaned or filtered view of
+            it. It then decides alone which keys are deleted.
+        deleted_rows: Where vanished rows go; ``<stage>_deleted_rows`` by default.
+        quarantine: Where source rows with a null or conflicting key go. Their stage rows stay.
+        max_deleted_share: The largest share of the stage's rows that the load may delete.
+
+    Raises:
+        KeyViolation: There are null or conflicting keys and no quarantine. No table has changed.
+        MassDeletion: Too many rows would be deleted. No table has changed.
     """
-    with restartable_run(stage, run_time) as run:
+    with restartable_run(stage, "load", run_time) as run:
         current = _current_rows(run) if run.base.exists else init_stage(source, run.time).limit(0)
         outcome = hard_sync_outcome(source, current, key, run.time, source_keys)
-        deleted_rows = deleted_rows or stage.companion(DELETED_ROWS)
-        return _load(run, source, key, outcome, F.col(ACTION) == DELETE, quarantine, deleted_rows)
+        load = _Load(run, source, key, quarantine, max_deleted_share, deleted_rows or stage.companion(DELETED_ROWS))
+        return load.apply(outcome, is_deletion=F.col(ACTION) == DELETE, is_live=F.col(KEPT))
 
 
 def soft_delete_load(
@@ -81,16 +101,20 @@ def soft_delete_load(
     *,
     rule: ChangeRule = ANY_CHANGE,
     quarantine: Table | None = None,
+    max_deleted_share: float = 1.0,
 ) -> LoadReport:
     """Sync a stored target with its source, turning vanished rows into tombstones.
 
-    The first load creates the target. ``quarantine`` works as in :func:`hard_delete_load`.
+    The first load creates the target. ``rule`` says what counts as a change, and
+    ``max_deleted_share`` leaves out tombstones that stay tombstones. The other arguments and
+    the errors are those of :func:`hard_delete_load`.
     """
-    with restartable_run(target, run_time) as run:
+    with restartable_run(target, "load", run_time) as run:
         current = _current_rows(run) if run.base.exists else init_soft_target(source, run.time).limit(0)
         outcome = soft_sync_outcome(source, current, key, run.time, rule)
-        is_deletion = (F.col(ACTION) == UPDATE) & F.col(IS_DELETED)
-        return _load(run, source, key, outcome, is_deletion, quarantine)
+        is_deletion = F.expr(f"{ACTION} = '{UPDATE}' AND {IS_DELETED}")
+        load = _Load(run, source, key, quarantine, max_deleted_share)
+        return load.apply(outcome, is_deletion, is_live=F.expr(f"{KEPT} AND NOT {IS_DELETED}"))
 
 
 def load_stage(
@@ -99,7 +123,9 @@ def load_stage(
     target_table: str,
     key: Key,
     run_time: datetime | None = None,
+    *,
     curated: DataFrame | None = None,
+    max_deleted_share: float = 1.0,
 ) -> LoadReport:
     """:func:`hard_delete_load` by table names, for running many loads from one list.
 
@@ -108,11 +134,24 @@ def load_stage(
     rows are given they are loaded instead, and the source table only decides what is deleted.
     """
     stage = NamedTable.resolve(spark, target_table)
-    log.info("Loading %s into version %d of %s", source_table, stage.version().number, target_table)
+    if not stage.exists():
+        raise UnknownTable(f"there is no table {target_table} to load")
     whole = spark.table(source_table)
-    source, source_keys = (whole, None) if curated is None else (curated, whole)
-    quarantine = stage.companion(QUARANTINE)
-    return hard_delete_load(source, stage, key, run_time, source_keys=source_keys, quarantine=quarantine)
+    return hard_delete_load(
+        whole if curated is None else curated,
+        stage,
+        key,
+        run_time,
+        source_keys=None if curated is None else whole,
+        quarantine=stage.companion(QUARANTINE),
+        max_deleted_share=max_deleted_share,
+    )
+
+
+def _current_rows(run: Run) -> DataFrame:
+    """The target's rows. Those of a partitioned table name their files, so that most can stay."""
+    scan = run.target.scan_with_files if run.base.layout.partition_by else run.target.scan
+    return scan(run.base)
 
 
 @dataclass(frozen=True)
@@ -124,83 +163,88 @@ class _Written:
     conflicts: DataFrame
 
 
-def _write_whole_outcome(target: Table, outcome: DataFrame) -> _Written:
-    """Write all rows of an outcome in one pass, each to the folders that need it."""
-    routes = F.expr(
-        f"""CASE WHEN {ACTION} = '{CONFLICTING_KEY}'
-                 THEN if({KEPT}, array({_TO_TARGET}, {_TO_CONFLICTS}), array({_TO_CONFLICTS}))
-                 WHEN {KEPT} THEN array({_TO_TARGET})
-                 WHEN {ACTION} = '{DELETE}' THEN array({_TO_DELETED}) END"""
-    )
-    routed = without_bookkeeping(outcome.withColumn("_route", F.explode(routes)))
-    paths = target.write_split(routed, "_route")
-    schema = without_bookkeeping(outcome).schema
-    return _Written(
-        paths[_TO_TARGET],
-        read_parquet(target.spark, paths[_TO_DELETED], schema),
-        read_parquet(target.spark, paths[_TO_CONFLICTS], schema),
-    )
-
-
-def _write_changed_files(run: Run, outcome: DataFrame, key: Key, scratch: Scratch) -> _Written:
-    """Store only the changes of an outcome, then rewrite the files that they touch."""
-    changes = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED)).rows
-
-    def rows_with(*actions: str) -> DataFrame:
-        return without_bookkeeping(changes.where(F.col(ACTION).isin(*actions)))
-
-    key = key_columns(key)
-    outdated = rows_with(UPDATE, DELETE)
-    touched = files_of(outdated)
-    same_key = all_of(column(name, "old").eqNullSafe(column(name, "gone")) for name in key)
-    gone = outdated.select(*quoted(key)).alias("gone")
-    survivors = run.target.scan(run.base, touched).alias("old").join(gone, same_key, "left_anti")
-    rewritten = survivors.unionByName(rows_with(INSERT, UPDATE).drop(FILE))
-    paths = run.target.rewrite_files(run.base, touched, rewritten)
-    return _Written(paths, rows_with(DELETE).drop(FILE), rows_with(CONFLICTING_KEY))
-
-
-def _current_rows(run: Run) -> DataFrame:
-    """The target's rows. Those of a partitioned table name their files, so that most can stay."""
-    scan = run.target.scan_with_files if run.base.partition_by else run.target.scan
-    return scan(run.base)
-
-
-def _load(
-    run: Run,
-    source: DataFrame,
-    key: Key,
-    outcome: DataFrame,
-    is_deletion: Column,
-    quarantine: Table | None,
-    deleted_rows: Table | None = None,
-) -> LoadReport:
-    schema = run.base.schema if run.base.exists else without_bookkeeping(outcome).schema
-    outcome, counts = observed(outcome, _report_measures(is_deletion))
-    with Scratch(run.target.spark) as scratch:
-        if run.base.partition_by:
-            written = _write_changed_files(run, outcome, key, scratch)
-        else:
-            written = _write_whole_outcome(run.target, outcome)
-        report = LoadReport(run.time, **counts.get)
-        is_clean = not (report.null_key_rows or report.conflicting)
-        if quarantine is not None:
-            rejected = unmergeable_rows(source, key, written.conflicts, "quarantine_reason")
-            run.record(quarantine, rejected.withColumn("quarantine_time", timestamp(run.time)), is_clean)
-        elif not is_clean:
+@dataclass(frozen=True)
+class _Load:
+    """The steps that both kinds of load take once they have their merge outcome."""
+
+    run: Run
+    source: DataFrame
+    key: Key
+    quarantine: Table | None
+    max_deleted_share: float
+    deleted_rows: Table | None = None
+
+    def apply(self, outcome: DataFrame, is_deletion: Column, is_live: Column) -> LoadReport:
+        """Write the outcome, check its counts, add to the side tables, and publish the target."""
+        run, base = self.run, self.run.base
+        schema = base.schema if base.exists else without_bookkeeping(outcome).schema
+        outcome, observation = observed(outcome, _measures(is_deletion, is_live))
+        with Scratch(run.target.spark) as scratch:
+            written = self._write_changed_files(outcome, scratch) if base.layout.partition_by else self._write(outcome)
+            counts = dict(observation.get)
+            live_rows = counts.pop("live_rows")
+            report = LoadReport(run.time, **counts)
+            self._check(report, live_rows)
+            self._record(report, written)
+        is_changed = report.inserted or report.updated or report.deleted
+        run.finish(written.paths if is_changed else base.paths, schema=schema, counts=report.counts())
+        log.info("Loaded %s: %s", run.target, report)
+        return report
+
+    def _write(self, outcome: DataFrame) -> _Written:
+        """Write all rows of the outcome in one pass, each to the folders that need it."""
+        target = self.run.target
+        routes = F.expr(
+            f"""CASE WHEN {ACTION} = '{CONFLICTING_KEY}'
+                     THEN if({KEPT}, array({_TO_TARGET}, {_TO_CONFLICTS}), array({_TO_CONFLICTS}))
+                     WHEN {KEPT} THEN array({_TO_TARGET})
+                     WHEN {ACTION} = '{DELETE}' THEN array({_TO_DELETED}) END"""
+        )
+        routed = without_bookkeeping(outcome.withColumn("_route", F.explode(routes)))
+        paths = target.write_split(routed, "_route", self.run.base.layout, joined_by=self.key)
+        schema = without_bookkeeping(outcome).schema
+        return _Written(
+            paths[_TO_TARGET],
+            read_parquet(target.spark, paths[_TO_DELETED], schema),
+            read_parquet(target.spark, paths[_TO_CONFLICTS], schema),
+        )
+
+    def _write_changed_files(self, outcome: DataFrame, scratch: Scratch) -> _Written:
+        """Store only the changes of the outcome, then rewrite the files that they touch."""
+        target, base, key = self.run.target, self.run.base, key_columns(self.key)
+        changes = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED)).rows
+
+        def rows_with(*actions: str) -> DataFrame:
+            return without_bookkeeping(changes.where(F.col(ACTION).isin(*actions)))
+
+        outdated = rows_with(UPDATE, DELETE)
+        touched = files_of(outdated)
+        same_key = all_of(column(name, "old").eqNullSafe(column(name, "gone")) for name in key)
+        gone = outdated.select(*quoted(key)).alias("gone")
+        survivors = target.scan(base, touched).alias("old").join(gone, same_key, "left_anti")
+        paths = target.rewrite_files(base, touched, survivors.unionByName(rows_with(INSERT, UPDATE).drop(FILE)))
+        return _Written(paths, rows_with(DELETE).drop(FILE), rows_with(CONFLICTING_KEY))
+
+    def _check(self, report: LoadReport, live_rows: int) -> None:
+        if report.has_bad_keys and self.quarantine is None:
             raise KeyViolation(
                 f"the source has {report.null_key_rows} rows with a null key"
                 f" and {report.conflicting} keys with differing rows"
             )
-        if deleted_rows is not None:
-            run.record(deleted_rows, written.deleted, is_empty=not report.deleted)
-    is_changed = report.inserted or report.updated or report.deleted
-    run.finish("load", written.paths if is_changed else run.base.paths, schema=schema)
-    log.info("Loaded %s: %s", run.target, report)
-    return report
+        live_before = live_rows - report.inserted + report.deleted
+        if report.deleted and report.deleted / live_before > self.max_deleted_share:
+            raise MassDeletion(f"the load would delete {report.deleted} of {live_before} rows")
+
+    def _record(self, report: LoadReport, written: _Written) -> None:
+        if self.quarantine is not None:
+            rejected = unmergeable_rows(self.source, self.key, written.conflicts, "quarantine_reason")
+            rejected = rejected.withColumn("quarantine_time", timestamp(self.run.time))
+            self.run.record(self.quarantine, rejected, is_empty=not report.has_bad_keys)
+        if self.deleted_rows is not None:
+            self.run.record(self.deleted_rows, written.deleted, is_empty=not report.deleted)
 
 
-def _report_measures(is_deletion: Column) -> dict[str, Column]:
+def _measures(is_deletion: Column, is_live: Column) -> dict[str, Column]:
     return {
         "null_key_rows": F.expr(f"coalesce(sum(if({ACTION} = '{NULL_KEY}', {ROW_COUNT}, 0)), 0)"),
         "conflicting": F.expr(f"count_if({ACTION} = '{CONFLICTING_KEY}')"),
@@ -208,4 +252,5 @@ def _report_measures(is_deletion: Column) -> dict[str, Column]:
         "updated": F.count_if((F.col(ACTION) == UPDATE) & ~is_deletion),
         "deleted": F.count_if(is_deletion),
         "unchanged": F.expr(f"count_if({ACTION} = '{UNCHANGED}')"),
+        "live_rows": F.count_if(is_live),
     }

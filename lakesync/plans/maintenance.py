@@ -19,7 +19,7 @@ def compact(table: Table, small_bytes: int = SMALL_BYTES) -> Version:
     small = {path for path in base.paths[:-1] if Folder(table.spark, path).size() < small_bytes}
     if len(small) < 2:
         return base
-    merged = table.write_files(table.scan(base, sorted(small)).hint("rebalance"), base.partition_by)
+    merged = table.write_files(table.scan(base, sorted(small)).hint("rebalance"), base.layout)
     return table.commit(base.successor("compact", paths=merged + [p for p in base.paths if p not in small]))
 
 

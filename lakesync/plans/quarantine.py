@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.columns import column, quote, quoted
 from lakesync.operators.validation import OK, VERDICT
+from lakesync.sources.layout import PLAIN
 from lakesync.sources.storage import read_parquet
 from lakesync.sources.table import Table
 
@@ -29,4 +30,4 @@ def store_by_verdict(
     good, bad = accepted.write_apart(judged.select(*needed), is_bad)
     quarantine.replace(read_parquet(accepted.spark, bad, judged.select(*quoted(quarantine_columns)).schema))
     schema = judged.select(*quoted(accepted_columns)).schema
-    accepted.commit(accepted.head().successor("replace", schema=schema, paths=good, partition_by=None))
+    accepted.commit(accepted.head().successor("replace", schema=schema, layout=PLAIN, paths=good))

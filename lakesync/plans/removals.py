@@ -8,15 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, quote
+from lakesync.functions.columns import Key, quote, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators import hard_delete, soft_delete
 from lakesync.operators.deleted_rows import DROPPED_ROWS, distinct_deletions, rows_to_undelete
 from lakesync.operators.dml import delete_where, update_where
 from lakesync.operators.graph import descendants
-from lakesync.operators.skew import mark_found
+from lakesync.operators.skew import find_hot_keys, lookup, mark_found
 from lakesync.plans.loads import DELETED_ROWS
-from lakesync.plans.runs import restartable_run
+from lakesync.plans.runs import Run, restartable_run
 from lakesync.sources.storage import read_parquet
 from lakesync.sources.table import Table, Version, files_of
 
@@ -24,23 +24,18 @@ from lakesync.sources.table import Table, Version, files_of
 def purge_tombstones(target: Table, archive: Table, before: datetime) -> Version:
     """Move the tombstones last touched before a time from a soft-delete target to an archive."""
     expired = F.col(soft_delete.IS_DELETED) & (F.col(soft_delete.UPDATED_TIME) < timestamp(before))
-    with restartable_run(target) as run:
+    with restartable_run(target, "purge") as run:
         touched = files_of(target.scan_with_files(run.base).where(expired))
         rows = target.scan(run.base, touched)
         run.record(archive, rows.where(expired), is_empty=not touched)
         paths = target.rewrite_files(run.base, touched, delete_where(rows, expired)) if touched else run.base.paths
-        return run.finish("purge", paths)
+        return run.finish(paths)
 
 
 def delete_keys(stage: Table, keys: DataFrame, key: Key, run_time: datetime | None = None) -> Version:
     """Move a stage's rows with one of ``keys`` to ``<stage>_deleted_rows``. A key may have many."""
-    with restartable_run(stage, run_time) as run:
-        marked = mark_found(stage.scan(run.base), keys, key, "_goes")
-        marked = update_where(marked, "_goes", hard_delete.audit_on_delete(timestamp(run.time)))
-        kept, deleted = stage.write_apart(marked, F.col("_goes"), run.base.partition_by)
-        removed = read_parquet(stage.spark, deleted, run.base.schema)
-        run.record(stage.companion(DELETED_ROWS), removed, is_empty=not deleted)
-        return run.finish("delete", kept if deleted else run.base.paths)
+    with restartable_run(stage, "delete", run_time) as run:
+        return _move_to_deleted_rows(run, keys, key)
 
 
 def cascade_deletions(
@@ -57,12 +52,13 @@ def cascade_deletions(
     stages that have the column ``key`` too. They go first: until the stage itself is published, a
     restart finds the same rows again. Returns each removed key with its ``root`` and ``depth``.
     """
-    hierarchy = stage.read().select(quote(key), quote(parent))
-    present = source.select(quote(key)).distinct().withColumn("_present", F.lit(True))
-    hierarchy = hierarchy.join(present, key, "left").withColumn("_vanished", F.isnull("_present"))
-    removed = descendants(hierarchy, key, parent, "_vanished")
-    for table in (*dependants, stage):
-        delete_keys(table, removed, [key], run_time)
+    with restartable_run(stage, "cascade", run_time) as run:
+        present = source.select(quote(key)).distinct().withColumn("_present", F.lit(True))
+        hierarchy = stage.scan(run.base).select(quote(key), quote(parent)).join(present, key, "left")
+        removed = descendants(hierarchy.withColumn("_vanished", F.isnull("_present")), key, parent, "_vanished")
+        for dependant in dependants:
+            delete_keys(dependant, removed, [key], run.time)
+        _move_to_deleted_rows(run, removed, [key])
     return removed
 
 
@@ -70,7 +66,7 @@ def undelete(stage: Table, deleted_rows: DataFrame, key: Key, since: datetime, r
     """Put the rows deleted at ``since`` or later back into a stage. No stored file is rewritten."""
     base = stage.version()
     returning = rows_to_undelete(stage.scan(base), deleted_rows, key, since, run_time)
-    return stage.publish(base, "undelete", returning, base.paths)
+    return stage.publish(base, "undelete", returning, kept=base.paths)
 
 
 def drop_retried_deletions(deleted_rows: Table, key: Key) -> DataFrame:
@@ -78,6 +74,19 @@ def drop_retried_deletions(deleted_rows: Table, key: Key) -> DataFrame:
     base = deleted_rows.version()
     deletions = distinct_deletions(deleted_rows.scan(base), key)
     # The count is stored in the same files, but is no column of the table.
-    paths = deleted_rows.write_files(deletions, base.partition_by)
+    paths = deleted_rows.write_files(deletions, base.layout)
     deleted_rows.commit(base.successor("clean", schema=deletions.drop(DROPPED_ROWS).schema, paths=paths))
     return read_parquet(deleted_rows.spark, paths, deletions.schema)
+
+
+def _move_to_deleted_rows(run: Run, keys: DataFrame, key: Key) -> Version:
+    """Finish a run by rewriting the files that hold ``keys``, setting those rows aside in the same pass."""
+    stage, base = run.target, run.base
+    stored = stage.scan_with_files(base)
+    hot = find_hot_keys(stored, key)
+    touched = files_of(lookup(stored, keys.select(*quoted(hot.key)), hot, "left_semi"))
+    marked = mark_found(stage.scan(base, touched), keys, hot, "_goes")
+    marked = update_where(marked, "_goes", hard_delete.audit_on_delete(timestamp(run.time)))
+    kept, deleted = stage.write_apart(marked, F.col("_goes"), base.layout)
+    run.record(stage.companion(DELETED_ROWS), stage.scan(base, deleted), is_empty=not deleted)
+    return run.finish(stage.paths_without(base, touched) + kept)

@@ -2,8 +2,9 @@
 
 No transaction spans two tables, so a run keeps to an order. It stores its time, then adds to its
 side tables (deleted rows, quarantine, archive), and publishes its target last. Until then it is
-unfinished, and the next attempt continues it: with the stored time, and replacing whatever the
-earlier attempt added to the side tables. The outcome is that of one undisturbed run.
+unfinished, and the next attempt at the same operation continues it: with the stored time, and
+replacing whatever the earlier attempt added to the side tables. The outcome is that of one
+undisturbed run.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lakesync.errors import KeyViolation, SchemaError
+from lakesync.errors import InputRefused
 from lakesync.functions.schema import select_as
+from lakesync.functions.times import utc_now
 from lakesync.sources.storage import Journal
 from lakesync.sources.table import Table, Version
 
@@ -26,17 +28,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """An attempt to turn the ``base`` version of a target into the next."""
+    """An attempt to turn the ``base`` version of a target into the next.
+
+    ``number`` counts the target's runs of this ``operation``. It stays the same until one finishes.
+    """
 
     target: Table
+    operation: str
+    number: int
     base: Version
     time: datetime
 
-    @property
-    def number(self) -> int:
-        """The same for all attempts until one finishes."""
-        return self.base.finished_runs + 1
-
     def record(self, table: Table, rows: DataFrame, is_empty: bool = False) -> None:
         """Make ``rows`` this run's addition to a side table, creating that table if it is missing.
 
@@ -44,44 +46,45 @@ class Run:
         and the table is left alone unless an earlier attempt has to be undone.
         """
         head = table.head()
-        mark = f"added by {self.target.location}"
+        mark = f"{self.operation} of {self.target.location}"
         earlier = head.marks.get(mark, {})
         superseded = earlier["paths"] if earlier.get("run") == self.number else []
         if is_empty and head.exists and not superseded:
             return
         schema = head.schema if head.exists else rows.schema
-        added = [] if is_empty else table.write_files(select_as(rows, schema), head.partition_by)
+        added = [] if is_empty else table.write_files(select_as(rows, schema), head.layout)
         paths = [path for path in head.paths if path not in superseded] + added
         marks = {mark: {"run": self.number, "paths": added}}
         table.commit(head.successor("append", marks, schema=schema, paths=paths))
 
-    def finish(self, operation: str, paths: Sequence[str], **changes) -> Version:
-        """Publish the target's new content, which ends the run."""
-        version = self.base.successor(operation, paths=paths, finished_runs=self.number, **changes)
-        return self.target.commit(version)
+    def finish(self, paths: Sequence[str], **changes) -> Version:
+        """Publish ``paths`` as the target's content, with any other ``changes``. This ends the run."""
+        finished = {**self.base.finished_runs, self.operation: self.number}
+        return self.target.commit(self.base.successor(self.operation, paths=paths, finished_runs=finished, **changes))
 
 
 @contextmanager
-def restartable_run(target: Table, time: datetime | None = None) -> Iterator[Run]:
-    """Begin a run at ``time`` (now in UTC by default), or continue the target's unfinished one.
+def restartable_run(target: Table, operation: str, time: datetime | None = None) -> Iterator[Run]:
+    """Begin a run at ``time`` (now in UTC by default), or continue an unfinished one of this kind.
 
     Any error is logged and raised again. If the input was refused, its time is not kept: the next
     attempt will come with other data.
     """
     base = target.head()
-    journal = Journal(target.spark, f"{target.location}/_runs")
+    number = base.finished_runs.get(operation, 0) + 1
+    journal = Journal(target.spark, f"{target.location}/_runs/{operation}")
     entries = len(journal)
     last = journal.read(entries - 1) if entries else {}
-    if last.get("run") == base.finished_runs + 1 and "time" in last:
-        run = Run(target, base, datetime.fromisoformat(last["time"]))
-        log.warning("Continuing the unfinished run of %s from %s", target, run.time)
+    if last.get("run") == number and "time" in last:
+        time = datetime.fromisoformat(last["time"])
+        log.warning("Continuing the unfinished %s of %s from %s", operation, target, time)
     else:
-        run = Run(target, base, time or datetime.now(timezone.utc).replace(tzinfo=None))
-        journal.add(entries, {"run": run.number, "time": run.time.isoformat()})
+        time = time or utc_now()
+        journal.add(entries, {"run": number, "time": time.isoformat()})
     try:
-        yield run
+        yield Run(target, operation, number, base, time)
     except Exception as error:
-        log.error("Run %d of %s failed: %s", run.number, target, error)
-        if isinstance(error, (KeyViolation, SchemaError)):
-            journal.add(len(journal), {"run": run.number, "refused": str(error)})
+        log.error("The %s of %s failed: %s", operation, target, error)
+        if isinstance(error, InputRefused):
+            journal.add(len(journal), {"run": number, "refused": str(error)})
         raise

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from os.path import commonprefix
-
 from pyspark.sql import SparkSession
 
 from lakesync.errors import LakesyncError, UnknownTable
-from lakesync.functions.columns import quote, quoted
-from lakesync.sources.storage import Folder, escape_glob, location_of, parent_of
+from lakesync.functions.columns import quote, quoted, sql_text
+from lakesync.sources.storage import Folder, glob_of, location_of
 from lakesync.sources.table import Table, Version
 
 # Tells the catalog entries that this library may replace from everybody else's.
@@ -32,7 +29,7 @@ class Namespace:
         """Create the namespace if it is missing; without ``location``, in Spark's warehouse."""
         statement = f"CREATE SCHEMA IF NOT EXISTS {'.'.join(quoted(name.split('.')))}"
         wanted = Folder(spark, location).location if location else None
-        spark.sql(f"{statement} LOCATION {_sql_text(wanted)}" if wanted else statement)
+        spark.sql(f"{statement} LOCATION {sql_text(wanted)}" if wanted else statement)
         namespace = cls(spark, name)
         if wanted not in (None, namespace.location):
             raise LakesyncError(f"namespace {name} already exists at {namespace.location}")
@@ -57,7 +54,8 @@ class Namespace:
 class NamedTable(Table):
     """A table whose current version is also an external table of the catalog.
 
-    The catalog entry is for reading. As it is external, dropping it removes no data.
+    The catalog entry is for reading. As it is external, dropping it removes no data. A name that
+    the catalog lists for some other table is refused, before anything can be written there.
     """
 
     def __init__(self, namespace: Namespace, name: str):
@@ -65,6 +63,10 @@ class NamedTable(Table):
         self.name = name.lower()
         self.sql_name = f"{namespace.sql_name}.{quote(self.name)}"
         super().__init__(namespace.spark, f"{namespace.location}/{self.name}")
+        if self._is_listed():
+            entry = self.spark.catalog.getTable(self.sql_name)
+            if entry.tableType != "EXTERNAL" or entry.description != _COMMENT:
+                raise UnknownTable(f"{self.sql_name} exists, but is not a table of this library")
 
     @classmethod
     def resolve(cls, spark: SparkSession, name: str) -> NamedTable:
@@ -78,7 +80,6 @@ class NamedTable(Table):
 
     def commit(self, version: Version) -> Version:
         """Publish a version and point the catalog entry at its files."""
-        self._is_listed()
         version = super().commit(version)
         self.register()
         return version
@@ -86,10 +87,10 @@ class NamedTable(Table):
     def register(self) -> None:
         """Create or update the catalog entry; needed anew where the catalog is not persistent."""
         version = self.version()
-        files = self._pattern(version.paths)
+        files = glob_of(version.paths or [self._empty_folder()])
         if self._is_listed():
             if self.spark.table(self.sql_name).schema == version.schema.toNullable():
-                self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_sql_text(files)}")
+                self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(files)}")
                 return
             self.unregister()
         self.spark.catalog.createTable(self.sql_name, files, "parquet", version.schema, _COMMENT)
@@ -111,24 +112,9 @@ class NamedTable(Table):
         }
 
     def _is_listed(self) -> bool:
-        if not self.spark.catalog.tableExists(self.sql_name):
-            return False
-        entry = self.spark.catalog.getTable(self.sql_name)
-        if entry.tableType != "EXTERNAL" or entry.description != _COMMENT:
-            raise UnknownTable(f"{self.sql_name} exists, but is not a table of this library")
-        return True
-
-    def _pattern(self, paths: Sequence[str]) -> str:
-        if not paths:
-            empty = Folder(self.spark, f"{self.location}/_empty")
-            empty.create()
-            paths = [empty.location]
-        if len(paths) == 1:
-            return escape_glob(paths[0])
-        root = parent_of(commonprefix(list(paths)))
-        members = ",".join(escape_glob(path[len(root) + 1 :]) for path in paths)
-        return f"{escape_glob(root)}/{{{members}}}"
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return self.spark.catalog.tableExists(self.sql_name)
+
+    def _empty_folder(self) -> str:
+        folder = Folder(self.spark, f"{self.location}/_empty")
+        folder.create()
+        return folder.location

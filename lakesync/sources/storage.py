@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -121,6 +122,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
 
 
+def glob_of(paths: Sequence[str]) -> str:
+    """One glob pattern that matches exactly the given paths, of which there is at least one."""
+    if len(paths) == 1:
+        return escape_glob(paths[0])
+    root = parent_of(commonprefix(list(paths)))
+    members = ",".join(escape_glob(path[len(root) + 1 :]) for path in paths)
+    return f"{escape_glob(root)}/{{{members}}}"
+
+
 def location_of(uri: str) -> str:
     """A file URI as Spark reports it, spelt like :attr:`Folder.location`."""
     return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.errors import UnknownTable, UnknownVersion
-from lakesync.functions.columns import column, is_true
+from lakesync.functions.columns import Key, is_true
 from lakesync.functions.schema import align_columns
+from lakesync.functions.times import naive_utc, utc_now
+from lakesync.sources.layout import PLAIN, Layout
 from lakesync.sources.storage import Folder, Journal, escape_glob, location_of, parent_of, read_parquet
 
 FILE = "_file"
@@ -32,18 +34,22 @@ FILE = "_file"
 class Version:
     """One state of a table. The default is the state before the table exists.
 
-    ``marks`` hold the progress of jobs, such as a high-water mark. They are published together
-    with the rows they describe. ``finished_runs`` counts the loads that ran to their end.
+    Attributes:
+        paths: The Parquet folders and files that hold the rows.
+        marks: The progress of jobs, such as a high-water mark, published together with the rows.
+        finished_runs: For each restartable operation, how many of its runs came to their end.
+        counts: What the operation that made this version reported, such as its inserts.
     """
 
     number: int = -1
     operation: str = ""
     commit_time: datetime | None = None
     schema: StructType = field(default_factory=StructType)
+    layout: Layout = field(default_factory=Layout)
     paths: Sequence[str] = ()
-    partition_by: str | None = None
     marks: Mapping[str, Any] = field(default_factory=dict)
-    finished_runs: int = 0
+    finished_runs: Mapping[str, int] = field(default_factory=dict)
+    counts: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
@@ -52,27 +58,35 @@ class Version:
 
     def successor(self, operation: str, marks: Mapping[str, Any] | None = None, **changes) -> Version:
         """The version after this one, with ``marks`` added and the given fields changed."""
-        changes = {"commit_time": None, "marks": {**self.marks, **(marks or {})}, **changes}
+        changes = {"commit_time": None, "counts": {}, "marks": {**self.marks, **(marks or {})}, **changes}
         return replace(self, number=self.number + 1, operation=operation, **changes)
 
     def partitions(self) -> dict[str, set[str]]:
         """The paths of a partitioned table by partition value, as text."""
         found: dict[str, set[str]] = {}
         for path in self.paths:
-            value = path.rpartition(f"/_{self.partition_by}=")[2].partition("/")[0]
+            value = path.rpartition(f"/{self.layout.folder_column}=")[2].partition("/")[0]
             found.setdefault(unquote(value), set()).add(path)
         return found
 
     def to_record(self) -> dict:
         """The version as plain JSON values."""
-        stored = {"commit_time": self.commit_time.isoformat(), "schema": self.schema.jsonValue()}
-        return {**vars(self), **stored}
+        return {
+            **vars(self),
+            "commit_time": self.commit_time.isoformat(),
+            "schema": self.schema.jsonValue(),
+            "layout": asdict(self.layout),
+        }
 
     @classmethod
     def from_record(cls, record: dict) -> Version:
         """The reverse of :meth:`to_record`."""
-        time, schema = datetime.fromisoformat(record["commit_time"]), record["schema"]
-        return cls(**{**record, "commit_time": time, "schema": StructType.fromJson(schema)})
+        parsed = {
+            "commit_time": datetime.fromisoformat(record["commit_time"]),
+            "schema": StructType.fromJson(record["schema"]),
+            "layout": Layout(**record["layout"]),
+        }
+        return cls(**{**record, **parsed})
 
 
 class Table:
@@ -95,6 +109,8 @@ class Table:
         """The table beside this one whose name ends in ``_<suffix>``."""
         return Table(self.spark, f"{self.location}_{suffix}")
 
+    # Versions
+
     def head(self) -> Version:
         """The newest version, or the state before the first if the table does not exist."""
         length = len(self._journal)
@@ -115,7 +131,7 @@ class Table:
                 raise UnknownVersion(f"{self} has no version {number}")
             return Version.from_record(self._journal.read(number))
         if as_of is not None:
-            earlier = [one for one in self.history() if one.commit_time <= _naive_utc(as_of)]
+            earlier = [one for one in self.history() if one.commit_time <= naive_utc(as_of)]
             if not earlier:
                 raise UnknownVersion(f"{self} has no version committed by {as_of}")
             return earlier[-1]
@@ -124,6 +140,8 @@ class Table:
             raise UnknownTable(f"{self} does not exist")
         return head
 
+    # Reading
+
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of a version, chosen as by :meth:`version`. Later writes do not show in them."""
         return self.scan(self.version(version, as_of))
@@ -136,19 +154,27 @@ class Table:
 
     def scan(self, version: Version, paths: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``version``, or of some of its paths."""
-        return read_parquet(self.spark, version.paths if paths is None else paths, version.schema)
+        if paths is None:
+            return version.layout.read(self.spark, version.paths, version.schema)
+        return read_parquet(self.spark, paths, version.schema)
 
     def scan_with_files(self, version: Version) -> DataFrame:
         """The rows of ``version``, each with the file that holds it in the column ``FILE``."""
         file = F.col("_metadata.file_path") if version.paths else F.lit(None).cast("string")
-        return self.scan(version).withColumn(FILE, file)
+        return self.scan(version, version.paths).withColumn(FILE, file)
+
+    def files(self, version: Version, paths: Sequence[str]) -> set[str]:
+        """The data files in some paths of ``version``."""
+        return set(map(location_of, self.scan(version, paths).inputFiles())) if paths else set()
 
-    def create(self, schema: StructType | str, partition_by: str | None = None) -> Table:
+    # Writing in one step
+
+    def create(self, schema: StructType | str, layout: Layout = PLAIN) -> Table:
         """Declare an empty table, unless it exists."""
         head = self.head()
         if not head.exists:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.commit(head.successor("create", schema=schema, partition_by=partition_by))
+            self.commit(head.successor("create", schema=schema, layout=layout))
         return self
 
     def adopt(self, path: str) -> Version:
@@ -162,104 +188,102 @@ class Table:
         root = Folder(self.spark, path).location
         if not all(root in (file, parent_of(file)) for file in files):
             return self.replace(rows)
-        shared = self.head().successor("adopt", schema=rows.schema, paths=files, partition_by=None)
-        return self.commit(shared)
+        return self.commit(self.head().successor("adopt", schema=rows.schema, layout=PLAIN, paths=files))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **changes) -> Version:
-        """Create the table from ``rows``, or replace its rows, schema and partitioning."""
+    def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> Version:
+        """Create the table from ``rows``, or replace its rows, schema and layout."""
         head = self.head()
-        paths = self.write_files(rows, partition_by)
-        layout = {"schema": rows.schema, "paths": paths, "partition_by": partition_by}
-        return self.commit(head.successor("replace", **layout, **changes))
+        paths = self.write_files(rows, layout)
+        return self.commit(head.successor("replace", schema=rows.schema, layout=layout, paths=paths))
 
-    def overwrite(self, rows: DataFrame, **changes) -> Version:
-        """Replace the rows and keep the schema, matching columns by name."""
-        head = self.head()
-        return self.publish(head, "overwrite", rows, **changes)
+    def overwrite(self, rows: DataFrame) -> Version:
+        """Replace the rows and keep schema and layout, matching columns by name."""
+        return self.publish(self.head(), "overwrite", rows)
 
-    def append(self, rows: DataFrame, **changes) -> Version:
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
         """Add rows without touching the stored ones, matching columns by name."""
         head = self.head()
-        return self.publish(head, "append", rows, head.paths, **changes)
-
-    def publish(
-        self, base: Version, operation: str, rows: DataFrame, kept: Sequence[str] = (), **changes
-    ) -> Version:
-        """Make ``rows`` plus the ``kept`` paths the version after ``base``."""
-        schema = changes.pop("schema", base.schema if base.exists else rows.schema)
-        paths = [*kept, *self.write_files(align_columns(rows, schema), base.partition_by)]
-        return self.commit(base.successor(operation, schema=schema, paths=paths, **changes))
+        return self.publish(head, "append", rows, kept=head.paths, marks=marks)
 
     def restore(self, number: int) -> Version:
         """Add a version equal to an earlier one, with its marks. No data is copied or lost."""
         return self.commit(self.mirror(self.version(number), "restore"))
 
-    def mirror(self, other: Version, operation: str, paths: Sequence[str] | None = None) -> Version:
-        """The uncommitted next version of this table, equal to ``other`` but for any ``paths``."""
-        paths = other.paths if paths is None else paths
-        layout = {"schema": other.schema, "paths": paths, "partition_by": other.partition_by}
-        return replace(self.head().successor(operation, **layout), marks=other.marks)
-
-    def commit(self, version: Version) -> Version:
-        """Publish a version whose files are written."""
-        time = _naive_utc(version.commit_time or datetime.now(timezone.utc))
-        version = replace(version, commit_time=time, paths=list(version.paths))
-        self._journal.add(version.number, version.to_record())
-        return version
-
-    def data_folders(self) -> list[str]:
-        """The folders of all writes so far, whether or not a version lists them."""
-        has_data = Folder(self.spark, self.location).holds("data")
-        return Folder(self.spark, f"{self.location}/data").subfolders() if has_data else []
-
-    def write_files(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        """Write data files that no version lists yet, and return their folders."""
-        return self._partitions(self._write(rows, [], partition_by), partition_by)
-
-    def write_split(self, rows: DataFrame, split_by: str, partition_by: str | None = None) -> dict[str, list[str]]:
+    def publish(
+        self,
+        base: Version,
+        operation: str,
+        rows: DataFrame,
+        *,
+        kept: Sequence[str] = (),
+        marks: Mapping[str, Any] | None = None,
+        joined_by: Key | None = None,
+    ) -> Version:
+        """Make ``rows`` plus the ``kept`` paths the version after ``base``, in its schema and layout."""
+        schema = base.schema if base.exists else rows.schema
+        written = self.write_files(align_columns(rows, schema), base.layout, joined_by)
+        return self.commit(base.successor(operation, marks, schema=schema, paths=[*kept, *written]))
+
+    # Writing in two steps: first files that no version lists yet, then the version
+
+    def write_files(self, rows: DataFrame, layout: Layout = PLAIN, joined_by: Key | None = None) -> list[str]:
+        """Write data files and return their folders. For ``joined_by`` see :meth:`Layout.write`."""
+        folder = self._new_folder()
+        layout.write(rows, folder, joined_by=joined_by)
+        return self._paths_in(folder, layout)
+
+    def write_split(
+        self, rows: DataFrame, split_by: str, layout: Layout = PLAIN, joined_by: Key | None = None
+    ) -> dict[str, list[str]]:
         """Like :meth:`write_files`, but apart for each value of a column that is not stored.
 
         Returns the folders by that value, as text; a value that does not occur has none.
         """
-        parts = Folder(self.spark, self._write(rows, [split_by], partition_by)).subfolders()
-        return defaultdict(list, {part.rpartition("=")[2]: self._partitions(part, partition_by) for part in parts})
+        folder = self._new_folder()
+        layout.write(rows, folder, [split_by], joined_by)
+        parts = Folder(self.spark, folder).subfolders()
+        return defaultdict(list, {part.rpartition("=")[2]: self._paths_in(part, layout) for part in parts})
 
-    def write_apart(
-        self, rows: DataFrame, condition: Column, partition_by: str | None = None
-    ) -> tuple[list[str], list[str]]:
+    def write_apart(self, rows: DataFrame, condition: Column, layout: Layout = PLAIN) -> tuple[list[str], list[str]]:
         """Write in one pass the rows that do not meet ``condition`` and those that do."""
-        paths = self.write_split(rows.withColumn("_apart", is_true(condition)), "_apart", partition_by)
+        paths = self.write_split(rows.withColumn("_apart", is_true(condition)), "_apart", layout)
         return paths["false"], paths["true"]
 
     def rewrite_files(self, version: Version, files: Collection[str], rows: DataFrame) -> list[str]:
         """Write ``rows`` in place of some files of ``version``, and return the paths that result."""
+        written = self.write_files(align_columns(rows, version.schema), version.layout)
+        return self.paths_without(version, files) + written
+
+    def paths_without(self, version: Version, files: Collection[str]) -> list[str]:
+        """The paths of ``version`` less some files. A folder that loses one gives way to its other files."""
         files = set(files)
         affected = {parent_of(file) for file in files}
         whole = [path for path in version.paths if path not in affected and path not in files]
-        opened = [path for path in version.paths if path in affected]
-        members = map(location_of, self.scan(version, opened).inputFiles()) if opened else ()
-        written = self.write_files(align_columns(rows, version.schema), version.partition_by)
-        return whole + sorted(set(members) - files) + written
-
-    def _write(self, rows: DataFrame, split_by: list[str], partition_by: str | None) -> str:
-        if partition_by:
-            # Folders are named by a copy of the column, so that every file holds whole rows.
-            # Rebalancing gathers small partitions and spreads a large one over many tasks.
-            label = f"_{partition_by}"
-            rows = rows.hint("rebalance", column(partition_by)).withColumn(label, column(partition_by))
-            split_by = [*split_by, label]
-        folder = f"{self.location}/data/{uuid4().hex}"
-        rows.write.parquet(folder, mode="errorifexists", partitionBy=split_by or None)
-        return folder
-
-    def _partitions(self, folder: str, partition_by: str | None) -> list[str]:
-        return Folder(self.spark, folder).subfolders() if partition_by else [folder]
+        return whole + sorted(self.files(version, [path for path in version.paths if path in affected]) - files)
+
+    def mirror(self, other: Version, operation: str) -> Version:
+        """The uncommitted next version of this table, with the content and the marks of ``other``."""
+        version = self.head().successor(operation, schema=other.schema, layout=other.layout, paths=other.paths)
+        return replace(version, marks=other.marks)
+
+    def commit(self, version: Version) -> Version:
+        """Publish a version whose files are written."""
+        version = replace(version, commit_time=naive_utc(version.commit_time or utc_now()), paths=list(version.paths))
+        self._journal.add(version.number, version.to_record())
+        return version
+
+    def data_folders(self) -> list[str]:
+        """The folders of all writes so far, whether or not a version lists them."""
+        has_data = Folder(self.spark, self.location).holds("data")
+        return Folder(self.spark, f"{self.location}/data").subfolders() if has_data else []
+
+    def _new_folder(self) -> str:
+        return f"{self.location}/data/{uuid4().hex}"
+
+    def _paths_in(self, folder: str, layout: Layout) -> list[str]:
+        return Folder(self.spark, folder).subfolders() if layout.partition_by else [folder]
 
 
 def files_of(rows: DataFrame) -> list[str]:
     """The files that hold ``rows``, which stem from :meth:`Table.scan_with_files`."""
     return sorted(location_of(row[FILE]) for row in rows.select(FILE).distinct().collect())
-
-
-def _naive_utc(time: datetime) -> datetime:
-    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time

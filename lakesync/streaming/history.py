@@ -24,8 +24,6 @@ from lakesync.sources.table import Table, Version, files_of
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
 from lakesync.streaming.state import append_unseen
 
-_IS_OPEN = "is_open"
-
 
 class ValidityStream(TableStream):
     """Keeps one row per key and period in which the ``tracked`` columns did not change.
@@ -47,7 +45,7 @@ class ValidityStream(TableStream):
         return keyed_changes(stream, self._key).select(*columns, *FEED_ORDER, CHANGE_TYPE, COMMIT_TIME)
 
     def declare(self, no_rows: DataFrame) -> None:
-        self.table.create(self._periods(no_rows).schema, partition_by=_IS_OPEN)
+        self.table.create(self._periods(no_rows).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earlier = append_unseen(self._log, batch, batch_id, CHANGE_ID)
@@ -55,17 +53,21 @@ class ValidityStream(TableStream):
         if is_applied(base, batch_id):
             return
         if earlier is None:
-            paths = self.table.write_files(self._periods(fresh), _IS_OPEN)
+            paths = self._write(self._periods(fresh))
         else:
             paths = self._revise(base, fresh, earlier.union(fresh))
         self.table.commit(base.successor("revise", {LAST_BATCH: batch_id}, paths=paths))
 
     def read(self) -> DataFrame:
         """The periods, each with the ``change_id`` that opened it, ``valid_from`` and ``valid_to``."""
-        return self.table.read().drop(COMMIT_VERSION, "end_version", _IS_OPEN)
+        return self.table.read().drop(COMMIT_VERSION, "end_version")
 
     def _periods(self, changes: DataFrame) -> DataFrame:
-        return validity_periods(changes, self._key, self._tracked).withColumn(_IS_OPEN, F.isnull("valid_to"))
+        return validity_periods(changes, self._key, self._tracked)
+
+    def _write(self, periods: DataFrame) -> list[str]:
+        closed, still_open = self.table.write_apart(periods, F.isnull("end_version"))
+        return closed + still_open
 
     def _revise(self, base: Version, fresh: DataFrame, changes: DataFrame) -> Sequence[str]:
         with Scratch(self.table.spark) as scratch:
@@ -78,7 +80,7 @@ class ValidityStream(TableStream):
             def of_these_keys(rows: DataFrame) -> DataFrame:
                 return lookup(rows, keys, self._key, "left_semi")
 
-            unsettled = F.col(_IS_OPEN) | (F.col("end_version") >= since)
+            unsettled = F.isnull("end_version") | (F.col("end_version") >= since)
             touched = files_of(of_these_keys(self.table.scan_with_files(base).where(unsettled)))
             stored = self.table.scan(base, touched)
             # The period in force at the oldest commit stands in for all the key's earlier changes.
@@ -88,4 +90,5 @@ class ValidityStream(TableStream):
             recent = changes.where(F.col(COMMIT_VERSION) >= since)
             replay = scratch.save(of_these_keys(recent.union(in_force.select(*quoted(recent.columns))))).rows
             settled = mark_found(stored, keys, self._key, "_replayed").where(~(F.col("_replayed") & unsettled))
-            return self.table.rewrite_files(base, touched, self._periods(replay).unionByName(settled.drop("_replayed")))
+            written = self._write(self._periods(replay).unionByName(settled.drop("_replayed")))
+            return self.table.paths_without(base, touched) + written

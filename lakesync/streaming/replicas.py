@@ -13,6 +13,7 @@ from lakesync.operators import soft_delete
 from lakesync.operators.feed import CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, DELETE, FEED_COLUMNS, FEED_ORDER, keyed_changes
 from lakesync.operators.keys import latest_by_key
 from lakesync.operators.skew import lookup
+from lakesync.sources.layout import PLAIN
 from lakesync.sources.table import Table
 from lakesync.streaming.base import TableStream
 from lakesync.streaming.state import FoldedTable
@@ -78,7 +79,7 @@ class SoftDeleteStream(TableStream):
         if not self.table.exists():
             start = self.table.mirror(self._starting_target.version(), "shallow clone")
             schema = merge_schemas(start.schema, no_rows.schema)
-            self.table.commit(replace(start, schema=schema, partition_by=None, marks={}))
+            self.table.commit(replace(start, schema=schema, layout=PLAIN, marks={}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         started = self.table.read(0).select(*quoted(self._key), F.col(soft_delete.UPDATED_TIME).alias("_since"))

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.columns import column, quote
 from lakesync.operators.keys import distinct_rows
-from lakesync.sources.storage import Folder
 from lakesync.sources.table import Table, Version
 from lakesync.streaming.base import LAST_BATCH, is_applied
 
-# The sizes in bytes of the parts that make up a folded table, oldest first.
-_PART_BYTES = "part_bytes"
+# How many of a folded table's paths, counted from the newest, stem from batches.
+_PARTS = "parts"
 
 
 class FoldedTable:
@@ -23,8 +22,8 @@ class FoldedTable:
 
     ``fold`` reduces rows to one per key, such as the latest or the sum, and gives the same result
     however they are grouped. A batch therefore only adds a part instead of rewriting the table.
-    Parts of similar size are folded into one along the way, so their number and the times that a
-    row is rewritten both grow with the logarithm of the table's size.
+    Every second batch takes in the part before it, every fourth the two before it, and so on, so
+    that a million batches leave no more than twenty parts.
     """
 
     def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame]):
@@ -32,40 +31,31 @@ class FoldedTable:
         self._fold = fold
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold in the rows of a batch."""
+        """Fold in the rows of a batch, unless that has happened already."""
         base = self.table.version()
         if is_applied(base, batch_id):
             return
-        sizes = self._part_sizes(base)
-        kept = len(sizes) - 1
-        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        self._publish(base, len(sizes) if kept == len(sizes) - 1 else kept, rows, {LAST_BATCH: batch_id})
+        parts, taken_in = base.marks.get(_PARTS, 0), 0
+        while taken_in < parts and (batch_id + 1) % 2 ** (taken_in + 1) == 0:
+            taken_in += 1
+        boundary = max(len(base.paths) - taken_in, 0)
+        part = self._fold(self.table.scan(base, base.paths[boundary:]).unionByName(rows, allowMissingColumns=True))
+        marks = {LAST_BATCH: batch_id, _PARTS: parts - taken_in + 1}
+        self.table.publish(base, "fold", part, kept=base.paths[:boundary], marks=marks)
 
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
-        version = self.table.version()
-        rows = self.table.scan(version)
-        return self._fold(rows) if len(version.marks.get(_PART_BYTES, ())) > 1 else rows
+        return self._rows(self.table.version())
 
     def compact(self) -> None:
         """Fold all parts into one, after which the files can be read as a plain table."""
         base = self.table.version()
-        self._publish(base, 0, self.table.scan(base, []), {})
-
-    def _part_sizes(self, version: Version) -> list[int]:
-        if _PART_BYTES in version.marks or not version.paths:
-            return version.marks.get(_PART_BYTES, [])
-        return [sum(Folder(self.table.spark, path).size() for path in version.paths)]
+        self.table.publish(base, "fold", self._rows(base), marks={_PARTS: 0})
 
-    def _publish(self, base: Version, kept_parts: int, rows: DataFrame, marks: dict) -> None:
-        """Replace all but the oldest ``kept_parts`` by one. Only the first part can be several paths."""
-        sizes = self._part_sizes(base)
-        boundary = len(base.paths) - len(sizes) + kept_parts if kept_parts else 0
-        absorbed = self.table.scan(base, base.paths[boundary:])
-        [folder] = self.table.write_files(self._fold(absorbed.unionByName(rows, allowMissingColumns=True)))
-        marks = {**marks, _PART_BYTES: [*sizes[:kept_parts], Folder(self.table.spark, folder).size()]}
-        self.table.commit(base.successor("fold", marks, paths=[*base.paths[:boundary], folder]))
+    def _rows(self, version: Version) -> DataFrame:
+        is_folded = not version.marks.get(_PARTS) or len(version.paths) == 1
+        rows = self.table.scan(version)
+        return rows if is_folded else self._fold(rows)
 
 
 class Arrivals(NamedTuple):
@@ -87,7 +77,7 @@ def append_unseen(log: Table, rows: DataFrame, batch_id: int, identity: str) ->
         if head.paths:
             seen = within_range_of(log.scan(head), rows, identity).select(quote(identity))
             unseen = unseen.join(seen, identity, "left_anti")
-        head = log.publish(head, "append", unseen, head.paths, marks={LAST_BATCH: batch_id})
+        head = log.publish(head, "append", unseen, kept=head.paths, marks={LAST_BATCH: batch_id})
     *earlier, fresh = head.paths
     return Arrivals(log.scan(head, [fresh]), log.scan(head, earlier) if earlier else None)
 

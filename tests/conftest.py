@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesync import Table, build_session
+from lakesync import Namespace, Table, build_session
 from lakesync.operators.skew import SEGMENT_ROWS_SETTING
+from lakesync.session import session_settings
 from lakesync.sources.inline import inline_rows
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import sample_dir, settings
+from tests.support import sample_dir
 
 # Under these settings a few rows take the paths that are meant for huge keys and huge tables.
 AS_IF_HUGE = {
@@ -24,13 +26,13 @@ AS_IF_HUGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    session_settings = {
+    settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("lakesync tests", "local[4]", session_settings)
+    session = build_session("lakesync tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -48,9 +50,15 @@ def table(spark: SparkSession, tmp_path) -> Callable[[str], Table]:
     return lambda name: Table(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def namespace(spark: SparkSession, tmp_path) -> Namespace:
+    """A new namespace of the catalog in the test's own folder."""
+    return Namespace.create(spark, f"test_{uuid4().hex}", str(tmp_path / "namespace"))
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -68,7 +76,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each set of warehouse tables in turn. The awkward ones run as if huge, and outside UTC."""
     if request.param == "awkward":
-        with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
+        with session_settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
             yield request.getfixturevalue("awkward_dir")
     else:
         yield sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue("empty_dir")

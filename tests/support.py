@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lakesync.sources.table import Table, Version
 
@@ -61,26 +61,25 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, rows)
 
 
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected groups that pairs of nodes form."""
+    groups: dict[object, set] = {}
+    for a, b in links:
+        smaller, larger = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)
+        larger |= smaller
+        groups.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, groups.values()))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution settles on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def shuffles(rows: DataFrame) -> int:
+    """How many shuffles it takes to compute ``rows``."""
+    return executed_plan(rows).count("- Exchange ")
 
 
 class Outage(Exception):
