@@ -17,10 +17,16 @@ from lakesync.errors import (
 )
 from lakesync.operators.diff import change_feed, changed_rows, snapshot_diff
 from lakesync.operators.dml import delete_where, insert_rows, update_where
-from lakesync.operators.hard_delete import hard_delete_sync, hard_upsert
+from lakesync.operators.hard_delete import hard_change_sets, hard_delete_sync, hard_upsert
 from lakesync.operators.keys import dedup_by_key, key_quality, latest_by_key
 from lakesync.operators.merge import merge, when_matched, when_not_matched, when_not_matched_by_source
-from lakesync.operators.soft_delete import ChangeRule, changes_since, init_soft_target, soft_delete_sync
+from lakesync.operators.soft_delete import (
+    ChangeRule,
+    changes_since,
+    init_soft_target,
+    soft_change_sets,
+    soft_delete_sync,
+)
 from lakesync.plans.changes import table_changes
 from lakesync.plans.copies import deep_clone, land_database_table, shallow_clone
 from lakesync.plans.edits import delete_rows, merge_batch_into, merge_into, update_rows
@@ -54,6 +60,7 @@ __all__ = [
     "deep_clone",
     "delete_rows",
     "delete_where",
+    "hard_change_sets",
     "hard_delete_load",
     "hard_delete_sync",
     "hard_upsert",
@@ -69,6 +76,7 @@ __all__ = [
     "read_jdbc",
     "shallow_clone",
     "snapshot_diff",
+    "soft_change_sets",
     "soft_delete_load",
     "soft_delete_sync",
     "table_changes",

@@ -10,6 +10,7 @@ from lakesync.operators.joins import union_all
 from lakesync.operators.merge import when_matched, when_not_matched_by_source
 from lakesync.plans.copies import Environments, borrows_files, shallow_clone
 from lakesync.plans.edits import merge_into
+from lakesync.sources.catalog import NamedTable, Namespace
 
 PRODUCTION_TABLES = ("claims", "claim_classes", "class_codes")
 
@@ -21,26 +22,17 @@ def environment_refresh(spark: SparkSession, data_dir: str, work_dir: str | None
     Returns the size of each table as SQL sees it there, and whether it uses production's files.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    environments = Environments.create(spark, workspace.location, workspace.prefix)
+    prefix = f"{workspace.prefix}env_"
+    environments = Environments.create(spark, workspace.location, prefix)
     for name in PRODUCTION_TABLES:
         environments.prod.table(name).replace(workspace.input(name))
     for _ in range(times):
-        Environments.create(spark, workspace.location, workspace.prefix).refresh()
-
-    descriptions = []
-    for environment, namespace in environments:
-        for name in namespace.table_names():
-            table = namespace.table(name)
-            rows = spark.table(table.sql_name)
-            description = rows.selectExpr(
-                f"'{environment}' AS environment",
-                f"'{name}' AS table_name",
-                "count(*) AS row_count",
-                f"{len(rows.columns)} AS column_count",
-                f"{borrows_files(table, environments.prod.table(name))} AS shares_prod_files",
-            )
-            descriptions.append(description)
-    return union_all(descriptions)
+        Environments.create(spark, workspace.location, prefix).refresh()
+    return union_all(
+        _describe(namespace.table(name), namespace.name.removeprefix(prefix), environments.prod)
+        for namespace in Namespace.all(spark, prefix)
+        for name in namespace.table_names()
+    )
 
 
 def clone_trial_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -63,3 +55,14 @@ def clone_trial_run(spark: SparkSession, data_dir: str, work_dir: str | None = N
         f"clone.{CLAIM_KEY} IS NOT NULL AS in_clone",
         "clone.paid_amount AS clone_paid",
     )
+
+
+def _describe(table: NamedTable, environment: str, prod: Namespace) -> DataFrame:
+    rows = table.spark.table(table.sql_name)
+    return rows.selectExpr(
+        f"'{environment}' AS environment",
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"{len(rows.columns)} AS column_count",
+        f"{borrows_files(table, prod.table(table.name))} AS shares_prod_files",
+    )

@@ -9,14 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesync.jobs.tables import CUSTOMER_KEY, RUN_TIME, SOURCE_TIME
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.joins import union_all
-from lakesync.operators.soft_delete import (
-    ANY_CHANGE,
-    VALUE_CHANGES_ONLY,
-    ChangeRule,
-    ChangeSets,
-    changes_since,
-    soft_change_sets,
-)
+from lakesync.operators.merge import ChangeSets
+from lakesync.operators.soft_delete import ANY_CHANGE, VALUE_CHANGES_ONLY, ChangeRule, changes_since, soft_change_sets
 from lakesync.plans.loads import QUARANTINE, LoadReport, soft_delete_load
 from lakesync.plans.removals import purge_tombstones
 from lakesync.sources.table import Table

@@ -1,4 +1,7 @@
 """Operators: DataFrames in, DataFrames out. None of them changes a stored table.
 
+Merges, syncs and comparisons only build a plan. Operators that must first find very common keys,
+follow links or fit a model run Spark jobs when they are called.
+
 Column names that begin with an underscore are reserved for the operators' own bookkeeping.
 """

@@ -16,12 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, column, fields_of, is_true, key_columns, other_columns, quoted
+from lakesync.functions.columns import Key, column, fields_of, is_true, key_columns, other_columns, quoted, sql_text
 from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators import feed, hard_delete, soft_delete
 from lakesync.operators.joins import explode_labels, union_all
 from lakesync.operators.keys import latest_by_key, with_filled_key
+from lakesync.operators.skew import find_hot_keys
 from lakesync.sources.scratch import Scratch
 
 VERSION = "_version"
@@ -81,16 +82,26 @@ class Extracts:
         number = F.array_position(self._calendar(), column(self.time_column)) - 1
         return self.rows.select(*quoted(self.columns), number.cast("int").alias(VERSION))
 
-    def versions(self) -> DataFrame:
-        """One row per key and extract that holds it."""
-        return latest_by_key(with_filled_key(self.numbered(), self.key), [*self.key, VERSION], self.newest_by)
+    def versions(self, stored: DataFrame | None = None) -> DataFrame:
+        """One row per key and extract that holds it, and any ``stored`` rows, shuffled once by key.
+
+        Only the keys that are too large for one task are reduced before that shuffle.
+        """
+        rows, version_key = with_filled_key(self.numbered(), self.key), [*self.key, VERSION]
+        if hot := find_hot_keys(rows, self.key):
+            reduced = latest_by_key(rows.where(hot.is_hot()), version_key, self.newest_by)
+            rows = rows.where(~hot.is_hot()).unionByName(reduced)
+        if stored is not None:
+            rows = union_all([rows, stored])
+        return latest_by_key(rows.repartition(*quoted(self.key)), version_key, self.newest_by)
 
     def time_of(self, version: Column) -> Column:
         """The time of the extract with that number, or null if there is none."""
         return F.get(self._calendar(), version)
 
     def _calendar(self) -> Column:
-        return F.array(*map(timestamp, self.times)).cast("array<timestamp_ntz>")
+        texts = ", ".join(sql_text(time.isoformat(" ")) for time in self.times)
+        return F.expr(f"CAST(array({texts}) AS array<timestamp_ntz>)")
 
 
 def feed_between_versions(extracts: Extracts) -> DataFrame:
@@ -238,10 +249,9 @@ def screen_extracts(extracts: Extracts, max_deleted_share: float) -> list[Screen
 
 def _with_stored(extracts: Extracts, stored: DataFrame | None, audit: Sequence[str]) -> DataFrame:
     """The extracts' versions, with null ``audit`` columns, after any ``stored`` rows."""
-    versions = extracts.versions().withColumns({name: F.lit(None) for name in audit})
     if stored is None:
-        return versions
-    return union_all([stored.select(*quoted(extracts.columns), VERSION, *audit), versions])
+        return extracts.versions().withColumns({name: F.lit(None) for name in audit})
+    return extracts.versions(stored.select(*quoted(extracts.columns), VERSION, *audit))
 
 
 def _line_up(rows: DataFrame, extracts: Extracts, compared: Sequence[str]) -> DataFrame:

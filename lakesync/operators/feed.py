@@ -19,6 +19,7 @@ from lakesync.functions.comparison import row_hash, row_image, rows_differ, valu
 from lakesync.functions.times import timestamp
 from lakesync.operators.joins import explode_labels, union_all
 from lakesync.operators.keys import distinct_rows, earliest_by_key, latest_by_key, with_filled_key
+from lakesync.operators.skew import join_many_to_many
 from lakesync.operators.timeline import FOLLOWING, PREVIOUS, Timeline
 
 CHANGE_ID = "change_id"
@@ -185,8 +186,12 @@ def column_changes(preimages: DataFrame, postimages: DataFrame, key: Key, audite
     An update is a preimage and a postimage of one key and commit. Other rows are ignored.
     """
     key = key_columns(key)
-    old, new = of_types(preimages, PREIMAGE).alias("old"), of_types(postimages, POSTIMAGE).alias("new")
     fields = fields_of(preimages, audited)
+
+    def images(rows: DataFrame, change_type: str, name: str) -> DataFrame:
+        image = F.struct(CHANGE_ID, COMMIT_TIME, *quoted(audited))
+        return of_types(rows, change_type).select(*quoted(key), COMMIT_VERSION, image.alias(name))
+
     entries = [
         F.when(
             rows_differ([field], "old", "new"),
@@ -198,7 +203,8 @@ def column_changes(preimages: DataFrame, postimages: DataFrame, key: Key, audite
         )
         for field in fields
     ]
-    updates = old.join(new, [*key, COMMIT_VERSION]).where(rows_differ(fields, "old", "new"))
+    old, new = images(preimages, PREIMAGE, "old"), images(postimages, POSTIMAGE, "new")
+    updates = join_many_to_many(old, new, [*key, COMMIT_VERSION]).where(rows_differ(fields, "old", "new"))
     return updates.select(
         F.col(f"old.{CHANGE_ID}").alias("pre_change_id"),
         F.col(f"new.{CHANGE_ID}").alias("post_change_id"),

@@ -7,17 +7,18 @@ to the shared scratch folder, so plans stay short and a lost executor costs at m
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import other_columns, quote, quoted
-from lakesync.operators.skew import find_hot_keys, lookup
+from lakesync.operators.skew import find_hot_keys, lookup, segment_rows
 from lakesync.sources.scratch import Scratch, materialize
 
-# The most links that one task holds in memory while it labels them.
+# About the most links that one task holds in memory while it labels them.
 LINKS_PER_TASK = 100_000
 
 _JUMPS_PER_PASS = 3
@@ -44,13 +45,7 @@ def descendants(rows: DataFrame, node: str, parent: str, is_root: str) -> DataFr
         arrived = 0
         while measured["underway"] and measured["arrived"] > arrived:
             arrived = measured["arrived"]
-            moving = state.where("NOT arrived")
-            hot, reach = find_hot_keys(moving, "ancestor"), state
-            for _ in range(_JUMPS_PER_PASS):
-                jumps = reach.toDF("ancestor", "_next", "_further", "_arrives")
-                moved = lookup(moving, jumps, hot, "inner").selectExpr("node", "_next", "depth + _further", "_arrives")
-                reach = state.where("arrived").union(moved)
-            state, measured = scratch.save(reach.hint("rebalance"), **counts)
+            state, measured = scratch.save(_jump_upwards(state).hint("rebalance"), **counts)
         return materialize(state.where("arrived").drop("arrived").toDF(node, "root", "depth"))
 
 
@@ -77,45 +72,72 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     size = {"links": F.count("*")}
     with Scratch(links.sparkSession) as scratch:
         links, measured = scratch.save(links.selectExpr("bigint(a) AS a", "bigint(b) AS b"), **size)
-        contractions = []
+        passes = []
         while measured["links"]:
-            tasks = -(-measured["links"] // links_per_task)
-            seed = len(contractions)
-            labels = (
-                links.repartition(tasks)
-                .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
-                .mapInArrow(_local_labeller(), "node bigint, label bigint, rank bigint")
-                .groupBy("node")
-                .agg(F.min_by("label", "rank").alias("group"))
-            )
-            labels = scratch.save(labels).rows
-            contractions.append(labels)
-            ends = links
-            for end in ("a", "b"):
-                ends = lookup(ends, labels.toDF(end, f"_{end}"), find_hot_keys(links, end))
-            remaining = ends.where("_a != _b").selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b")
-            links, measured = scratch.save(remaining.distinct(), **size)
-
-        groups = contractions.pop() if contractions else links.toDF("node", "group")
-        for labels in reversed(contractions):
+            tasks = _task_count(links.sparkSession, measured["links"], links_per_task)
+            labels = scratch.save(_label_nodes(links, tasks, seed=len(passes))).rows
+            links, measured = scratch.save(_links_between_groups(links, labels), **size)
+            passes.append(labels)
+
+        # The groups of one pass are the nodes of the next, so the last labels are handed back down.
+        groups = passes.pop() if passes else links.toDF("node", "group")
+        for labels in reversed(passes):
             later = lookup(labels, groups.toDF("group", "_final"), "group")
             groups = later.select("node", F.coalesce("_final", "group").alias("group"))
         return materialize(groups)
 
 
+def _jump_upwards(state: DataFrame) -> DataFrame:
+    """Move the rows that are still under way further up. A row whose chain ends drops out."""
+    moving = state.where("NOT arrived")
+    hot, reach = find_hot_keys(moving, "ancestor"), state
+    for _ in range(_JUMPS_PER_PASS):
+        jumps = reach.toDF("ancestor", "_next", "_further", "_arrives")
+        moved = lookup(moving, jumps, hot, "inner").selectExpr("node", "_next", "depth + _further", "_arrives")
+        reach = state.where("arrived").union(moved)
+    return reach
+
+
+def _task_count(spark: SparkSession, links: int, links_per_task: int) -> int:
+    """As many tasks as the limit on their links needs, and more if there are cores and work for them."""
+    worthwhile = min(ceil(links / segment_rows(spark)), spark.sparkContext.defaultParallelism)
+    return max(ceil(links / links_per_task), worthwhile)
+
+
+def _label_nodes(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Each ``node`` with a ``group``: the lowest-ranking node that any one task found connected to it."""
+    return (
+        links.repartition(tasks, "a", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
+        .mapInArrow(_local_labeller(), "node bigint, label bigint, rank bigint")
+        .groupBy("node")
+        .agg(F.min_by("label", "rank").alias("group"))
+    )
+
+
+def _links_between_groups(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links that remain when each node is replaced by its group."""
+    ends = links
+    for end in ("a", "b"):
+        ends = lookup(ends, labels.toDF(end, f"_{end}"), find_hot_keys(links, end))
+    return ends.where("_a != _b").selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()
+
+
 def _local_labeller() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task's function. As an inner one it is sent whole, so workers need not import this package."""
+    """A task's union-find. As an inner function it is sent whole, so workers need not import this package."""
 
     def label(batches):
         batches = list(batches)
         if not batches:
             return
         a, b, a_rank, b_rank = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
+        # Nodes are numbered by rank, which is unique: the hash maps 64-bit numbers one to one.
         ranks, first, ends = np.unique(np.r_[a_rank, b_rank], return_index=True, return_inverse=True)
         nodes = np.r_[a, b][first]
         left, right = ends[: len(a)], ends[len(a) :]
         leader = np.arange(len(nodes))
         while len(left):
+            # Each leader follows the lowest one it is linked to; then all follow their leader's leader.
             np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(further := leader[leader], leader):
                 leader = further

@@ -17,8 +17,12 @@ from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators.joins import SOURCE, TARGET, in_source
 from lakesync.operators.merge import (
+    ACTION,
     DELETE,
+    INSERT,
     KEPT,
+    UPDATE,
+    ChangeSets,
     Clause,
     fail_on_bad_keys,
     kept_rows,
@@ -97,6 +101,21 @@ def hard_delete_sync(
     return kept_rows(outcome), without_bookkeeping(outcome.where(f"NOT {KEPT}"))
 
 
+def hard_change_sets(
+    source: DataFrame,
+    stage: DataFrame,
+    key: Key,
+    run_time: datetime,
+    source_keys: DataFrame | None = None,
+) -> ChangeSets:
+    """Only the rows that a sync would write or remove, for a stage that another system stores.
+
+    Source keys that hold a null or have rows that differ are in none of the sets.
+    """
+    outcome = hard_sync_outcome(source, stage, key, run_time, source_keys)
+    return ChangeSets(*(without_bookkeeping(outcome.where(F.col(ACTION) == kind)) for kind in (INSERT, UPDATE, DELETE)))
+
+
 def hard_sync_outcome(
     source: DataFrame,
     stage: DataFrame,

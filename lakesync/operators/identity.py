@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.columns import quote
 from lakesync.operators.graph import connected_groups, links_by_shared_value
+from lakesync.operators.joins import union_all
 from lakesync.operators.keys import with_filled_key
-from lakesync.operators.skew import lookup
+from lakesync.operators.skew import join_many_to_many, lookup
 from lakesync.operators.soft_delete import live_rows
 from lakesync.sources.scratch import materialize
 
@@ -47,9 +48,10 @@ def rekeyed_rows(source: DataFrame, target: DataFrame, key: str, identity: Seque
         described = unmatched.select(quote(key), F.inline(F.array(F.struct(*identity))))
         return with_filled_key(described.toDF(role, *names), [role, *names])
 
-    vanished = only_in(live_rows(target), source, "old_key")
-    arrived = only_in(source, target, "new_key").distinct()
-    pairs = materialize(vanished.join(arrived, names).select("old_key", "new_key"))
+    sides = only_in(live_rows(target), source, "old_key"), only_in(source, target, "new_key").distinct()
+    candidates = materialize(union_all(sides))
+    vanished, arrived = (with_filled_key(candidates, role).select(role, *names) for role in ("old_key", "new_key"))
+    pairs = materialize(join_many_to_many(vanished, arrived, names).select("old_key", "new_key"))
 
     def sole_pairs(role: str, partner: str) -> DataFrame:
         partners = pairs.groupBy(role).agg(F.min(partner).alias(partner), F.count("*").alias("_pairs"))

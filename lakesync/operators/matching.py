@@ -126,17 +126,8 @@ def resolve_people(records: DataFrame, key: str, model: MatchModel, probability:
     record gets the ``person_id`` made from it, its ``main_key``, and the person's number of
     records. The others also get their ``match_probability`` and ``agreeing_fields`` with it.
     """
-    blocks = ", ".join(map(_block, model.sufficient_agreements(probability))) or "struct(bigint(NULL), 0L)"
-    memberships = records.selectExpr("node", f"inline(array({blocks})) AS (_high, _low)")
-    groups = connected_groups(links_by_shared_value(memberships.where("_high IS NOT NULL"), "node"))
-
-    names = [key, *model.weights]
-    slots = [name for name in records.columns if name.startswith("_form")]
-    halves = (F.lpad(F.hex(row_hash(fields_of(records, names), seed)), 16, "0") for seed in (1, 2))
-    as_main = F.struct(
-        ~F.col("in_target"), column(key).isNull(), quote(key), F.concat(*halves).alias("id"), "node", *quoted(slots)
-    )
-    placed = records.join(groups, "node", "left").withColumn("_own", as_main)
+    groups, names = _matching_groups(records, model, probability), [key, *model.weights]
+    placed = records.join(groups, "node", "left").withColumn("_own", _as_main_record(records, key, names))
     linked = placed.where("group IS NOT NULL")
     mains = linked.groupBy("group").agg(F.min("_own").alias("_main"), F.count("*").alias("person_records"))
     alone = placed.where("group IS NULL").selectExpr("*", "_own AS _main", "1L AS person_records")
@@ -157,6 +148,22 @@ def resolve_people(records: DataFrame, key: str, model: MatchModel, probability:
     )
 
 
+def _matching_groups(records: DataFrame, model: MatchModel, probability: float) -> DataFrame:
+    """The ``node`` and ``group`` of each record that equals another in a sufficient choice of forms."""
+    no_block = "struct(bigint(NULL), 0L)"
+    blocks = ", ".join(map(_block, model.sufficient_agreements(probability))) or no_block
+    memberships = records.selectExpr("node", f"inline(array({blocks})) AS (_high, _low)")
+    return connected_groups(links_by_shared_value(memberships.where("_high IS NOT NULL"), "node"))
+
+
+def _as_main_record(records: DataFrame, key: str, names: Sequence[str]) -> Column:
+    """A record's key, ``id`` and forms, in a struct that is least for the best main record of a group."""
+    halves = (F.lpad(F.hex(row_hash(fields_of(records, names), seed)), 16, "0") for seed in (1, 2))
+    forms = quoted(name for name in records.columns if name.startswith("_form"))
+    preference = ~F.col("in_target"), column(key).isNull(), quote(key)
+    return F.struct(*preference, F.concat(*halves).alias("id"), "node", *forms)
+
+
 def _agreements_under_one_key(records: DataFrame, key: str, slots: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The keys with a target record and just one source record, and how many agree in each form."""
     sides = "max(if(in_source, {0}, NULL)) = max(if(in_target, {0}, NULL)) AS {0}"

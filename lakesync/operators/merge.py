@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +102,14 @@ class NewRows:
         return Clause(self.applies, INSERT, also or {}, copy_source=True)
 
 
+class ChangeSets(NamedTuple):
+    """The rows that a sync would write, by kind, with their new audit values."""
+
+    inserts: DataFrame
+    updates: DataFrame
+    deletes: DataFrame
+
+
 def when_matched(condition: Expression | None = None) -> MatchedRows:
     """Begin a clause for keys that both sides have."""
     return MatchedRows(_narrowed(in_source() & in_target(), condition))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, fields_of, key_columns, other_columns, quote, quoted
+from lakesync.functions.columns import Key, column, fields_of, key_columns, other_columns, quote, quoted, sql_text
 from lakesync.functions.comparison import row_hash
 from lakesync.functions.times import millis_between
 from lakesync.operators.feed import ARRIVED_TIME, CHANGE_ID, COMMIT_TIME
 from lakesync.operators.keys import with_filled_key
+from lakesync.sources.inline import inline_rows
 
 # 2^14 registers or entries: a standard error of about 0.8% for counts and 0.004 for overlaps.
 SKETCH_BITS = 14
@@ -20,7 +21,7 @@ SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
 
-# Frequency sketches are merged in this many groups, so that no task merges those of all tasks.
+# Sketches are first merged in this many groups, so that no task merges those of all tasks.
 _MERGE_GROUPS = 256
 
 
@@ -30,8 +31,12 @@ def changed_keys_by_day(feed: DataFrame, key: Key, days: int) -> DataFrame:
     ``keys_day`` covers that date, and ``keys_trailing`` the ``days`` calendar days that end on it.
     """
     keys = F.hll_sketch_agg(F.xxhash64(*quoted(key_columns(key))), SKETCH_BITS)
-    daily = with_filled_key(feed, key).groupBy(F.expr(f"date({COMMIT_TIME}) AS day"))
-    daily = daily.agg(F.count("*").alias("feed_rows"), keys.alias("sketch"))
+    groups = _by_task_group(with_filled_key(feed, key), F.expr(f"date({COMMIT_TIME}) AS day"))
+    daily = (
+        groups.agg(F.count("*").alias("feed_rows"), keys.alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("feed_rows").alias("feed_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     spread = daily.selectExpr("*", f"explode(sequence(day, date_add(day, {days - 1}))) AS commit_date")
     estimates = spread.groupBy("commit_date").agg(
         F.expr("max(feed_rows) FILTER (WHERE day = commit_date) AS feed_rows"),
@@ -66,8 +71,8 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     error stays below a quarter of the share, and the threshold lies at three quarters.
     """
     most_frequent = f"approx_top_k({quote(key)}, {ceil(10 / share)}, {ceil(20 / share)})"
-    groups = with_filled_key(rows, [key]).withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-    sketches = groups.groupBy("_group").agg(F.expr(most_frequent).alias("items"), F.count("*").alias("counted"))
+    groups = _by_task_group(with_filled_key(rows, [key]))
+    sketches = groups.agg(F.expr(most_frequent).alias("items"), F.count("*").alias("counted"))
     # This window has no partitions, but it sees only one row per group of tasks.
     items = sketches.selectExpr("items", "sum(counted) OVER () AS total_rows").selectExpr("inline(items)", "total_rows")
     estimates = items.groupBy("item").agg(F.sum("count"), F.max("total_rows")).toDF(key, "estimated_rows", "total_rows")
@@ -82,12 +87,15 @@ def extract_overlaps(extracts: DataFrame, key: Key, time_column: str) -> DataFra
     """
     key = key_columns(key)
     has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in quoted(key)))
-    hashed = {"keys": key, "rows": other_columns(extracts, [time_column])}
-    sketches = extracts.groupBy(F.col(quote(time_column)).alias("time")).agg(
-        *(
-            F.theta_sketch_agg(F.when(has_key, row_hash(fields_of(extracts, names))), SKETCH_BITS).alias(name)
-            for name, names in hashed.items()
-        )
+    hashed = {
+        "keys": F.when(has_key, row_hash(fields_of(extracts, key))),
+        "rows": F.when(has_key, row_hash(fields_of(extracts, other_columns(extracts, [time_column])))),
+    }
+    sketches = (
+        _by_task_group(extracts, column(time_column).alias("time"))
+        .agg(*(F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in hashed.items()))
+        .groupBy("time")
+        .agg(*(F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in hashed))
     )
     # This window has no partitions, but it sees only one row per extract.
     numbered = sketches.withColumn("number", F.row_number().over(Window.orderBy("time")))
@@ -109,10 +117,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
     hashes = [F.when(F.isnotnull(quote(field.name)), row_hash([field])) for field in rows.schema]
     slots = [f"_{number}" for number in range(len(hashes))]
     profiles = [
-        f"""struct(count(*) AS row_count, count(*) - count({slot}) AS null_count,
-                   hll_sketch_estimate(hll_sketch_agg({slot}, {SKETCH_BITS})) AS distinct_estimate)"""
-        for slot in slots
+        f"""struct({sql_text(name)} AS column_name, count(*) AS row_count, count({slot}) AS filled,
+                   hll_sketch_agg({slot}, {SKETCH_BITS}) AS sketch)"""
+        for name, slot in zip(rows.columns, slots)
     ]
-    by_name = F.map_from_arrays(F.lit(rows.columns), F.expr(f"array({', '.join(profiles)})"))
-    table = rows.select(*hashes).toDF(*slots).agg(by_name.alias("_all"))
-    return table.select(F.explode("_all").alias("column_name", "_profile")).select("column_name", "_profile.*")
+    groups = _by_task_group(rows.select(*hashes).toDF(*slots))
+    parts = groups.agg(F.expr(f"array({', '.join(profiles)}) AS profiles")).select(F.inline("profiles"))
+    merged = parts.groupBy("column_name").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(row_count - filled) AS null_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
+    )
+    names = inline_rows(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    return names.join(merged, "column_name", "left").fillna(0)
+
+
+def _by_task_group(rows: DataFrame, *columns: Column) -> GroupedData:
+    """``rows`` grouped by ``columns``, and within those by one of a few groups of tasks."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group", *columns)

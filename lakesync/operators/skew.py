@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, column, key_columns, quoted
+from lakesync.functions.comparison import is_orderable
 from lakesync.functions.schema import select_as
 from lakesync.sources.storage import observed
 
@@ -25,7 +26,6 @@ SAMPLES_PER_SEGMENT = 16
 
 _BYTES_PER_KEY = 16
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,21 @@ class HotKeys:
         """Whether a row has one of these keys."""
         return F.expr(f"{_key_hash(self.key)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
+    def divide(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add a column ``salt`` that divides the rows of these keys into pieces, and is 0 for other rows.
+
+        Content divides differing rows, and the partition divides copies. Unlike a random number,
+        both are the same when a task is retried.
+        """
+        content = quoted(field.name for field in rows.schema if is_orderable(field.dataType))
+        piece = F.pmod(F.hash(*content, F.spark_partition_id()), self.salts)
+        return rows.withColumn(salt, F.when(self.is_hot(), piece).otherwise(0))
+
+    def repeat(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat the rows of these keys for every value that :meth:`divide` can give the column ``salt``."""
+        last = F.when(self.is_hot(), self.salts - 1).otherwise(0)
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+
 
 def segment_rows(spark: SparkSession) -> int:
     """The least number of rows that are worth a task of their own."""
@@ -75,20 +90,28 @@ def find_hot_keys(rows: DataFrame, key: Key) -> HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: Key | HotKeys, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a table in which none is.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. The rows of a hot key stay as spread out
-    as they were read, and only its row of ``table`` is repeated for each piece. If ``rows`` is
-    costly to compute, pass as ``key`` the hot keys of the input that it stems from.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. The rows of a hot key are divided into
+    pieces, and only its row of ``table`` is repeated for each piece. If ``rows`` is costly to
+    compute, pass as ``key`` the hot keys of the input that it stems from.
     """
     hot = key if isinstance(key, HotKeys) else find_hot_keys(rows, key)
     if not hot:
         return rows.join(table, hot.key, how)
-    # A row's partition is the same when a task is retried, whatever the order within it.
-    salted = rows.withColumn(_SALT, F.when(hot.is_hot(), F.spark_partition_id() % hot.salts).otherwise(0))
     # Equal keys hash alike only if they have the same type.
     table = select_as(table, [rows.schema[f.name] if f.name in hot.key else f for f in table.schema])
-    last_salt = F.when(hot.is_hot(), hot.salts - 1).otherwise(0)
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [*hot.key, _SALT], how).drop(_SALT)
+    return hot.divide(rows, "_salt").join(hot.repeat(table, "_salt"), [*hot.key, "_salt"], how).drop("_salt")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
+    """An inner join in which a key may be very common on either side. The key's types must agree."""
+    hot_left, hot_right, salts = find_hot_keys(left, key), find_hot_keys(right, key), []
+    if hot_left:
+        salts.append("_left_salt")
+        left, right = hot_left.divide(left, "_left_salt"), hot_left.repeat(right, "_left_salt")
+    if hot_right:
+        salts.append("_right_salt")
+        left, right = hot_right.repeat(left, "_right_salt"), hot_right.divide(right, "_right_salt")
+    return left.join(right, [*key_columns(key), *salts]).drop(*salts)
 
 
 def mark_found(rows: DataFrame, others: DataFrame, key: Key | HotKeys, name: str) -> DataFrame:

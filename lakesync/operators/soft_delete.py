@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from lakesync.operators.merge import (
     ACTION,
     INSERT,
     UPDATE,
+    ChangeSets,
     fail_on_bad_keys,
     kept_rows,
     merge_outcome,
@@ -63,14 +63,6 @@ ANY_CHANGE = ChangeRule()
 VALUE_CHANGES_ONLY = ChangeRule(null_safe=False, revive=False)
 
 
-class ChangeSets(NamedTuple):
-    """The target rows that a sync would write, by kind, with their new audit values."""
-
-    inserts: DataFrame
-    updates: DataFrame
-    deletes: DataFrame
-
-
 def audit_on_insert(time: Column) -> dict[str, Column]:
     """The audit values of a new row."""
     return {INSERTED_TIME: time, UPDATED_TIME: time, OPERATION: F.lit(INSERTED), IS_DELETED: F.lit(False)}

@@ -212,7 +212,8 @@ class _Load:
     def _write_changed_files(self, outcome: DataFrame, scratch: Scratch) -> _Written:
         """Store only the changes of the outcome, then rewrite the files that they touch."""
         target, base, key = self.run.target, self.run.base, key_columns(self.key)
-        changes = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED)).rows
+        with base.layout.joining(target.spark):
+            changes = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED)).rows
 
         def rows_with(*actions: str) -> DataFrame:
             return without_bookkeeping(changes.where(F.col(ACTION).isin(*actions)))

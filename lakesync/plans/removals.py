@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, quote, quoted
+from lakesync.functions.columns import Key, key_columns, quote, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators import hard_delete, soft_delete
 from lakesync.operators.deleted_rows import DROPPED_ROWS, distinct_deletions, rows_to_undelete
@@ -18,7 +18,7 @@ from lakesync.operators.skew import find_hot_keys, lookup, mark_found
 from lakesync.plans.loads import DELETED_ROWS
 from lakesync.plans.runs import Run, restartable_run
 from lakesync.sources.storage import read_parquet
-from lakesync.sources.table import Table, Version, files_of
+from lakesync.sources.table import FILE, Table, Version, files_of
 
 
 def purge_tombstones(target: Table, archive: Table, before: datetime) -> Version:
@@ -82,7 +82,7 @@ def drop_retried_deletions(deleted_rows: Table, key: Key) -> DataFrame:
 def _move_to_deleted_rows(run: Run, keys: DataFrame, key: Key) -> Version:
     """Finish a run by rewriting the files that hold ``keys``, setting those rows aside in the same pass."""
     stage, base = run.target, run.base
-    stored = stage.scan_with_files(base)
+    stored = stage.scan_with_files(base).select(*quoted(key_columns(key)), FILE)
     hot = find_hot_keys(stored, key)
     touched = files_of(lookup(stored, keys.select(*quoted(hot.key)), hot, "left_semi"))
     marked = mark_found(stage.scan(base, touched), keys, hot, "_goes")

@@ -35,6 +35,11 @@ class Namespace:
             raise LakesyncError(f"namespace {name} already exists at {namespace.location}")
         return namespace
 
+    @classmethod
+    def all(cls, spark: SparkSession, prefix: str = "") -> list[Namespace]:
+        """The namespaces of the current catalog whose names begin with ``prefix``."""
+        return [cls(spark, entry.name) for entry in spark.catalog.listDatabases(f"{prefix}*")]
+
     def table(self, name: str) -> NamedTable:
         """The table of that name, which need not exist yet."""
         return NamedTable(self, name)

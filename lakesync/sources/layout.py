@@ -4,13 +4,13 @@ Plain: a load shuffles source and table, and writes the table anew.
 Partitioned by a column: a load rewrites only the files in which something changed. Choose this if
 changes gather in a few values of the column, such as recent months.
 Bucketed by the key: a load shuffles only the source and streams the table's files past it. Choose
-this if changes are spread over the whole table.
+this if changes are spread over the whole table. A table can be both partitioned and bucketed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -36,11 +36,11 @@ class Layout:
         return cls(partition_by=name)
 
     @classmethod
-    def bucketed(cls, key: Key, buckets: int) -> Layout:
+    def bucketed(cls, key: Key, buckets: int, partition_by: str | None = None) -> Layout:
         """Sorted files by the hash of a unique ``key``. A load runs one task for each bucket."""
         if buckets < 1:
             raise ValueError("a bucketed table needs at least one bucket")
-        return cls(bucket_by=key_columns(key), buckets=buckets)
+        return cls(partition_by, key_columns(key), buckets)
 
     @property
     def folder_column(self) -> str:
@@ -53,17 +53,17 @@ class Layout:
         ``joined_by`` is the key by which the rows have just been joined with the table, if they
         have. Rows joined by the bucket key lie in their buckets already and are not shuffled again.
         """
-        if self.buckets:
-            is_in_buckets = joined_by is not None and key_columns(joined_by) == self.bucket_by
-            rows = rows if is_in_buckets else rows.repartition(self.buckets, *quoted(self.bucket_by))
-            self._write_buckets(rows, folder, split_by)
-        elif self.partition_by:
-            # Rebalancing gathers small partitions and spreads a large one over many tasks.
-            value = column(self.partition_by)
-            rows = rows.hint("rebalance", value).withColumn(self.folder_column, value)
-            rows.write.parquet(folder, mode="errorifexists", partitionBy=[*split_by, self.folder_column])
-        else:
-            rows.write.parquet(folder, mode="errorifexists", partitionBy=list(split_by) or None)
+        spark, folders = rows.sparkSession, list(split_by)
+        rows = self._gathered(rows, joined_by)
+        if self.partition_by:
+            rows = rows.withColumn(self.folder_column, column(self.partition_by))
+            folders.append(self.folder_column)
+        if not self.buckets:
+            rows.write.parquet(folder, mode="errorifexists", partitionBy=folders or None)
+            return
+        writer = rows.write.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        with self.joining(spark), _temporary_catalog_name(spark) as name:
+            writer.saveAsTable(name, "parquet", partitionBy=folders or None, path=folder)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in ``paths``, with what Spark needs to know to join them without a shuffle."""
@@ -78,15 +78,26 @@ class Layout:
             )
             return spark.table(name)
 
-    def _write_buckets(self, rows: DataFrame, folder: str, split_by: Sequence[str]) -> None:
-        # The source must be shuffled into exactly the table's buckets, or Spark shuffles the table too.
+    def joining(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """A block in which joins with a bucketed table neither shuffle nor sort it.
+
+        The other side must be shuffled into exactly the table's buckets, which takes settings of
+        the session. Threads that load bucketed tables therefore each need their own session.
+        """
         settings = {
             "spark.sql.shuffle.partitions": self.buckets,
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": self.buckets,
+            "spark.sql.legacy.bucketedTableScan.outputOrdering": True,
         }
-        writer = rows.write.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
-        with session_settings(rows.sparkSession, settings), _temporary_catalog_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", partitionBy=list(split_by) or None, path=folder)
+        return session_settings(spark, settings if self.buckets else {})
+
+    def _gathered(self, rows: DataFrame, joined_by: Key | None) -> DataFrame:
+        """``rows`` spread over tasks in such a way that they make few files."""
+        if self.buckets:
+            is_in_buckets = joined_by is not None and key_columns(joined_by) == self.bucket_by
+            return rows if is_in_buckets else rows.repartition(self.buckets, *quoted(self.bucket_by))
+        # Rebalancing gathers small partitions and spreads a large one over many tasks.
+        return rows.hint("rebalance", column(self.partition_by)) if self.partition_by else rows
 
 
 PLAIN = Layout()

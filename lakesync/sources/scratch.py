@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -19,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise LakesyncError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lakesync-"))
     return context.getCheckpointDir()
@@ -52,6 +51,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        # This folder has a new random name, so it holds only what this object saved.
         self._fs.delete(self._path, True)
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:

@@ -28,7 +28,7 @@ from lakesync.operators.joins import union_all
 from lakesync.operators.keys import with_filled_key
 from lakesync.sources.table import Table
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import FoldedTable, append_unseen, within_range_of
+from lakesync.streaming.state import FoldedTable, SeenLog, within_range_of
 
 
 class DeletionStream(TableStream):
@@ -43,7 +43,7 @@ class DeletionStream(TableStream):
         self.table.create(no_rows.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, batch, batch_id, CHANGE_ID)
+        SeenLog(self.table, CHANGE_ID, compact_every=None).add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,7 +60,7 @@ class ColumnAuditStream(TableStream):
         super().__init__(table)
         self._key = key_columns(key)
         self._audited = audited
-        self._images = table.companion("images")
+        self._images = SeenLog(table.companion("images"), CHANGE_ID)
 
     def select(self, stream: DataFrame) -> DataFrame:
         images = with_filled_key(of_types(stream, PREIMAGE, POSTIMAGE), self._key)
@@ -70,7 +70,7 @@ class ColumnAuditStream(TableStream):
         self.table.create(self._changes(no_rows, no_rows).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earlier = append_unseen(self._images, batch, batch_id, CHANGE_ID)
+        fresh, earlier = self._images.add(batch, batch_id)
         if is_applied(self.table.head(), batch_id):
             return
         if earlier is None:
@@ -100,7 +100,7 @@ class ChangeCountStream(TableStream):
     def __init__(self, table: Table, late_after: timedelta):
         super().__init__(table)
         self._late_after = late_after
-        self._seen = table.companion("seen")
+        self._seen = SeenLog(table.companion("seen"), CHANGE_ID)
         self.state = FoldedTable(table, self._fold)
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class ChangeCountStream(TableStream):
         self.table.create(self._tallies(no_rows, no_rows).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = append_unseen(self._seen, batch, batch_id, CHANGE_ID).fresh
+        fresh = self._seen.add(batch, batch_id).fresh
         self.state.add(self._tallies(batch, fresh), batch_id)
 
     def read(self) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakesync.errors import LakesyncError
-from lakesync.sources.storage import Folder, escape_glob
+from lakesync.errors import LakesyncError, UnknownTable
+from lakesync.sources.storage import Folder, escape_glob, read_parquet
 from lakesync.sources.table import Table, Version
 
 LAST_BATCH = "last_batch"
@@ -22,6 +22,9 @@ def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder into which such files are dropped, as a stream."""
+    folder, _, name = Folder(spark, path).location.rpartition("/")
+    if not Folder(spark, f"{folder}/").holds(name):
+        raise UnknownTable(f"there is nothing to stream at {path}")
     reader = spark.readStream.schema(schema)
     # By default Spark overlooks files whose time stamp is a week older than the newest.
     reader = reader.option("maxFileAge", "36500d")
@@ -30,8 +33,7 @@ def read_file_stream(
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # Spark streams a single file only if it is named by a pattern.
-    folder, _, name = escape_glob(Folder(spark, path).location).rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(f"{escape_glob(folder)}/{{{escape_glob(name)}}}")
 
 
 def is_applied(version: Version, batch_id: int) -> bool:
@@ -52,6 +54,10 @@ class TableStream(ABC):
     def select(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that are needed. Chosen on the stream, they reach the file scan."""
 
+    @abstractmethod
+    def declare(self, no_rows: DataFrame) -> None:
+        """Create the missing tables, given an empty batch, so that they can be read at once."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the effect of one batch of selected rows, unless that has happened already."""
@@ -64,7 +70,7 @@ class TableStream(ABC):
         """Start, or resume after the last finished batch. ``trigger`` is passed on to Spark."""
         selected = self.select(stream)
         if LAST_BATCH not in self.table.head().marks:
-            self.declare(stream.sparkSession.read.schema(selected.schema).parquet().limit(0))
+            self.declare(read_parquet(stream.sparkSession, [], selected.schema))
         writer = selected.writeStream.foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.table.location}/_stream")
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -73,7 +79,3 @@ class TableStream(ABC):
         """Apply everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
-
-    @abstractmethod
-    def declare(self, no_rows: DataFrame) -> None:
-        """Create the missing tables, given an empty batch, so that they can be read at once."""

@@ -20,9 +20,9 @@ from lakesync.operators.feed import (
 )
 from lakesync.operators.skew import lookup, mark_found
 from lakesync.sources.scratch import Scratch
-from lakesync.sources.table import Table, Version, files_of
+from lakesync.sources.table import FILE, Table, Version, files_of
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import append_unseen
+from lakesync.streaming.state import SeenLog
 
 
 class ValidityStream(TableStream):
@@ -38,7 +38,7 @@ class ValidityStream(TableStream):
         super().__init__(table)
         self._key = key_columns(key)
         self._tracked = tracked
-        self._log = table.companion("changes")
+        self._log = SeenLog(table.companion("changes"), CHANGE_ID)
 
     def select(self, stream: DataFrame) -> DataFrame:
         columns = quoted([*self._key, *self._tracked])
@@ -48,7 +48,7 @@ class ValidityStream(TableStream):
         self.table.create(self._periods(no_rows).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earlier = append_unseen(self._log, batch, batch_id, CHANGE_ID)
+        fresh, earlier = self._log.add(batch, batch_id)
         base = self.table.version()
         if is_applied(base, batch_id):
             return
@@ -81,7 +81,8 @@ class ValidityStream(TableStream):
                 return lookup(rows, keys, self._key, "left_semi")
 
             unsettled = F.isnull("end_version") | (F.col("end_version") >= since)
-            touched = files_of(of_these_keys(self.table.scan_with_files(base).where(unsettled)))
+            candidates = self.table.scan_with_files(base).where(unsettled).select(*quoted(self._key), FILE)
+            touched = files_of(of_these_keys(candidates))
             stored = self.table.scan(base, touched)
             # The period in force at the oldest commit stands in for all the key's earlier changes.
             in_force = stored.where(unsettled & (F.col(COMMIT_VERSION) < since)).withColumns(

@@ -69,11 +69,14 @@ class LandingStream(TableStream):
     def _credits(self, batch: DataFrame, base: Version, scratch: Scratch) -> DataFrame:
         """The batch's lines that enter the raw table, each with the stored row it displaces, if any."""
         firsts = earliest_by_key(batch.where(f"{RAW_LINE} != ''").select(*_RAW_COLUMNS), _LINE, [LINE_ID])
-        held = self.table.scan(base).toDF(*_LINE, "_held_id", "_held_file")
+        stored = self.table.scan(base)
         if base.paths:
+            # Of the raw table only the hashes are read, and then the text of the files that hold one.
             firsts = scratch.save(firsts).rows
             hashes = scratch.save(firsts.select(LINE_HASH)).rows
-            held = held.join(hashes, LINE_HASH, "left_semi")
+            files = files_of(self.table.scan_with_files(base).join(hashes, LINE_HASH, "left_semi"))
+            stored = self.table.scan(base, files).join(hashes, LINE_HASH, "left_semi")
+        held = stored.toDF(*_LINE, "_held_id", "_held_file")
         return firsts.join(held, _LINE, "left").where(f"_held_id IS NULL OR {LINE_ID} < _held_id")
 
     def _without(self, base: Version, moved: DataFrame) -> Sequence[str]:

@@ -82,8 +82,12 @@ class SoftDeleteStream(TableStream):
             self.table.commit(replace(start, schema=schema, layout=PLAIN, marks={}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        started = self.table.read(0).select(*quoted(self._key), F.col(soft_delete.UPDATED_TIME).alias("_since"))
-        counted = lookup(batch, started, self._key).where(f"_since IS NULL OR {soft_delete.UPDATED_TIME} > _since")
+        time, started = F.col(soft_delete.UPDATED_TIME), self.table.read(0)
+        if batch_id > 0:
+            # A starting row older than the whole batch holds nothing back, so Spark can skip its file.
+            started = started.where(time >= batch.agg(F.min(time).cast("string")).first()[0])
+        started = started.select(*quoted(self._key), time.alias("_since"))
+        counted = lookup(batch, started, self._key).where(F.isnull("_since") | (time > F.col("_since")))
         self.state.add(counted.drop("_since"), batch_id)
 
     def read(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.columns import column, quote
 from lakesync.operators.keys import distinct_rows
+from lakesync.plans.maintenance import compact
 from lakesync.sources.table import Table, Version
 from lakesync.streaming.base import LAST_BATCH, is_applied
 
@@ -65,21 +66,34 @@ class Arrivals(NamedTuple):
     earlier: DataFrame | None
 
 
-def append_unseen(log: Table, rows: DataFrame, batch_id: int, identity: str) -> Arrivals:
-    """Append the distinct rows whose ``identity`` the log lacks. A replay gets the same answer.
+class SeenLog:
+    """A table that takes each row once, however often it is delivered. ``identity`` tells rows apart.
 
-    Only the stretch of the log between the batch's least and greatest identity is compared. Ids
-    that rise with time thus let Spark skip the older files by their statistics.
+    Every ``compact_every`` batches its small files are merged; with None, no file is ever rewritten.
     """
-    head = log.head()
-    if not is_applied(head, batch_id):
-        unseen = distinct_rows(rows)
-        if head.paths:
-            seen = within_range_of(log.scan(head), rows, identity).select(quote(identity))
-            unseen = unseen.join(seen, identity, "left_anti")
-        head = log.publish(head, "append", unseen, kept=head.paths, marks={LAST_BATCH: batch_id})
-    *earlier, fresh = head.paths
-    return Arrivals(log.scan(head, [fresh]), log.scan(head, earlier) if earlier else None)
+
+    def __init__(self, table: Table, identity: str, compact_every: int | None = 64):
+        self.table = table
+        self._identity = identity
+        self._compact_every = compact_every
+
+    def add(self, rows: DataFrame, batch_id: int) -> Arrivals:
+        """Append the distinct rows of a batch that the log lacks. A replay gets the same answer.
+
+        Only the stretch of the log between the batch's least and greatest identity is compared.
+        Ids that rise with time thus let Spark skip the older files by their statistics.
+        """
+        head = self.table.head()
+        if not is_applied(head, batch_id):
+            unseen = distinct_rows(rows)
+            if head.paths:
+                if self._compact_every and batch_id % self._compact_every == 0:
+                    head = compact(self.table)
+                seen = within_range_of(self.table.scan(head), rows, self._identity)
+                unseen = unseen.join(seen.select(quote(self._identity)), self._identity, "left_anti")
+            head = self.table.publish(head, "append", unseen, kept=head.paths, marks={LAST_BATCH: batch_id})
+        *earlier, fresh = head.paths
+        return Arrivals(self.table.scan(head, [fresh]), self.table.scan(head, earlier) if earlier else None)
 
 
 def within_range_of(rows: DataFrame, batch: DataFrame, name: str) -> DataFrame:

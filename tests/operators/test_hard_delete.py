@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from lakesync import SchemaError, hard_delete_sync, hard_upsert
+from lakesync import SchemaError, hard_change_sets, hard_delete_sync, hard_upsert
 from lakesync.operators.hard_delete import init_stage
 from tests.support import assert_same_rows, shuffles
 
@@ -27,6 +27,14 @@ def test_rows_are_inserted_updated_kept_and_removed(frame):
     assert_same_rows(deleted, [(4, "gone", "q", 1, THEN, NOW)])
 
 
+def test_the_change_sets_hold_only_what_a_sync_changes(frame):
+    stored = init_stage(frame(SOURCE, (1, "same"), (2, "old"), (3, "gone")), THEN)
+    sets = hard_change_sets(frame(SOURCE, (1, "same"), (2, "edited"), (4, "new"), (None, "keyless")), stored, "id", NOW)
+    assert_same_rows(sets.inserts, [(4, "new", 0, NOW, NOW)])
+    assert_same_rows(sets.updates, [(2, "edited", 0, THEN, NOW)])
+    assert_same_rows(sets.deletes, [(3, "gone", 1, THEN, NOW)])
+
+
 def test_an_upsert_deletes_nothing(frame):
     stage = hard_upsert(frame(SOURCE, (2, "b")), init_stage(frame(SOURCE, (1, "a")), THEN), "id", NOW)
     assert_same_rows(stage, [(1, "a", 0, THEN, THEN), (2, "b", 0, NOW, NOW)])

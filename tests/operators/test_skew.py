@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakesync.operators.skew import SEGMENT_ROWS_SETTING, find_hot_keys, lookup
+from lakesync.operators.skew import SEGMENT_ROWS_SETTING, find_hot_keys, join_many_to_many, lookup
 from lakesync.operators.timeline import FOLLOWING, PREVIOUS, Timeline
 from lakesync.session import session_settings
 from tests.support import assert_same_rows
@@ -53,6 +53,17 @@ def test_a_lookup_spreads_the_large_key(spark, rows):
     assert largest_share(lookup(rows, table, "key", "inner")) < 1 / 7
 
 
+def test_a_lookup_spreads_a_key_that_one_task_has_read(spark, rows):
+    assert largest_share(lookup(rows.coalesce(1), spark.range(500).toDF("key"), "key", "inner")) < 1 / 7
+
+
+def test_a_join_may_have_large_keys_on_both_sides(spark, rows):
+    others = spark.range(900).selectExpr("if(id < 300, 8, if(id < 400, 7, id % 500)) AS key", "id")
+    measures = F.count("*"), F.bit_xor(F.xxhash64("time", "id"))
+    assert_same_rows(join_many_to_many(rows, others, "key").agg(*measures), rows.join(others, "key").agg(*measures))
+    assert largest_share(join_many_to_many(spark.range(500).toDF("key"), rows, "key")) < 1 / 7
+
+
 def test_a_timeline_equals_plain_windows(rows):
     timeline, window = Timeline(rows, "key", ["time"]), Window.partitionBy("key").orderBy("time")
     value = F.struct("time")

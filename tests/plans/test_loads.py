@@ -28,7 +28,12 @@ DIRTY = [(4, "x"), (4, "y"), (4, "y"), (6, "x"), (6, None), (None, "z"), (None,
 
 REPORT = LoadReport(NOW, null_key_rows=2, conflicting=2, inserted=1, updated=1, deleted=1, unchanged=1)
 QUARANTINED = [(*row, "conflicting_key" if row[0] else "null_key", NOW) for row in set(DIRTY)]
-LAYOUTS = {"plain": Layout(), "partitioned": Layout.partitioned("name"), "bucketed": Layout.bucketed("id", 2)}
+LAYOUTS = {
+    "plain": Layout(),
+    "partitioned": Layout.partitioned("name"),
+    "bucketed": Layout.bucketed("id", 2),
+    "both": Layout.bucketed("id", 2, partition_by="name"),
+}
 
 
 def assert_hard_load_is_done(table):

@@ -6,7 +6,6 @@ import pytest
 
 from lakesync import Layout, delete_rows, hard_delete_load, hard_delete_sync
 from lakesync.operators.hard_delete import init_stage
-from lakesync.session import session_settings
 from tests.support import assert_same_rows, shuffles
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
@@ -33,7 +32,7 @@ def test_partitions_can_be_read_alone_whatever_their_value(frame, table):
 
 
 def test_a_sync_with_a_bucketed_table_shuffles_only_the_source(spark, bucketed):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": BUCKETS}):
+    with bucketed.version().layout.joining(spark):
         synced, _ = hard_delete_sync(numbers(spark, 50, 150, 2), bucketed.read(), "id", TUESDAY)
         assert shuffles(synced) == 1
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakesync import LakesyncError
 from lakesync.plans.maintenance import compact
-from lakesync.streaming.state import FoldedTable, append_unseen
+from lakesync.streaming.base import read_file_stream
+from lakesync.streaming.state import FoldedTable, SeenLog
 from tests.support import assert_same_rows
 
 SCHEMA = "key int, total bigint"
@@ -49,9 +50,23 @@ def test_a_repeated_batch_is_skipped_and_a_lost_checkpoint_is_noticed(frame, tot
 
 
 def test_a_log_takes_each_identity_once_and_answers_a_replay_alike(frame, table):
-    assert append_unseen(table("log"), frame("id int", (1,), (1,), (3,)), 0, "id").earlier is None
+    log = SeenLog(table("log"), "id")
+    assert log.add(frame("id int", (1,), (1,), (3,)), 0).earlier is None
     for _ in range(2):
-        fresh, earlier = append_unseen(table("log"), frame("id int", (2,), (3,)), 1, "id")
+        fresh, earlier = log.add(frame("id int", (2,), (3,)), 1)
         assert_same_rows(fresh, [(2,)])
         assert_same_rows(earlier, [(1,), (3,)])
-    assert append_unseen(table("log"), frame("id int"), 2, "id").fresh.isEmpty()
+    assert log.add(frame("id int"), 2).fresh.isEmpty()
+
+
+def test_a_log_merges_its_small_files_and_forgets_nothing(frame, table):
+    log = SeenLog(table("log"), "id", compact_every=4)
+    for batch in range(5):
+        assert_same_rows(log.add(frame("id int", (0,), (batch,)), batch).fresh, [(batch,)])
+    assert len(log.table.version().paths) == 3
+    assert log.table.read().count() == 5
+
+
+def test_a_stream_of_a_misspelt_path_is_refused(spark, tmp_path):
+    with pytest.raises(LakesyncError, match="nothing to stream"):
+        read_file_stream(spark, str(tmp_path / "misspelt"), spark.range(0).schema)
