@@ -1,10 +1,10 @@
-"""Time expressions whose results do not depend on the session's or the machine's time zone."""
+"""The current time, and time expressions whose results do not depend on any time zone."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def utc_now() -> datetime:
     return naive_utc(datetime.now(timezone.utc))
 
 
+def session_now(spark: SparkSession) -> datetime:
+    """The current time in the session's zone, which is right in columns with and without a zone."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
 def timestamp(value: datetime) -> Column:
     """A literal with microseconds: ``timestamp_ntz`` if ``value`` is naive, else ``timestamp``."""
     kind = "TIMESTAMP_LTZ" if value.tzinfo else "TIMESTAMP_NTZ"

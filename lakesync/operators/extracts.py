@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakesync.errors import SchemaError
 from lakesync.functions.columns import Key, column, fields_of, is_true, key_columns, other_columns, quoted, sql_text
 from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
@@ -160,7 +161,7 @@ def replay_hard_syncs(extracts: Extracts, stage: DataFrame | None = None) -> Dat
     """
     inserted, updated = hard_delete.INSERTED_TIME, hard_delete.UPDATED_TIME
     stored = None if stage is None else stage.withColumn(VERSION, F.lit(_LIVE_BEFORE))
-    rows = _line_up(_with_stored(extracts, stored, [inserted, updated]), extracts, extracts.value_columns)
+    rows = _line_up(_with_stored(extracts, stored, hard_delete.AUDIT_COLUMNS), extracts, extracts.value_columns)
     now = extracts.time_of(F.col(VERSION))
     rows = rows.withColumns(
         {
@@ -185,7 +186,7 @@ def replay_soft_syncs(extracts: Extracts, target: DataFrame | None = None) -> Da
     inserted, updated, operation, is_deleted = soft_delete.AUDIT_COLUMNS
     place = F.when(F.col(is_deleted), _GONE_BEFORE).otherwise(_LIVE_BEFORE)
     stored = None if target is None else target.withColumn(VERSION, place)
-    rows = _with_stored(extracts, stored, [inserted, updated, operation])
+    rows = _with_stored(extracts, stored, soft_delete.AUDIT_COLUMNS)
     rows = _line_up(rows, extracts, extracts.value_columns)
 
     now = extracts.time_of(F.col(VERSION))
@@ -251,7 +252,10 @@ def _with_stored(extracts: Extracts, stored: DataFrame | None, audit: Sequence[s
     """The extracts' versions, with null ``audit`` columns, after any ``stored`` rows."""
     if stored is None:
         return extracts.versions().withColumns({name: F.lit(None) for name in audit})
-    return extracts.versions(stored.select(*quoted(extracts.columns), VERSION, *audit))
+    own = other_columns(stored, [*audit, VERSION])
+    if set(own) != set(extracts.columns):
+        raise SchemaError(f"the table has the columns {own}, but the extracts have {extracts.columns}")
+    return extracts.versions(stored)
 
 
 def _line_up(rows: DataFrame, extracts: Extracts, compared: Sequence[str]) -> DataFrame:

@@ -100,6 +100,7 @@ def comparable_records(source: DataFrame, target: DataFrame, key: str, forms: Fo
         for name, levels in forms.items()
         for level in range(len(levels))
     }
+    # The node numbers are stored at once, so every later step sees the same ones.
     return materialize(records.withColumns(texts).withColumns({**hashes, "node": F.monotonically_increasing_id()}))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from lakesync.plans.runs import latest_additions
 from lakesync.sources.storage import Folder, parent_of
 from lakesync.sources.table import Table, Version
 
@@ -13,10 +14,11 @@ SMALL_BYTES = 128 * 2**20
 def compact(table: Table, small_bytes: int = SMALL_BYTES) -> Version:
     """Rewrite a table's small paths as one, for tables that grow by many appends.
 
-    The newest path stays apart, because an unfinished run or batch may still come back to it.
+    The latest writes stay apart, because an unfinished run or batch may still come back to them.
     """
     base = table.version()
-    small = {path for path in base.paths[:-1] if Folder(table.spark, path).size() < small_bytes}
+    settled = set(base.paths[:-1]) - latest_additions(base)
+    small = {path for path in settled if Folder(table.spark, path).size() < small_bytes}
     if len(small) < 2:
         return base
     merged = table.write_files(table.scan(base, sorted(small)).hint("rebalance"), base.layout)

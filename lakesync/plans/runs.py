@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 
 from lakesync.errors import InputRefused
 from lakesync.functions.schema import select_as
-from lakesync.functions.times import utc_now
+from lakesync.functions.times import session_now
 from lakesync.sources.storage import Journal
 from lakesync.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
+# The mark in which a side table notes, for each writer, its latest run and the paths that it added.
+_ADDITIONS = "additions"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -46,15 +49,15 @@ class Run:
         and the table is left alone unless an earlier attempt has to be undone.
         """
         head = table.head()
-        mark = f"{self.operation} of {self.target.location}"
-        earlier = head.marks.get(mark, {})
+        additions, writer = head.marks.get(_ADDITIONS, {}), f"{self.operation} of {self.target.location}"
+        earlier = additions.get(writer, {})
         superseded = earlier["paths"] if earlier.get("run") == self.number else []
         if is_empty and head.exists and not superseded:
             return
         schema = head.schema if head.exists else rows.schema
         added = [] if is_empty else table.write_files(select_as(rows, schema), head.layout)
         paths = [path for path in head.paths if path not in superseded] + added
-        marks = {mark: {"run": self.number, "paths": added}}
+        marks = {_ADDITIONS: {**additions, writer: {"run": self.number, "paths": added}}}
         table.commit(head.successor("append", marks, schema=schema, paths=paths))
 
     def finish(self, paths: Sequence[str], **changes) -> Version:
@@ -63,9 +66,14 @@ class Run:
         return self.target.commit(self.base.successor(self.operation, paths=paths, finished_runs=finished, **changes))
 
 
+def latest_additions(version: Version) -> set[str]:
+    """The paths of a side table that a restarted run might still have to replace."""
+    return {path for addition in version.marks.get(_ADDITIONS, {}).values() for path in addition["paths"]}
+
+
 @contextmanager
 def restartable_run(target: Table, operation: str, time: datetime | None = None) -> Iterator[Run]:
-    """Begin a run at ``time`` (now in UTC by default), or continue an unfinished one of this kind.
+    """Begin a run at ``time`` (now by default), or continue an unfinished one of this kind.
 
     Any error is logged and raised again. If the input was refused, its time is not kept: the next
     attempt will come with other data.
@@ -79,7 +87,7 @@ def restartable_run(target: Table, operation: str, time: datetime | None = None)
         time = datetime.fromisoformat(last["time"])
         log.warning("Continuing the unfinished %s of %s from %s", operation, target, time)
     else:
-        time = time or utc_now()
+        time = time or session_now(target.spark)
         journal.add(entries, {"run": number, "time": time.isoformat()})
     try:
         yield Run(target, operation, number, base, time)

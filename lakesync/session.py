@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Results do not depend on any of these settings; they only make the jobs faster.
+The library works in any session. These settings make it faster, and have it stamp rows in UTC.
 """
 
 from __future__ import annotations

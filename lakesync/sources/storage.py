@@ -10,7 +10,8 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from lakesync.errors import ConcurrentWrite
 
@@ -113,8 +114,9 @@ def observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read files and folders as one table. A column that a file lacks is null in its rows."""
-    rows = spark.read.schema(schema).parquet(*map(escape_glob, paths))
-    return rows if paths else rows.limit(0)
+    if not paths:
+        return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema.toNullable())))).limit(0)
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
 def escape_glob(path: str) -> str:

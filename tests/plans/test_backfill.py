@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lakesync import hard_delete_load, soft_delete_load
+from lakesync import SchemaError, hard_delete_load, soft_delete_load
 from lakesync.functions.times import timestamp
 from lakesync.operators.extracts import Extracts, screen_extracts
 from lakesync.plans.backfill import backfill_soft_target, backfill_stage, store_as_versions
@@ -44,6 +44,12 @@ def test_a_backfill_in_two_steps_equals_daily_loads(archive, table, backfill, lo
         assert_same_rows(table(f"backfilled{suffix}").read(), table(f"daily{suffix}").read())
 
 
+def test_a_backfill_refuses_a_table_whose_own_column_it_would_lose(archive, table):
+    hard_delete_load(on(archive, DAYS[0]).withColumn("queue", F.lit("q")), table("stage"), "id", DAYS[0])
+    with pytest.raises(SchemaError, match="queue"):
+        backfill_stage(until(archive, DAYS[-1]), table("stage"))
+
+
 def test_each_extract_is_stored_as_a_version_once(archive, table):
     versions = table("versions")
     for day in (DAYS[1], DAYS[-1], DAYS[-1]):

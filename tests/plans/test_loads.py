@@ -17,7 +17,9 @@ from lakesync import (
     soft_delete_load,
 )
 from lakesync.operators.hard_delete import init_stage
+from lakesync.plans.maintenance import compact
 from lakesync.plans.removals import delete_keys
+from lakesync.session import session_settings
 from tests.support import Outage, assert_same_rows, outage_at_commit
 
 THEN, NOW, LATER = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)
@@ -116,6 +118,23 @@ def test_another_job_between_stop_and_restart_doubles_no_deletion(frame, stage,
     assert_same_rows(table("stage_deleted_rows").read(), [(1, "same", 1, THEN, LATER)])
 
 
+def test_a_compaction_between_stop_and_restart_doubles_no_deletion(frame, stage, table):
+    history = table("stage_deleted_rows").create(stage.read().schema, Layout.partitioned("name"))
+    with outage_at_commit(1), pytest.raises(Outage):
+        hard_delete_load(frame(SCHEMA), stage, "id", NOW)
+    compact(history)
+    hard_delete_load(frame(SCHEMA), stage, "id")
+    assert_same_rows(history.read().select("id", "name"), STORED)
+
+
+def test_the_default_time_is_the_present_also_in_columns_with_a_zone(spark, frame, table):
+    stage = table("stage").create(f"{SCHEMA}, is_deleted int, row_inserted_time timestamp, row_updated_time timestamp")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        hard_delete_load(frame(SCHEMA, *STORED), stage, "id")
+    [(age,)] = stage.read().selectExpr("timestampdiff(MINUTE, row_updated_time, now())").distinct().collect()
+    assert age == 0
+
+
 def test_a_key_that_was_deleted_once_can_come_back_and_stay(frame, stage, table):
     for day, rows in enumerate([STORED[1:], STORED, STORED[:-1]], start=2):
         hard_delete_load(frame(SCHEMA, *rows), stage, "id", datetime(2024, 1, day))
