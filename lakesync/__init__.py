@@ -17,7 +17,7 @@ from lakesync.errors import (
 )
 from lakesync.operators.diff import change_feed, changed_rows, snapshot_diff
 from lakesync.operators.dml import delete_where, insert_rows, update_where
-from lakesync.operators.hard_delete import hard_change_sets, hard_delete_sync, hard_upsert
+from lakesync.operators.hard_delete import hard_change_sets, hard_delete_sync, hard_upsert, init_stage
 from lakesync.operators.keys import dedup_by_key, key_quality, latest_by_key
 from lakesync.operators.merge import merge, when_matched, when_not_matched, when_not_matched_by_source
 from lakesync.operators.soft_delete import (
@@ -27,10 +27,12 @@ from lakesync.operators.soft_delete import (
     soft_change_sets,
     soft_delete_sync,
 )
+from lakesync.plans.catalog_merges import hard_delete_merge, soft_delete_merge
 from lakesync.plans.changes import table_changes
 from lakesync.plans.copies import deep_clone, land_database_table, shallow_clone
 from lakesync.plans.edits import delete_rows, merge_batch_into, merge_into, update_rows
-from lakesync.plans.loads import LoadReport, hard_delete_load, load_stage, soft_delete_load
+from lakesync.plans.loads import hard_delete_load, load_stage, soft_delete_load
+from lakesync.plans.tally import LoadReport
 from lakesync.session import build_session
 from lakesync.sources.catalog import Namespace
 from lakesync.sources.jdbc import Connection, read_jdbc
@@ -62,9 +64,11 @@ __all__ = [
     "delete_where",
     "hard_change_sets",
     "hard_delete_load",
+    "hard_delete_merge",
     "hard_delete_sync",
     "hard_upsert",
     "init_soft_target",
+    "init_stage",
     "insert_rows",
     "key_quality",
     "land_database_table",
@@ -78,6 +82,7 @@ __all__ = [
     "snapshot_diff",
     "soft_change_sets",
     "soft_delete_load",
+    "soft_delete_merge",
     "soft_delete_sync",
     "table_changes",
     "update_rows",

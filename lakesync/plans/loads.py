@@ -11,20 +11,21 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.errors import KeyViolation, MassDeletion, UnknownTable
+from lakesync.errors import UnknownTable
 from lakesync.functions.columns import Key, all_of, column, key_columns, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import hard_sync_outcome, init_stage
-from lakesync.operators.keys import CONFLICTING_KEY, NULL_KEY, ROW_COUNT, unmergeable_rows
+from lakesync.operators.keys import CONFLICTING_KEY, unmergeable_rows
 from lakesync.operators.merge import ACTION, DELETE, INSERT, KEPT, UNCHANGED, UPDATE, without_bookkeeping
-from lakesync.operators.soft_delete import ANY_CHANGE, IS_DELETED, ChangeRule, init_soft_target, soft_sync_outcome
+from lakesync.operators.soft_delete import ANY_CHANGE, ChangeRule, init_soft_target, soft_sync_outcome
 from lakesync.plans.runs import Run, restartable_run
+from lakesync.plans.tally import LoadReport, Tally
 from lakesync.sources.catalog import NamedTable
 from lakesync.sources.scratch import Scratch
-from lakesync.sources.storage import observed, read_parquet
+from lakesync.sources.storage import read_parquet
 from lakesync.sources.table import FILE, Table, files_of
 
 log = logging.getLogger(__name__)
@@ -36,28 +37,6 @@ QUARANTINE = "quarantine"
 _TO_TARGET, _TO_DELETED, _TO_CONFLICTS = "0", "1", "2"
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What a load did. ``null_key_rows`` counts source rows; the other numbers count keys."""
-
-    run_time: datetime
-    null_key_rows: int
-    conflicting: int
-    inserted: int
-    updated: int
-    deleted: int
-    unchanged: int
-
-    @property
-    def has_bad_keys(self) -> bool:
-        """Whether some source rows could not be loaded."""
-        return bool(self.null_key_rows or self.conflicting)
-
-    def counts(self) -> dict[str, int]:
-        """The numbers by name, as they are also stored with the target's version."""
-        return {name: value for name, value in vars(self).items() if name != "run_time"}
-
-
 def hard_delete_load(
     source: DataFrame,
     stage: Table,
@@ -90,7 +69,7 @@ def hard_delete_load(
         current = _current_rows(run) if run.base.exists else init_stage(source, run.time).limit(0)
         outcome = hard_sync_outcome(source, current, key, run.time, source_keys)
         load = _Load(run, source, key, quarantine, max_deleted_share, deleted_rows or stage.companion(DELETED_ROWS))
-        return load.apply(outcome, is_deletion=F.col(ACTION) == DELETE, is_live=F.col(KEPT))
+        return load.apply(Tally.of_hard_sync(outcome))
 
 
 def soft_delete_load(
@@ -112,9 +91,8 @@ def soft_delete_load(
     with restartable_run(target, "load", run_time) as run:
         current = _current_rows(run) if run.base.exists else init_soft_target(source, run.time).limit(0)
         outcome = soft_sync_outcome(source, current, key, run.time, rule)
-        is_deletion = F.expr(f"{ACTION} = '{UPDATE}' AND {IS_DELETED}")
         load = _Load(run, source, key, quarantine, max_deleted_share)
-        return load.apply(outcome, is_deletion, is_live=F.expr(f"{KEPT} AND NOT {IS_DELETED}"))
+        return load.apply(Tally.of_soft_sync(outcome))
 
 
 def load_stage(
@@ -174,20 +152,15 @@ class _Load:
     max_deleted_share: float
     deleted_rows: Table | None = None
 
-    def apply(self, outcome: DataFrame, is_deletion: Column, is_live: Column) -> LoadReport:
+    def apply(self, tally: Tally) -> LoadReport:
         """Write the outcome, check its counts, add to the side tables, and publish the target."""
-        run, base = self.run, self.run.base
-        schema = base.schema if base.exists else without_bookkeeping(outcome).schema
-        outcome, observation = observed(outcome, _measures(is_deletion, is_live))
+        run, base, outcome = self.run, self.run.base, tally.outcome
         with Scratch(run.target.spark) as scratch:
             written = self._write_changed_files(outcome, scratch) if base.layout.partition_by else self._write(outcome)
-            counts = dict(observation.get)
-            live_rows = counts.pop("live_rows")
-            report = LoadReport(run.time, **counts)
-            self._check(report, live_rows)
+            report = tally.report(run.time, self.max_deleted_share, allow_bad_keys=self.quarantine is not None)
             self._record(report, written)
-        is_changed = report.inserted or report.updated or report.deleted
-        run.finish(written.paths if is_changed else base.paths, schema=schema, counts=report.counts())
+        schema = base.schema if base.exists else without_bookkeeping(outcome).schema
+        run.finish(written.paths if report.has_changes else base.paths, schema=schema, counts=report.counts())
         log.info("Loaded %s: %s", run.target, report)
         return report
 
@@ -226,16 +199,6 @@ class _Load:
         paths = target.rewrite_files(base, touched, survivors.unionByName(rows_with(INSERT, UPDATE).drop(FILE)))
         return _Written(paths, rows_with(DELETE).drop(FILE), rows_with(CONFLICTING_KEY))
 
-    def _check(self, report: LoadReport, live_rows: int) -> None:
-        if report.has_bad_keys and self.quarantine is None:
-            raise KeyViolation(
-                f"the source has {report.null_key_rows} rows with a null key"
-                f" and {report.conflicting} keys with differing rows"
-            )
-        live_before = live_rows - report.inserted + report.deleted
-        if report.deleted and report.deleted / live_before > self.max_deleted_share:
-            raise MassDeletion(f"the load would delete {report.deleted} of {live_before} rows")
-
     def _record(self, report: LoadReport, written: _Written) -> None:
         if self.quarantine is not None:
             rejected = unmergeable_rows(self.source, self.key, written.conflicts, "quarantine_reason")
@@ -243,15 +206,3 @@ class _Load:
             self.run.record(self.quarantine, rejected, is_empty=not report.has_bad_keys)
         if self.deleted_rows is not None:
             self.run.record(self.deleted_rows, written.deleted, is_empty=not report.deleted)
-
-
-def _measures(is_deletion: Column, is_live: Column) -> dict[str, Column]:
-    return {
-        "null_key_rows": F.expr(f"coalesce(sum(if({ACTION} = '{NULL_KEY}', {ROW_COUNT}, 0)), 0)"),
-        "conflicting": F.expr(f"count_if({ACTION} = '{CONFLICTING_KEY}')"),
-        "inserted": F.expr(f"count_if({ACTION} = '{INSERT}')"),
-        "updated": F.count_if((F.col(ACTION) == UPDATE) & ~is_deletion),
-        "deleted": F.count_if(is_deletion),
-        "unchanged": F.expr(f"count_if({ACTION} = '{UNCHANGED}')"),
-        "live_rows": F.count_if(is_live),
-    }

@@ -24,10 +24,17 @@ AS_IF_HUGE = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def class_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder from which the session's JVM loads the classes that a test compiles."""
+    return str(tmp_path_factory.mktemp("classes"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, class_folder: str) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.driver.extraClassPath": class_folder,
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.crossJoin.enabled": "false",
