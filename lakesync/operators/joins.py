@@ -8,11 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, key_columns, quote
+from lakesync.functions.columns import Key, key_columns, quote, quoted
 
 SOURCE = "source"
 TARGET = "target"
 
+# Keys are broadcast only if their broadcast_size has been measured to be at most this.
+BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_ENTRY = 32
 _PRESENT = "_present"
 
 
@@ -39,6 +43,11 @@ def paired_key(key: Key) -> list[Column]:
     return [F.coalesce(quote(n, TARGET), quote(n, SOURCE)).alias(n) for n in key_columns(key)]
 
 
+def broadcast_size(key: Key) -> Column:
+    """An aggregate for the bytes that a hash table of the key columns would take; null for no rows."""
+    return F.sum(F.octet_length(F.struct(*quoted(key_columns(key))).cast("string")) + _BYTES_PER_ENTRY)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

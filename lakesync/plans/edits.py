@@ -16,15 +16,12 @@ from lakesync.errors import KeyViolation
 from lakesync.functions.columns import Key, any_null, key_columns, quoted
 from lakesync.functions.schema import merge_schemas
 from lakesync.operators import dml
+from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
 from lakesync.operators.keys import CONFLICT
 from lakesync.operators.merge import Assignments, Clause, Expression, kept_rows, merge, merge_outcome, prepare_source
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table, Version, files_of
 
-# A batch's keys are broadcast only if they measure at most this, with the overhead of each entry.
-BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 32
-
 
 def update_rows(table: Table, condition: Expression, values: Assignments) -> Version:
     """Set columns in the stored rows where ``condition`` is true."""
@@ -45,7 +42,8 @@ def overwrite_merging_schema(table: Table, rows: DataFrame) -> Version:
 def merge_into(table: Table, source: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:
     """Merge a source that concerns much of a table: one join, and the table is written anew."""
     base = table.version()
-    return table.publish(base, "merge", merge(table.scan(base), source, key, clauses), joined_by=key)
+    merged = merge(table.scan(base), source, key, clauses)
+    return table.publish(base, "merge", merged, gather=not base.layout.is_bucketed_by(key))
 
 
 def merge_batch_into(table: Table, batch: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:
@@ -71,11 +69,10 @@ def write_batch_merge(
     if any(clause.needs_whole_target for clause in clauses):
         raise ValueError("a batch cannot tell which rows are missing from the source")
     key = key_columns(key)
-    key_bytes = F.octet_length(F.struct(*quoted(key)).cast("string")) + _BYTES_PER_ENTRY
     with Scratch(table.spark) as scratch:
         prepared, measured = scratch.save(
             prepare_source(batch, table.scan(base), key),
-            key_bytes=F.sum(key_bytes),
+            key_bytes=broadcast_size(key),
             bad_keys=F.count_if(any_null(key) | F.col(CONFLICT)),
         )
         if measured["bad_keys"]:
@@ -88,12 +85,11 @@ def write_batch_merge(
         keys = F.broadcast(keys) if is_small else keys
         touched = files_of(table.scan_with_files(base).join(keys, key, "left_semi"))
         rows = table.scan(base, touched)
+        matched = rows.join(keys, key, "left_semi") if is_small else rows
+        merged = base.layout.gather(kept_rows(merge_outcome(matched, prepared, key, clauses)))
         if is_small:
-            merged = kept_rows(merge_outcome(rows.join(keys, key, "left_semi"), prepared, key, clauses))
-            rows = rows.join(keys, key, "left_anti").unionByName(merged)
-        else:
-            rows = kept_rows(merge_outcome(rows, prepared, key, clauses))
-        return table.rewrite_files(base, touched, rows)
+            merged = rows.join(keys, key, "left_anti").unionByName(merged)
+        return table.rewrite_files(base, touched, merged)
 
 
 def _rewrite(

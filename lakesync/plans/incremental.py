@@ -38,7 +38,7 @@ def upsert_load(
         incoming = source.drop(*hard_delete.AUDIT_COLUMNS).schema
         base = replace(base, schema=merge_schemas(base.schema, incoming))
     upserted = hard_delete.hard_upsert(source, stage.scan(base), key, run_time)
-    return stage.publish(base, "upsert", upserted, joined_by=key)
+    return stage.publish(base, "upsert", upserted, gather=not base.layout.is_bucketed_by(key))
 
 
 def watermark_load(source: DataFrame, stage: Table, key: Key, time: str, run_time: datetime) -> Version:

@@ -18,6 +18,7 @@ from lakesync.errors import UnknownTable
 from lakesync.functions.columns import Key, all_of, column, key_columns, quoted
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import hard_sync_outcome, init_stage
+from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
 from lakesync.operators.keys import CONFLICTING_KEY, unmergeable_rows
 from lakesync.operators.merge import ACTION, DELETE, INSERT, KEPT, UNCHANGED, UPDATE, without_bookkeeping
 from lakesync.operators.soft_delete import ANY_CHANGE, ChangeRule, init_soft_target, soft_sync_outcome
@@ -166,7 +167,7 @@ class _Load:
 
     def _write(self, outcome: DataFrame) -> _Written:
         """Write all rows of the outcome in one pass, each to the folders that need it."""
-        target = self.run.target
+        target, layout = self.run.target, self.run.base.layout
         routes = F.expr(
             f"""CASE WHEN {ACTION} = '{CONFLICTING_KEY}'
                      THEN if({KEPT}, array({_TO_TARGET}, {_TO_CONFLICTS}), array({_TO_CONFLICTS}))
@@ -174,7 +175,7 @@ class _Load:
                      WHEN {ACTION} = '{DELETE}' THEN array({_TO_DELETED}) END"""
         )
         routed = without_bookkeeping(outcome.withColumn("_route", F.explode(routes)))
-        paths = target.write_split(routed, "_route", self.run.base.layout, joined_by=self.key)
+        paths = target.write_split(routed, "_route", layout, gather=not layout.is_bucketed_by(self.key))
         schema = without_bookkeeping(outcome).schema
         return _Written(
             paths[_TO_TARGET],
@@ -186,17 +187,20 @@ class _Load:
         """Store only the changes of the outcome, then rewrite the files that they touch."""
         target, base, key = self.run.target, self.run.base, key_columns(self.key)
         with base.layout.joining(target.spark):
-            changes = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED)).rows
+            changes, measured = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED), key_bytes=broadcast_size(key))
 
         def rows_with(*actions: str) -> DataFrame:
             return without_bookkeeping(changes.where(F.col(ACTION).isin(*actions)))
 
-        outdated = rows_with(UPDATE, DELETE)
+        outdated, incoming = rows_with(UPDATE, DELETE), rows_with(INSERT, UPDATE).drop(FILE)
         touched = files_of(outdated)
-        same_key = all_of(column(name, "old").eqNullSafe(column(name, "gone")) for name in key)
-        gone = outdated.select(*quoted(key)).alias("gone")
-        survivors = target.scan(base, touched).alias("old").join(gone, same_key, "left_anti")
-        paths = target.rewrite_files(base, touched, survivors.unionByName(rows_with(INSERT, UPDATE).drop(FILE)))
+        stored, gone = target.scan(base, touched).alias("stored"), outdated.select(*quoted(key)).alias("gone")
+        same_key = all_of(column(name, "stored").eqNullSafe(column(name, "gone")) for name in key)
+        if (measured["key_bytes"] or 0) <= BROADCAST_BYTES:
+            rows = stored.join(F.broadcast(gone), same_key, "left_anti").unionByName(base.layout.gather(incoming))
+        else:
+            rows = base.layout.gather(stored.join(gone, same_key, "left_anti").unionByName(incoming))
+        paths = target.rewrite_files(base, touched, rows)
         return _Written(paths, rows_with(DELETE).drop(FILE), rows_with(CONFLICTING_KEY))
 
     def _record(self, report: LoadReport, written: _Written) -> None:

@@ -47,14 +47,20 @@ class Layout:
         """The copy of the partition column that names the folders, so that files hold whole rows."""
         return f"_{self.partition_by}"
 
-    def write(self, rows: DataFrame, folder: str, split_by: Sequence[str] = (), joined_by: Key | None = None) -> None:
-        """Write ``rows`` to a new folder, with a level of subfolders for each column in ``split_by``.
+    def is_bucketed_by(self, key: Key) -> bool:
+        """Whether a full join with the table by ``key`` leaves every row in the task of its bucket."""
+        return key_columns(key) == self.bucket_by
 
-        ``joined_by`` is the key by which the rows have just been joined with the table, if they
-        have. Rows joined by the bucket key lie in their buckets already and are not shuffled again.
-        """
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled in such a way that they make few files. A plain table needs no shuffle."""
+        if self.buckets:
+            return rows.repartition(self.buckets, *quoted(self.bucket_by))
+        # Rebalancing gathers small partitions and spreads a large one over many tasks.
+        return rows.hint("rebalance", column(self.partition_by)) if self.partition_by else rows
+
+    def write(self, rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` to a new folder, with a level of subfolders for each column in ``split_by``."""
         spark, folders = rows.sparkSession, list(split_by)
-        rows = self._gathered(rows, joined_by)
         if self.partition_by:
             rows = rows.withColumn(self.folder_column, column(self.partition_by))
             folders.append(self.folder_column)
@@ -91,14 +97,6 @@ class Layout:
         }
         return session_settings(spark, settings if self.buckets else {})
 
-    def _gathered(self, rows: DataFrame, joined_by: Key | None) -> DataFrame:
-        """``rows`` spread over tasks in such a way that they make few files."""
-        if self.buckets:
-            is_in_buckets = joined_by is not None and key_columns(joined_by) == self.bucket_by
-            return rows if is_in_buckets else rows.repartition(self.buckets, *quoted(self.bucket_by))
-        # Rebalancing gathers small partitions and spreads a large one over many tasks.
-        return rows.hint("rebalance", column(self.partition_by)) if self.partition_by else rows
-
 
 PLAIN = Layout()
 

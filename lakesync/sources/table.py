@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.errors import UnknownTable, UnknownVersion
-from lakesync.functions.columns import Key, is_true
+from lakesync.functions.columns import is_true
 from lakesync.functions.schema import align_columns
 from lakesync.functions.times import naive_utc, utc_now
 from lakesync.sources.layout import PLAIN, Layout
@@ -217,30 +217,34 @@ class Table:
         *,
         kept: Sequence[str] = (),
         marks: Mapping[str, Any] | None = None,
-        joined_by: Key | None = None,
+        gather: bool = True,
     ) -> Version:
         """Make ``rows`` plus the ``kept`` paths the version after ``base``, in its schema and layout."""
         schema = base.schema if base.exists else rows.schema
-        written = self.write_files(align_columns(rows, schema), base.layout, joined_by)
+        written = self.write_files(align_columns(rows, schema), base.layout, gather)
         return self.commit(base.successor(operation, marks, schema=schema, paths=[*kept, *written]))
 
     # Writing in two steps: first files that no version lists yet, then the version
 
-    def write_files(self, rows: DataFrame, layout: Layout = PLAIN, joined_by: Key | None = None) -> list[str]:
-        """Write data files and return their folders. For ``joined_by`` see :meth:`Layout.write`."""
+    def write_files(self, rows: DataFrame, layout: Layout = PLAIN, gather: bool = True) -> list[str]:
+        """Write data files and return their folders.
+
+        Turn off ``gather`` for rows that already lie together by partition or bucket, such as
+        those read from the table's own files. That spares a shuffle; the result is right either way.
+        """
         folder = self._new_folder()
-        layout.write(rows, folder, joined_by=joined_by)
+        layout.write(layout.gather(rows) if gather else rows, folder)
         return self._paths_in(folder, layout)
 
     def write_split(
-        self, rows: DataFrame, split_by: str, layout: Layout = PLAIN, joined_by: Key | None = None
+        self, rows: DataFrame, split_by: str, layout: Layout = PLAIN, gather: bool = True
     ) -> dict[str, list[str]]:
         """Like :meth:`write_files`, but apart for each value of a column that is not stored.
 
         Returns the folders by that value, as text; a value that does not occur has none.
         """
         folder = self._new_folder()
-        layout.write(rows, folder, [split_by], joined_by)
+        layout.write(layout.gather(rows) if gather else rows, folder, [split_by])
         parts = Folder(self.spark, folder).subfolders()
         return defaultdict(list, {part.rpartition("=")[2]: self._paths_in(part, layout) for part in parts})
 
@@ -250,8 +254,8 @@ class Table:
         return paths["false"], paths["true"]
 
     def rewrite_files(self, version: Version, files: Collection[str], rows: DataFrame) -> list[str]:
-        """Write ``rows`` in place of some files of ``version``, and return the paths that result."""
-        written = self.write_files(align_columns(rows, version.schema), version.layout)
+        """Write ``rows``, as they lie, in place of some files of ``version``. Returns the paths that result."""
+        written = self.write_files(align_columns(rows, version.schema), version.layout, gather=False)
         return self.paths_without(version, files) + written
 
     def paths_without(self, version: Version, files: Collection[str]) -> list[str]:

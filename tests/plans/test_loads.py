@@ -84,6 +84,18 @@ def test_a_soft_load_fills_target_and_quarantine(source, target, table, layout):
     assert_soft_load_is_done(table)
 
 
+@pytest.mark.parametrize("layout", ["partitioned", "both"])
+def test_changes_that_are_too_many_to_broadcast_give_the_same_rows(spark, table, monkeypatch, layout):
+    monkeypatch.setattr("lakesync.plans.loads.BROADCAST_BYTES", 0)
+    stored = spark.range(60).selectExpr("nullif(id, 1) AS id", "string(id div 20) AS name")
+    source = spark.range(5, 70).selectExpr("id", "string(if(id = 7, 3, id div 20)) AS name")
+    stage = table("a stage")
+    before = stage.replace(init_stage(stored, THEN), LAYOUTS[layout]).partitions()
+    hard_delete_load(source, stage, "id", NOW)
+    assert_same_rows(stage.read().select("id", "name"), source)
+    assert {name for name, paths in stage.version().partitions().items() if paths != before.get(name)} == {"0", "3"}
+
+
 @pytest.mark.parametrize("commit", range(3))
 def test_a_hard_load_can_be_restarted_wherever_it_stopped(source, stage, table, commit):
     with outage_at_commit(commit), pytest.raises(Outage):
