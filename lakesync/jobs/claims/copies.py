@@ -30,7 +30,7 @@ def environment_refresh(spark: SparkSession, data_dir: str, work_dir: str | None
         Environments.create(spark, workspace.location, prefix).refresh()
     return union_all(
         _describe(namespace.table(name), namespace.name.removeprefix(prefix), environments.prod)
-        for namespace in Namespace.all(spark, prefix)
+        for namespace in Namespace.starting_with(spark, prefix)
         for name in namespace.table_names()
     )
 

@@ -33,7 +33,7 @@ from lakesync.operators.skew import find_hot_keys, lookup
 from lakesync.sources.scratch import materialize
 
 # For each column, the forms in which it is compared, from the strictest to the loosest.
-# Records that are equal in one form must be equal in the looser ones.
+# Two values agree in a form if they are equal in it and in all looser ones.
 # A value whose loosest form is null or empty agrees with nothing.
 Forms = Mapping[str, Sequence[Column]]
 
@@ -90,16 +90,15 @@ class MatchModel:
 def comparable_records(source: DataFrame, target: DataFrame, key: str, forms: Forms) -> DataFrame:
     """The distinct records of both tables, stored with ``in_source``, ``in_target`` and their forms."""
     names = [key, *forms]
-    both = union_all(
-        rows.select(*quoted(names), F.lit(rows is source).alias("_from_source")) for rows in (source, target)
-    )
+    sides = {"true": source, "false": target}
+    both = union_all(rows.selectExpr(*quoted(names), f"{flag} AS _from_source") for flag, rows in sides.items())
     records = group_equal_rows(both, names, in_source=F.max("_from_source"), in_target=~F.min("_from_source"))
     texts = {_form(name, level): form for name, levels in forms.items() for level, form in enumerate(levels)}
-    hashes = {
-        _form(name, level): F.when(column(_form(name, len(levels) - 1)) != "", F.xxhash64(quote(_form(name, level))))
-        for name, levels in forms.items()
-        for level in range(len(levels))
-    }
+    hashes = {}
+    for name, levels in forms.items():
+        slots = quoted(_form(name, level) for level in range(len(levels)))
+        for level in range(len(levels)):
+            hashes[_form(name, level)] = F.when(F.col(slots[-1]) != "", F.xxhash64(*slots[level:]))
     # The node numbers are stored at once, so every later step sees the same ones.
     return materialize(records.withColumns(texts).withColumns({**hashes, "node": F.monotonically_increasing_id()}))
 

@@ -22,9 +22,13 @@ from lakesync.sources.storage import observed
 SEGMENT_ROWS_SETTING = "spark.lakesync.segmentRows"
 SEGMENT_ROWS = 20_000
 
+# How many rows of such a segment a sample is expected to hold.
 SAMPLES_PER_SEGMENT = 16
 
-_BYTES_PER_KEY = 16
+# The bytes per row by which an estimated size is turned into a number of rows.
+_BYTES_PER_KEY = 8
+
+# Pieces are smaller than a partition, since hashing puts several of them into some partitions.
 _SALTS_PER_PARTITION = 4
 
 

@@ -36,7 +36,7 @@ class Namespace:
         return namespace
 
     @classmethod
-    def all(cls, spark: SparkSession, prefix: str = "") -> list[Namespace]:
+    def starting_with(cls, spark: SparkSession, prefix: str) -> list[Namespace]:
         """The namespaces of the current catalog whose names begin with ``prefix``."""
         return [cls(spark, entry.name) for entry in spark.catalog.listDatabases(f"{prefix}*")]
 

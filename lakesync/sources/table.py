@@ -289,5 +289,8 @@ class Table:
 
 
 def files_of(rows: DataFrame) -> list[str]:
-    """The files that hold ``rows``, which stem from :meth:`Table.scan_with_files`."""
-    return sorted(location_of(row[FILE]) for row in rows.select(FILE).distinct().collect())
+    """The files that hold ``rows``, which stem from :meth:`Table.scan_with_files`.
+
+    This collects one name per file at most, which Spark holds anyway to plan the scan.
+    """
+    return sorted(location_of(row[FILE]) for row in rows.select(FILE).dropna().distinct().collect())

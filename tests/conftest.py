@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory, class_folder: str) -> Iterat
     settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.extraClassPath": class_folder,
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.crossJoin.enabled": "false",

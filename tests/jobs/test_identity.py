@@ -66,6 +66,12 @@ def test_matching_gives_the_groups_that_scoring_all_pairs_would(spark):
             assert chances[record] == pytest.approx(1 / (1 + exp(-log_odds(record, main))))
 
 
+def test_records_agree_in_a_strict_form_only_if_they_agree_in_the_looser_one(frame):
+    rows = frame("customer_id int, address string", (1, "1 Row, Town"), (2, "1 Row Town"))
+    records = comparable_records(rows, rows.limit(0), "customer_id", {"address": customer_forms()["address"]})
+    assert [records.select(f"_form{level}_address").distinct().count() for level in range(2)] == [2, 2]
+
+
 def test_people_who_return_under_new_ids_are_found_and_housemates_stay_apart(spark, tmp_path):
     # All people here are made up. The model is never told which new ids belong to whom.
     draw = random.Random(5)

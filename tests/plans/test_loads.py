@@ -96,6 +96,14 @@ def test_changes_that_are_too_many_to_broadcast_give_the_same_rows(spark, table,
     assert {name for name, paths in stage.version().partitions().items() if paths != before.get(name)} == {"0", "3"}
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_row_of_the_view_that_the_source_lacks_goes_straight_to_the_deleted_rows(frame, stage, table, layout):
+    stage.replace(stage.read(), LAYOUTS[layout])
+    hard_delete_load(frame(SCHEMA, (9, "stray")), stage, "id", NOW, source_keys=frame(SCHEMA, *STORED))
+    assert_same_rows(stage.read().select("id", "name"), STORED)
+    assert_same_rows(table("stage_deleted_rows").read(), [(9, "stray", 1, NOW, NOW)])
+
+
 @pytest.mark.parametrize("commit", range(3))
 def test_a_hard_load_can_be_restarted_wherever_it_stopped(source, stage, table, commit):
     with outage_at_commit(commit), pytest.raises(Outage):
