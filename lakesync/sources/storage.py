@@ -72,7 +72,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
-        self._records: dict[int, dict] = {}
+        self._texts: dict[int, str] = {}
         self._length = 0
 
     def __len__(self) -> int:
@@ -88,16 +88,16 @@ class Journal:
 
     def read(self, number: int) -> dict:
         """The record of that number, which must exist."""
-        if number not in self._records:
-            self._records[number] = json.loads(self._folder.read_text(self._name(number)))
-        return self._records[number]
+        if number not in self._texts:
+            self._texts[number] = self._folder.read_text(self._name(number))
+        return json.loads(self._texts[number])
 
     def add(self, number: int, record: dict) -> None:
         """Store the next record, or raise :class:`ConcurrentWrite` if its number is taken."""
         text = json.dumps(record)
         if not self._folder.add_text(self._name(number), text):
             raise ConcurrentWrite(f"{self._folder.location} already has an entry {number}")
-        self._records[number] = json.loads(text)
+        self._texts[number] = text
         self._length = number + 1
 
     @staticmethod

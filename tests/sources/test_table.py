@@ -73,6 +73,11 @@ def test_a_long_history_is_found_to_its_end(table):
         assert table("people").head().number == number
 
 
+def test_a_schema_with_a_collation_can_be_read_more_than_once(table):
+    people = table("people").create("name string COLLATE UTF8_LCASE")
+    assert [people.version().schema["name"].dataType.collation for _ in range(2)] == ["UTF8_LCASE"] * 2
+
+
 def test_an_append_refuses_an_unknown_column(frame, table):
     with pytest.raises(SchemaError):
         table("people").create(SCHEMA).append(frame("id int, age int", (1, 2)))
