@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesync.cli.parsers import AddParser, add_command
 from lakesync.operators.soft_delete import ANY_CHANGE, VALUE_CHANGES_ONLY
+from lakesync.plans import maintenance
 from lakesync.plans.changes import describe_versions, table_changes
 from lakesync.plans.copies import deep_clone, land_database_table, shallow_clone
 from lakesync.plans.loads import QUARANTINE, hard_delete_load, soft_delete_load
 from lakesync.sources.catalog import NamedTable
 from lakesync.sources.jdbc import Connection
+from lakesync.sources.layout import Layout
 from lakesync.sources.table import Table
 
 
@@ -55,6 +57,15 @@ def add_table_commands(add_parser: AddParser) -> None:
     parser.add_argument("table")
     parser.add_argument("version", type=int)
 
+    parser = add_command(add_parser, "rearrange", rearrange)
+    parser.add_argument("table")
+    parser.add_argument("--partition-by", help="the column in whose values changes gather, such as a month")
+    parser.add_argument("--bucket-by", help="the key, as column names separated by commas")
+    parser.add_argument("--buckets", type=int, default=200, help="about one for every 512 MB; default: 200")
+
+    parser = add_command(add_parser, "compact", compact)
+    parser.add_argument("table")
+
     parser = add_command(add_parser, "show", show)
     parser.add_argument("table")
     parser.add_argument("--version", type=int, help="default: the newest")
@@ -129,6 +140,21 @@ def restore(spark: SparkSession, table: str, version: int) -> DataFrame:
     return _newest_version(restored)
 
 
+def rearrange(
+    spark: SparkSession, table: str, partition_by: str | None, bucket_by: str | None, buckets: int
+) -> DataFrame:
+    """Rewrite a table in partitions, in buckets or in both, to make its later loads cheaper."""
+    rearranged = _table(spark, table)
+    layout = Layout.bucketed(bucket_by, buckets, partition_by) if bucket_by else Layout(partition_by)
+    rearranged.replace(rearranged.read(), layout)
+    return _newest_version(rearranged)
+
+
+def compact(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the small files that many small writes have left in a table."""
+    return describe_versions(spark, [maintenance.compact(_table(spark, table))])
+
+
 def show(spark: SparkSession, table: str, version: int | None, as_of: datetime | None) -> DataFrame:
     """Read a table, or an earlier version of it."""
     return _table(spark, table).read(version, as_of)

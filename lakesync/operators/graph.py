@@ -105,9 +105,12 @@ def _task_count(spark: SparkSession, links: int, links_per_task: int) -> int:
 
 
 def _label_nodes(links: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Each ``node`` with a ``group``: the lowest-ranking node that any one task found connected to it."""
+    """Each ``node`` with a ``group``: the lowest-ranking node that any one task found connected to it.
+
+    Dividing the links by range keeps those of one node together, unless they are too many for a task.
+    """
     return (
-        links.repartition(tasks, "a", "b")
+        links.repartitionByRange(tasks, "a", "b")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
         .mapInArrow(_local_labeller(), "node bigint, label bigint, rank bigint")
         .groupBy("node")

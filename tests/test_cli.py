@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from lakesync import Layout
 from lakesync.cli.main import build_parser, main
 from lakesync.functions.times import utc_now
 from lakesync.jobs.registry import all_jobs
@@ -53,6 +54,17 @@ def test_a_soft_sync_takes_its_rule_and_time_from_the_options(extract, table):
     assert_same_rows(target.read().select("name", "operation", "updated_time"), expected)
 
 
+def test_a_table_is_compacted_and_rearranged_without_losing_a_row(frame, table):
+    rows, log = [(1, "a"), (2, "b"), (3, "b")], table("log")
+    for row in rows:
+        log.append(frame("id int, name string", row))
+    assert main(["compact", log.location]) == 0
+    assert len(log.version().paths) == 2
+    assert main(["rearrange", log.location, "--bucket-by", "id", "--buckets", "2", "--partition-by", "name"]) == 0
+    assert log.version().layout == Layout.bucketed("id", 2, partition_by="name")
+    assert_same_rows(log.read(), rows)
+
+
 def test_a_refused_input_gives_a_failure_status(extract, table):
     sync = ["hard-sync", extract("conflicting", (1, "a"), (1, "b")), table("stage").location, "--key", "id"]
     assert main(sync) == 1
