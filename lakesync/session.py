@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load writes kept, deleted and conflicting rows side by side; open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Checkpointed results are removed from the shared folder when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a wide merge.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,8 +9,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakesync.errors import LakesyncError
+from lakesync.session import session_settings
 from lakesync.sources.storage import Folder, observed, read_parquet
 
+# Once rows are stored, the shuffle files that led to them are of no further use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,9 +43,8 @@ class Saved(NamedTuple):
 class Scratch(Folder):
     """A new folder for intermediate tables.
 
-    Saving rows cuts their lineage and gives Spark their true size for planning joins. Used in a
-    ``with`` block, the folder is removed at the end; otherwise it stays, for results that are
-    read later.
+    Saving rows cuts their lineage and gives Spark their true size for planning joins. The folder is
+    removed at the end of the ``with`` block; see :func:`materialize` for results that are read later.
     """
 
     def __init__(self, spark: SparkSession):
@@ -58,11 +61,20 @@ class Scratch(Folder):
         """Write ``rows``, aggregating the ``measures`` in the same pass, and read them back."""
         location = f"{self.location}/{uuid4().hex}"
         rows, observation = observed(rows, measures) if measures else (rows, None)
-        rows.write.parquet(location, mode="errorifexists")
+        with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(location, mode="errorifexists")
         measured = observation.get if observation else {}
         return Saved(read_parquet(rows.sparkSession, [location], rows.schema), measured)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and stored, for a result that several later steps read."""
-    return Scratch(rows.sparkSession).save(rows).rows
+    """``rows``, computed once and checkpointed in the shared folder, for a result that outlives its scratch.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files once nothing refers to them.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        return rows.select("*").checkpoint()
