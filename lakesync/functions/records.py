@@ -6,8 +6,11 @@ or a number where text is declared. A load that quarantines bad lines has to see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
 # One field and the comma after it: quoted, unquoted or empty. \G makes matches adjoin, and the
 # possessive quantifiers keep matching linear, however long a field is.
@@ -18,6 +21,9 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _ID = r"\A[0-9]{1,18}\z"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_lakesync_seal"
+
 
 def csv_fields(line: Column) -> Column:
     """The fields of a line as written, up to the first one that is malformed."""
@@ -45,19 +51,22 @@ def strict_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
-def sealed_json(line: Column) -> Column:
-    """A line parsed as the first element of a list that ends in the line's own hash.
+def sealed_json(line: Column, names: Sequence[str]) -> Column:
+    """The named members of a line's object as variants, first in a list that ends in the line's own hash.
 
     Spark's parser stops at the end of the first value. Only if the line is exactly one value does
-    it go on to find the hash in second place; see :func:`json_value`.
+    it go on to find the hash in second place; see :func:`json_members`. Other members are skipped.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
+    members = StructType([*(StructField(name, VariantType()) for name in names), StructField(_SEAL, LongType())])
+    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":'), F.xxhash64(line), F.lit("}]"))
+    return F.from_json(sealed, ArrayType(members), _STRICT_JSON)
 
 
-def json_value(line: Column, sealed: Column) -> Column:
-    """The variant that a line holds, given its :func:`sealed_json`; null unless it is one JSON value."""
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(line)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+def json_members(line: Column, sealed: Column, names: Sequence[str]) -> Column:
+    """The members of :func:`sealed_json`; null unless the line is one object that repeats none of them."""
+    named = F.filter(F.json_object_keys(line), lambda name: name.isin(*names))
+    is_whole = F.get(sealed, 1)[_SEAL] == F.xxhash64(line)
+    return F.when(is_whole & (F.size(named) == F.size(F.array_distinct(named))), F.get(sealed, 0))
 
 
 def json_as(value: Column, kind: str) -> Column:

@@ -56,16 +56,14 @@ def read_csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
 def read_json_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read lines that each hold one JSON object. Unknown members are ignored.
 
-    The verdict is 'bad_json' (not exactly one value, or a member named twice), 'bad_id', 'bad_time'
+    The verdict is 'bad_json' (not exactly one object, or a declared member named twice), 'bad_id', 'bad_time'
     (times are required), 'bad_text' (neither a string, null nor absent) or 'ok'.
     """
     ids, times, texts = _columns_by_kind(schema)
     line = F.col(RAW_LINE)
-    members = [F.try_variant_get("_object", f'$["{name}"]', "variant").alias(name) for name in schema.names]
     parsed = (
-        lines.withColumn("_sealed", records.sealed_json(line))
-        .withColumn("_object", records.json_value(line, F.col("_sealed")))
-        .withColumn("_raw", F.struct(*members))
+        lines.withColumn("_sealed", records.sealed_json(line, schema.names))
+        .withColumn("_raw", records.json_members(line, F.col("_sealed"), schema.names))
         .withColumns(
             {
                 **{name: records.json_as(column(name, "_raw"), "bigint") for name in ids},
@@ -75,7 +73,7 @@ def read_json_records(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumns({name: records.strict_time(column(name)) for name in times})
     )
     faults = {
-        "bad_json": F.isnull("_object"),
+        "bad_json": F.isnull("_raw"),
         "bad_id": any_null(ids),
         "bad_time": any_null(times),
         "bad_text": any_of(column(name).isNull() & ~records.json_is_absent(column(name, "_raw")) for name in texts),

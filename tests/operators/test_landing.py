@@ -45,9 +45,14 @@ def test_json_lines(frame):
         f'{{"id": -1, "name": "\\u00e9", {edited}, "other": [1]}}': (-1, "é", LEAP_DAY),
         f'{{"id": 2, "name": null, {edited}}}': (2, None, LEAP_DAY),
         f' {{{edited}, "id": 3}} ': (3, None, LEAP_DAY),
+        f'{{"id": 4, "tier": 1, "tier": {{"id": 1, "id": 2}}, {edited}}}': (4, None, LEAP_DAY),
     }
     bad = {
         "": "bad_json",
+        "[1]": "bad_json",
+        f'{{"id": 1, "id": 2, {edited}}}': "bad_json",
+        f"{{'id': 1, {edited}}}": "bad_json",
+        f'{{"id": 1, {edited}}}, {{"id": 2}}': "bad_json",
         f'{{"id": 1, {edited}': "bad_json",
         f'{{"id": 1, {edited}}} and more': "bad_json",
         f'{{"id": "1", {edited}}}': "bad_id",
