@@ -15,6 +15,7 @@ from lakesync.errors import (
     UnknownTable,
     UnknownVersion,
 )
+from lakesync.functions.schema import cast_like
 from lakesync.operators.diff import change_feed, changed_rows, snapshot_diff
 from lakesync.operators.dml import delete_where, insert_rows, update_where
 from lakesync.operators.hard_delete import hard_change_sets, hard_delete_sync, hard_upsert, init_stage
@@ -31,7 +32,8 @@ from lakesync.plans.catalog_merges import hard_delete_merge, soft_delete_merge
 from lakesync.plans.changes import table_changes
 from lakesync.plans.copies import deep_clone, land_database_table, shallow_clone
 from lakesync.plans.edits import delete_rows, merge_batch_into, merge_into, update_rows
-from lakesync.plans.loads import hard_delete_load, load_stage, soft_delete_load
+from lakesync.plans.loads import hard_delete_load, soft_delete_load
+from lakesync.plans.named_loads import load_soft_target, load_stage
 from lakesync.plans.tally import LoadReport
 from lakesync.session import build_session
 from lakesync.sources.catalog import Namespace
@@ -55,6 +57,7 @@ __all__ = [
     "UnknownTable",
     "UnknownVersion",
     "build_session",
+    "cast_like",
     "change_feed",
     "changed_rows",
     "changes_since",
@@ -73,6 +76,7 @@ __all__ = [
     "key_quality",
     "land_database_table",
     "latest_by_key",
+    "load_soft_target",
     "load_stage",
     "merge",
     "merge_batch_into",

@@ -177,6 +177,7 @@ def _add_load_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
     parser.add_argument("--quarantine", action="store_true", help="set rows with bad keys aside instead of failing")
     parser.add_argument("--max-deleted-share", type=float, default=1.0, help="fail if more of the table would go")
+    parser.add_argument("--no-resume", dest="resume", action="store_false", help="do not keep a stopped load's time")
 
 
 def _table(spark: SparkSession, name: str) -> Table:

@@ -80,6 +80,29 @@ def rows_differ(fields: Sequence[StructField], left: str, right: str, null_safe:
     return any_of([F.expr(" OR ".join(tests) or "false"), *converted])
 
 
+def fingerprint(fields: Sequence[StructField]) -> list[Column]:
+    """Two independent 64-bit hashes of the given columns, which are the same for rows that count as equal."""
+    parts = [part for field in fields for part in _hashed_parts(quote(field.name), field.dataType)]
+    return [F.expr(f"xxhash64({', '.join([seed, *parts])})") for seed in ("1", "2")]
+
+
+def _hashed_parts(value: str, data_type: DataType, depth: int = 0) -> list[str]:
+    """SQL for what must be hashed of a value. Spark's hash alone passes over nulls and the ends of lists."""
+    item = f"_item{depth}"
+    if isinstance(data_type, MapType):
+        entry = StructType([StructField("key", data_type.keyType), StructField("value", data_type.valueType)])
+        by_key = f"array_sort(map_entries({value}), (a, b) -> if(a.key < b.key, -1, 1))"
+        return _hashed_parts(by_key, ArrayType(entry), depth)
+    if isinstance(data_type, ArrayType):
+        element = ", ".join(_hashed_parts(item, data_type.elementType, depth + 1))
+        content = [f"size({value})", f"transform({value}, {item} -> struct({element}))"]
+    elif isinstance(data_type, StructType):
+        content = [part for f in data_type for part in _hashed_parts(quote(f.name, value), f.dataType, depth)]
+    else:
+        content = [f"to_json({value})" if isinstance(data_type, VariantType) else value]
+    return [f"isnull({value})", *content]
+
+
 def row_hash(fields: Sequence[StructField], seed: int = 0) -> Column:
     """A 64-bit hash of the given columns. Different seeds give independent hashes.
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DecimalType,
     MapType,
     NullType,
+    StringType,
     StructField,
     StructType,
 )
@@ -39,6 +40,22 @@ def select_as(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     return rows.select(*(_fitted(rows, field) for field in fields))
 
 
+def cast_like(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``target`` also has in its types, even if that rounds their values."""
+    types = target.schema
+    return select_as(rows, [types[field.name] if field.name in types.names else field for field in rows.schema])
+
+
+def require_lossless(table: StructType, incoming: StructType) -> None:
+    """Raise :class:`SchemaError` if a column of ``table`` cannot hold every value of its incoming type."""
+    for field in incoming:
+        if field.name in table.names and not can_hold(table[field.name].dataType, field.dataType):
+            raise SchemaError(
+                f"column {field.name} is {table[field.name].dataType.simpleString()}"
+                f" and cannot take {field.dataType.simpleString()}"
+            )
+
+
 def _fitted(rows: DataFrame, field: StructField) -> Column | str:
     wanted = StructType([field]).toNullable()[0].dataType
     if field.name not in rows.columns:
@@ -83,11 +100,7 @@ def merge_schemas(table: StructType, incoming: StructType) -> StructType:
             added.append(field)
         elif field.name not in table.names:
             raise SchemaError(f"{field.name} and {spelling[field.name.lower()]} differ only in case")
-        elif not can_hold(table[field.name].dataType, field.dataType):
-            raise SchemaError(
-                f"column {field.name} is {table[field.name].dataType.simpleString()}"
-                f" and cannot take {field.dataType.simpleString()}"
-            )
+    require_lossless(table, incoming)
     return StructType([*table, *added]).toNullable()
 
 
@@ -102,6 +115,8 @@ def can_hold(stored: DataType, incoming: DataType) -> bool:
         return stored.precision - stored.scale >= _DIGITS[incoming_name]
     if type(stored) is not type(incoming):
         return stored_name == "double" and incoming_name in _EXACT_IN_DOUBLE
+    if isinstance(stored, StringType):
+        return True
     if isinstance(stored, DecimalType):
         return 0 <= stored.scale - incoming.scale <= stored.precision - incoming.precision
     if isinstance(stored, ArrayType):

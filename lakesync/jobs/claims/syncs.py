@@ -14,7 +14,8 @@ from lakesync.jobs.workspace import Workspace
 from lakesync.operators.dml import delete_where
 from lakesync.operators.joins import union_all
 from lakesync.plans.changes import table_changes
-from lakesync.plans.loads import QUARANTINE, hard_delete_load, load_stage
+from lakesync.plans.loads import QUARANTINE, hard_delete_load
+from lakesync.plans.named_loads import load_stage
 from lakesync.sources.layout import Layout
 from lakesync.sources.table import Table
 

@@ -46,9 +46,9 @@ class Workspace:
         """An input table as a stream of its files, with its declared schema."""
         return read_file_stream(self.spark, self._path(name), DECLARED_SCHEMAS[name])
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, **options) -> Table:
         """A table of the job's own, which need not exist yet."""
-        return Table(self.spark, f"{self.location}/{name}")
+        return Table(self.spark, f"{self.location}/{name}", **options)
 
     def namespace(self, name: str) -> Namespace:
         """A catalog namespace of the job's own, created if it is missing."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from lakesync.errors import SchemaError
 from lakesync.functions.columns import Key, column, fields_of, key_columns, quoted, shared_columns
 from lakesync.functions.comparison import orderable, rows_differ, values_differ
-from lakesync.functions.schema import select_as
+from lakesync.functions.schema import can_hold, select_as
 from lakesync.operators.feed import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from lakesync.operators.joins import SOURCE, TARGET, explode_labels, in_source, in_target, pair_by_key, paired_key
 from lakesync.operators.keys import CONFLICT, group_equal_rows, with_filled_key
@@ -27,14 +27,16 @@ def changed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct source rows that equal no target row in the shared columns. No key is needed.
 
     This is SQL's EXCEPT. Grouping both sides together takes one shuffle where Spark's anti join
-    and distinct take three, and repeats are merged before it.
+    and distinct take three, and repeats are merged before it. Columns of different types are compared,
+    and returned, in the wider one.
     """
     shared = shared_columns(source, target)
     if not shared:
         raise SchemaError("source and target share no column")
-    fields = fields_of(target, shared)
+    pairs = zip(fields_of(target, shared), fields_of(source, shared))
+    fields = [stored if can_hold(stored.dataType, own.dataType) else own for stored, own in pairs]
     both = select_as(source, fields).withColumn("_known", F.lit(False))
-    both = both.union(select_as(target, fields).withColumn("_known", F.lit(True)))
+    both = both.unionByName(target.select(*quoted(shared), F.lit(True).alias("_known")), allowMissingColumns=True)
     return group_equal_rows(both, shared, _known=F.max("_known")).where("NOT _known").drop("_known")
 
 

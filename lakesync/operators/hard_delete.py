@@ -16,11 +16,13 @@ from lakesync.functions.columns import Key, fields_of, key_columns, quoted, requ
 from lakesync.functions.comparison import rows_differ
 from lakesync.functions.times import timestamp
 from lakesync.operators.joins import SOURCE, TARGET, in_source
+from lakesync.operators.keys import LISTED, ROW_COUNT
 from lakesync.operators.merge import (
     ACTION,
     DELETE,
     INSERT,
     KEPT,
+    UNCHANGED,
     UPDATE,
     ChangeSets,
     Clause,
@@ -39,8 +41,6 @@ INSERTED_TIME = "row_inserted_time"
 UPDATED_TIME = "row_updated_time"
 AUDIT_COLUMNS = (IS_DELETED, INSERTED_TIME, UPDATED_TIME)
 
-_LISTED = "_listed"
-
 
 def audit_on_insert(time: Column) -> dict[str, Column]:
     """The audit values of a row that enters a stage."""
@@ -130,24 +130,17 @@ def hard_sync_outcome(
     A row of the view whose key it lacks goes straight to the deleted rows.
     """
     source = loaded_columns(source, stage, key)
-    prepared = prepare_source(source, stage, key)
     upserts = upsert_clauses(source, stage, key, run_time)
     now = timestamp(run_time)
     removal = audit_on_delete(now)
+    vanished = Clause(~in_source(), DELETE, removal)
     if source_keys is None:
-        return merge_outcome(stage, prepared, key, [*upserts, Clause(~in_source(), DELETE, removal)])
+        return merge_outcome(stage, prepare_source(source, stage, key), key, [*upserts, vanished])
 
-    key = key_columns(key)
-    require_columns(source_keys, key, "source table")
-    listed = source_keys.select(*quoted(key)).distinct().withColumn(_LISTED, F.lit(True))
-    unlisted = F.coalesce(f"{SOURCE}.{_LISTED}", f"{TARGET}.{_LISTED}").isNull()
+    require_columns(source_keys, key_columns(key), "source table")
     first_seen = {INSERTED_TIME: F.coalesce(f"{TARGET}.{INSERTED_TIME}", now)}
-    deletes = [
-        Clause(unlisted & in_source(), DELETE, {**removal, **first_seen}, copy_source=True),
-        Clause(unlisted, DELETE, removal),
-    ]
-    # All three joins are by the same key, so each input is still shuffled only once.
-    sides = stage.join(listed, key, "left"), prepared.join(listed, key, "left")
-    outcome = merge_outcome(*sides, key, [*deletes, *upserts])
-    bookkeeping = [name for name in outcome.columns if name not in (*stage.columns, _LISTED)]
-    return outcome.select(*quoted(stage.columns), *bookkeeping)
+    unlisted = Clause(~F.col(LISTED), DELETE, {**removal, **first_seen}, copy_source=True)
+    only_listed = Clause(F.col(ROW_COUNT) == 0, UNCHANGED)
+    prepared = prepare_source(source, stage, key, listed=source_keys)
+    outcome = merge_outcome(stage, prepared, key, [vanished, unlisted, only_listed, *upserts])
+    return outcome.where(f"{KEPT} OR {ACTION} != '{UNCHANGED}'")

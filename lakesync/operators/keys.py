@@ -21,38 +21,46 @@ from lakesync.functions.columns import (
     quoted,
     require_columns,
 )
-from lakesync.functions.comparison import is_orderable, row_image
+from lakesync.functions.comparison import fingerprint, is_orderable, row_image
+from lakesync.functions.schema import select_as
 from lakesync.operators.skew import lookup
 
 ROW_COUNT = "_row_count"
 CONFLICT = "_conflict"
+LISTED = "_listed"
 
 NULL_KEY = "null_key"
 CONFLICTING_KEY = "conflicting_key"
 
 
-def collapse_by_key(rows: DataFrame, key: Key, ignore: Collection[str] = ()) -> DataFrame:
+def collapse_by_key(
+    rows: DataFrame, key: Key, ignore: Collection[str] = (), listed: DataFrame | None = None
+) -> DataFrame:
     """One row per key, with its ``ROW_COUNT`` and whether its rows differ (``CONFLICT``).
 
-    The rows of a key are all equal exactly when the least of them equals the greatest, so one
-    shuffle by key decides it. Columns in ``ignore`` may differ; they get their greatest value.
+    The rows of a key are all equal when the least of their 128-bit fingerprints equals the greatest, so
+    one shuffle of one row per key decides it. Columns in ``ignore`` may differ; they get their greatest value.
+
+    With ``listed``, the same shuffle also tells in ``LISTED`` whether that table has the key. A key
+    that only it has gets a row of nulls with a count of 0.
     """
     key = key_columns(key)
     require_columns(rows, [*key, *ignore], "source")
     values = other_columns(rows, [*key, *ignore])
-    least = F.min("_image")
-    row = least if _all_orderable(rows, values) else F.min_by(F.struct(*quoted(values)), "_image")
-    grouped = (
-        rows.withColumn("_image", row_image(fields_of(rows, values)))
-        .groupBy(*quoted(key))
-        .agg(
-            row.alias("_row"),
-            (least != F.max("_image")).alias(CONFLICT),
-            F.count("*").alias(ROW_COUNT),
-            *(F.max(quote(name)).alias(name) for name in ignore),
-        )
-    )
-    return grouped.select(*_unpacked(rows, values), ROW_COUNT, CONFLICT)
+    row = F.min("_image") if _all_orderable(rows, values) else F.min_by(F.struct(*quoted(values)), "_image")
+    high, low = fingerprint(fields_of(rows, values))
+    marked = rows.withColumns({"_image": row_image(fields_of(rows, values)), "_high": high, "_low": low})
+    measures = [
+        f"NOT (min(_high) <=> max(_high) AND min(_low) <=> max(_low)) AS {CONFLICT}",
+        f"count(_high) AS {ROW_COUNT}",
+        *(f"max({name}) AS {name}" for name in quoted(ignore)),
+    ]
+    if listed is not None:
+        keys = with_filled_key(select_as(listed, fields_of(rows, key)), key).withColumn(LISTED, F.lit(True))
+        marked = marked.unionByName(keys, allowMissingColumns=True)
+        measures.append(f"count({LISTED}) > 0 AS {LISTED}")
+    grouped = marked.groupBy(*quoted(key)).agg(row.alias("_row"), *map(F.expr, measures))
+    return grouped.selectExpr(*_unpacked(rows, values), ROW_COUNT, CONFLICT, *([] if listed is None else [LISTED]))
 
 
 def mergeable_rows(rows: DataFrame, key: Key) -> DataFrame:

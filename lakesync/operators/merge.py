@@ -31,13 +31,14 @@ from lakesync.functions.columns import (
     require_columns,
     shared_columns,
 )
-from lakesync.functions.schema import select_as
+from lakesync.functions.schema import cast_like, require_lossless
 from lakesync.operators.joins import SOURCE, TARGET, in_source, in_target, pair_by_key
 from lakesync.operators.keys import CONFLICT, CONFLICTING_KEY, NULL_KEY, ROW_COUNT, collapse_by_key
 
-# Bookkeeping columns of a merge's outcome: what happens to a key, and whether it has a row after.
+# Bookkeeping columns of a merge's outcome: what happens to a key, whether it has a row after, and its row before.
 ACTION = "_action"
 KEPT = "_kept"
+BEFORE = "_before"
 
 INSERT = "insert"
 UPDATE = "update"
@@ -134,16 +135,18 @@ def merge(target: DataFrame, source: DataFrame, key: Key, clauses: Sequence[Clau
     return kept_rows(fail_on_bad_keys(outcome, key))
 
 
-def prepare_source(source: DataFrame, target: DataFrame, key: Key, ignore: Collection[str] = ()) -> DataFrame:
+def prepare_source(
+    source: DataFrame, target: DataFrame, key: Key, ignore: Collection[str] = (), listed: DataFrame | None = None
+) -> DataFrame:
     """``source`` with one row per key, in the target's types, for :func:`merge_outcome`.
 
-    Casting comes before comparing, so a value that the target stores more coarsely does not look
-    changed on every run.
+    Raises :class:`SchemaError` if a target column cannot hold every value of its source type; to accept
+    rounding, pass ``cast_like(source, target)``. For ``ignore`` and ``listed`` see :func:`collapse_by_key`.
     """
     require_columns(source, key_columns(key), "source")
     require_columns(target, key_columns(key), "target")
-    fields = [target.schema[f.name] if f.name in target.columns else f for f in source.schema]
-    return collapse_by_key(select_as(source, fields), key, ignore)
+    require_lossless(target.schema, source.schema)
+    return collapse_by_key(cast_like(source, target), key, ignore, listed)
 
 
 def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Sequence[Clause]) -> DataFrame:
@@ -151,7 +154,8 @@ def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Seq
 
     ``ACTION`` is the action of the clause that applied, ``UNCHANGED`` if none did, or else
     ``NULL_KEY`` or ``CONFLICTING_KEY``, for which any target row stays as it is. ``KEPT`` says
-    whether the row belongs in the new table, and ``ROW_COUNT`` counts the key's source rows.
+    whether the row belongs in the new table, ``BEFORE`` is the target's row as it was, and ``ROW_COUNT``
+    counts the key's source rows.
     """
     key = key_columns(key)
     refusals = [
@@ -176,11 +180,12 @@ def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Seq
     actions = " ".join(f"WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
     action = F.expr(f"CASE _clause {actions} ELSE '{UNCHANGED}' END")
     kept = F.when(in_target(), action != DELETE).otherwise(action == INSERT)
+    before = F.expr(f"struct({', '.join(quoted(target.columns, TARGET))}) AS {BEFORE}")
     # Exploding has the clause chosen once; Spark would copy a plain column into every later filter.
     return (
         pair_by_key(prepared, target, key)
         .withColumn("_clause", F.explode(F.array(chosen)))
-        .select(*map(merged, target.columns), action.alias(ACTION), kept.alias(KEPT), ROW_COUNT)
+        .select(*map(merged, target.columns), action.alias(ACTION), kept.alias(KEPT), before, ROW_COUNT)
     )
 
 
@@ -189,7 +194,8 @@ def fail_on_bad_keys(outcome: DataFrame, key: Key) -> DataFrame:
     key_text = F.struct(*quoted(key_columns(key))).cast("string")
     message = F.concat_ws(" ", F.lit("The source cannot be merged:"), ACTION, key_text)
     refused = F.col(ACTION).isin(NULL_KEY, CONFLICTING_KEY)
-    return outcome.withColumn(KEPT, F.when(refused, F.raise_error(message)).otherwise(F.col(KEPT)))
+    failure = F.when(refused, F.raise_error(message))
+    return outcome.withColumns({name: failure.otherwise(F.col(name)) for name in (ACTION, KEPT)})
 
 
 def kept_rows(outcome: DataFrame) -> DataFrame:
@@ -199,7 +205,7 @@ def kept_rows(outcome: DataFrame) -> DataFrame:
 
 def without_bookkeeping(outcome: DataFrame) -> DataFrame:
     """Rows of an outcome with only the target's columns."""
-    return outcome.drop(ACTION, KEPT, ROW_COUNT)
+    return outcome.drop(ACTION, KEPT, BEFORE, ROW_COUNT)
 
 
 def typed_values(values: Assignments, target: DataFrame) -> dict[str, Column]:

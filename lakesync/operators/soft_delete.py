@@ -13,14 +13,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, fields_of, key_columns, other_columns, require_columns
+from lakesync.functions.columns import Key, fields_of, key_columns, other_columns, quote, quoted, require_columns
 from lakesync.functions.comparison import rows_differ
+from lakesync.functions.schema import select_as
 from lakesync.functions.times import timestamp
-from lakesync.operators.joins import SOURCE, TARGET, explode_labels
+from lakesync.operators.joins import SOURCE, TARGET, explode_labels, pair_by_key
+from lakesync.operators.keys import CONFLICT, with_filled_key
 from lakesync.operators.merge import (
-    ACTION,
-    INSERT,
-    UPDATE,
     ChangeSets,
     fail_on_bad_keys,
     kept_rows,
@@ -29,7 +28,6 @@ from lakesync.operators.merge import (
     when_matched,
     when_not_matched,
     when_not_matched_by_source,
-    without_bookkeeping,
 )
 
 INSERTED_TIME = "inserted_time"
@@ -108,31 +106,28 @@ def soft_change_sets(
 ) -> ChangeSets:
     """Only the rows that a sync would write, for a target that another system stores.
 
-    Source keys that hold a null or have rows that differ are in none of the sets.
+    Source keys that hold a null or have rows that differ are in none of the sets. Each set is one join of
+    its own, which reads only the key of the side whose values it does not need.
     """
-    outcome = soft_sync_outcome(source, target, key, run_time, rule)
-    conditions = (
-        f"{ACTION} = '{INSERT}'",
-        f"{ACTION} = '{UPDATE}' AND NOT {IS_DELETED}",
-        f"{ACTION} = '{UPDATE}' AND {IS_DELETED}",
-    )
-    return ChangeSets(*(without_bookkeeping(outcome.where(condition)) for condition in conditions))
+    source, key, now = _synced_columns(source, target), key_columns(key), timestamp(run_time)
+    usable = with_filled_key(prepare_source(source, target, key, rule.ignore), key).where(f"NOT {CONFLICT}")
+    new = usable.join(target.select(*quoted(key)), key, "left_anti")
+    changed = pair_by_key(usable, target, key, "inner").where(_is_changed(source, target, key, rule))
+    updated = changed.select(*(quote(name, SOURCE if name in source.columns else TARGET) for name in target.columns))
+    vanished = target.where(f"NOT {IS_DELETED}").join(source.select(*quoted(key)).distinct(), key, "left_anti")
+    sets = ((new, audit_on_insert), (updated, audit_on_update), (vanished, audit_on_delete))
+    return ChangeSets(*(select_as(rows.withColumns(audit(now)), target.schema) for rows, audit in sets))
 
 
 def soft_sync_outcome(
     source: DataFrame, target: DataFrame, key: Key, run_time: datetime, rule: ChangeRule = ANY_CHANGE
 ) -> DataFrame:
     """The merge outcome of a sync. The source's schema decides which columns are compared."""
-    source = source.drop(*AUDIT_COLUMNS)
-    require_columns(target, [*source.columns, *AUDIT_COLUMNS], "target")
-    compared = other_columns(source, [*key_columns(key), *rule.ignore])
-    differs = rows_differ(fields_of(target, compared), SOURCE, TARGET, rule.null_safe)
-    tombstone = F.col(f"{TARGET}.{IS_DELETED}")
-    now = timestamp(run_time)
+    source, now = _synced_columns(source, target), timestamp(run_time)
     clauses = [
-        when_matched(tombstone | differs if rule.revive else differs).update_all(audit_on_update(now)),
+        when_matched(_is_changed(source, target, key, rule)).update_all(audit_on_update(now)),
         when_not_matched().insert_all(audit_on_insert(now)),
-        when_not_matched_by_source(~tombstone).update(audit_on_delete(now)),
+        when_not_matched_by_source(f"NOT {TARGET}.{IS_DELETED}").update(audit_on_delete(now)),
     ]
     return merge_outcome(target, prepare_source(source, target, key, rule.ignore), key, clauses)
 
@@ -148,3 +143,15 @@ def audit_violations(target: DataFrame, now: datetime) -> DataFrame:
         "touched_insert": (operation == INSERTED) & (inserted != updated),
     }
     return explode_labels(target, "violation", violations)
+
+
+def _synced_columns(source: DataFrame, target: DataFrame) -> DataFrame:
+    source = source.drop(*AUDIT_COLUMNS)
+    require_columns(target, [*source.columns, *AUDIT_COLUMNS], "target")
+    return source
+
+
+def _is_changed(source: DataFrame, target: DataFrame, key: Key, rule: ChangeRule) -> Column:
+    compared = other_columns(source, [*key_columns(key), *rule.ignore])
+    differs = rows_differ(fields_of(target, compared), SOURCE, TARGET, rule.null_safe)
+    return F.col(f"{TARGET}.{IS_DELETED}") | differs if rule.revive else differs

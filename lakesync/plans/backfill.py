@@ -15,7 +15,8 @@ from lakesync.plans.runs import restartable_run
 from lakesync.sources.inline import inline_rows
 from lakesync.sources.layout import PLAIN
 from lakesync.sources.storage import read_parquet
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 LAST_EXTRACT = "last_extract"
 
@@ -40,7 +41,7 @@ def backfill_stage(extracts: Extracts, stage: Table, deleted_rows: Table | None
         kept, deleted = stage.write_apart(rows, F.col(IS_DELETED) == 1, run.base.layout)
         history = deleted_rows or stage.companion(DELETED_ROWS)
         run.record(history, read_parquet(stage.spark, deleted, rows.schema), is_empty=not deleted)
-        return run.finish(kept, schema=rows.schema, marks=_progress(pending))
+        return run.finish(run.base, paths=kept, schema=rows.schema, marks=_progress(pending))
 
 
 def store_as_versions(extracts: Extracts, table: Table) -> None:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key
+from lakesync.functions.columns import Key, quoted
 from lakesync.functions.schema import select_as
 from lakesync.functions.times import timestamp
+from lakesync.operators import merge
 from lakesync.operators.diff import change_feed
-from lakesync.operators.feed import COMMIT_TIME, COMMIT_VERSION
-from lakesync.operators.joins import union_all
+from lakesync.operators.feed import CHANGE_TYPE, COMMIT_TIME, COMMIT_VERSION, DELETE, INSERT, POSTIMAGE, PREIMAGE
+from lakesync.operators.joins import explode_labels, union_all
+from lakesync.plans.rewrites import recorded_changes
 from lakesync.sources.inline import inline_rows
-from lakesync.sources.table import Table, Version
+from lakesync.sources.storage import folder_of, location_of
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Files, Version
 
 
 def describe_versions(spark: SparkSession, versions: Iterable[Version]) -> DataFrame:
@@ -25,24 +30,47 @@ def describe_versions(spark: SparkSession, versions: Iterable[Version]) -> DataF
     return inline_rows(spark, rows, schema)
 
 
-def table_changes(table: Table, key: Key, after: int, until: int | None = None) -> DataFrame:
+def table_changes(table: Table, key: Key | None, after: int, until: int | None = None) -> DataFrame:
     """The change feed that leads from version ``after`` to version ``until``, by default the newest.
 
-    The table must have one row per ``key``. Each feed row has the ``commit_version`` and
-    ``commit_time`` of the version that made the change. Writers need to record nothing for this:
-    neighbouring versions are compared, and the files that they share are not read.
+    Each feed row has the ``commit_version`` and ``commit_time`` of the version that made the change.
+    Loads and merges record their changes, which are read as they are. For other writes, the files
+    that came and went are compared: by ``key``, of which the table must have one row each, or without
+    a key as whole rows, which gives only deletes and inserts.
     """
     first, last = table.version(after), table.version(until)
     versions = [first, *(table.version(number) for number in range(first.number + 1, last.number + 1))]
-    steps = list(pairwise(versions)) or [(last, last)]
-    return union_all(_changes_between(table, old, new, key) for old, new in steps)
+    steps = list(pairwise(versions)) or [(last, replace(last, changes=None))]
+    return union_all(
+        (_recorded(table, new) if new.changes else _compared(table, old, new, key)).select(
+            F.lit(new.number).cast("bigint").alias(COMMIT_VERSION), timestamp(new.commit_time).alias(COMMIT_TIME), "*"
+        )
+        for old, new in steps
+    )
 
 
-def _changes_between(table: Table, old: Version, new: Version, key: Key) -> DataFrame:
-    dropped = table.files(old, sorted(set(old.paths) - set(new.paths)))
-    added = table.files(new, sorted(set(new.paths) - set(old.paths)))
-    old_rows = select_as(table.scan(old, sorted(dropped - added)), new.schema)
-    new_rows = table.scan(new, sorted(added - dropped))
-    return change_feed(old_rows, new_rows, key).select(
-        F.lit(new.number).cast("bigint").alias(COMMIT_VERSION), timestamp(new.commit_time).alias(COMMIT_TIME), "*"
-    )
+def _recorded(table: Table, version: Version) -> DataFrame:
+    actions = {INSERT: merge.INSERT, PREIMAGE: merge.UPDATE, POSTIMAGE: merge.UPDATE, DELETE: merge.DELETE}
+    kinds = {kind: F.col(merge.ACTION) == action for kind, action in actions.items()}
+    is_new = F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE)
+    image = F.when(is_new, F.struct(*quoted(version.schema.names))).otherwise(F.col(merge.BEFORE))
+    feed = explode_labels(recorded_changes(table, version), CHANGE_TYPE, kinds)
+    return feed.select(CHANGE_TYPE, image.alias("_row")).select(CHANGE_TYPE, "_row.*")
+
+
+def _compared(table: Table, old: Version, new: Version, key: Key | None) -> DataFrame:
+    dropped, added = _only_in(old, new), _only_in(new, old)
+    gone, came = select_as(table.scan_files(old, dropped), new.schema), table.scan_files(new, added)
+    if key is not None:
+        return change_feed(gone, came, key)
+    if dropped and added:
+        gone, came = gone.exceptAll(came), came.exceptAll(gone)
+    kinds = {DELETE: gone, INSERT: came}
+    return union_all(rows.select(F.lit(kind).alias(CHANGE_TYPE), "*") for kind, rows in kinds.items())
+
+
+def _only_in(version: Version, other: Version) -> Files:
+    singles = set(other.limited_to(version.paths).removed) - set(version.removed)
+    repinned = {location_of(uri) for uri, _ in version.pinned.items() - other.pinned.items()}
+    whole = set(version.paths) - set(other.paths) | repinned
+    return Files(sorted(whole), sorted(uri for uri in singles if folder_of(uri) not in whole))

@@ -11,6 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakesync.errors import KeyViolation
 from lakesync.functions.columns import Key, any_null, key_columns, quoted
@@ -18,19 +19,36 @@ from lakesync.functions.schema import merge_schemas
 from lakesync.operators import dml
 from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
 from lakesync.operators.keys import CONFLICT
-from lakesync.operators.merge import Assignments, Clause, Expression, kept_rows, merge, merge_outcome, prepare_source
+from lakesync.operators.merge import (
+    ACTION,
+    BEFORE,
+    DELETE,
+    UPDATE,
+    Assignments,
+    Clause,
+    Expression,
+    fail_on_bad_keys,
+    kept_rows,
+    merge_outcome,
+    prepare_source,
+)
+from lakesync.plans.rewrites import commit_outcome, placed_rows
 from lakesync.sources.scratch import Scratch
-from lakesync.sources.table import Table, Version, files_of
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
+
+# The mark of a table whose updates and deletes record their rows.
+_RECORDS_CHANGES = "records_changes"
 
 
 def update_rows(table: Table, condition: Expression, values: Assignments) -> Version:
     """Set columns in the stored rows where ``condition`` is true."""
-    return _rewrite(table, "update", condition, lambda rows: dml.update_where(rows, condition, values))
+    return _rewrite(table, UPDATE, condition, lambda rows: dml.update_where(rows, condition, values))
 
 
 def delete_rows(table: Table, condition: Expression) -> Version:
     """Remove the stored rows where ``condition`` is true."""
-    return _rewrite(table, "delete", condition, lambda rows: dml.delete_where(rows, condition))
+    return _rewrite(table, DELETE, condition, lambda rows: dml.delete_where(rows, condition))
 
 
 def overwrite_merging_schema(table: Table, rows: DataFrame) -> Version:
@@ -39,17 +57,25 @@ def overwrite_merging_schema(table: Table, rows: DataFrame) -> Version:
     return table.publish(replace(head, schema=merge_schemas(head.schema, rows.schema)), "overwrite", rows)
 
 
+def record_changes(table: Table, schema: StructType | str) -> Table:
+    """Declare an empty table, unless it exists, whose updates and deletes record their rows for the change feed.
+
+    Its feed needs no key, and each such statement makes a version even if it touches no row.
+    """
+    return table.create(schema, marks={_RECORDS_CHANGES: True})
+
+
 def merge_into(table: Table, source: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:
-    """Merge a source that concerns much of a table: one join, and the table is written anew."""
+    """Merge a source that may concern all of a table: one join, then the files with a change are rewritten."""
     base = table.version()
-    merged = merge(table.scan(base), source, key, clauses)
-    return table.publish(base, "merge", merged, gather=not base.layout.is_bucketed_by(key))
+    target = placed_rows(table, base)
+    outcome = merge_outcome(target, prepare_source(source, target, key), key, clauses)
+    return commit_outcome(table, base, "merge", fail_on_bad_keys(outcome, key), key)
 
 
 def merge_batch_into(table: Table, batch: DataFrame, key: Key, clauses: Sequence[Clause]) -> Version:
     """Merge a batch that concerns little of a table. See :func:`write_batch_merge`."""
-    base = table.version()
-    return table.commit(base.successor("merge", paths=write_batch_merge(table, base, batch, key, clauses)))
+    return table.commit(write_batch_merge(table, table.version(), batch, key, clauses).successor("merge"))
 
 
 def write_batch_merge(
@@ -59,8 +85,8 @@ def write_batch_merge(
     key: Key,
     clauses: Sequence[Clause],
     broadcast_bytes: int = BROADCAST_BYTES,
-) -> list[str]:
-    """Rewrite only the files that hold a batch's keys, and return the merged table's paths.
+) -> Version:
+    """Rewrite only the files that hold a batch's keys, and return the merged content, uncommitted.
 
     If the keys measure at most ``broadcast_bytes``, the table is not shuffled at all: its other
     rows pass straight through. A larger batch is joined to the touched files in the usual way.
@@ -78,13 +104,13 @@ def write_batch_merge(
         if measured["bad_keys"]:
             raise KeyViolation(f"the batch has {measured['bad_keys']} null or conflicting keys")
         if measured["key_bytes"] is None:
-            return list(base.paths)
+            return base
 
         is_small = measured["key_bytes"] <= broadcast_bytes
         keys = prepared.select(*quoted(key))
         keys = F.broadcast(keys) if is_small else keys
-        touched = files_of(table.scan_with_files(base).join(keys, key, "left_semi"))
-        rows = table.scan(base, touched)
+        touched = table.files_holding(base, table.scan_with_files(base).join(keys, key, "left_semi"))
+        rows = table.scan_files(base, touched)
         matched = rows.join(keys, key, "left_semi") if is_small else rows
         merged = base.layout.gather(kept_rows(merge_outcome(matched, prepared, key, clauses)))
         if is_small:
@@ -92,12 +118,15 @@ def write_batch_merge(
         return table.rewrite_files(base, touched, merged)
 
 
-def _rewrite(
-    table: Table, operation: str, condition: Expression, edit: Callable[[DataFrame], DataFrame]
-) -> Version:
+def _rewrite(table: Table, action: str, condition: Expression, edit: Callable[[DataFrame], DataFrame]) -> Version:
     base = table.version()
-    touched = files_of(table.scan_with_files(base).where(condition))
-    edited = edit(table.scan(base, touched))
+    is_recorded = _RECORDS_CHANGES in base.marks
+    touched = table.files_holding(base, table.scan_with_files(base).where(condition))
+    rows = table.scan_files(base, touched)
+    edited, changes = edit(rows), None
     if not touched:
-        return base
-    return table.commit(base.successor(operation, paths=table.rewrite_files(base, touched, edited)))
+        return table.commit(base.successor(action)) if is_recorded else base
+    if is_recorded:
+        affected = rows.where(condition).withColumns({BEFORE: F.struct("*"), ACTION: F.lit(action)})
+        [changes] = table.write_files(edit(affected) if action == UPDATE else affected)
+    return table.commit(table.rewrite_files(base, touched, edited).successor(action, changes=changes))

@@ -17,10 +17,11 @@ from lakesync.operators.keys import latest_by_key
 from lakesync.operators.merge import when_matched, when_not_matched
 from lakesync.operators.validation import OK, VERDICT
 from lakesync.operators.watermark import high_water_mark, rows_between_marks
-from lakesync.plans.edits import write_batch_merge
+from lakesync.plans.edits import merge_into, write_batch_merge
 from lakesync.plans.runs import restartable_run
 from lakesync.sources.scratch import Scratch
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 HIGH_WATER_MARK = "high_water_mark"
 
@@ -34,11 +35,15 @@ def upsert_load(
     existing rows, so a filled value there counts as a difference.
     """
     base = stage.version()
-    if evolve_schema:
-        incoming = source.drop(*hard_delete.AUDIT_COLUMNS).schema
+    incoming = source.drop(*hard_delete.AUDIT_COLUMNS).schema
+    if evolve_schema and set(incoming.names) - set(base.schema.names):
+        # Every file of a version holds all its columns, so a new column has the table written anew.
         base = replace(base, schema=merge_schemas(base.schema, incoming))
-    upserted = hard_delete.hard_upsert(source, stage.scan(base), key, run_time)
-    return stage.publish(base, "upsert", upserted, gather=not base.layout.is_bucketed_by(key))
+        upserted = hard_delete.hard_upsert(source, stage.scan(base), key, run_time)
+        return stage.publish(base, "upsert", upserted, gather=not base.layout.is_bucketed_by(key))
+    current = stage.scan(base)
+    source = hard_delete.loaded_columns(source, current, key)
+    return merge_into(stage, source, key, hard_delete.upsert_clauses(source, current, key, run_time))
 
 
 def watermark_load(source: DataFrame, stage: Table, key: Key, time: str, run_time: datetime) -> Version:
@@ -54,8 +59,8 @@ def watermark_load(source: DataFrame, stage: Table, key: Key, time: str, run_tim
     old_mark = base.marks.get(HIGH_WATER_MARK) or high_water_mark(current, time)
     new_mark = high_water_mark(source, time, after=old_mark)
     batch = rows_between_marks(source, time, old_mark, new_mark)
-    paths = write_batch_merge(stage, base, batch, key, hard_delete.upsert_clauses(source, current, key, run_time))
-    return stage.commit(base.successor("upsert", {HIGH_WATER_MARK: new_mark}, paths=paths))
+    merged = write_batch_merge(stage, base, batch, key, hard_delete.upsert_clauses(source, current, key, run_time))
+    return stage.commit(merged.successor("upsert", {HIGH_WATER_MARK: new_mark}))
 
 
 def upsert_newer_records(

@@ -1,42 +1,36 @@
 """Full loads: bringing a stored table in step with a complete extract of its source.
 
-A load reads source and target once and joins them once. The same pass writes the new target, sets
-aside the deleted rows and the conflicting keys, and counts them all. The source is read a second
-time only if there is something to quarantine.
+A load joins source and target once, and stores and counts the rows that change. If the counts are
+acceptable, it rewrites the files that those rows touch (see :mod:`lakesync.plans.rewrites`). The
+source is read a second time only if there is something to quarantine.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.errors import UnknownTable
-from lakesync.functions.columns import Key, all_of, column, key_columns, quoted
+from lakesync.errors import KeyViolation
+from lakesync.functions.columns import Key, any_null, key_columns, quoted, require_columns
 from lakesync.functions.times import timestamp
 from lakesync.operators.hard_delete import hard_sync_outcome, init_stage
-from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
-from lakesync.operators.keys import CONFLICTING_KEY, unmergeable_rows
-from lakesync.operators.merge import ACTION, DELETE, INSERT, KEPT, UNCHANGED, UPDATE, without_bookkeeping
+from lakesync.operators.keys import CONFLICTING_KEY, ROW_COUNT, unmergeable_rows
+from lakesync.operators.merge import DELETE
 from lakesync.operators.soft_delete import ANY_CHANGE, ChangeRule, init_soft_target, soft_sync_outcome
+from lakesync.plans.rewrites import placed_rows, stored_changes
 from lakesync.plans.runs import Run, restartable_run
 from lakesync.plans.tally import LoadReport, Tally
-from lakesync.sources.catalog import NamedTable
-from lakesync.sources.scratch import Scratch
-from lakesync.sources.storage import read_parquet
-from lakesync.sources.table import FILE, Table, files_of
+from lakesync.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 DELETED_ROWS = "deleted_rows"
 QUARANTINE = "quarantine"
 
-# The folders of a load's single write. They are numbers because those are the cheapest to sort.
-_TO_TARGET, _TO_DELETED, _TO_CONFLICTS = "0", "1", "2"
-
 
 def hard_delete_load(
     source: DataFrame,
@@ -48,6 +42,7 @@ def hard_delete_load(
     deleted_rows: Table | None = None,
     quarantine: Table | None = None,
     max_deleted_share: float = 1.0,
+    resume: bool = True,
 ) -> LoadReport:
     """Sync a stored stage with its source, moving vanished rows to a deleted-rows table.
 
@@ -61,16 +56,19 @@ def hard_delete_load(
         deleted_rows: Where vanished rows go; ``<stage>_deleted_rows`` by default.
         quarantine: Where source rows with a null or conflicting key go. Their stage rows stay.
         max_deleted_share: The largest share of the stage's rows that the load may delete.
+        resume: Whether a load that stopped is continued with its time. Turn it off for a newer extract.
 
     Raises:
-        KeyViolation: There are null or conflicting keys and no quarantine. No table has changed.
+        KeyViolation: The source has null or conflicting keys and there is no quarantine, or the stage's
+            own key holds a null or repeats. No table has changed.
+        SchemaError: A column of the stage cannot hold every value of its source type; see ``cast_like``.
         MassDeletion: Too many rows would be deleted. No table has changed.
     """
-    with restartable_run(stage, "load", run_time) as run:
-        current = _current_rows(run) if run.base.exists else init_stage(source, run.time).limit(0)
-        outcome = hard_sync_outcome(source, current, key, run.time, source_keys)
-        load = _Load(run, source, key, quarantine, max_deleted_share, deleted_rows or stage.companion(DELETED_ROWS))
-        return load.apply(Tally.of_hard_sync(outcome))
+    with restartable_run(stage, "load", run_time, resume) as run:
+        current = _current_rows(run, key, init_stage(source, run.time))
+        tally = Tally.of_hard_sync(hard_sync_outcome(source, current, key, run.time, source_keys))
+        deleted_rows = deleted_rows or stage.companion(DELETED_ROWS)
+        return _apply(run, tally, source, key, max_deleted_share, quarantine, deleted_rows)
 
 
 def soft_delete_load(
@@ -82,6 +80,7 @@ def soft_delete_load(
     rule: ChangeRule = ANY_CHANGE,
     quarantine: Table | None = None,
     max_deleted_share: float = 1.0,
+    resume: bool = True,
 ) -> LoadReport:
     """Sync a stored target with its source, turning vanished rows into tombstones.
 
@@ -89,124 +88,50 @@ def soft_delete_load(
     ``max_deleted_share`` leaves out tombstones that stay tombstones. The other arguments and
     the errors are those of :func:`hard_delete_load`.
     """
-    with restartable_run(target, "load", run_time) as run:
-        current = _current_rows(run) if run.base.exists else init_soft_target(source, run.time).limit(0)
-        outcome = soft_sync_outcome(source, current, key, run.time, rule)
-        load = _Load(run, source, key, quarantine, max_deleted_share)
-        return load.apply(Tally.of_soft_sync(outcome))
-
-
-def load_stage(
-    spark: SparkSession,
-    source_table: str,
-    target_table: str,
+    with restartable_run(target, "load", run_time, resume) as run:
+        current = _current_rows(run, key, init_soft_target(source, run.time))
+        tally = Tally.of_soft_sync(soft_sync_outcome(source, current, key, run.time, rule))
+        return _apply(run, tally, source, key, max_deleted_share, quarantine)
+
+
+def require_unique_key(stored: DataFrame, key: Key) -> None:
+    """Raise :class:`KeyViolation` if a target's key holds a null or repeats. Only the key is read."""
+    key = key_columns(key)
+    require_columns(stored, key, "target")
+    counts = stored.groupBy(*quoted(key)).agg(F.count("*").alias(ROW_COUNT))
+    for *values, rows in counts.where(any_null(key) | (F.col(ROW_COUNT) > 1)).take(1):
+        raise KeyViolation(f"the target's key must be filled and unique, but {rows} of its rows have {values}")
+
+
+def _current_rows(run: Run, key: Key, first_rows: DataFrame) -> DataFrame:
+    """The target's rows, or none in the shape of ``first_rows``. The key is checked unless a load wrote last."""
+    if not run.base.exists:
+        return placed_rows(run.target, replace(run.base, schema=first_rows.schema))
+    rows = placed_rows(run.target, run.base)
+    if run.base.paths and run.base.unique_key != key_columns(key):
+        require_unique_key(rows, key)
+    return rows
+
+
+def _apply(
+    run: Run,
+    tally: Tally,
+    source: DataFrame,
     key: Key,
-    run_time: datetime | None = None,
-    *,
-    curated: DataFrame | None = None,
-    max_deleted_share: float = 1.0,
+    max_deleted_share: float,
+    quarantine: Table | None,
+    deleted_rows: Table | None = None,
 ) -> LoadReport:
-    """:func:`hard_delete_load` by table names, for running many loads from one list.
-
-    The source is any table or view of the catalog; the target must exist. Vanished rows go to
-    ``<target>_deleted_rows`` and rows with bad keys to ``<target>_quarantine``. If ``curated``
-    rows are given they are loaded instead, and the source table only decides what is deleted.
-    """
-    stage = NamedTable.resolve(spark, target_table)
-    if not stage.exists():
-        raise UnknownTable(f"there is no table {target_table} to load")
-    whole = spark.table(source_table)
-    return hard_delete_load(
-        whole if curated is None else curated,
-        stage,
-        key,
-        run_time,
-        source_keys=None if curated is None else whole,
-        quarantine=stage.companion(QUARANTINE),
-        max_deleted_share=max_deleted_share,
-    )
-
-
-def _current_rows(run: Run) -> DataFrame:
-    """The target's rows. Those of a partitioned table name their files, so that most can stay."""
-    scan = run.target.scan_with_files if run.base.layout.partition_by else run.target.scan
-    return scan(run.base)
-
-
-@dataclass(frozen=True)
-class _Written:
-    """A merge outcome in storage: the paths of the new target, and the rows set aside."""
-
-    paths: list[str]
-    deleted: DataFrame
-    conflicts: DataFrame
-
-
-@dataclass(frozen=True)
-class _Load:
-    """The steps that both kinds of load take once they have their merge outcome."""
-
-    run: Run
-    source: DataFrame
-    key: Key
-    quarantine: Table | None
-    max_deleted_share: float
-    deleted_rows: Table | None = None
-
-    def apply(self, tally: Tally) -> LoadReport:
-        """Write the outcome, check its counts, add to the side tables, and publish the target."""
-        run, base, outcome = self.run, self.run.base, tally.outcome
-        with Scratch(run.target.spark) as scratch:
-            written = self._write_changed_files(outcome, scratch) if base.layout.partition_by else self._write(outcome)
-            report = tally.report(run.time, self.max_deleted_share, allow_bad_keys=self.quarantine is not None)
-            self._record(report, written)
-        schema = base.schema if base.exists else without_bookkeeping(outcome).schema
-        run.finish(written.paths if report.has_changes else base.paths, schema=schema, counts=report.counts())
-        log.info("Loaded %s: %s", run.target, report)
-        return report
-
-    def _write(self, outcome: DataFrame) -> _Written:
-        """Write all rows of the outcome in one pass, each to the folders that need it."""
-        target, layout = self.run.target, self.run.base.layout
-        routes = F.expr(
-            f"""CASE WHEN {ACTION} = '{CONFLICTING_KEY}'
-                     THEN if({KEPT}, array({_TO_TARGET}, {_TO_CONFLICTS}), array({_TO_CONFLICTS}))
-                     WHEN {KEPT} THEN array({_TO_TARGET})
-                     WHEN {ACTION} = '{DELETE}' THEN array({_TO_DELETED}) END"""
-        )
-        routed = without_bookkeeping(outcome.withColumn("_route", F.explode(routes)))
-        paths = target.write_split(routed, "_route", layout, gather=not layout.is_bucketed_by(self.key))
-        schema = without_bookkeeping(outcome).schema
-        return _Written(
-            paths[_TO_TARGET],
-            read_parquet(target.spark, paths[_TO_DELETED], schema),
-            read_parquet(target.spark, paths[_TO_CONFLICTS], schema),
-        )
-
-    def _write_changed_files(self, outcome: DataFrame, scratch: Scratch) -> _Written:
-        """Store only the changes of the outcome, then rewrite the files that they touch."""
-        target, base, key = self.run.target, self.run.base, key_columns(self.key)
-        with base.layout.joining(target.spark):
-            changes, measured = scratch.save(outcome.where(F.col(ACTION) != UNCHANGED), key_bytes=broadcast_size(key))
-
-        def rows_with(*actions: str) -> DataFrame:
-            return without_bookkeeping(changes.where(F.col(ACTION).isin(*actions)))
-
-        outdated, incoming = rows_with(UPDATE, DELETE), rows_with(INSERT, UPDATE).drop(FILE)
-        touched = files_of(outdated)
-        stored, gone = target.scan(base, touched).alias("stored"), outdated.select(*quoted(key)).alias("gone")
-        same_key = all_of(column(name, "stored").eqNullSafe(column(name, "gone")) for name in key)
-        if (measured["key_bytes"] or 0) <= BROADCAST_BYTES:
-            rows = stored.join(F.broadcast(gone), same_key, "left_anti").unionByName(base.layout.gather(incoming))
-        else:
-            rows = base.layout.gather(stored.join(gone, same_key, "left_anti").unionByName(incoming))
-        paths = target.rewrite_files(base, touched, rows)
-        return _Written(paths, rows_with(DELETE).drop(FILE), rows_with(CONFLICTING_KEY))
-
-    def _record(self, report: LoadReport, written: _Written) -> None:
-        if self.quarantine is not None:
-            rejected = unmergeable_rows(self.source, self.key, written.conflicts, "quarantine_reason")
-            rejected = rejected.withColumn("quarantine_time", timestamp(self.run.time))
-            self.run.record(self.quarantine, rejected, is_empty=not report.has_bad_keys)
-        if self.deleted_rows is not None:
-            self.run.record(self.deleted_rows, written.deleted, is_empty=not report.deleted)
+    """Store the changes, check their counts, add to the side tables, and publish the target."""
+    with stored_changes(run.target, run.base, tally.outcome, key) as changes:
+        report = tally.report(run.time, max_deleted_share, allow_bad_keys=quarantine is not None)
+        if quarantine is not None:
+            suspects = source if report.has_bad_keys else source.limit(0)
+            rejected = unmergeable_rows(suspects, key, changes.rows_with(CONFLICTING_KEY), "quarantine_reason")
+            run.record(quarantine, rejected.withColumn("quarantine_time", timestamp(run.time)), not report.has_bad_keys)
+        if deleted_rows is not None:
+            run.record(deleted_rows, changes.rows_with(DELETE), is_empty=not report.deleted)
+        facts = {"schema": changes.schema, "counts": report.counts(), "unique_key": key_columns(key)}
+        run.finish(changes.rewrite(), changes=changes.location if changes else None, **facts)
+    log.info("Loaded %s: %s", run.target, report)
+    return report

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from lakesync.plans.runs import latest_additions
 from lakesync.sources.storage import Folder, parent_of
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 SMALL_BYTES = 128 * 2**20
 
@@ -36,7 +37,7 @@ def unused_folders(tables: Sequence[Table], keep_versions: int) -> list[str]:
     needed = set()
     for table in tables:
         for version in table.history()[-keep_versions:]:
-            for path in version.paths:
+            for path in (*version.paths, version.changes):
                 while path and path not in needed:
                     needed.add(path)
                     path = parent_of(path)

@@ -18,18 +18,18 @@ from lakesync.operators.skew import find_hot_keys, lookup, mark_found
 from lakesync.plans.loads import DELETED_ROWS
 from lakesync.plans.runs import Run, restartable_run
 from lakesync.sources.storage import read_parquet
-from lakesync.sources.table import FILE, Table, Version, files_of
+from lakesync.sources.table import FILE, Table
+from lakesync.sources.versions import Version
 
 
 def purge_tombstones(target: Table, archive: Table, before: datetime) -> Version:
     """Move the tombstones last touched before a time from a soft-delete target to an archive."""
     expired = F.col(soft_delete.IS_DELETED) & (F.col(soft_delete.UPDATED_TIME) < timestamp(before))
     with restartable_run(target, "purge") as run:
-        touched = files_of(target.scan_with_files(run.base).where(expired))
-        rows = target.scan(run.base, touched)
+        touched = target.files_holding(run.base, target.scan_with_files(run.base).where(expired))
+        rows = target.scan_files(run.base, touched)
         run.record(archive, rows.where(expired), is_empty=not touched)
-        paths = target.rewrite_files(run.base, touched, delete_where(rows, expired)) if touched else run.base.paths
-        return run.finish(paths)
+        return run.finish(target.rewrite_files(run.base, touched, delete_where(rows, expired)) if touched else run.base)
 
 
 def delete_keys(stage: Table, keys: DataFrame, key: Key, run_time: datetime | None = None) -> Version:
@@ -84,9 +84,9 @@ def _move_to_deleted_rows(run: Run, keys: DataFrame, key: Key) -> Version:
     stage, base = run.target, run.base
     stored = stage.scan_with_files(base).select(*quoted(key_columns(key)), FILE)
     hot = find_hot_keys(stored, key)
-    touched = files_of(lookup(stored, keys.select(*quoted(hot.key)), hot, "left_semi"))
-    marked = mark_found(stage.scan(base, touched), keys, hot, "_goes")
+    touched = stage.files_holding(base, lookup(stored, keys.select(*quoted(hot.key)), hot, "left_semi"))
+    marked = mark_found(stage.scan_files(base, touched), keys, hot, "_goes")
     marked = update_where(marked, "_goes", hard_delete.audit_on_delete(timestamp(run.time)))
     kept, deleted = stage.write_apart(marked, F.col("_goes"), base.layout)
     run.record(stage.companion(DELETED_ROWS), stage.scan(base, deleted), is_empty=not deleted)
-    return run.finish(stage.paths_without(base, touched) + kept)
+    return run.finish(base.exchanging(touched, kept))

@@ -10,7 +10,7 @@ undisturbed run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,7 +21,8 @@ from lakesync.errors import InputRefused
 from lakesync.functions.schema import select_as
 from lakesync.functions.times import session_now
 from lakesync.sources.storage import Journal
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +61,10 @@ class Run:
         marks = {_ADDITIONS: {**additions, writer: {"run": self.number, "paths": added}}}
         table.commit(head.successor("append", marks, schema=schema, paths=paths))
 
-    def finish(self, paths: Sequence[str], **changes) -> Version:
-        """Publish ``paths`` as the target's content, with any other ``changes``. This ends the run."""
+    def finish(self, content: Version, **fields) -> Version:
+        """Publish ``content``, which is ``base`` with other files, and any other ``fields``. This ends the run."""
         finished = {**self.base.finished_runs, self.operation: self.number}
-        return self.target.commit(self.base.successor(self.operation, paths=paths, finished_runs=finished, **changes))
+        return self.target.commit(content.successor(self.operation, finished_runs=finished, **fields))
 
 
 def latest_additions(version: Version) -> set[str]:
@@ -72,9 +73,10 @@ def latest_additions(version: Version) -> set[str]:
 
 
 @contextmanager
-def restartable_run(target: Table, operation: str, time: datetime | None = None) -> Iterator[Run]:
+def restartable_run(target: Table, operation: str, time: datetime | None = None, resume: bool = True) -> Iterator[Run]:
     """Begin a run at ``time`` (now by default), or continue an unfinished one of this kind.
 
+    Without ``resume``, an unfinished run's time is not kept, though its rows in side tables are still replaced.
     Any error is logged and raised again. If the input was refused, its time is not kept: the next
     attempt will come with other data.
     """
@@ -83,7 +85,7 @@ def restartable_run(target: Table, operation: str, time: datetime | None = None)
     journal = Journal(target.spark, f"{target.location}/_runs/{operation}")
     entries = len(journal)
     last = journal.read(entries - 1) if entries else {}
-    if last.get("run") == number and "time" in last:
+    if resume and last.get("run") == number and "time" in last:
         time = datetime.fromisoformat(last["time"])
         log.warning("Continuing the unfinished %s of %s from %s", operation, target, time)
     else:

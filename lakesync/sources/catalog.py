@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.catalog import Table as Entry
 
 from lakesync.errors import LakesyncError, UnknownTable
 from lakesync.functions.columns import quote, quoted, sql_text
-from lakesync.sources.storage import Folder, glob_of, location_of
-from lakesync.sources.table import Table, Version
+from lakesync.sources.storage import Folder, globs_of, location_of
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
-# Tells the catalog entries that this library may replace from everybody else's.
-_COMMENT = "Current version of a lakesync table"
+# Tells the catalog entries that this library may replace from everybody else's. The table's location follows.
+_COMMENT = "Current version of the lakesync table at "
+
+# The characters that a Hive metastore keeps of a location.
+MAX_LOCATION_LENGTH = 4000
+
+# The end of the name under which a table that was taken over stays in the catalog.
+BEFORE_TAKEOVER = "_before_lakesync"
 
 
 class Namespace:
-    """A schema of Spark's catalog. Its tables lie in folders named after them under its location."""
+    """A schema of Spark's catalog. By default its tables lie in folders of their names under its location."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -40,9 +48,49 @@ class Namespace:
         """The namespaces of the current catalog whose names begin with ``prefix``."""
         return [cls(spark, entry.name) for entry in spark.catalog.listDatabases(f"{prefix}*")]
 
-    def table(self, name: str) -> NamedTable:
-        """The table of that name, which need not exist yet."""
-        return NamedTable(self, name)
+    @classmethod
+    def of(cls, spark: SparkSession, name: str) -> tuple[Namespace, str]:
+        """The namespace and the last part of a name ``table``, ``schema.table`` or ``catalog.schema.table``."""
+        namespace, _, table = name.rpartition(".")
+        return cls(spark, namespace or spark.catalog.currentDatabase()), table
+
+    def table(self, name: str, location: str | None = None) -> NamedTable:
+        """The table of that name, which need not exist yet. A new one lies at ``location``, if that is given."""
+        return NamedTable(self, name, location)
+
+    def register(self, name: str, location: str) -> NamedTable:
+        """Give a name here to the table that is stored at ``location``, with all its versions."""
+        table = self.table(name, location)
+        table.register()
+        return table
+
+    def take_over(self, name: str) -> NamedTable:
+        """Like :meth:`table`, but a table that another tool made under that name becomes this library's.
+
+        Its rows are copied once. The original is not dropped, but renamed to ``<name>_before_lakesync``.
+        A takeover that stopped halfway is finished by calling this again.
+        """
+        name = name.lower()
+        entry, copy = self.entry(name), Table(self.spark, f"{self.location}/{name}_lakesync")
+        if entry and not _stored_at(entry):
+            copy.replace(self.spark.table(self.qualified(name)))
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(name + BEFORE_TAKEOVER)}")
+            entry = None
+        return self.register(name, copy.location) if not entry and copy.exists() else self.table(name)
+
+    def qualified(self, name: str) -> str:
+        """The full name of a table here, as SQL reads it."""
+        return f"{self.sql_name}.{quote(name)}"
+
+    def entry(self, name: str) -> Entry | None:
+        """What the catalog lists under that name here, if anything."""
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        return catalog.getTable(qualified) if catalog.tableExists(qualified) else None
+
+    def is_foreign(self, name: str) -> bool:
+        """Whether the catalog lists under that name a table that another tool made."""
+        entry = self.entry(name)
+        return entry is not None and not _stored_at(entry)
 
     def table_names(self) -> list[str]:
         """The names of the tables that the catalog lists here."""
@@ -57,31 +105,34 @@ class Namespace:
 
 
 class NamedTable(Table):
-    """A table whose current version is also an external table of the catalog.
+    """A table whose current version SQL can read, but not write, by name.
 
-    The catalog entry is for reading. As it is external, dropping it removes no data. A name that
-    the catalog lists for some other table is refused, before anything can be written there.
+    The catalog entry is an external table, or a view if that version leaves out files or has too many folders
+    for a location. Dropping either removes no data. A name that the catalog lists for some other table is
+    refused, before anything can be written there.
     """
 
-    def __init__(self, namespace: Namespace, name: str):
+    def __init__(self, namespace: Namespace, name: str, location: str | None = None):
         self.namespace = namespace
         self.name = name.lower()
-        self.sql_name = f"{namespace.sql_name}.{quote(self.name)}"
-        super().__init__(namespace.spark, f"{namespace.location}/{self.name}")
-        if self._is_listed():
-            entry = self.spark.catalog.getTable(self.sql_name)
-            if entry.tableType != "EXTERNAL" or entry.description != _COMMENT:
-                raise UnknownTable(f"{self.sql_name} exists, but is not a table of this library")
+        self.sql_name = namespace.qualified(self.name)
+        entry = namespace.entry(self.name)
+        listed_at = _stored_at(entry) if entry else None
+        if entry and not listed_at:
+            raise UnknownTable(f"{self.sql_name} exists, but is not a table of this library; it can be taken over")
+        super().__init__(namespace.spark, location or listed_at or f"{namespace.location}/{self.name}")
+        if listed_at not in (None, self.location):
+            raise LakesyncError(f"{self.sql_name} already exists at {listed_at}")
 
     @classmethod
-    def resolve(cls, spark: SparkSession, name: str) -> NamedTable:
+    def resolve(cls, spark: SparkSession, name: str, location: str | None = None) -> NamedTable:
         """The table called ``table``, ``schema.table`` or ``catalog.schema.table``."""
-        namespace, _, table = name.rpartition(".")
-        return Namespace(spark, namespace or spark.catalog.currentDatabase()).table(table)
+        return cls(*Namespace.of(spark, name), location)
 
     def companion(self, suffix: str) -> NamedTable:
-        """The table of the same namespace whose name ends in ``_<suffix>``."""
-        return self.namespace.table(f"{self.name}_{suffix}")
+        """The table of the same namespace whose name ends in ``_<suffix>``. A new one lies beside this one."""
+        name = f"{self.name}_{suffix}"
+        return self.namespace.table(name, None if self.namespace.entry(name) else f"{self.location}_{suffix}")
 
     def commit(self, version: Version) -> Version:
         """Publish a version and point the catalog entry at its files."""
@@ -92,34 +143,56 @@ class NamedTable(Table):
     def register(self) -> None:
         """Create or update the catalog entry; needed anew where the catalog is not persistent."""
         version = self.version()
-        files = glob_of(version.paths or [self._empty_folder()])
-        if self._is_listed():
-            if self.spark.table(self.sql_name).schema == version.schema.toNullable():
-                self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(files)}")
-                return
-            self.unregister()
-        self.spark.catalog.createTable(self.sql_name, files, "parquet", version.schema, _COMMENT)
+        # Spark refuses to insert into a relation of several paths, so no statement can reach the shared data.
+        patterns = globs_of([*version.paths, *self._empty_folders()])
+        if version.file_condition() or len(patterns) > 1 or len(patterns[0]) > MAX_LOCATION_LENGTH:
+            self._register_view(version)
+        else:
+            self._register_external(version, patterns[0])
 
     def unregister(self) -> None:
         """Remove the catalog entry. The versions and their data stay."""
-        if self._is_listed():
-            self.spark.sql(f"DROP TABLE {self.sql_name}")
+        if kind := self._entry_type():
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.sql_name}")
 
     def describe(self) -> dict[str, str]:
-        """The table's name, its type in the catalog, its own location and that of its data."""
+        """The table's name, its type in the catalog, its own location, and what the entry reads."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").collect()
         details = {row.col_name: row.data_type for row in rows}
         return {
             "name": f"{self.namespace.name}.{self.name}",
             "type": details["Type"],
             "location": self.location,
-            "data": details["Location"],
+            "data": details.get("Location") or details["View Text"],
         }
 
-    def _is_listed(self) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name)
+    def _register_external(self, version: Version, files: str) -> None:
+        if self._entry_type() == "EXTERNAL" and self.spark.table(self.sql_name).schema == version.schema.toNullable():
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(files)}")
+            return
+        self.unregister()
+        self.spark.catalog.createTable(self.sql_name, files, "parquet", version.schema, _COMMENT + self.location)
 
-    def _empty_folder(self) -> str:
-        folder = Folder(self.spark, f"{self.location}/_empty")
-        folder.create()
-        return folder.location
+    def _register_view(self, version: Version) -> None:
+        if self._entry_type() != "VIEW":
+            self.unregister()
+        columns, counts = ", ".join(quoted(version.schema.names)), version.file_condition() or "true"
+        parts = (f"SELECT {columns} FROM parquet.{quote(files)} WHERE {counts}" for files in globs_of(version.paths))
+        comment = sql_text(_COMMENT + self.location)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} COMMENT {comment} AS {' UNION ALL '.join(parts)}")
+
+    def _entry_type(self) -> str | None:
+        entry = self.namespace.entry(self.name)
+        return entry.tableType if entry else None
+
+    def _empty_folders(self) -> list[str]:
+        folders = [Folder(self.spark, f"{self.location}/_empty/{name}") for name in "ab"]
+        for folder in folders:
+            folder.create()
+        return [folder.location for folder in folders]
+
+
+def _stored_at(entry: Entry) -> str | None:
+    """The location of the table behind an entry of this library; None for any other entry."""
+    comment = entry.description or ""
+    return comment.removeprefix(_COMMENT) if comment.startswith(_COMMENT) and entry.tableType != "MANAGED" else None

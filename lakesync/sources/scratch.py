@@ -41,21 +41,27 @@ class Saved(NamedTuple):
 
 
 class Scratch(Folder):
-    """A new folder for intermediate tables.
+    """A new folder for intermediate tables, in the shared folder or else in ``parent``.
 
     Saving rows cuts their lineage and gives Spark their true size for planning joins. The folder is
     removed at the end of the ``with`` block; see :func:`materialize` for results that are read later.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, fresh_location(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent}/{uuid4().hex}" if parent else fresh_location(spark, "scratch"))
+        self._is_kept = False
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
         # This folder has a new random name, so it holds only what this object saved.
-        self._fs.delete(self._path, True)
+        if not self._is_kept:
+            self._fs.delete(self._path, True)
+
+    def keep(self) -> None:
+        """Let the folder outlast its block, because a table has come to refer to it."""
+        self._is_kept = True
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:
         """Write ``rows``, aggregating the ``measures`` in the same pass, and read them back."""

@@ -39,6 +39,14 @@ class Folder:
         entries = self._fs.listStatus(self._path)
         return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
+    def is_file(self) -> bool:
+        """Whether the location names a single file after all."""
+        return self._fs.isFile(self._path)
+
+    def data_file_count(self) -> int:
+        """How many entries directly within this folder are not hidden from Spark."""
+        return len(self._fs.globStatus(self._path_class(f"{escape_glob(self.location)}/[^_.]*")))
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -133,11 +141,24 @@ def glob_of(paths: Sequence[str]) -> str:
     return f"{escape_glob(root)}/{{{members}}}"
 
 
+def globs_of(paths: Sequence[str]) -> list[str]:
+    """One :func:`glob_of` for each file system among the paths."""
+    by_file_system: dict[str, list[str]] = {}
+    for path in paths:
+        by_file_system.setdefault(re.match(r"\w+:(//[^/]*)?", path)[0], []).append(path)
+    return list(map(glob_of, by_file_system.values()))
+
+
 def location_of(uri: str) -> str:
     """A file URI as Spark reports it, spelt like :attr:`Folder.location`."""
     return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
 
 
+def folder_of(uri: str) -> str:
+    """The location of the folder that holds the file of that URI."""
+    return parent_of(location_of(uri))
+
+
 def parent_of(location: str) -> str:
     """The folder that holds a file or folder."""
     return location.rpartition("/")[0]

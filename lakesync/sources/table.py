@@ -2,21 +2,20 @@
 
 Spark cannot overwrite Parquet files that it is reading, and a write that dies leaves half a table.
 So every write goes to a new folder under ``data/``, and a small record under ``_versions/`` then
-lists the folders and files that make up the table. Readers see the old version or the new one.
+lists the folders that make up the table. Readers see the old version or the new one.
 Nothing is overwritten or removed, which is all that restores and shallow clones need.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,68 +24,16 @@ from lakesync.functions.columns import is_true
 from lakesync.functions.schema import align_columns
 from lakesync.functions.times import naive_utc, utc_now
 from lakesync.sources.layout import PLAIN, Layout
-from lakesync.sources.storage import Folder, Journal, escape_glob, location_of, parent_of, read_parquet
+from lakesync.sources.storage import Folder, Journal, escape_glob, folder_of, location_of, parent_of, read_parquet
+from lakesync.sources.versions import Files, Version, is_among
 
 FILE = "_file"
 
+# The most files that a version names one by one. Beyond that, the folders that hold them are rewritten whole.
+MAX_SINGLE_FILES = 20_000
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. The default is the state before the table exists.
-
-    Attributes:
-        paths: The Parquet folders and files that hold the rows.
-        marks: The progress of jobs, such as a high-water mark, published together with the rows.
-        finished_runs: For each restartable operation, how many of its runs came to their end.
-        counts: What the operation that made this version reported, such as its inserts.
-    """
-
-    number: int = -1
-    operation: str = ""
-    commit_time: datetime | None = None
-    schema: StructType = field(default_factory=StructType)
-    layout: Layout = field(default_factory=Layout)
-    paths: Sequence[str] = ()
-    marks: Mapping[str, Any] = field(default_factory=dict)
-    finished_runs: Mapping[str, int] = field(default_factory=dict)
-    counts: Mapping[str, int] = field(default_factory=dict)
-
-    @property
-    def exists(self) -> bool:
-        """False for the state before a table's first write."""
-        return self.number >= 0
-
-    def successor(self, operation: str, marks: Mapping[str, Any] | None = None, **changes) -> Version:
-        """The version after this one, with ``marks`` added and the given fields changed."""
-        changes = {"commit_time": None, "counts": {}, "marks": {**self.marks, **(marks or {})}, **changes}
-        return replace(self, number=self.number + 1, operation=operation, **changes)
-
-    def partitions(self) -> dict[str, set[str]]:
-        """The paths of a partitioned table by partition value, as text."""
-        found: dict[str, set[str]] = {}
-        for path in self.paths:
-            value = path.rpartition(f"/{self.layout.folder_column}=")[2].partition("/")[0]
-            found.setdefault(unquote(value), set()).add(path)
-        return found
-
-    def to_record(self) -> dict:
-        """The version as plain JSON values."""
-        return {
-            **vars(self),
-            "commit_time": self.commit_time.isoformat(),
-            "schema": self.schema.jsonValue(),
-            "layout": asdict(self.layout),
-        }
-
-    @classmethod
-    def from_record(cls, record: dict) -> Version:
-        """The reverse of :meth:`to_record`."""
-        parsed = {
-            "commit_time": datetime.fromisoformat(record["commit_time"]),
-            "schema": StructType.fromJson(record["schema"]),
-            "layout": Layout(**record["layout"]),
-        }
-        return cls(**{**record, **parsed})
+# Up to so many files are read by name. For more it is quicker to list their folders and filter.
+_FILES_READ_BY_NAME = 32
 
 
 class Table:
@@ -94,12 +41,14 @@ class Table:
 
     Of two writers that start from the same version, the second fails with ``ConcurrentWrite``.
     That is certain only where a rename refuses to replace a file, as on HDFS; on other storage,
-    give each table one writer at a time.
+    give each table one writer at a time. ``clock`` gives each version its commit time.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, clock: Callable[[], datetime] = utc_now):
         self.spark = spark
         self.location = Folder(spark, location).location
+        self.data_location = f"{self.location}/data"
+        self._clock = clock
         self._journal = Journal(spark, f"{self.location}/_versions")
 
     def __repr__(self) -> str:
@@ -121,13 +70,15 @@ class Table:
         return len(self._journal) > 0
 
     def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [Version.from_record(self._journal.read(n)) for n in range(len(self._journal))]
+        """All versions that can be read, oldest first."""
+        head = self.head()
+        return [Version.from_record(self._journal.read(n)) for n in range(head.first_readable, head.number + 1)]
 
     def version(self, number: int | None = None, as_of: datetime | None = None) -> Version:
         """The version of that number, or the newest committed by ``as_of``, or else the newest."""
+        head = self.head()
         if number is not None:
-            if not 0 <= number < len(self._journal):
+            if not head.first_readable <= number <= head.number:
                 raise UnknownVersion(f"{self} has no version {number}")
             return Version.from_record(self._journal.read(number))
         if as_of is not None:
@@ -135,7 +86,6 @@ class Table:
             if not earlier:
                 raise UnknownVersion(f"{self} has no version committed by {as_of}")
             return earlier[-1]
-        head = self.head()
         if not head.exists:
             raise UnknownTable(f"{self} does not exist")
         return head
@@ -149,46 +99,85 @@ class Table:
     def read_partitions(self, values: Collection[str]) -> DataFrame:
         """The current rows of some partitions, without listing or opening any other file."""
         version = self.version()
-        stored = version.partitions()
-        return self.scan(version, [path for value in set(values) for path in stored.get(value, ())])
+        wanted = set().union(*(paths for value, paths in version.partitions().items() if value in values))
+        return self.scan(version, [path for path in version.paths if path in wanted])
 
     def scan(self, version: Version, paths: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``version``, or of some of its paths."""
-        if paths is None:
-            return version.layout.read(self.spark, version.paths, version.schema)
-        return read_parquet(self.spark, paths, version.schema)
+        if paths is not None:
+            version = replace(version.limited_to(paths), layout=PLAIN)
+        rows, counts = version.layout.read(self.spark, version.paths, version.schema), version.file_condition()
+        return rows.where(counts) if counts else rows
 
     def scan_with_files(self, version: Version) -> DataFrame:
-        """The rows of ``version``, each with the file that holds it in the column ``FILE``."""
+        """The rows of ``version``, each with the URI of the file that holds it in the column ``FILE``."""
         file = F.col("_metadata.file_path") if version.paths else F.lit(None).cast("string")
         return self.scan(version).withColumn(FILE, file)
 
-    def files(self, version: Version, paths: Sequence[str]) -> set[str]:
-        """The data files in some paths of ``version``."""
-        return set(map(location_of, self.scan(version, paths).inputFiles())) if paths else set()
+    def scan_files(self, version: Version, files: Files, *more: str) -> DataFrame:
+        """The rows in some ``files`` of ``version``, with ``more`` columns given as SQL over ``_metadata``."""
+        if not files:
+            no_file = F.lit(None).cast("struct<file_path: string, row_index: bigint>")
+            return self.scan(version, []).withColumn("_metadata", no_file).selectExpr("* EXCEPT (_metadata)", *more)
+        parts = [self.scan(version, files.paths)] if files.paths else []
+        if len(files.singles) > _FILES_READ_BY_NAME:
+            folders = sorted(set(map(folder_of, files.singles)))
+            parts.append(read_parquet(self.spark, folders, version.schema).where(is_among(files.singles)))
+        elif files.singles:
+            parts.append(read_parquet(self.spark, list(map(location_of, files.singles)), version.schema))
+        first, *others = (part.selectExpr("*", *more) for part in parts)
+        return first.union(*others) if others else first
+
+    # Finding the files that a change touches
+
+    def files_holding(self, version: Version, rows: DataFrame) -> Files:
+        """The files to rewrite for ``rows``, which stem from :meth:`scan_with_files`."""
+        return self.files_in(version, rows.agg(file_census(F.col(FILE))).first()[0]) if version.paths else Files()
+
+    def files_in(self, version: Version, census: Row) -> Files:
+        """The files to rewrite for a :func:`file_census`.
+
+        A folder is taken whole if it would lose most of its files, or if too many would have to be named.
+        """
+        listed = set(version.paths)
+        if len(census.files) + len(version.removed) > MAX_SINGLE_FILES:
+            folders = set(map(location_of, census.folders))
+            return Files([path for path in version.paths if path in folders or parent_of(path) in folders])
+        whole = listed & set(map(location_of, census.files))
+        singles = [uri for uri in census.files if location_of(uri) not in whole]
+        losses = Counter(map(folder_of, [*singles, *version.removed]))
+        for folder in set(map(folder_of, singles)):
+            if 2 * losses[folder] > Folder(self.spark, folder).data_file_count():
+                whole.add(folder)
+        return Files(sorted(whole), sorted(uri for uri in singles if folder_of(uri) not in whole))
 
     # Writing in one step
 
-    def create(self, schema: StructType | str, layout: Layout = PLAIN) -> Table:
+    def create(self, schema: StructType | str, layout: Layout = PLAIN, marks: Mapping[str, Any] | None = None) -> Table:
         """Declare an empty table, unless it exists."""
         head = self.head()
         if not head.exists:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.commit(head.successor("create", schema=schema, layout=layout))
+            self.commit(head.successor("create", marks, schema=schema, layout=layout))
         return self
 
     def adopt(self, path: str) -> Version:
         """Make existing Parquet data the table's content, leaving that data as it is.
 
-        A file or a flat folder is shared, not copied. Data in partition folders is copied,
-        because its files lack the partition columns.
+        A file or a flat folder is shared, not copied; files that are written to the folder later do not
+        count. Data in partition folders is copied, because its files lack the partition columns.
         """
-        rows = self.spark.read.parquet(escape_glob(path))
-        files = sorted(map(location_of, rows.inputFiles()))
-        root = Folder(self.spark, path).location
-        if not all(root in (file, parent_of(file)) for file in files):
-            return self.replace(rows)
-        return self.commit(self.head().successor("adopt", schema=rows.schema, layout=PLAIN, paths=files))
+        root, pinned = Folder(self.spark, path), {}
+        rows = self.spark.read.parquet(escape_glob(root.location))
+        if not root.is_file():
+            files = self.spark.read.format("binaryFile").load(escape_glob(root.location))
+            folder, time = _folder_uri(F.col("_metadata.file_path")), F.unix_micros("modificationTime")
+            deepest, newest = files.agg(F.max(folder), F.max(time)).first()
+            if location_of(deepest) != root.location:
+                return self.replace(rows)
+            pinned = {deepest: newest}
+        content = {"paths": [root.location], "removed": [], "pinned": pinned}
+        return self.commit(self.head().successor("adopt", schema=rows.schema, layout=PLAIN, **content))
 
     def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> Version:
         """Create the table from ``rows``, or replace its rows, schema and layout."""
@@ -209,6 +198,13 @@ class Table:
         """Add a version equal to an earlier one, with its marks. No data is copied or lost."""
         return self.commit(self.mirror(self.version(number), "restore"))
 
+    def forget_history(self) -> Version:
+        """Make all earlier versions unreadable, so that ``unused_folders`` lists their data for removal."""
+        head = self.version()
+        if head.first_readable == head.number:
+            return head
+        return self.commit(head.successor("forget history", first_readable=head.number + 1))
+
     def publish(
         self,
         base: Version,
@@ -253,44 +249,41 @@ class Table:
         paths = self.write_split(rows.withColumn("_apart", is_true(condition)), "_apart", layout)
         return paths["false"], paths["true"]
 
-    def rewrite_files(self, version: Version, files: Collection[str], rows: DataFrame) -> list[str]:
-        """Write ``rows``, as they lie, in place of some files of ``version``. Returns the paths that result."""
+    def rewrite_files(self, version: Version, files: Files, rows: DataFrame) -> Version:
+        """Write ``rows``, as they lie, in place of some files. Returns the content that results, uncommitted."""
         written = self.write_files(align_columns(rows, version.schema), version.layout, gather=False)
-        return self.paths_without(version, files) + written
-
-    def paths_without(self, version: Version, files: Collection[str]) -> list[str]:
-        """The paths of ``version`` less some files. A folder that loses one gives way to its other files."""
-        files = set(files)
-        affected = {parent_of(file) for file in files}
-        whole = [path for path in version.paths if path not in affected and path not in files]
-        return whole + sorted(self.files(version, [path for path in version.paths if path in affected]) - files)
+        return version.exchanging(files, written)
 
     def mirror(self, other: Version, operation: str) -> Version:
         """The uncommitted next version of this table, with the content and the marks of ``other``."""
-        version = self.head().successor(operation, schema=other.schema, layout=other.layout, paths=other.paths)
-        return replace(version, marks=other.marks)
+        shared = ("schema", "layout", "paths", "removed", "pinned", "marks", "unique_key")
+        return replace(self.head().successor(operation), **{name: getattr(other, name) for name in shared})
 
     def commit(self, version: Version) -> Version:
         """Publish a version whose files are written."""
-        version = replace(version, commit_time=naive_utc(version.commit_time or utc_now()), paths=list(version.paths))
+        time = naive_utc(version.commit_time or self._clock())
+        version = replace(version.limited_to(version.paths), commit_time=time)
         self._journal.add(version.number, version.to_record())
         return version
 
     def data_folders(self) -> list[str]:
         """The folders of all writes so far, whether or not a version lists them."""
         has_data = Folder(self.spark, self.location).holds("data")
-        return Folder(self.spark, f"{self.location}/data").subfolders() if has_data else []
+        return Folder(self.spark, self.data_location).subfolders() if has_data else []
 
     def _new_folder(self) -> str:
-        return f"{self.location}/data/{uuid4().hex}"
+        return f"{self.data_location}/{uuid4().hex}"
 
     def _paths_in(self, folder: str, layout: Layout) -> list[str]:
         return Folder(self.spark, folder).subfolders() if layout.partition_by else [folder]
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """The files that hold ``rows``, which stem from :meth:`Table.scan_with_files`.
+def file_census(uri: Column) -> Column:
+    """An aggregate of the ``folders`` of some files, and of the ``files`` themselves as far as they can be named."""
+    files = F.collect_set(uri)
+    folders = F.array_distinct(F.transform(files, _folder_uri))
+    return F.struct(folders.alias("folders"), F.slice(files, 1, MAX_SINGLE_FILES + 1).alias("files"))
 
-    This collects one name per file at most, which Spark holds anyway to plan the scan.
-    """
-    return sorted(location_of(row[FILE]) for row in rows.select(FILE).dropna().distinct().collect())
+
+def _folder_uri(uri: Column) -> Column:
+    return F.regexp_replace(uri, "/[^/]*$", "")

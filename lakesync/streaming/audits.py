@@ -28,7 +28,7 @@ from lakesync.operators.joins import union_all
 from lakesync.operators.keys import with_filled_key
 from lakesync.sources.table import Table
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import FoldedTable, SeenLog, within_range_of
+from lakesync.streaming.state import SeenLog, adding, merge_once, within_range_of
 
 
 class DeletionStream(TableStream):
@@ -45,9 +45,6 @@ class DeletionStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         SeenLog(self.table, CHANGE_ID, compact_every=None).add(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class ColumnAuditStream(TableStream):
     """Appends one row per update and ``audited`` column that it changed.
@@ -80,9 +77,6 @@ class ColumnAuditStream(TableStream):
             changes = self._changes(fresh, fresh.union(waiting)).union(self._changes(waiting, fresh))
         self.table.append(changes, marks={LAST_BATCH: batch_id})
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _changes(self, preimages: DataFrame, postimages: DataFrame) -> DataFrame:
         return column_changes(preimages, postimages, self._key, self._audited)
 
@@ -101,7 +95,6 @@ class ChangeCountStream(TableStream):
         super().__init__(table)
         self._late_after = late_after
         self._seen = SeenLog(table.companion("seen"), CHANGE_ID)
-        self.state = FoldedTable(table, self._fold)
 
     def select(self, stream: DataFrame) -> DataFrame:
         is_late = F.col(ARRIVED_TIME) - F.col(COMMIT_TIME) > self._late_after
@@ -113,17 +106,12 @@ class ChangeCountStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._seen.add(batch, batch_id).fresh
-        self.state.add(self._tallies(batch, fresh), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.state.read()
+        merge_once(self.table, self._tallies(batch, fresh), self._GROUP, adding(self._COUNTS), batch_id)
 
     def _tallies(self, delivered: DataFrame, fresh: DataFrame) -> DataFrame:
         parts = (
             delivered.selectExpr(*self._GROUP, "1L", "0L", "0L"),
             fresh.selectExpr(*self._GROUP, "0L", "1L", "bigint(is_late)"),
         )
-        return union_all(part.toDF(*self._GROUP, *self._COUNTS) for part in parts)
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
+        rows = union_all(part.toDF(*self._GROUP, *self._COUNTS) for part in parts)
         return rows.groupBy(*self._GROUP).agg(*(F.sum(name).alias(name) for name in self._COUNTS))

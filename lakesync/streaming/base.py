@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from lakesync.errors import LakesyncError, UnknownTable
 from lakesync.sources.storage import Folder, escape_glob, read_parquet
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 LAST_BATCH = "last_batch"
 
@@ -62,9 +63,9 @@ class TableStream(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the effect of one batch of selected rows, unless that has happened already."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result of all batches so far."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume after the last finished batch. ``trigger`` is passed on to Spark."""

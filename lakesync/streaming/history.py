@@ -18,9 +18,10 @@ from lakesync.operators.feed import (
     keyed_changes,
     validity_periods,
 )
-from lakesync.operators.skew import lookup, mark_found
+from lakesync.operators.skew import lookup
 from lakesync.sources.scratch import Scratch
-from lakesync.sources.table import FILE, Table, Version, files_of
+from lakesync.sources.table import FILE, Table
+from lakesync.sources.versions import Version
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
 from lakesync.streaming.state import SeenLog
 
@@ -29,8 +30,8 @@ class ValidityStream(TableStream):
     """Keeps one row per key and period in which the ``tracked`` columns did not change.
 
     All changes are kept in ``<table>_changes``, since a late one can give meaning to a later one
-    that changed nothing. A batch rewinds its own keys to its oldest commit and replays their
-    changes from there. Open and closed periods lie in different files, so that history which ended
+    that changed nothing. A batch rewinds each of its keys to its oldest commit for that key and replays
+    from there. Open and closed periods lie in different files, so that history which ended
     before that commit is neither read nor rewritten.
     """
 
@@ -53,10 +54,10 @@ class ValidityStream(TableStream):
         if is_applied(base, batch_id):
             return
         if earlier is None:
-            paths = self._write(self._periods(fresh))
+            revised = base.limited_to(self._write(self._periods(fresh)))
         else:
-            paths = self._revise(base, fresh, earlier.union(fresh))
-        self.table.commit(base.successor("revise", {LAST_BATCH: batch_id}, paths=paths))
+            revised = self._revise(base, fresh, earlier.union(fresh))
+        self.table.commit(revised.successor("revise", {LAST_BATCH: batch_id}))
 
     def read(self) -> DataFrame:
         """The periods, each with the ``change_id`` that opened it, ``valid_from`` and ``valid_to``."""
@@ -69,27 +70,28 @@ class ValidityStream(TableStream):
         closed, still_open = self.table.write_apart(periods, F.isnull("end_version"))
         return closed + still_open
 
-    def _revise(self, base: Version, fresh: DataFrame, changes: DataFrame) -> Sequence[str]:
+    def _revise(self, base: Version, fresh: DataFrame, changes: DataFrame) -> Version:
         with Scratch(self.table.spark) as scratch:
-            oldest = fresh.groupBy(*quoted(self._key)).agg(F.min(COMMIT_VERSION).alias("_oldest"))
-            keys, measured = scratch.save(oldest, since=F.min("_oldest"))
-            keys, since = keys.drop("_oldest"), measured["since"]
-            if since is None:
-                return base.paths
+            oldest = fresh.groupBy(*quoted(self._key)).agg(F.min(COMMIT_VERSION).alias("_since"))
+            keys, measured = scratch.save(oldest, earliest=F.min("_since"))
+            if (earliest := measured["earliest"]) is None:
+                return base
 
             def of_these_keys(rows: DataFrame) -> DataFrame:
-                return lookup(rows, keys, self._key, "left_semi")
-
-            unsettled = F.isnull("end_version") | (F.col("end_version") >= since)
-            candidates = self.table.scan_with_files(base).where(unsettled).select(*quoted(self._key), FILE)
-            touched = files_of(of_these_keys(candidates))
-            stored = self.table.scan(base, touched)
-            # The period in force at the oldest commit stands in for all the key's earlier changes.
-            in_force = stored.where(unsettled & (F.col(COMMIT_VERSION) < since)).withColumns(
-                {CHANGE_TYPE: F.lit(INSERT), COMMIT_TIME: F.col("valid_from")}
-            )
-            recent = changes.where(F.col(COMMIT_VERSION) >= since)
-            replay = scratch.save(of_these_keys(recent.union(in_force.select(*quoted(recent.columns))))).rows
-            settled = mark_found(stored, keys, self._key, "_replayed").where(~(F.col("_replayed") & unsettled))
-            written = self._write(self._periods(replay).unionByName(settled.drop("_replayed")))
-            return self.table.paths_without(base, touched) + written
+                return lookup(rows, keys, self._key, "inner")
+
+            # The conditions on the earliest commit of all reach the file scan; those on each key's own follow.
+            late_enough = f"end_version IS NULL OR end_version >= {earliest}"
+            unsettled = F.expr("_since IS NOT NULL AND (end_version IS NULL OR end_version >= _since)")
+            candidates = self.table.scan_with_files(base).where(late_enough)
+            candidates = of_these_keys(candidates.select(*quoted(self._key), "end_version", FILE))
+            touched = self.table.files_holding(base, candidates.where(unsettled))
+            stored = lookup(self.table.scan_files(base, touched), keys, self._key)
+            # The period in force at a key's oldest commit stands in for all its earlier changes.
+            in_force = stored.where(unsettled).where(f"{COMMIT_VERSION} < _since")
+            in_force = in_force.withColumns({CHANGE_TYPE: F.lit(INSERT), COMMIT_TIME: F.col("valid_from")})
+            recent = of_these_keys(changes.where(f"{COMMIT_VERSION} >= {earliest}"))
+            recent = recent.where(f"{COMMIT_VERSION} >= _since").drop("_since")
+            replay = scratch.save(recent.union(in_force.select(*quoted(recent.columns)))).rows
+            settled = stored.where(~unsettled).drop("_since")
+            return base.exchanging(touched, self._write(self._periods(replay).unionByName(settled)))

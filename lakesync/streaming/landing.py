@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from lakesync.operators.keys import earliest_by_key
 from lakesync.operators.landing import FILE_NAME, LANDED_TIME, LINE_ID, RAW_LINE
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.storage import observed, read_parquet
-from lakesync.sources.table import Table, Version, files_of
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import FoldedTable
+from lakesync.streaming.state import adding, merge_once
 
 LINE_HASH = "line_hash"
 
@@ -22,6 +21,12 @@ _RAW_COLUMNS = (LINE_HASH, RAW_LINE, LINE_ID, FILE_NAME)
 # Lines compare exactly. The hash only leads, because it sorts and broadcasts far cheaper than text.
 _LINE = [LINE_HASH, RAW_LINE]
 
+_COUNTS = ("line_count", "empty_lines", "new_lines", "repeated_lines")
+_OTHER_TOTALS = {
+    LANDED_TIME: f"least(source.{LANDED_TIME}, target.{LANDED_TIME})",
+    "nothing_new": "source.new_lines + target.new_lines = 0",
+}
+
 
 class LandingStream(TableStream):
     """Keeps each distinct non-empty line in a raw table, credited to its lowest ``line_id``.
@@ -32,14 +37,14 @@ class LandingStream(TableStream):
 
     def __init__(self, raw: Table, ledger: Table):
         super().__init__(raw)
-        self.ledger = FoldedTable(ledger, _fold_ledger)
+        self.ledger = ledger
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn(LINE_HASH, F.xxhash64(RAW_LINE)).select(*_RAW_COLUMNS, LANDED_TIME)
 
     def declare(self, no_rows: DataFrame) -> None:
         self.table.create(no_rows.select(*_RAW_COLUMNS).schema)
-        self.ledger.table.create(_landed_entries(no_rows).schema)
+        self.ledger.create(_by_file(_landed_entries(no_rows)).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         base = self.table.version()
@@ -56,15 +61,13 @@ class LandingStream(TableStream):
             moved.selectExpr(f"_held_file AS {FILE_NAME}", "-1L AS new_lines"),
         ]
         # The raw table is published last, so a repeated batch works out the same credits.
-        self.ledger.add(union_all(entries), batch_id)
-        kept = self._without(base, moved) if counts.get["moved"] else base.paths
-        self.table.commit(base.successor("ingest", {LAST_BATCH: batch_id}, paths=[*kept, *written]))
+        merge_once(self.ledger, _by_file(union_all(entries)), FILE_NAME, adding(_COUNTS, _OTHER_TOTALS), batch_id)
+        kept = self._without(base, moved) if counts.get["moved"] else base
+        self.table.commit(kept.successor("ingest", {LAST_BATCH: batch_id}, paths=[*kept.paths, *written]))
 
     def read(self) -> DataFrame:
         """The ledger, with each file's ``repeated_lines`` and whether it brought ``nothing_new``."""
-        return self.ledger.read().selectExpr(
-            "*", "line_count - empty_lines - new_lines AS repeated_lines", "new_lines = 0 AS nothing_new"
-        )
+        return self.ledger.read()
 
     def _credits(self, batch: DataFrame, base: Version, scratch: Scratch) -> DataFrame:
         """The batch's lines that enter the raw table, each with the stored row it displaces, if any."""
@@ -74,15 +77,16 @@ class LandingStream(TableStream):
             # Of the raw table only the hashes are read, and then the text of the files that hold one.
             firsts = scratch.save(firsts).rows
             hashes = scratch.save(firsts.select(LINE_HASH)).rows
-            files = files_of(self.table.scan_with_files(base).join(hashes, LINE_HASH, "left_semi"))
-            stored = self.table.scan(base, files).join(hashes, LINE_HASH, "left_semi")
+            alike = self.table.scan_with_files(base).join(hashes, LINE_HASH, "left_semi")
+            files = self.table.files_holding(base, alike)
+            stored = self.table.scan_files(base, files).join(hashes, LINE_HASH, "left_semi")
         held = stored.toDF(*_LINE, "_held_id", "_held_file")
         return firsts.join(held, _LINE, "left").where(f"_held_id IS NULL OR {LINE_ID} < _held_id")
 
-    def _without(self, base: Version, moved: DataFrame) -> Sequence[str]:
+    def _without(self, base: Version, moved: DataFrame) -> Version:
         displaced = moved.selectExpr(f"_held_id AS {LINE_ID}")
-        touched = files_of(self.table.scan_with_files(base).join(displaced, LINE_ID, "left_semi"))
-        survivors = self.table.scan(base, touched).join(displaced, LINE_ID, "left_anti")
+        touched = self.table.files_holding(base, self.table.scan_with_files(base).join(displaced, LINE_ID, "left_semi"))
+        survivors = self.table.scan_files(base, touched).join(displaced, LINE_ID, "left_anti")
         return self.table.rewrite_files(base, touched, survivors)
 
 
@@ -92,6 +96,8 @@ def _landed_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fold_ledger(entries: DataFrame) -> DataFrame:
+def _by_file(entries: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("line_count", "empty_lines", "new_lines"))
-    return entries.groupBy(FILE_NAME).agg(F.min(LANDED_TIME).alias(LANDED_TIME), *sums)
+    totals = entries.fillna(0).groupBy(FILE_NAME).agg(F.min(LANDED_TIME).alias(LANDED_TIME), *sums)
+    repeated = "line_count - empty_lines - new_lines AS repeated_lines"
+    return totals.selectExpr("*", repeated, "new_lines = 0 AS nothing_new")

@@ -1,4 +1,9 @@
-"""Tables that follow a change stream: a plain current table, and a soft-delete target."""
+"""Tables that follow a change stream: a plain current table, and a soft-delete target.
+
+Either is an ordinary table with one row per key after every batch. Beside it, ``<table>_positions`` remembers
+where in the feed each key's last change lies, also after a delete, so a late, older change neither overwrites a
+newer one nor brings a deleted key back. A batch merges its positions first, and then the changes that hold them.
+"""
 
 from __future__ import annotations
 
@@ -8,101 +13,127 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import Key, key_columns, other_columns, quoted
-from lakesync.functions.schema import align_columns, merge_schemas
-from lakesync.operators import soft_delete
+from lakesync.functions.schema import align_columns
 from lakesync.operators.feed import CHANGE_ID, CHANGE_TYPE, COMMIT_TIME, DELETE, FEED_COLUMNS, FEED_ORDER, keyed_changes
 from lakesync.operators.keys import latest_by_key
+from lakesync.operators.merge import when_matched, when_not_matched
 from lakesync.operators.skew import lookup
-from lakesync.sources.layout import PLAIN
+from lakesync.operators.soft_delete import (
+    DELETED,
+    INSERTED,
+    INSERTED_TIME,
+    IS_DELETED,
+    OPERATION,
+    UPDATED,
+    UPDATED_TIME,
+)
+from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table
 from lakesync.streaming.base import TableStream
-from lakesync.streaming.state import FoldedTable
+from lakesync.streaming.state import KeyedBatch, merge_once
 
+POSITIONS = "positions"
 
-class UpsertStream(TableStream):
-    """Keeps the current row of each key, beginning with ``starting_rows``.
+_POSITION = f"struct({', '.join(FEED_ORDER)})"
 
-    Every key remembers the feed position of its last change, also after a delete. A late, older
-    change therefore neither overwrites a newer one nor brings a deleted key back.
-    """
+
+class UpsertStream(TableStream):
+    """Keeps the current row of each key with its ``last_change_id``, which is null for the ``starting_rows``."""
 
     def __init__(self, table: Table, key: Key, starting_rows: DataFrame | None = None):
         super().__init__(table)
         self._key = key_columns(key)
         self._starting_rows = starting_rows
-        self.state = FoldedTable(table, lambda rows: latest_by_key(rows, key, FEED_ORDER))
+        self._positions = table.companion(POSITIONS)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        columns = quoted(other_columns(stream, FEED_COLUMNS))
-        return keyed_changes(stream, self._key).select(*columns, *FEED_ORDER, CHANGE_TYPE)
+        return keyed_changes(stream, self._key).selectExpr(
+            *quoted(other_columns(stream, FEED_COLUMNS)),
+            f"{CHANGE_ID} AS last_change_id",
+            f"{CHANGE_TYPE} = '{DELETE}' AS _deletes",
+            f"{_POSITION} AS _last",
+        )
 
     def declare(self, no_rows: DataFrame) -> None:
+        schema = no_rows.drop("_deletes", "_last").schema
         if self._starting_rows is not None and not self.table.exists():
-            self.table.replace(align_columns(self._starting_rows, no_rows.schema))
-        self.table.create(no_rows.schema)
+            # In key order, the rows of a batch of neighbouring keys, such as the newest, lie in few files.
+            self.table.replace(align_columns(self._starting_rows, schema).orderBy(*quoted(self._key)))
+        self.table.create(schema)
+        self._positions.create(no_rows.select(*quoted(self._key), "_last").schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.add(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows with their ``last_change_id``, which is null for starting rows."""
-        rows = self.state.read().where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
-        return rows.select(*quoted(other_columns(rows, FEED_COLUMNS)), F.col(CHANGE_ID).alias("last_change_id"))
+        advance = [when_matched("source._last > target._last").update_all(), when_not_matched().insert_all()]
+        clauses = [
+            when_matched("source._deletes").delete(),
+            when_matched().update_all(),
+            when_not_matched("NOT source._deletes").insert_all(),
+        ]
+        with Scratch(self.table.spark) as scratch:
+            latest = KeyedBatch(latest_by_key(batch, self._key, ["_last"]), self._key, scratch)
+            merge_once(self._positions, latest.rows.select(*quoted(self._key), "_last"), self._key, advance, batch_id)
+            newest = latest.rows.join(latest.found_in(self._positions.read()), [*self._key, "_last"], "left_semi")
+            merge_once(self.table, newest, self._key, clauses, batch_id)
 
 
 class SoftDeleteStream(TableStream):
     """Keeps a soft-delete target that begins as a shallow clone of ``starting_target``.
 
-    Changes that a starting row already reflects, by its ``updated_time``, are passed over. Audit
-    times are commit times. Each key remembers the positions of its first and last change, so the
-    audit values come out the same in any order of arrival.
+    Changes that a starting row already reflects, by its ``updated_time``, are passed over. Audit times are
+    commit times. Each key also remembers its first change, so they come out the same in any order of arrival.
     """
 
     def __init__(self, table: Table, key: Key, starting_target: Table):
         super().__init__(table)
         self._key = key_columns(key)
         self._starting_target = starting_target
-        self.state = FoldedTable(table, self._fold)
+        self._positions = table.companion(POSITIONS)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        position = f"struct({', '.join(FEED_ORDER)})"
         return keyed_changes(stream, self._key).selectExpr(
             *quoted(other_columns(stream, FEED_COLUMNS)),
-            f"{COMMIT_TIME} AS {soft_delete.INSERTED_TIME}",
-            f"{COMMIT_TIME} AS {soft_delete.UPDATED_TIME}",
-            f"{CHANGE_TYPE} = '{DELETE}' AS {soft_delete.IS_DELETED}",
-            f"{position} AS _first",
-            f"{position} AS _last",
+            f"{COMMIT_TIME} AS {UPDATED_TIME}",
+            f"{CHANGE_TYPE} = '{DELETE}' AS {IS_DELETED}",
+            f"struct({_POSITION} AS position, {COMMIT_TIME}) AS _first",
+            f"{_POSITION} AS _last",
         )
 
     def declare(self, no_rows: DataFrame) -> None:
         if not self.table.exists():
-            start = self.table.mirror(self._starting_target.version(), "shallow clone")
-            schema = merge_schemas(start.schema, no_rows.schema)
-            self.table.commit(replace(start, schema=schema, layout=PLAIN, marks={}))
+            self.table.commit(replace(self.table.mirror(self._starting_target.version(), "shallow clone"), marks={}))
+        self._positions.create(no_rows.select(*quoted(self._key), "_first", "_last").schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        time, started = F.col(soft_delete.UPDATED_TIME), self.table.read(0)
-        if batch_id > 0:
-            # A starting row older than the whole batch holds nothing back, so Spark can skip its file.
-            started = started.where(time >= batch.agg(F.min(time).cast("string")).first()[0])
-        started = started.select(*quoted(self._key), time.alias("_since"))
-        counted = lookup(batch, started, self._key).where(F.isnull("_since") | (time > F.col("_since")))
-        self.state.add(counted.drop("_since"), batch_id)
-
-    def read(self) -> DataFrame:
-        """The target, with its tombstones and audit columns."""
-        return self.state.read().drop("_first", "_last")
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        """Starting rows have no positions, so they come before every change."""
-        origin = F.min(F.struct("_first", soft_delete.INSERTED_TIME))
-        operation = (
-            F.when(F.isnull("_last"), F.col(soft_delete.OPERATION))
-            .when(F.col(soft_delete.IS_DELETED), soft_delete.DELETED)
-            .when(F.expr("_origin._first = _last"), soft_delete.INSERTED)
-            .otherwise(soft_delete.UPDATED)
+        ends = {"_first": "least(source._first, target._first)", "_last": "greatest(source._last, target._last)"}
+        advance = [when_matched().update(ends), when_not_matched().insert_all()]
+        inserted = {INSERTED_TIME: f"if(source._is_new, source.{INSERTED_TIME}, target.{INSERTED_TIME})"}
+        no_longer_alone = {OPERATION: f"if(target.{IS_DELETED}, '{DELETED}', '{UPDATED}')"}
+        clauses = [
+            when_matched("source._is_last").update_all(inserted),
+            when_matched().update({**inserted, **no_longer_alone}),
+            when_not_matched().insert_all(),
+        ]
+        with Scratch(self.table.spark) as scratch:
+            latest = KeyedBatch(self._counted_ends(batch, scratch), self._key, scratch)
+            positions = latest.rows.select(*quoted(self._key), "_first", "_last")
+            merge_once(self._positions, positions, self._key, advance, batch_id)
+            merge_once(self.table, self._with_audit_values(latest), self._key, clauses, batch_id)
+
+    def _counted_ends(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each key's last change that counts, with its ``_first`` one and whether the key ``_is_new``."""
+        keys = KeyedBatch(batch.select(*quoted(self._key)).distinct(), self._key, scratch)
+        started = keys.found_in(self.table.read(0)).selectExpr(*quoted(self._key), f"{UPDATED_TIME} AS _since")
+        marked = lookup(batch, started, self._key).withColumn("_is_new", F.isnull("_since"))
+        counted = marked.where(f"_is_new OR {UPDATED_TIME} > _since").drop("_since")
+        latest = latest_by_key(counted, self._key, ["_last"], _earliest=F.min("_first"))
+        return latest.drop("_first").withColumnRenamed("_earliest", "_first")
+
+    def _with_audit_values(self, latest: KeyedBatch) -> DataFrame:
+        own = latest.rows.drop("_first").withColumnRenamed("_last", "_own")
+        return own.join(latest.found_in(self._positions.read()), self._key).selectExpr(
+            "* EXCEPT (_own, _first, _last)",
+            "_own = _last AS _is_last",
+            f"_first.{COMMIT_TIME} AS {INSERTED_TIME}",
+            f"""CASE WHEN {IS_DELETED} THEN '{DELETED}'
+                     WHEN _is_new AND _first.position = _last THEN '{INSERTED}' ELSE '{UPDATED}' END AS {OPERATION}""",
         )
-        latest = latest_by_key(rows, self._key, ["_last"], _origin=origin)
-        from_origin = {name: F.col(f"_origin.{name}") for name in ("_first", soft_delete.INSERTED_TIME)}
-        return latest.withColumns({**from_origin, soft_delete.OPERATION: operation}).drop("_origin")

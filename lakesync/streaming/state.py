@@ -1,62 +1,55 @@
-"""Two kinds of stored stream state, in which a batch's writes grow with the batch, not the table."""
+"""Stream state in stored tables: one row per key, or a log. A small batch shuffles neither."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import column, quote
+from lakesync.functions.columns import Key, column, key_columns, quote, quoted
+from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
 from lakesync.operators.keys import distinct_rows
+from lakesync.operators.merge import Assignments, Clause, when_matched, when_not_matched
+from lakesync.plans.edits import write_batch_merge
 from lakesync.plans.maintenance import compact
-from lakesync.sources.table import Table, Version
+from lakesync.sources.scratch import Scratch
+from lakesync.sources.table import Table
 from lakesync.streaming.base import LAST_BATCH, is_applied
 
-# How many of a folded table's paths, counted from the newest, stem from batches.
-_PARTS = "parts"
+# After so many batches, the small files of a stream's own table are merged.
+COMPACT_EVERY = 64
 
 
-class FoldedTable:
-    """A table with one row per key, stored as a few parts that ``fold`` combines on reading.
+def merge_once(table: Table, batch: DataFrame, key: Key, clauses: Sequence[Clause], batch_id: int) -> None:
+    """Merge a batch of one row per key into the files that hold those keys, unless that has happened already."""
+    base = table.version()
+    if is_applied(base, batch_id):
+        return
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        base = compact(table)
+    table.commit(write_batch_merge(table, base, batch, key, clauses).successor("merge", {LAST_BATCH: batch_id}))
 
-    ``fold`` reduces rows to one per key, such as the latest or the sum, and gives the same result
-    however they are grouped. A batch therefore only adds a part instead of rewriting the table.
-    Every second batch takes in the part before it, every fourth the two before it, and so on, so
-    that a million batches leave no more than twenty parts.
-    """
 
-    def __init__(self, table: Table, fold: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self._fold = fold
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold in the rows of a batch, unless that has happened already."""
-        base = self.table.version()
-        if is_applied(base, batch_id):
-            return
-        parts, taken_in = base.marks.get(_PARTS, 0), 0
-        while taken_in < parts and (batch_id + 1) % 2 ** (taken_in + 1) == 0:
-            taken_in += 1
-        boundary = max(len(base.paths) - taken_in, 0)
-        part = self._fold(self.table.scan(base, base.paths[boundary:]).unionByName(rows, allowMissingColumns=True))
-        marks = {LAST_BATCH: batch_id, _PARTS: parts - taken_in + 1}
-        self.table.publish(base, "fold", part, kept=base.paths[:boundary], marks=marks)
-
-    def read(self) -> DataFrame:
-        """The table's rows, one per key."""
-        return self._rows(self.table.version())
-
-    def compact(self) -> None:
-        """Fold all parts into one, after which the files can be read as a plain table."""
-        base = self.table.version()
-        self.table.publish(base, "fold", self._rows(base), marks={_PARTS: 0})
-
-    def _rows(self, version: Version) -> DataFrame:
-        is_folded = not version.marks.get(_PARTS) or len(version.paths) == 1
-        rows = self.table.scan(version)
-        return rows if is_folded else self._fold(rows)
+def adding(counts: Sequence[str], also: Assignments | None = None) -> list[Clause]:
+    """Merge clauses that add a batch's ``counts`` to the stored ones."""
+    sums = {name: f"target.{name} + source.{name}" for name in counts}
+    return [when_matched().update({**sums, **(also or {})}), when_not_matched().insert_all()]
+
+
+class KeyedBatch:
+    """A batch of one row per key, saved so that its size is known."""
+
+    def __init__(self, rows: DataFrame, key: Key, scratch: Scratch):
+        self._key = key_columns(key)
+        self.rows, measured = scratch.save(rows, key_bytes=broadcast_size(key))
+        self._is_small = (measured["key_bytes"] or 0) <= BROADCAST_BYTES
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have one of the batch's keys. They are shuffled only for a large batch."""
+        keys = self.rows.select(*quoted(self._key))
+        return stored.join(F.broadcast(keys) if self._is_small else keys, self._key, "left_semi")
 
 
 class Arrivals(NamedTuple):
@@ -72,7 +65,7 @@ class SeenLog:
     Every ``compact_every`` batches its small files are merged; with None, no file is ever rewritten.
     """
 
-    def __init__(self, table: Table, identity: str, compact_every: int | None = 64):
+    def __init__(self, table: Table, identity: str, compact_every: int | None = COMPACT_EVERY):
         self.table = table
         self._identity = identity
         self._compact_every = compact_every
@@ -80,18 +73,21 @@ class SeenLog:
     def add(self, rows: DataFrame, batch_id: int) -> Arrivals:
         """Append the distinct rows of a batch that the log lacks. A replay gets the same answer.
 
-        Only the stretch of the log between the batch's least and greatest identity is compared.
-        Ids that rise with time thus let Spark skip the older files by their statistics.
+        Of the log only the identities are read, and only the batch's own are kept. Ids that rise with
+        time also let Spark skip the files before the batch's least by their statistics.
         """
         head = self.table.head()
         if not is_applied(head, batch_id):
-            unseen = distinct_rows(rows)
-            if head.paths:
-                if self._compact_every and batch_id % self._compact_every == 0:
-                    head = compact(self.table)
-                seen = within_range_of(self.table.scan(head), rows, self._identity)
-                unseen = unseen.join(seen.select(quote(self._identity)), self._identity, "left_anti")
-            head = self.table.publish(head, "append", unseen, kept=head.paths, marks={LAST_BATCH: batch_id})
+            with Scratch(self.table.spark) as scratch:
+                unseen = distinct_rows(rows)
+                if head.paths:
+                    if self._compact_every and batch_id % self._compact_every == 0:
+                        head = compact(self.table)
+                    batch = KeyedBatch(unseen, [self._identity], scratch)
+                    known = within_range_of(self.table.scan(head), batch.rows, self._identity)
+                    seen = batch.found_in(known.select(quote(self._identity)))
+                    unseen = batch.rows.join(seen, self._identity, "left_anti")
+                head = self.table.publish(head, "append", unseen, kept=head.paths, marks={LAST_BATCH: batch_id})
         *earlier, fresh = head.paths
         return Arrivals(self.table.scan(head, [fresh]), self.table.scan(head, earlier) if earlier else None)
 

@@ -55,3 +55,9 @@ def test_differences_are_found_at_any_depth(frame):
     source = frame(schema, (1, reordered), (2, {"inner": None}), (3, old), (4, old))
     expected = [(1, "outer.inner.marks", "reordered"), (2, "outer.inner", "cleared"), (3, "outer", "filled")]
     assert_same_rows(field_differences(source, target, "id"), expected)
+
+
+def test_changed_rows_compares_in_the_wider_type(frame):
+    fine, coarse = frame("id int, size double", (1, 1.9), (2, 2.0)), frame("id bigint, size int", (1, 1), (2, 2))
+    assert_same_rows(changed_rows(fine, coarse), [(1, 1.9)])
+    assert_same_rows(changed_rows(coarse, fine), [(1, 1.0)])

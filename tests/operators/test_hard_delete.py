@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from lakesync import SchemaError, hard_change_sets, hard_delete_sync, hard_upsert
+from lakesync import SchemaError, cast_like, hard_change_sets, hard_delete_sync, hard_upsert
 from lakesync.operators.hard_delete import init_stage
-from tests.support import assert_same_rows, shuffles
+from tests.support import assert_same_rows, executed_plan, shuffles
 
 THEN, NOW = datetime(2024, 1, 1), datetime(2024, 1, 2, 0, 0, 0, 123456)
 SOURCE = "id int, name string"
@@ -54,9 +54,12 @@ def test_audit_columns_of_the_source_are_neither_compared_nor_copied(frame):
     assert_same_rows(stage, stored)
 
 
-def test_a_value_that_the_stage_stores_more_coarsely_is_no_change(frame):
+def test_a_stage_that_stores_a_value_more_coarsely_needs_the_callers_consent(frame):
     stored = init_stage(frame("id int, price decimal(5,1)", (1, Decimal("2.0"))), THEN)
-    stage, _ = hard_delete_sync(frame("id int, price double", (1, 2.04)), stored, "id", NOW)
+    source = frame("id int, price double", (1, 2.04))
+    with pytest.raises(SchemaError, match="cannot take double"):
+        hard_delete_sync(source, stored, "id", NOW)
+    stage, _ = hard_delete_sync(cast_like(source, stored), stored, "id", NOW)
     assert_same_rows(stage, stored)
 
 
@@ -79,7 +82,7 @@ def test_a_stage_without_audit_columns_is_refused(frame):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_each_input_is_shuffled_once(spark):
+def test_a_view_and_its_source_share_one_shuffle_and_one_join(spark):
     view, whole, stored = (spark.range(n).selectExpr("id", "string(id) AS name") for n in (40, 50, 60))
     stage, _ = hard_delete_sync(view, init_stage(stored, THEN), "id", NOW, source_keys=whole)
-    assert shuffles(stage) == 3
+    assert shuffles(stage) == 2 and executed_plan(stage).count("Join") == 1

@@ -1,7 +1,7 @@
 """One row per key, and the quality of keys."""
 
 from lakesync import dedup_by_key, key_quality, latest_by_key
-from lakesync.operators.keys import collapse_by_key, distinct_rows, mergeable_rows
+from lakesync.operators.keys import CONFLICT, collapse_by_key, distinct_rows, mergeable_rows
 from tests.support import assert_same_rows, executed_plan
 
 SCHEMA = "id int, stamp int, name string"
@@ -39,3 +39,18 @@ def test_rows_with_maps_can_be_deduplicated(frame):
 def test_a_key_is_reduced_before_it_is_shuffled(spark):
     plan = executed_plan(collapse_by_key(spark.range(100).selectExpr("id % 2 AS key", "string(id) AS name"), "key"))
     assert "partial_min" in plan.partition("Exchange")[2]
+
+
+def test_rows_of_a_key_conflict_exactly_when_they_differ(frame):
+    nan = float("nan")
+    equal = [(([0.0, nan], None, [("a", 1), ("b", 2)]), ([-0.0, nan], None, [("b", 2), ("a", 1)]))]
+    different = [
+        (([1.0], [], None), ([], [1.0], None)),
+        (([None, 1.0], None, None), ([1.0, None], None, None)),
+        (([], None, None), (None, None, None)),
+        ((None, None, [("a", None)]), (None, None, [])),
+    ]
+    rows = [(key, *values) for key, pair in enumerate(equal + different) for values in pair]
+    collapsed = collapse_by_key(frame("id int, a array<double>, b array<double>, c map<string, int>", *rows), "id")
+    assert_same_rows(collapsed.select("id", CONFLICT), [(key, key > 0) for key in range(5)])
+    assert "max(_image" not in executed_plan(collapsed)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from lakesync import SchemaError, merge, when_matched, when_not_matched, when_not_matched_by_source
+from lakesync import SchemaError, cast_like, merge, when_matched, when_not_matched, when_not_matched_by_source
 from tests.support import assert_same_rows, executed_plan, shuffles
 
 STOCK = "item int, quantity int"
@@ -36,7 +36,7 @@ def test_a_null_condition_is_not_true(frame):
 def test_columns_are_copied_by_name_in_the_types_of_the_target(frame):
     target = frame("item bigint, price decimal(5,1), shelf string", (1, Decimal(1), "top"))
     source = frame("carrier string, price double, item int", ("van", 2.04, 1), ("van", 3.0, 2))
-    merged = merge(target, source, "item", upsert())
+    merged = merge(target, cast_like(source, target), "item", upsert())
     assert merged.dtypes == target.dtypes
     assert_same_rows(merged, [(1, Decimal(2), "top"), (2, Decimal(3), None)])
 

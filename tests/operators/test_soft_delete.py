@@ -6,7 +6,7 @@ import pytest
 
 from lakesync import ChangeRule, SchemaError, changes_since, init_soft_target, soft_delete_sync
 from lakesync.operators.soft_delete import ANY_CHANGE, VALUE_CHANGES_ONLY, live_rows, soft_change_sets
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 THEN, NOW, LATER = datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 0, 0, 1), datetime(2024, 1, 3)
 SOURCE = "id int, name string"
@@ -69,3 +69,14 @@ def test_an_ignored_column_is_copied_only_along_with_other_changes(frame):
 def test_a_source_column_that_the_target_lacks_is_refused(frame, target):
     with pytest.raises(SchemaError, match="age"):
         soft_delete_sync(frame(f"{SOURCE}, age int"), target, "id", NOW)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_change_sets_join_only_what_they_need(spark):
+    source, stored = (spark.range(n, n + 9).selectExpr("id", f"string(id % {n}) AS name") for n in (3, 5))
+    sets = soft_change_sets(source, init_soft_target(stored, THEN), "id", NOW)
+    inserts, updates, deletes = map(executed_plan, sets)
+    assert "Inner" in updates and "FullOuter" not in inserts + updates + deletes
+    for plan in (inserts, deletes):
+        right_side = [line for line in plan.partition("LeftAnti")[2].splitlines() if not line.lstrip().startswith(":")]
+        assert right_side and not any("name" in line for line in right_side)

@@ -13,6 +13,7 @@ from lakesync import (
     when_not_matched_by_source,
 )
 from lakesync.plans.edits import BROADCAST_BYTES, overwrite_merging_schema, write_batch_merge
+from lakesync.sources.table import FILE
 from tests.support import assert_same_rows
 
 SCHEMA = "id bigint, value bigint"
@@ -25,8 +26,9 @@ def numbers(spark, table):
     return table("numbers")
 
 
-def untouched_files(numbers):
-    return len(set(numbers.read(0).inputFiles()) & set(numbers.read().inputFiles()))
+def untouched_files(table):
+    first, current = (table.scan_with_files(table.version(number)).select(FILE) for number in (0, None))
+    return first.intersect(current).count()
 
 
 def test_updates_and_deletes_rewrite_only_the_files_that_they_concern(numbers):
@@ -49,8 +51,8 @@ def test_a_batch_is_merged_alike_whether_or_not_it_is_broadcast(frame, numbers,
         when_matched().update_all(),
         when_not_matched().insert_all(),
     ]
-    paths = write_batch_merge(numbers, base, batch, "id", clauses, broadcast_bytes)
-    numbers.commit(base.successor("merge", paths=paths))
+    merged = write_batch_merge(numbers, base, batch, "id", clauses, broadcast_bytes)
+    numbers.commit(merged.successor("merge"))
     assert_same_rows(numbers.read(), [(0, 0), (1, -1), (99, 99), *[(n, n) for n in range(3, 40)]])
     assert untouched_files(numbers) == 3
 

@@ -13,14 +13,16 @@ from lakesync import (
     UnknownTable,
     hard_delete_load,
     init_soft_target,
+    load_soft_target,
     load_stage,
     soft_delete_load,
+    table_changes,
 )
 from lakesync.operators.hard_delete import init_stage
 from lakesync.plans.maintenance import compact
 from lakesync.plans.removals import delete_keys
 from lakesync.session import session_settings
-from tests.support import Outage, assert_same_rows, outage_at_commit
+from tests.support import Outage, assert_same_rows, files_on_disk, outage_at_commit
 
 THEN, NOW, LATER = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)
 SCHEMA = "id int, name string"
@@ -86,8 +88,8 @@ def test_a_soft_load_fills_target_and_quarantine(source, target, table, layout):
 
 @pytest.mark.parametrize("layout", ["partitioned", "both"])
 def test_changes_that_are_too_many_to_broadcast_give_the_same_rows(spark, table, monkeypatch, layout):
-    monkeypatch.setattr("lakesync.plans.loads.BROADCAST_BYTES", 0)
-    stored = spark.range(60).selectExpr("nullif(id, 1) AS id", "string(id div 20) AS name")
+    monkeypatch.setattr("lakesync.plans.rewrites.BROADCAST_BYTES", 0)
+    stored = spark.range(60).selectExpr("id", "string(id div 20) AS name")
     source = spark.range(5, 70).selectExpr("id", "string(if(id = 7, 3, id div 20)) AS name")
     stage = table("a stage")
     before = stage.replace(init_stage(stored, THEN), LAYOUTS[layout]).partitions()
@@ -162,11 +164,48 @@ def test_a_key_that_was_deleted_once_can_come_back_and_stay(frame, stage, table)
     assert_same_rows(table("stage_deleted_rows").read().select("id"), [(1,), (4,)])
 
 
-def test_a_second_load_changes_no_file(frame, stage, table):
+@pytest.mark.parametrize("layout", ["plain", "bucketed"])
+def test_an_unchanged_or_refused_load_leaves_no_file(frame, source, stage, table, layout):
+    stage.replace(stage.read(), LAYOUTS[layout])
     hard_delete_load(frame(SCHEMA, *CLEAN), stage, "id", NOW)
-    paths, history = stage.version().paths, table("stage_deleted_rows").history()
+    files, history = files_on_disk(stage), table("stage_deleted_rows").history()
     assert hard_delete_load(frame(SCHEMA, *CLEAN), stage, "id", LATER).unchanged == 3
-    assert (stage.version().paths, table("stage_deleted_rows").history()) == (paths, history)
+    with pytest.raises(KeyViolation):
+        hard_delete_load(source, stage, "id", LATER)
+    with pytest.raises(MassDeletion):
+        hard_delete_load(frame(SCHEMA), stage, "id", LATER, max_deleted_share=0.5)
+    assert (files_on_disk(stage), table("stage_deleted_rows").history()) == (files, history)
+
+
+def test_a_one_row_change_rewrites_one_file_and_its_feed_reads_none_of_the_table(spark, table):
+    stage, rows = table("stage"), spark.range(0, 80, 1, 8).selectExpr("id", "'old' AS name")
+    stage.replace(init_stage(rows, THEN))
+    before = files_on_disk(stage)
+    hard_delete_load(rows.selectExpr("id", "if(id = 5, 'new', name) AS name"), stage, "id", NOW)
+    written = spark.read.parquet(*map(str, files_on_disk(stage) - before))
+    assert_same_rows(written.select("id"), [(5,), *((n,) for n in range(10))])
+    assert stage.read().count() == 80
+
+    feed = table_changes(stage, "id", after=0).drop("commit_version", "commit_time")
+    assert_same_rows(feed, [("update_preimage", 5, "old", 0, THEN, THEN), ("update_postimage", 5, "new", 0, THEN, NOW)])
+    assert len(feed.inputFiles()) == 1
+
+
+def test_a_new_extract_need_not_take_the_time_of_a_load_that_died(frame, stage, table):
+    with outage_at_commit(1), pytest.raises(Outage):
+        hard_delete_load(frame(SCHEMA), stage, "id", NOW)
+    assert hard_delete_load(frame(SCHEMA, *STORED[1:]), stage, "id", LATER, resume=False).run_time == LATER
+    assert_same_rows(table("stage_deleted_rows").read(), [(1, "same", 1, THEN, LATER)])
+
+
+@pytest.mark.parametrize(("layout", "stray"), [("plain", (2, "twin")), ("partitioned", (None, "keyless"))])
+def test_a_stored_key_that_repeats_or_is_null_is_refused(frame, stage, layout, stray):
+    stage.replace(stage.read(), LAYOUTS[layout])
+    hard_delete_load(frame(SCHEMA, *STORED), stage, "id", NOW)
+    appended = stage.append(init_stage(frame(SCHEMA, stray), NOW))
+    with pytest.raises(KeyViolation, match="target's key"):
+        hard_delete_load(frame(SCHEMA, *CLEAN), stage, "id", LATER)
+    assert stage.version() == appended
 
 
 def test_deleted_rows_go_to_their_table_by_column_name(frame, stage, table):
@@ -209,3 +248,27 @@ def test_a_load_by_names_refuses_an_unknown_target_or_key(spark, frame, namespac
         load_stage(spark, stage, f"{namespace.name}.misspelt", "id")
     with pytest.raises(SchemaError):
         load_stage(spark, stage, stage, "id,misspelt")
+
+
+@pytest.mark.parametrize(("load", "init"), [(load_stage, init_stage), (load_soft_target, init_soft_target)])
+def test_another_tools_table_is_loaded_only_when_it_may_be_taken_over(spark, frame, namespace, load, init):
+    source, target = f"{namespace.name}.source", f"{namespace.name}.target"
+    frame(SCHEMA, *CLEAN).selectExpr("*", "0 AS only_here").write.saveAsTable(source)
+    init(frame(SCHEMA, *STORED), THEN).write.saveAsTable(target)
+    with pytest.raises(UnknownTable, match="taken over"):
+        load(spark, source, target, "id", NOW)
+    assert load(spark, source, target, "id", NOW, take_over=True).deleted == 2
+    assert not load(spark, source, target, "id", LATER).has_changes
+    assert_same_rows(spark.sql(f"SELECT id, name FROM {target} WHERE NOT boolean(is_deleted)"), set(CLEAN))
+    assert_same_rows(spark.sql(f"SELECT id, name FROM {target}_before_lakesync"), STORED)
+
+
+def test_a_takeover_keeps_earlier_deletions_and_leaves_a_faulty_stage_alone(spark, frame, namespace):
+    tables = {"good": STORED, "good_deleted_rows": [(9, "earlier")], "faulty": STORED * 2, "source": STORED[1:]}
+    for name, rows in tables.items():
+        init_stage(frame(SCHEMA, *rows), THEN).write.saveAsTable(f"{namespace.name}.{name}")
+    load_stage(spark, f"{namespace.name}.source", f"{namespace.name}.good", "id", take_over=True)
+    assert_same_rows(spark.sql(f"SELECT id FROM {namespace.name}.good_deleted_rows"), [(9,), (1,)])
+    with pytest.raises(KeyViolation):
+        load_stage(spark, f"{namespace.name}.source", f"{namespace.name}.faulty", "id", take_over=True)
+    assert namespace.is_foreign("faulty")

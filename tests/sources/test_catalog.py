@@ -53,3 +53,29 @@ def test_a_namespace_is_created_once_and_cannot_move(spark, namespace):
 def test_an_unknown_namespace_is_refused(spark):
     with pytest.raises(UnknownTable):
         NamedTable.resolve(spark, "nowhere.people")
+
+
+def test_a_table_has_both_a_name_and_a_chosen_location(spark, frame, namespace, tmp_path):
+    location = str(tmp_path / "else where" / "people")
+    namespace.table("people", location).replace(frame("id int", (1,)))
+    people = NamedTable.resolve(spark, f"{namespace.name}.people")
+    assert people.location.endswith(location) and people.companion("log").location == f"{people.location}_log"
+    with pytest.raises(LakesyncError, match="already exists"):
+        namespace.table("people", f"{location}_moved")
+    people.unregister()
+    assert_same_rows(spark.table(namespace.register("renamed", location).sql_name), [(1,)])
+
+
+def test_a_takeover_that_stopped_after_the_renaming_can_be_finished(spark, frame, namespace):
+    frame("id int", (1,)).write.saveAsTable(f"{namespace.name}.theirs")
+    namespace.take_over("theirs").unregister()
+    assert_same_rows(spark.table(namespace.take_over("theirs").sql_name), [(1,)])
+
+
+def test_too_many_folders_for_a_location_are_read_through_a_view(spark, namespace, monkeypatch):
+    monkeypatch.setattr("lakesync.sources.catalog.MAX_LOCATION_LENGTH", 250)
+    numbers = namespace.table("numbers")
+    for start in range(6):
+        numbers.append(spark.range(start, start + 1, 1, 1))
+    assert numbers.describe()["type"] == "VIEW"
+    assert_same_rows(spark.table(numbers.sql_name), spark.range(6))

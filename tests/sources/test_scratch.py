@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +12,12 @@ from lakesync.sources.storage import Folder
 
 
 def test_rows_are_saved_in_the_folder_that_the_session_names(spark):
-    saved = materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in saved.inputFiles())
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with Scratch(spark) as scratch:
+        assert str(shared) in scratch.save(spark.range(3)).rows.inputFiles()[0]
+    before = set(shared.glob("*/rdd-*"))
+    kept = materialize(spark.range(3))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1 and kept.count() == 3
 
 
 def test_a_block_removes_its_own_folder_and_no_other(spark):

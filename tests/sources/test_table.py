@@ -1,11 +1,14 @@
 """Versioned tables: writing, reading the past, and writers that get in each other's way."""
 
+import json
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from lakesync import ConcurrentWrite, SchemaError, UnknownTable, UnknownVersion
+from lakesync import ConcurrentWrite, SchemaError, UnknownTable, UnknownVersion, delete_rows, update_rows
 from tests.support import assert_same_rows
 
 SCHEMA = "id int, name string"
@@ -120,3 +123,30 @@ def test_a_location_may_hold_characters_that_patterns_use(frame, table):
     people = table("odd [name] {a,b} 100%")
     people.replace(frame(SCHEMA, (1, "a")))
     assert_same_rows(people.read(), [(1, "a")])
+
+
+def test_many_files_are_tracked_as_their_folder(spark, namespace, tmp_path, monkeypatch):
+    folder, people = tmp_path / "an export", namespace.table("people")
+    folder.mkdir()
+    for number in range(200):
+        pq.write_table(pa.table({"id": [number], "name": ["old"]}), folder / f"{number}.parquet")
+
+    for version in (people.adopt(str(folder)), update_rows(people, "id = 7", {"name": "'new'"})):
+        assert len(json.dumps(version.to_record())) < 2_000 and len(people.describe()["data"]) < 2_000
+    assert len(delete_rows(people, "id >= 160").removed) == 41
+    expected = [(number, "new" if number == 7 else "old") for number in range(160)]
+    assert_same_rows(spark.table(people.sql_name), expected)
+
+    monkeypatch.setattr("lakesync.sources.table.MAX_SINGLE_FILES", 41)
+    assert delete_rows(people, "id = 0").removed == []
+    assert_same_rows(people.read(), expected[1:])
+
+
+def test_forgotten_versions_can_be_neither_read_nor_restored(frame, table):
+    people = table("people")
+    for name in "ab":
+        people.replace(frame(SCHEMA, (1, name)))
+    assert [people.forget_history()] == [people.forget_history()] == people.history()
+    with pytest.raises(UnknownVersion):
+        people.restore(0)
+    assert_same_rows(people.read(), [(1, "b")])

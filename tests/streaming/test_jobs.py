@@ -7,19 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lakesync import Table
 from lakesync.jobs.registry import all_jobs, stated_sql
 from lakesync.streaming.base import TableStream
 from tests.support import Outage, assert_matches_sql, outage_at_commit
 
-# Each job's input, and how many tables one of its batches commits.
+# Each job's input, how many tables one of its batches commits, and the table that it keeps.
 STREAMS = {
-    "stream_upsert": ("customer_feed", 1),
-    "stream_soft_delete_sync": ("customer_feed", 1),
-    "stream_deleted_rows_history": ("customer_feed", 1),
-    "stream_change_counts": ("customer_feed", 2),
-    "stream_validity_history": ("customer_feed", 2),
-    "stream_column_audit": ("customer_feed", 2),
-    "stream_landing_ingest": ("customer_landing", 2),
+    "stream_upsert": ("customer_feed", 2, "customers_current"),
+    "stream_soft_delete_sync": ("customer_feed", 2, "customers_streamed"),
+    "stream_deleted_rows_history": ("customer_feed", 1, "customer_deletions"),
+    "stream_change_counts": ("customer_feed", 2, "change_counts"),
+    "stream_validity_history": ("customer_feed", 2, "customer_periods"),
+    "stream_column_audit": ("customer_feed", 2, "column_audit"),
+    "stream_landing_ingest": ("customer_landing", 2, "landed_files"),
 }
 FILES = 4
 
@@ -41,15 +42,22 @@ class Deliveries:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_rows_and_stops_within_and_after_a_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
-    job, (source, commits) = all_jobs()[name], STREAMS[name]
+    job, (source, commits, kept) = all_jobs()[name], STREAMS[name]
     deliveries = Deliveries(awkward_dir, tmp_path / "inputs", source, order_by=None)
 
     def run():
         return job(spark, deliveries.data_dir, str(tmp_path / "work"))
 
+    def assert_stored_table_is_current():
+        stored = Table(spark, str(tmp_path / "work" / kept)).read()
+        if name == "stream_validity_history":
+            stored = stored.drop("commit_version", "end_version")
+        assert_matches_sql(stored, deliveries.data_dir, stated_sql(job))
+
     run()
     deliveries.deliver(0)
     run()
+    assert_stored_table_is_current()
 
     deliveries.deliver(1)
     with outage_at_commit(commits - 1), pytest.raises(StreamingQueryException, match=Outage.__name__):
@@ -60,9 +68,11 @@ def test_late_rows_and_stops_within_and_after_a_batch(spark, awkward_dir, tmp_pa
         for kind in TableStream.__subclasses__():
             patch.setattr(kind, "apply", stopping_after(kind.apply, batch=2))
         run()
+    assert_stored_table_is_current()
 
     deliveries.deliver(3)
     assert_matches_sql(run(), awkward_dir, stated_sql(job))
+    assert_stored_table_is_current()
 
 
 @pytest.mark.parametrize("name", ["stream_validity_history", "stream_column_audit"])

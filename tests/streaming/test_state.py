@@ -1,52 +1,31 @@
 """Stream state in stored tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakesync import LakesyncError
-from lakesync.plans.maintenance import compact
 from lakesync.streaming.base import read_file_stream
-from lakesync.streaming.state import FoldedTable, SeenLog
+from lakesync.streaming.state import SeenLog, adding, merge_once
 from tests.support import assert_same_rows
 
 SCHEMA = "key int, total bigint"
 
 
-@pytest.fixture
-def totals(frame, table):
-    table("totals").replace(frame(SCHEMA, (0, 100)))
-    return FoldedTable(table("totals"), lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+def test_a_batch_rewrites_only_the_file_that_holds_its_key(spark, frame, table):
+    totals = table("totals")
+    totals.replace(spark.range(0, 8, 1, 4).selectExpr("int(id) AS key", "100L AS total"))
+    merge_once(totals, frame(SCHEMA, (0, 1), (8, 1)), "key", adding(["total"]), 0)
+    assert len(totals.version().removed) == 1
+    assert_same_rows(totals.read().where("total != 100"), [(0, 101), (8, 1)])
 
 
-def test_parts_stay_few_and_the_starting_rows_are_not_rewritten(frame, totals):
-    [start], parts = totals.table.version().paths, []
-    for batch in range(8):
-        totals.add(frame(SCHEMA, (batch % 2, 1), (batch % 2, 1)), batch)
-        first, *others = totals.table.version().paths
-        assert first == start
-        parts.append(len(others))
-    assert parts == [1, 1, 2, 1, 2, 2, 3, 1]
-    assert_same_rows(totals.read(), [(0, 108), (1, 8)])
-
-
-def test_either_kind_of_compaction_changes_no_total(frame, totals):
-    for batch in range(3):
-        totals.add(frame(SCHEMA, (0, 1)), batch)
-    compact(totals.table)
-    totals.add(frame(SCHEMA, (0, 1)), 3)
-    totals.add(frame(SCHEMA, (0, 1)), 4)
-    totals.compact()
-    assert_same_rows(totals.table.read(), [(0, 105)])
-    totals.add(frame(SCHEMA, (0, 1)), 5)
-    assert_same_rows(totals.read(), [(0, 106)])
-
-
-def test_a_repeated_batch_is_skipped_and_a_lost_checkpoint_is_noticed(frame, totals):
-    for batch in (0, 1, 1):
-        totals.add(frame(SCHEMA, (0, 1)), batch)
-    assert_same_rows(totals.read(), [(0, 102)])
+def test_a_repeated_batch_is_skipped_and_a_lost_checkpoint_is_noticed(frame, table, monkeypatch):
+    monkeypatch.setattr("lakesync.streaming.state.COMPACT_EVERY", 4)
+    totals = table("totals").create(SCHEMA)
+    for batch in (0, 1, 2, 3, 3):
+        merge_once(totals, frame(SCHEMA, (batch % 3, 1)), "key", adding(["total"]), batch)
+    assert_same_rows(totals.read(), [(0, 2), (1, 1), (2, 1)])
     with pytest.raises(LakesyncError, match="checkpoint"):
-        totals.add(frame(SCHEMA, (0, 1)), 0)
+        merge_once(totals, frame(SCHEMA, (0, 1)), "key", adding(["total"]), 0)
 
 
 def test_a_log_takes_each_identity_once_and_answers_a_replay_alike(frame, table):

@@ -8,11 +8,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from lakesync.sources.table import Table, Version
+from lakesync.sources.table import Table
+from lakesync.sources.versions import Version
 
 
 def sample_dir(scale: str) -> str:
@@ -61,6 +63,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, rows)
 
 
+def files_on_disk(table: Table) -> set[Path]:
+    """The Parquet files under a table's location, whether or not a version lists them."""
+    return set(Path(urlparse(table.location).path).rglob("*.parquet"))
+
+
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     """The connected groups that pairs of nodes form."""
     groups: dict[object, set] = {}
