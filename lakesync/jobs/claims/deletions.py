@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakesync.jobs.tables import CLAIM_KEY, RUN_TIME
 from lakesync.jobs.workspace import Workspace
-from lakesync.operators.deleted_rows import describe_deletions, size_by_day
+from lakesync.operators.deleted_rows import as_soft_target, describe_deletions, size_by_day
+from lakesync.plans.named_loads import load_soft_target
 from lakesync.plans.removals import cascade_deletions, drop_retried_deletions, undelete
 
 
@@ -56,3 +57,18 @@ def stage_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from the audit columns how many claims entered, left and were in the stage each day."""
     workspace = Workspace(spark, data_dir)
     return size_by_day(workspace.input("claims_stage"), workspace.input("claims_stage_deleted_rows"), CLAIM_KEY)
+
+
+def soft_delete_migration(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Turn the stage and its deleted rows into one named soft-delete table, and go on loading that by name."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    targets = workspace.namespace("targets")
+    target = targets.table("claims_target")
+    if not target.exists():
+        stage, deleted_rows = workspace.input("claims_stage"), workspace.input("claims_stage_deleted_rows")
+        target.replace(as_soft_target(stage, deleted_rows, CLAIM_KEY))
+    source_name = workspace.publish_input("claims", workspace.namespace("sources"))
+    load_soft_target(spark, source_name, f"{targets.name}.{target.name}", CLAIM_KEY, run_time)
+    return spark.table(target.sql_name)

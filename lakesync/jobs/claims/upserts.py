@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,17 @@ from lakesync.functions.times import timestamp
 from lakesync.jobs.tables import CLAIM_KEY, CLASS_KEY, CUSTOMER_KEY, RUN_TIME
 from lakesync.jobs.workspace import Workspace
 from lakesync.operators.diff import change_feed
+from lakesync.operators.feed import CHANGE_TYPE
 from lakesync.operators.hard_delete import audit_on_delete, audit_on_insert, audit_on_update
 from lakesync.operators.joins import union_all
 from lakesync.operators.merge import when_matched, when_not_matched, when_not_matched_by_source
 from lakesync.operators.reconcile import group_totals, updated_totals
 from lakesync.operators.skew import find_hot_keys, lookup, mark_found
+from lakesync.operators.soft_delete import live_rows
 from lakesync.operators.validation import OK, VERDICT, judge_further, judge_keys
 from lakesync.plans.edits import merge_into, overwrite_merging_schema
 from lakesync.plans.incremental import upsert_load, watermark_load
+from lakesync.plans.joined import join_dimension, refresh_joined
 from lakesync.plans.quarantine import store_by_verdict
 
 
@@ -121,3 +124,23 @@ def incremental_claim_totals(spark: SparkSession, data_dir: str, work_dir: str |
     changes = change_feed(old, new, CLAIM_KEY)
     totals.replace(updated_totals(totals.read(), changes, CUSTOMER_KEY, "paid_amount"))
     return totals.read().toDF(CUSTOMER_KEY, "claim_count", "paid_total", "count_change", "paid_change")
+
+
+def incremental_joined_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Keep a table of claims with their customers' details current when one load changes both sides.
+
+    The first run begins with the join of the two targets as they were a day before.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    claims = workspace.input("claims_stage").select(CLAIM_KEY, CUSTOMER_KEY, "claim_status", "paid_amount")
+    customers = live_rows(workspace.input("customers_target"))
+    details = [CUSTOMER_KEY, "first_name", "last_name", "email", "address"]
+    joined, dimension = workspace.table("claims_with_customers"), customers.select(*details)
+    if not joined.exists():
+        joined.replace(join_dimension(claims, dimension, CUSTOMER_KEY, run_time - timedelta(days=1)))
+    claim_changes = change_feed(claims, workspace.input("claims"), CLAIM_KEY)
+    customer_changes = change_feed(customers, workspace.input("customers"), CUSTOMER_KEY).select(CHANGE_TYPE, *details)
+    refresh_joined(joined, claim_changes, CLAIM_KEY, dimension, customer_changes, CUSTOMER_KEY, run_time)
+    return joined.read()

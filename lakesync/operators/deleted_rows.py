@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, key_columns, quoted
+from lakesync.functions.columns import Key, key_columns, other_columns, quoted
 from lakesync.functions.schema import select_as
 from lakesync.functions.times import timestamp
-from lakesync.operators.hard_delete import INSERTED_TIME, UPDATED_TIME, audit_on_update
+from lakesync.operators import soft_delete
+from lakesync.operators.hard_delete import AUDIT_COLUMNS, INSERTED_TIME, UPDATED_TIME, audit_on_update
 from lakesync.operators.joins import union_all
 from lakesync.operators.keys import earliest_by_key, latest_by_key
 from lakesync.operators.skew import mark_found
@@ -33,6 +34,22 @@ def rows_to_undelete(
     return select_as(absent.withColumns(audit_on_update(timestamp(run_time))), stage.schema)
 
 
+def as_soft_target(stage: DataFrame, deleted_rows: DataFrame, key: Key) -> DataFrame:
+    """A stage as a soft-delete target: its rows live, and the last deletion of each absent key as a tombstone."""
+    key = key_columns(key)
+    last = latest_by_key(deleted_rows, key, [UPDATED_TIME, INSERTED_TIME])
+    absent = select_as(last.join(stage.select(*quoted(key)), key, "left_anti"), stage.schema)
+    return union_all(rows.withColumn("_gone", F.lit(rows is absent)) for rows in (stage, absent)).selectExpr(
+        *quoted(other_columns(stage, AUDIT_COLUMNS)),
+        f"{INSERTED_TIME} AS {soft_delete.INSERTED_TIME}",
+        f"{UPDATED_TIME} AS {soft_delete.UPDATED_TIME}",
+        f"""CASE WHEN _gone THEN '{soft_delete.DELETED}'
+                 WHEN {INSERTED_TIME} = {UPDATED_TIME} THEN '{soft_delete.INSERTED}'
+                 ELSE '{soft_delete.UPDATED}' END AS {soft_delete.OPERATION}""",
+        f"_gone AS {soft_delete.IS_DELETED}",
+    )
+
+
 def distinct_deletions(deleted_rows: DataFrame, key: Key) -> DataFrame:
     """The earliest record of each deletion, and in ``dropped_rows`` how many more there were.
 

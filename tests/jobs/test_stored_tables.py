@@ -1,9 +1,12 @@
 """What the jobs leave in their work folder, and what running them there again does."""
 
+from pathlib import Path
+
 import pytest
 
-from lakesync.jobs.registry import all_jobs
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from lakesync.jobs.customers.custody import ERASED_TABLES
+from lakesync.jobs.registry import all_jobs, stated_sql
+from tests.support import Outage, assert_matches_sql, assert_same_rows, outage_at_commit, run_sql
 
 JOBS = all_jobs()
 
@@ -43,9 +46,12 @@ REPEATABLE = [
     "composite_key_sync",
     "customer_table_load",
     "deleted_rows_history",
+    "external_table_handover",
+    "incremental_joined_table",
     "insert_rows_by_name",
     "landing_csv_load",
     "landing_json_upsert",
+    "soft_delete_migration",
     "soft_sync_ignoring_source_time",
     "soft_target_bootstrap",
     "upsert_with_schema_evolution",
@@ -74,3 +80,23 @@ def test_a_second_sync_by_month_rewrites_no_month(spark, awkward_dir, tmp_path):
 def test_as_many_customers_are_generated_as_the_source_has_rows(spark, data_dir):
     ids = "SELECT row_number() OVER () - 1 AS customer_id FROM customers"
     assert_matches_sql(JOBS["customer_datagen"](spark, data_dir).select("customer_id"), data_dir, ids)
+
+
+@pytest.mark.parametrize("job", ["cascade_delete", "fuzzy_customer_matching", "rekeyed_customers"])
+def test_no_scratch_folder_outlives_a_job(spark, awkward_dir, tmp_path, job):
+    JOBS[job](spark, awkward_dir, **({"work_dir": str(tmp_path)} if job == "cascade_delete" else {})).collect()
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("lakesync-scratch-*")) == []
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_earlier_version(spark, awkward_dir, table, tmp_path):
+    def run():
+        return JOBS["customer_erasure"](spark, awkward_dir, str(tmp_path))
+
+    # The first four commits adopt the target, store the ids and erase their tombstones.
+    with outage_at_commit(4), pytest.raises(Outage):
+        run()
+    assert_matches_sql(run(), awkward_dir, stated_sql(JOBS["customer_erasure"]))
+    histories = [table(name).history() for name in ERASED_TABLES]
+    assert [len(history) for history in histories] == [1] * len(ERASED_TABLES)
+    run()
+    assert [table(name).history() for name in ERASED_TABLES] == histories
