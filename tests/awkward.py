@@ -146,6 +146,11 @@ def write_empty_tables(folder: Path) -> str:
     return _write(folder, dict.fromkeys(TABLES, []))
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write the given rows, with null in the columns that they lack. The other tables are empty."""
+    return _write(folder, {name: tables.get(name, []) for name in TABLES})
+
+
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
