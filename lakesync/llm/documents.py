@@ -40,11 +40,16 @@ def row_key(docs: DataFrame) -> list[Column]:
     return [id_of(docs).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with their :func:`row_key` under private names, and those names."""
+    names = [private_name("doc_id"), private_name("text_hash")]
+    return docs.withColumns(dict(zip(names, row_key(docs)))), names
+
+
 def attach(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
     """Add a column ``name`` from ``notes``, which holds :func:`row_key` and one value. Null where it has none."""
-    doc_id, text_hash = private_name("doc_id"), private_name("text_hash")
-    keyed = docs.withColumns(dict(zip((doc_id, text_hash), row_key(docs))))
-    return keyed.join(notes.toDF(doc_id, text_hash, name), [doc_id, text_hash], "left").drop(doc_id, text_hash)
+    keyed, key = with_row_key(docs)
+    return keyed.join(notes.toDF(*key, name), key, "left").drop(*key)
 
 
 def with_measures(docs: DataFrame, measure: Callable[..., Mapping], schema: str, *others: Column) -> DataFrame:

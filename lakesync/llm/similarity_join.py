@@ -1,77 +1,22 @@
-"""The Jaccard self-join of documents on word shingles, by a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
+"""The Jaccard self-join of documents on word shingles, and the removal of near duplicates.
 
-1. Copies of a text are reduced to one representative, which gets a path in each trie of the forest.
-2. The paths are sorted, so that a leaf finds its longest shared prefix next to it. Most share too little, and rest.
-3. Texts below one node are candidates, and are verified exactly. The first pass uses the full depth. The links
-   found tell how many were missed, and the prefix is shortened until the estimated recall reaches the target.
-
-Candidate pairs never become rows. A text travels once to each *leader*, the lowest id below one of its nodes.
-A leader's followers are compared as a matrix, in tiles of bounded size, and each pair belongs to the first tree
-in which it meets. So the links in a group of n near copies are counted by (n / block) ** 2 small tasks.
+Copies of a text are first reduced to one representative, however many they are. The links among the
+representatives are found and verified by :mod:`lakesync.llm.forest_search`.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import quoted
 from lakesync.functions.comparison import is_orderable
-from lakesync.llm.arrays import values_of
-from lakesync.llm.documents import attach, private_name, row_key, text_of, with_measures
-from lakesync.llm.minhash import LABEL_BYTES, Forest, first_of_group
+from lakesync.llm.documents import private_name, row_key, text_of, with_measures, with_row_key
+from lakesync.llm.forest_search import BRIDGE, DEGREE, PAIR, JoinSettings, findings_of, search_forest
 from lakesync.operators.graph import connected_groups
 from lakesync.operators.skew import lookup
 from lakesync.sources.scratch import Scratch, materialize
 
-_log = logging.getLogger(__name__)
-
-# What a tile reports, as rows (kind, a, b): b links for the text a; a link that joins the groups of a and b;
-# any link between a and b, with its similarity; and b links whose similarity is a percent.
-_DEGREE, _BRIDGE, _PAIR, _TALLY = range(4)
-_FINDINGS = "kind long, a long, b long, similarity double"
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Texts are linked at a similarity of ``threshold`` or more; ``recall`` is the share of links to be found.
-
-    A tile compares two blocks, each of about ``block_texts`` texts and ``block_bytes`` at most.
-    """
-
-    threshold: float = 0.8
-    recall: float = 0.99999
-    forest: Forest = Forest()
-    block_texts: int = 400
-    block_bytes: int = 2 << 20
-
-    def shortest_prefix(self) -> int:
-        """The longest prefix at which even a pair just at the threshold is found as often as ``recall`` asks."""
-        for prefix in range(self.forest.depth, 0, -1):
-            if self.forest.chance(self.threshold, prefix) >= self.recall:
-                return prefix
-        raise ValueError(f"{self.forest} cannot reach a recall of {self.recall} at a similarity of {self.threshold}")
-
-    def needed_prefix(self, links_by_percent: Counter, prefix: int) -> int:
-        """The longest prefix, up to the one that found these links, whose estimated recall reaches the target.
-
-        A link that had the chance p of being found stands for 1 / p links. One more is assumed just at the
-        threshold, so that finding few links is not taken as proof that there are few.
-        """
-        similarity = np.maximum([0, *links_by_percent], 100 * self.threshold) / 100
-        links = np.array([1, *links_by_percent.values()]) / self.forest.chance(similarity, prefix)
-        for shorter in range(prefix, self.shortest_prefix(), -1):
-            if np.average(self.forest.chance(similarity, shorter), weights=links) >= self.recall:
-                return shorter
-        return self.shortest_prefix()
-
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per ``doc_id``, with ``class_id``, ``n_links`` and ``copy_of``.
@@ -82,7 +27,12 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     A text with fewer words than a shingle is one shingle, so null and blank texts are all alike. Rows with a
     null id take no part. Rows that share an id are one document; if their texts differ, a hash picks one.
     """
-    return _classes(docs, settings).drop("text_hash")
+    with Scratch(docs.sparkSession) as scratch:
+        members, findings = _search(docs, settings, (DEGREE, BRIDGE), scratch)
+        degrees = findings_of(DEGREE, findings).groupBy(F.col("a").alias("copy_of")).agg(F.sum("b").alias("others"))
+        linked = scratch.save(_classes(findings).join(degrees, "copy_of")).rows
+        results = ["coalesce(class_id, copy_of) AS class_id", "copies - 1 + coalesce(others, 0) AS n_links"]
+        return materialize(lookup(members, linked, "copy_of").selectExpr("doc_id", *results, "copy_of"))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -91,42 +41,34 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     A group of n near copies has up to n * n / 2 of them; :func:`similarity_classes` only counts them.
     """
     with Scratch(docs.sparkSession) as scratch:
-        findings = _search(docs, _representatives(docs, settings.forest, scratch)[1], settings, scratch, True)
-        return materialize(findings.where(F.col("kind") == _PAIR).drop("kind"))
+        return materialize(findings_of(PAIR, _search(docs, settings, (PAIR,), scratch)[1]))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of the lowest ``doc_id`` in each of the :func:`similarity_classes`, and all rows with a null id."""
-    firsts = _classes(docs, settings).where("doc_id = class_id").select("doc_id", "text_hash", F.lit(True))
-    stays, place = private_name("stays"), private_name("place")
+    with Scratch(docs.sparkSession) as scratch:
+        members, findings = _search(docs, settings, (BRIDGE,), scratch)
+        later = _classes(findings).where("copy_of != class_id")
+        firsts = members.where("doc_id = copy_of").join(later, "copy_of", "left_anti")
+        firsts = materialize(firsts.select("doc_id", "text_hash", F.lit(True)))
+    (keyed, key), stays, place = with_row_key(docs), private_name("stays"), private_name("place")
     others = quoted(field.name for field in docs.schema if is_orderable(field.dataType) and field.name != "text")
-    repeats = Window.partitionBy(*row_key(docs)).orderBy(*others)
-    numbered = attach(docs, firsts, stays).withColumn(place, F.row_number().over(repeats))
-    return numbered.where(F.isnull("doc_id") | F.col(stays) & (F.col(place) == 1)).drop(stays, place)
+    repeats = Window.partitionBy(*key).orderBy(*others)
+    numbered = keyed.join(firsts.toDF(*key, stays), key, "left").withColumn(place, F.row_number().over(repeats))
+    return numbered.where(F.isnull("doc_id") | F.col(stays) & (F.col(place) == 1)).drop(*key, stays, place)
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    with Scratch(docs.sparkSession) as scratch:
-        members, texts = _representatives(docs, settings.forest, scratch)
-        findings = _search(docs, texts, settings, scratch, False)
-        groups = connected_groups(findings.where(F.col("kind") == _BRIDGE).select("a", "b").distinct())
-        classes = lookup(groups, groups.groupBy("group").agg(F.min("node").alias("class_id")), "group")
-        degrees = findings.where(F.col("kind") == _DEGREE).groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("n"))
-        linked = classes.join(degrees, "node").selectExpr("node AS copy_of", "class_id", "n")
-        result = lookup(members, linked, "copy_of").selectExpr(
-            "doc_id",
-            "coalesce(class_id, copy_of) AS class_id",
-            "copies - 1 + coalesce(n, 0) AS n_links",
-            "copy_of",
-            "text_hash",
-        )
-        return materialize(result)
-
-
-def _representatives(docs: DataFrame, forest: Forest, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each document with the one that it is a ``copy_of``; and those originals with their signatures."""
+def _classes(findings: DataFrame) -> DataFrame:
+    """Each linked representative, as ``copy_of``, with the lowest id in its group."""
+    groups = connected_groups(findings_of(BRIDGE, findings).distinct())
+    classes = lookup(groups, groups.groupBy("group").agg(F.min("node").alias("class_id")), "group")
+    return classes.selectExpr("node AS copy_of", "class_id")
+
+
+def _search(docs: DataFrame, settings: JoinSettings, kinds: tuple[int, ...], scratch: Scratch) -> tuple[DataFrame, ...]:
+    """Each document with the one that it is a ``copy_of``; and the findings among those representatives."""
     texts = docs.select(*row_key(docs), text_of(docs).alias("text")).where("doc_id IS NOT NULL")
-    signed = with_measures(texts, forest.sign, "signature binary").selectExpr(
+    signed = with_measures(texts, settings.forest.sign, "signature binary").selectExpr(
         "doc_id",
         "text_hash",
         # Copies are known by both hashes, 128 bits in all.
@@ -140,108 +82,5 @@ def _representatives(docs: DataFrame, forest: Forest, scratch: Scratch) -> tuple
     members = lookup(contents, originals, "content", "inner").select("doc_id", "content.text_hash", "copy_of", "copies")
     members = scratch.save(members).rows
     unique = signed.join(members.where("doc_id = copy_of"), ["doc_id", "text_hash"])
-    return members, scratch.save(unique.select("doc_id", "text_hash", "copies", "bytes", "signature").distinct()).rows
-
-
-def _search(docs: DataFrame, texts: DataFrame, settings: JoinSettings, scratch: Scratch, list_pairs: bool) -> DataFrame:
-    """The findings of all passes, from the full depth to the prefix that the recall needs."""
-    leaves = _sorted_leaves(texts, settings.forest).where(F.col("reach") >= settings.shortest_prefix())
-    leaves = scratch.save(leaves).rows
-    wanted = texts.join(leaves.select("doc_id").distinct(), "doc_id")
-    contenders = docs.select(*row_key(docs), text_of(docs).alias("text")).join(wanted, ["doc_id", "text_hash"])
-    contenders = scratch.save(contenders.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash", "bytes")).rows
-
-    passes, links_by_percent, searched, prefix = [], Counter(), None, settings.forest.depth
-    while prefix != searched:
-        tiles = _tiles(_followers(leaves, prefix, searched, scratch), contenders, settings)
-        verifier = _Verifier(settings, prefix, searched, list_pairs)
-        found = scratch.save(tiles.groupBy("leader", "low", "high").applyInArrow(verifier.as_function(), _FINDINGS))
-        passes.append(found.rows)
-        links_by_percent.update(dict(found.rows.where(F.col("kind") == _TALLY).groupBy("a").sum("b").collect()))
-        _log.info("prefixes of %d labels give %d links between different texts", prefix, links_by_percent.total())
-        searched, prefix = prefix, settings.needed_prefix(links_by_percent, prefix)
-    return reduce(DataFrame.union, passes)
-
-
-def _sorted_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each text's ``path`` in each ``tree``, which starts with the tree's number, and its ``reach``.
-
-    The order includes the id, so even equal paths are divided among tasks.
-    """
-    labels = f"substring(signature, 1 + tree * {forest.path_bytes}, {forest.path_bytes})"
-    leaves = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
-    leaves = leaves.selectExpr("doc_id", "bytes", "tree", f"concat(unhex(hex(tree)), {labels}) AS path")
-    ordered = leaves.repartitionByRange("path", "doc_id").sortWithinPartitions("path")
-    return ordered.mapInArrow(forest.with_reach, "doc_id long, bytes int, tree int, path binary, reach int")
-
-
-def _followers(leaves: DataFrame, prefix: int, searched: int | None, scratch: Scratch) -> DataFrame:
-    """Each text with each ``leader`` of its nodes at ``prefix``, and the ``trees`` of those nodes as bits.
-
-    A node is left out if all its leaves lay below one node at the longer prefix ``searched`` before.
-    """
-
-    def node(labels: int) -> Column:
-        return F.xxhash64(F.substring("path", 1, 1 + labels * LABEL_BYTES))
-
-    below = {"node": node(prefix), "branch": node(searched) if searched else F.col("doc_id")}
-    placed = leaves.where(F.col("reach") >= prefix).withColumns(below).drop("path", "reach")
-    forks = (F.min("branch") < F.max("branch")).alias("forks")
-    leaders = placed.groupBy("node").agg(F.min("doc_id").alias("leader"), forks).where("forks")
-    followers = lookup(placed, leaders, "node", "inner").groupBy("leader", "doc_id", "bytes")
-    return scratch.save(followers.agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))).rows
-
-
-def _tiles(followers: DataFrame, contenders: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Deal each leader's followers into blocks, and give each text to every tile (``low``, ``high``) of its block."""
-    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("bytes") / settings.block_bytes)
-    sizes = followers.groupBy("leader").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    seated = lookup(followers, sizes, "leader", "inner").join(contenders, "doc_id")
-    dealt = seated.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS to")
-    tile = ["leader", "least(block, to) AS low", "greatest(block, to) AS high"]
-    return dealt.selectExpr(*tile, "block", "doc_id", "trees", "copies", "signature", "text")
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    """Finds the links of one tile that meet at ``prefix`` and did not at ``searched``."""
-
-    settings: JoinSettings
-    prefix: int
-    searched: int | None
-    list_pairs: bool
-
-    def as_function(self):
-        """A plain function of one table, as Spark's grouped map wants it."""
-        return lambda tile: self._findings(tile.sort_by("doc_id").combine_chunks().to_batches()[0])
-
-    def _findings(self, tile: pa.RecordBatch) -> pa.Table:
-        ids, copies = values_of(tile["doc_id"]), values_of(tile["copies"])
-        left, right, similarity = self._links(tile)
-        degree = np.bincount(np.r_[left, right], np.r_[copies[right], copies[left]], len(ids)).astype(np.int64)
-        first = ids[first_of_group(len(ids), left, right)]
-        parts = {_TALLY: np.unique((100 * similarity).astype(np.int64), return_counts=True)}
-        if self.list_pairs:
-            parts[_PAIR] = ids[np.minimum(left, right)], ids[np.maximum(left, right)]
-        else:
-            parts[_DEGREE] = ids[degree > 0], degree[degree > 0]
-            parts[_BRIDGE] = first[first < ids], ids[first < ids]
-        kind = np.repeat(list(parts), [len(a) for a, _ in parts.values()])
-        measured = np.zeros(len(kind))
-        measured[kind == _PAIR] = similarity if self.list_pairs else 0
-        a, b = map(np.concatenate, zip(*parts.values()))
-        return pa.table({"kind": kind, "a": a, "b": b, "similarity": measured})
-
-    def _links(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        forest, block = self.settings.forest, values_of(tile["block"])
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        signatures = tile["signature"].take(left), tile["signature"].take(right)
-        tree = forest.first_meeting(*signatures, self.prefix)
-        is_led_here = (values_of(tile["trees"])[left, None] >> tree) & 1 > 0
-        is_candidate = is_led_here if low < high else np.triu(is_led_here, 1)
-        if self.searched:
-            is_candidate &= forest.first_meeting(*signatures, self.searched) == forest.trees
-        similarity = forest.similarities(tile["text"], left, right) if is_candidate.any() else np.zeros(tree.shape)
-        rows, columns = np.nonzero(is_candidate & (similarity >= self.settings.threshold))
-        return left[rows], right[columns], similarity[rows, columns]
+    unique = scratch.save(unique.select("doc_id", "text_hash", "copies", "bytes", "signature").distinct()).rows
+    return members, search_forest(texts, unique, settings, kinds, scratch)

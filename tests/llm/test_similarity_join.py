@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 
 from lakesync.llm import jobs
+from lakesync.llm.forest_search import JoinSettings
 from lakesync.llm.minhash import Forest
-from lakesync.llm.similarity_join import JoinSettings, drop_near_duplicates, similar_pairs, similarity_classes
+from lakesync.llm.similarity_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 from tests.support import assert_same_rows, groups_of, sample_dir
 
@@ -47,6 +48,11 @@ def test_a_group_that_spans_many_tiles_counts_each_link_once(docs, as_if_huge):
     assert_same_rows(found.drop("copy_of"), classes_of(near_copies()))
 
 
+def test_scouting_a_large_family_loses_no_link_between_groups(docs):
+    kept = drop_near_duplicates(docs(near_copies()), JoinSettings(block_texts=3))
+    assert_same_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in classes_of(near_copies())})
+
+
 def test_pairs_name_each_text_by_its_first_document(docs):
     originals = {text: (doc_id, text) for doc_id, text, *_ in reversed(near_copies())}
     assert_same_rows(similar_pairs(docs(near_copies())), all_links(originals.values()))
