@@ -6,6 +6,7 @@ exactly the columns that they were given, whatever those are called. An empty ta
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from lakesync.llm.mixing import mix_sources, tempered_weights
 from lakesync.llm.packing import cut_into_pieces, pack_pieces
 from lakesync.llm.similarity_join import drop_near_duplicates
 from lakesync.llm.vocabulary import load_vocabulary
+from lakesync.session import build_session
 from lakesync.sources.scratch import Scratch
 
 
@@ -89,3 +91,16 @@ def _in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame],
     own = F.struct(*quoted(other_columns(docs, ["text"]))).alias("own")
     rows = operator(docs.select("doc_id", "text", *needed, own))
     return rows.select(*(name if name == "text" else column(name, "own").alias(name) for name in docs.columns))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its result as Parquet."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
