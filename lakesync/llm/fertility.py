@@ -66,6 +66,10 @@ def judge_fertility(
     """Measure all documents once, fit the bands to them, and add the columns of :func:`apply_bands`.
 
     The measured rows are checkpointed in between; without ``keep_text`` that spares storing the texts.
+
+    Texts are measured whole, however long. A null or blank one is rejected, a null language falls back to the
+    script, and the id is not read. Repeated rows are judged alike, and a measure just at a band's edge is within it.
+    An empty table stays empty, and input columns with the names of the results are replaced.
     """
     measured = measure_fertility(docs, vocabularies)
     measured = materialize(measured if keep_text else measured.drop("text"))

@@ -29,7 +29,7 @@ def integer_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """``vec_id`` and ``vector``, which holds floor(``scale`` * x) for each component x of ``embedding``.
 
     Left out are rows with a null id, and vectors that are null, hold a null or non-finite component, or are so
-    long (a norm of 2 ** 31 after scaling) that a score could overflow.
+    long (a norm of 2 ** 31 after scaling) that a score could overflow. Other columns are not read.
     """
     scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS x")
     usable = f"vec_id IS NOT NULL AND aggregate(x, 0D, (sum, x) -> sum + x * x) < {_MAX_SQUARED_NORM}D"

@@ -74,7 +74,8 @@ def score_quality(docs: DataFrame, model: LineCrf) -> DataFrame:
     """Add ``line_scores``, each line's probability of being good, and their weighted mean ``score``.
 
     A line weighs its code points plus one, so a null or empty text scores as its one empty line. Only the
-    text is read. Each row is scored by itself, and nothing is shuffled.
+    text is read, whole however long, so rows with equal texts score alike and nulls elsewhere do not matter.
+    An empty table stays empty, and input columns with the names of the results are replaced.
     """
 
     def score(texts: pa.Array) -> dict:

@@ -94,6 +94,7 @@ def dedup_lines(docs: DataFrame, batches: int = 4, fanout: int = 3, min_length:
     The documents pass through a new :class:`LineIndex` in ``batches`` ascending ranges of ids; the result is
     the same for any number. A document keeps all its copies of a line that it owns. A null or empty text is
     one empty line. Rows that share an id own lines together. A row with a null id neither owns nor loses any.
+    Texts may be of any length. An empty table stays empty, and input columns named like the results are replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
         shares = [step / batches for step in range(1, batches + 1)]

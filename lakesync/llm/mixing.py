@@ -64,7 +64,9 @@ def mix_sources(
     ends at the first slot whose source has run out. Later blocks get a null slot, as do sources without weight.
 
     The key None in ``weights`` stands for all sources that it does not name, null included. Repeated rows each
-    take their place, and a null or negative size counts as 0. See :func:`whole_shares` for the precision.
+    take their place, and a null or negative size counts as 0. The text, whatever it is, serves only to shuffle
+    rows with a null id. An empty table stays empty, and input columns named like the results are replaced.
+    See :func:`whole_shares` for the precision of the weights, and :func:`pfair_schedule` for ties.
     """
     require_columns(docs, ["doc_id", "text", "source"], "table of documents")
     spark, names = docs.sparkSession, sorted(weights.keys() - {None})

@@ -31,7 +31,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
     """Each document's tokens and ``end_id`` as rows of ``doc_id``, ``piece``, ``start``, ``length`` and binary ``ids``.
 
     A document longer than ``capacity`` gives full pieces after a first one with the remainder. A null or empty
-    text gives ``end_id`` alone. Each row is cut by itself, also if its id is null or repeated.
+    text gives ``end_id`` alone. Each row is cut by itself, also if its id is null or repeated. Other columns
+    are not read, and an empty table gives no pieces.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -56,8 +57,11 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to rows with a ``length`` from 1 to ``capacity`` their ``sequence_id`` and their ``offset`` in it.
 
-    Both count from 0 without gaps. Other columns travel along, and repeated rows each get a place. The rows are
-    checkpointed. Only the counts by length are collected, and the plan that is broadcast has a few rows per length.
+    Both count from 0 without gaps. Other columns travel along, unless they are named like the results. Rows of
+    equal length take their places in the order of a hash, repeated ones each their own. An empty table stays empty.
+
+    The rows are checkpointed. Only the counts by length are collected, and the plan that is broadcast has a few
+    rows per length.
     """
     pieces = materialize(pieces)
     length = F.col("length").cast("long")

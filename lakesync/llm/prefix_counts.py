@@ -40,7 +40,8 @@ def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``prefix_tokens``: at index n, the number of tokens in the first n code points of the text.
 
     The vocabulary must be a byte-level BPE. A special string counts as one token once it is complete. A null
-    or empty text gives ``[0]``. Each row is counted by itself, whatever its id, and nothing is shuffled.
+    or empty text gives ``[0]``. Each row is counted whole and by itself, also if it is very long, repeated or
+    has a null id. An empty table stays empty, and an input column ``prefix_tokens`` is replaced.
     """
     if not isinstance(vocabulary, ByteBpe):
         raise ValueError("prefix counts need a byte-level BPE vocabulary")

@@ -108,7 +108,10 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20,
 
     They are the secrets of ``KNOWN_FORMS``, and with kind ``random`` each token of ``min_length`` characters
     or more that has ``min_bits`` of evidence for every ``min_length`` of them. Spans of different kinds may
-    overlap. A null or empty text has none. Each row is scanned by itself, and nothing is shuffled.
+    overlap; at the same start they come in the order of the kinds.
+
+    Each row is scanned whole and by itself, also if it is very long, repeated or has a null id. A null or empty
+    text has no spans, an empty table stays empty, and an input column ``secrets`` is replaced.
     """
     forms = {**KNOWN_FORMS, RANDOM: (f"({_TOKEN_CHARACTER}{{{min_length},}})", min_length)}
 

@@ -41,7 +41,8 @@ def dedup_substrings(
     Adds ``removed_spans`` (``start``, ``end``, in words of the input), ``n_words`` (before) and ``n_removed``.
     Matches are judged on the input. A removed word takes the blanks after it along; all others stay as they are.
     Repeats within one document, or among rows that share an id, stay. A null text becomes empty. A row with a
-    null id neither loses words nor costs any other row some. The two bounds do not affect the result.
+    null id neither loses words nor costs any other row some. Texts may be of any length. An empty table stays
+    empty, and input columns named like the results are replaced. The two bounds do not affect the result.
     """
     texts = docs.select(*row_key(docs), text_of(docs).alias("text")).where("doc_id IS NOT NULL")
     with Scratch(docs.sparkSession) as scratch:
