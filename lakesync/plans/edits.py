@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesync.errors import KeyViolation
-from lakesync.functions.columns import Key, any_null, key_columns, quoted
+from lakesync.functions.columns import Key
 from lakesync.functions.schema import merge_schemas
 from lakesync.operators import dml
-from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
-from lakesync.operators.keys import CONFLICT
+from lakesync.operators.joins import BROADCAST_BYTES
 from lakesync.operators.merge import (
     ACTION,
     BEFORE,
@@ -28,10 +26,10 @@ from lakesync.operators.merge import (
     Clause,
     Expression,
     fail_on_bad_keys,
-    kept_rows,
     merge_outcome,
     prepare_source,
 )
+from lakesync.plans.batches import KeyedBatch
 from lakesync.plans.rewrites import commit_outcome, placed_rows
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table
@@ -92,30 +90,9 @@ def write_batch_merge(
     rows pass straight through. A larger batch is joined to the touched files in the usual way.
     Clauses for rows that the source lacks need the whole table; use :func:`merge_into` for them.
     """
-    if any(clause.needs_whole_target for clause in clauses):
-        raise ValueError("a batch cannot tell which rows are missing from the source")
-    key = key_columns(key)
     with Scratch(table.spark) as scratch:
-        prepared, measured = scratch.save(
-            prepare_source(batch, table.scan(base), key),
-            key_bytes=broadcast_size(key),
-            bad_keys=F.count_if(any_null(key) | F.col(CONFLICT)),
-        )
-        if measured["bad_keys"]:
-            raise KeyViolation(f"the batch has {measured['bad_keys']} null or conflicting keys")
-        if measured["key_bytes"] is None:
-            return base
-
-        is_small = measured["key_bytes"] <= broadcast_bytes
-        keys = prepared.select(*quoted(key))
-        keys = F.broadcast(keys) if is_small else keys
-        touched = table.files_holding(base, table.scan_with_files(base).join(keys, key, "left_semi"))
-        rows = table.scan_files(base, touched)
-        matched = rows.join(keys, key, "left_semi") if is_small else rows
-        merged = base.layout.gather(kept_rows(merge_outcome(matched, prepared, key, clauses)))
-        if is_small:
-            merged = rows.join(keys, key, "left_anti").unionByName(merged)
-        return table.rewrite_files(base, touched, merged)
+        prepared = prepare_source(batch, table.scan(base), key)
+        return KeyedBatch(prepared, key, scratch, broadcast_bytes).merge_into(table, base, clauses)
 
 
 def _rewrite(table: Table, action: str, condition: Expression, edit: Callable[[DataFrame], DataFrame]) -> Version:

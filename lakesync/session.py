@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Checkpointed results are removed from the shared folder when nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load or a stream batch runs a dozen small queries, so the generated code of several must stay compiled,
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # and be shared with the copies of the session that streams run in.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a wide merge.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,7 +28,7 @@ from lakesync.operators.joins import union_all
 from lakesync.operators.keys import with_filled_key
 from lakesync.sources.table import Table
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import SeenLog, adding, merge_once, within_range_of
+from lakesync.streaming.state import SeenLog, add_once, within_range_of
 
 
 class DeletionStream(TableStream):
@@ -106,7 +106,7 @@ class ChangeCountStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._seen.add(batch, batch_id).fresh
-        merge_once(self.table, self._tallies(batch, fresh), self._GROUP, adding(self._COUNTS), batch_id)
+        add_once(self.table, self._tallies(batch, fresh), self._GROUP, self._COUNTS, batch_id)
 
     def _tallies(self, delivered: DataFrame, fresh: DataFrame) -> DataFrame:
         parts = (

@@ -13,7 +13,7 @@ from lakesync.sources.storage import observed, read_parquet
 from lakesync.sources.table import Table
 from lakesync.sources.versions import Version
 from lakesync.streaming.base import LAST_BATCH, TableStream, is_applied
-from lakesync.streaming.state import adding, merge_once
+from lakesync.streaming.state import add_once
 
 LINE_HASH = "line_hash"
 
@@ -61,7 +61,7 @@ class LandingStream(TableStream):
             moved.selectExpr(f"_held_file AS {FILE_NAME}", "-1L AS new_lines"),
         ]
         # The raw table is published last, so a repeated batch works out the same credits.
-        merge_once(self.ledger, _by_file(union_all(entries)), FILE_NAME, adding(_COUNTS, _OTHER_TOTALS), batch_id)
+        add_once(self.ledger, _by_file(union_all(entries)), FILE_NAME, _COUNTS, batch_id, _OTHER_TOTALS)
         kept = self._without(base, moved) if counts.get["moved"] else base
         self.table.commit(kept.successor("ingest", {LAST_BATCH: batch_id}, paths=[*kept.paths, *written]))
 

@@ -27,10 +27,11 @@ from lakesync.operators.soft_delete import (
     UPDATED,
     UPDATED_TIME,
 )
+from lakesync.plans.batches import KeyedBatch
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table
 from lakesync.streaming.base import TableStream
-from lakesync.streaming.state import KeyedBatch, merge_once
+from lakesync.streaming.state import merge_once
 
 POSITIONS = "positions"
 
@@ -71,9 +72,9 @@ class UpsertStream(TableStream):
         ]
         with Scratch(self.table.spark) as scratch:
             latest = KeyedBatch(latest_by_key(batch, self._key, ["_last"]), self._key, scratch)
-            merge_once(self._positions, latest.rows.select(*quoted(self._key), "_last"), self._key, advance, batch_id)
+            merge_once(self._positions, latest, advance, batch_id)
             newest = latest.rows.join(latest.found_in(self._positions.read()), [*self._key, "_last"], "left_semi")
-            merge_once(self.table, newest, self._key, clauses, batch_id)
+            merge_once(self.table, latest.with_rows(newest), clauses, batch_id)
 
 
 class SoftDeleteStream(TableStream):
@@ -115,9 +116,8 @@ class SoftDeleteStream(TableStream):
         ]
         with Scratch(self.table.spark) as scratch:
             latest = KeyedBatch(self._counted_ends(batch, scratch), self._key, scratch)
-            positions = latest.rows.select(*quoted(self._key), "_first", "_last")
-            merge_once(self._positions, positions, self._key, advance, batch_id)
-            merge_once(self.table, self._with_audit_values(latest), self._key, clauses, batch_id)
+            merge_once(self._positions, latest, advance, batch_id)
+            merge_once(self.table, latest.with_rows(self._with_audit_values(latest)), clauses, batch_id)
 
     def _counted_ends(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         """Each key's last change that counts, with its ``_first`` one and whether the key ``_is_new``."""

@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.columns import Key, column, key_columns, quote, quoted
-from lakesync.operators.joins import BROADCAST_BYTES, broadcast_size
+from lakesync.functions.columns import Key, column, quote
 from lakesync.operators.keys import distinct_rows
 from lakesync.operators.merge import Assignments, Clause, when_matched, when_not_matched
-from lakesync.plans.edits import write_batch_merge
+from lakesync.plans.batches import KeyedBatch
 from lakesync.plans.maintenance import compact
 from lakesync.sources.scratch import Scratch
 from lakesync.sources.table import Table
@@ -22,34 +21,24 @@ from lakesync.streaming.base import LAST_BATCH, is_applied
 COMPACT_EVERY = 64
 
 
-def merge_once(table: Table, batch: DataFrame, key: Key, clauses: Sequence[Clause], batch_id: int) -> None:
-    """Merge a batch of one row per key into the files that hold those keys, unless that has happened already."""
+def merge_once(table: Table, batch: KeyedBatch, clauses: Sequence[Clause], batch_id: int) -> None:
+    """Merge a batch into the files that hold its keys, unless that has happened already."""
     base = table.version()
     if is_applied(base, batch_id):
         return
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         base = compact(table)
-    table.commit(write_batch_merge(table, base, batch, key, clauses).successor("merge", {LAST_BATCH: batch_id}))
+    table.commit(batch.merge_into(table, base, clauses).successor("merge", {LAST_BATCH: batch_id}))
 
 
-def adding(counts: Sequence[str], also: Assignments | None = None) -> list[Clause]:
-    """Merge clauses that add a batch's ``counts`` to the stored ones."""
+def add_once(
+    table: Table, totals: DataFrame, key: Key, counts: Sequence[str], batch_id: int, also: Assignments | None = None
+) -> None:
+    """Add the ``counts`` in a batch's ``totals`` per key to the stored ones, and set the columns in ``also``."""
     sums = {name: f"target.{name} + source.{name}" for name in counts}
-    return [when_matched().update({**sums, **(also or {})}), when_not_matched().insert_all()]
-
-
-class KeyedBatch:
-    """A batch of one row per key, saved so that its size is known."""
-
-    def __init__(self, rows: DataFrame, key: Key, scratch: Scratch):
-        self._key = key_columns(key)
-        self.rows, measured = scratch.save(rows, key_bytes=broadcast_size(key))
-        self._is_small = (measured["key_bytes"] or 0) <= BROADCAST_BYTES
-
-    def found_in(self, stored: DataFrame) -> DataFrame:
-        """The ``stored`` rows that have one of the batch's keys. They are shuffled only for a large batch."""
-        keys = self.rows.select(*quoted(self._key))
-        return stored.join(F.broadcast(keys) if self._is_small else keys, self._key, "left_semi")
+    clauses = [when_matched().update({**sums, **(also or {})}), when_not_matched().insert_all()]
+    with Scratch(table.spark) as scratch:
+        merge_once(table, KeyedBatch(totals, key, scratch), clauses, batch_id)
 
 
 class Arrivals(NamedTuple):

@@ -41,8 +41,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory, class_folder: str) -> Iterat
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny queries, whose time goes mostly into preparing them.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("lakesync tests", "local[4]", settings)

@@ -4,7 +4,7 @@ import pytest
 
 from lakesync import LakesyncError
 from lakesync.streaming.base import read_file_stream
-from lakesync.streaming.state import SeenLog, adding, merge_once
+from lakesync.streaming.state import SeenLog, add_once
 from tests.support import assert_same_rows
 
 SCHEMA = "key int, total bigint"
@@ -13,7 +13,7 @@ SCHEMA = "key int, total bigint"
 def test_a_batch_rewrites_only_the_file_that_holds_its_key(spark, frame, table):
     totals = table("totals")
     totals.replace(spark.range(0, 8, 1, 4).selectExpr("int(id) AS key", "100L AS total"))
-    merge_once(totals, frame(SCHEMA, (0, 1), (8, 1)), "key", adding(["total"]), 0)
+    add_once(totals, frame(SCHEMA, (0, 1), (8, 1)), "key", ["total"], 0)
     assert len(totals.version().removed) == 1
     assert_same_rows(totals.read().where("total != 100"), [(0, 101), (8, 1)])
 
@@ -22,10 +22,10 @@ def test_a_repeated_batch_is_skipped_and_a_lost_checkpoint_is_noticed(frame, tab
     monkeypatch.setattr("lakesync.streaming.state.COMPACT_EVERY", 4)
     totals = table("totals").create(SCHEMA)
     for batch in (0, 1, 2, 3, 3):
-        merge_once(totals, frame(SCHEMA, (batch % 3, 1)), "key", adding(["total"]), batch)
+        add_once(totals, frame(SCHEMA, (batch % 3, 1)), "key", ["total"], batch)
     assert_same_rows(totals.read(), [(0, 2), (1, 1), (2, 1)])
     with pytest.raises(LakesyncError, match="checkpoint"):
-        merge_once(totals, frame(SCHEMA, (0, 1)), "key", adding(["total"]), 0)
+        add_once(totals, frame(SCHEMA, (0, 1)), "key", ["total"], 0)
 
 
 def test_a_log_takes_each_identity_once_and_answers_a_replay_alike(frame, table):
