@@ -17,6 +17,9 @@ from lakesync.llm.arrays import slices
 # A group is divided into more ranges than there are partitions, since hashing deals them out unevenly.
 _RANGES_PER_PARTITION = 4
 
+# The 64-bit words of a sieve, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 1 << 19
+
 
 def private_name(label: str) -> str:
     """A name for a working column that no input has."""
@@ -52,6 +55,20 @@ def attach(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
     return keyed.join(notes.toDF(*key, name), key, "left").drop(*key)
 
 
+def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``docs`` whose ``doc_id`` is in ``wanted``, and by chance some others, without shuffling them.
+
+    It spares a join that follows from shuffling texts that it would drop. The sieve is a bitmap of fixed size,
+    so it lets more through as ``wanted`` grows beyond ten million ids.
+    """
+    word, bits = private_name("word"), private_name("bits")
+    place = F.pmod(F.xxhash64("doc_id"), 64 * _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = wanted.groupBy(F.shiftright(place, 6).alias(word)).agg(F.bit_or(bit).alias(bits))
+    marked = docs.withColumn(word, F.shiftright(place, 6)).join(F.broadcast(bitmap), word)
+    return marked.where(F.col(bits).bitwiseAND(bit) != 0).drop(word, bits)
+
+
 def with_measures(docs: DataFrame, measure: Callable[..., Mapping], schema: str, *others: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a few megabytes of whole texts at a time.
 

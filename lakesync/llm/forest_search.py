@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.arrays import values_of
+from lakesync.llm.documents import sieve
 from lakesync.llm.minhash import LABEL_BYTES, Forest, first_of_group
 from lakesync.operators.graph import connected_groups
 from lakesync.operators.skew import lookup
@@ -83,7 +84,7 @@ def search_forest(
     leaves = _sorted_leaves(signed, settings.forest).where(F.col("reach") >= settings.shortest_prefix())
     leaves = scratch.save(leaves).rows
     wanted = signed.join(leaves.select("doc_id").distinct(), "doc_id")
-    contenders = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    contenders = sieve(texts, leaves).join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
     contenders = scratch.save(contenders.drop("text_hash", "bytes")).rows
 
     def verified(seats: DataFrame, verifier: _Verifier) -> DataFrame:
@@ -128,7 +129,8 @@ def _sorted_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
 def _followers(leaves: DataFrame, prefix: int, searched: int | None, scratch: Scratch) -> DataFrame:
     """Each text with each ``leader`` of its nodes at ``prefix``, and the ``trees`` of those nodes as bits.
 
-    A node is left out if all its leaves lay below one node at the longer prefix ``searched`` before.
+    A node does not count if all its leaves lay below one node at the longer prefix ``searched`` before.
+    ``met`` has the trees in which the text lay below one node with the leader then.
     """
 
     def node(labels: int) -> Column:
@@ -136,10 +138,11 @@ def _followers(leaves: DataFrame, prefix: int, searched: int | None, scratch: Sc
 
     below = {"node": node(prefix), "branch": node(searched) if searched else F.col("doc_id")}
     placed = leaves.where(F.col("reach") >= prefix).withColumns(below).drop("path", "reach")
-    forks = (F.min("branch") < F.max("branch")).alias("forks")
-    leaders = placed.groupBy("node").agg(F.min("doc_id").alias("leader"), forks).where("forks")
-    followers = lookup(placed, leaders, "node", "inner").groupBy("leader", "doc_id", "bytes")
-    return scratch.save(followers.agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))).rows
+    facts = ["min(doc_id) AS leader", "min_by(branch, doc_id) AS trunk", "min(branch) < max(branch) AS forks"]
+    leaders = placed.groupBy("node").agg(*map(F.expr, facts))
+    bits = ["bit_or(bigint(forks) << tree) AS trees", "bit_or(bigint(branch = trunk) << tree) AS met"]
+    followers = lookup(placed, leaders, "node", "inner").groupBy("leader", "doc_id", "bytes").agg(*map(F.expr, bits))
+    return scratch.save(followers.where("trees != 0")).rows
 
 
 def _seats(
@@ -147,7 +150,7 @@ def _seats(
 ) -> tuple[DataFrame, int]:
     """Each follower's ``block``, and the ``first`` and ``last`` to compare it with; and any leader's most blocks.
 
-    The largest of the known
+    Followers who all met in one tree before have nothing new to compare. The largest of the known
     ``groups`` among a leader's followers gets the last blocks, which are not compared with one another.
     """
     followers = followers.withColumn("is_open", F.lit(True))
@@ -161,8 +164,8 @@ def _seats(
         texts, size = f"count_if({condition})", f"sum(if({condition}, bytes, 0))"
         return f"least({texts}, ceil(greatest({texts} / {settings.block_texts}, {size} / {settings.block_bytes})))"
 
-    measures = [f"{blocks('is_open')} AS open", f"{blocks('NOT is_open')} AS settled"]
-    sizes = followers.groupBy("leader").agg(*map(F.expr, measures)).where("open > 0")
+    measures = [f"{blocks('is_open')} AS open", f"{blocks('NOT is_open')} AS settled", "bit_and(met) = 0 AS has_news"]
+    sizes = followers.groupBy("leader").agg(*map(F.expr, measures)).where("has_news AND open > 0")
     sizes, measured = scratch.save(sizes, most=F.max("open"))
     seats = lookup(followers, sizes, "leader", "inner").selectExpr(
         "leader",

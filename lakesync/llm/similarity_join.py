@@ -78,8 +78,11 @@ def _search(docs: DataFrame, settings: JoinSettings, kinds: tuple[int, ...], scr
     )
     signed = scratch.save(signed).rows
     contents = signed.groupBy("doc_id").agg(F.min(F.struct("text_hash", "check")).alias("content"))
+    contents = scratch.save(contents).rows
     originals = contents.groupBy("content").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"))
-    members = lookup(contents, originals, "content", "inner").select("doc_id", "content.text_hash", "copy_of", "copies")
+    members = lookup(contents, scratch.save(originals.where("copies > 1")).rows, "content").selectExpr(
+        "doc_id", "content.text_hash", "coalesce(copy_of, doc_id) AS copy_of", "coalesce(copies, 1) AS copies"
+    )
     members = scratch.save(members).rows
     unique = signed.join(members.where("doc_id = copy_of"), ["doc_id", "text_hash"])
     unique = scratch.save(unique.select("doc_id", "text_hash", "copies", "bytes", "signature").distinct()).rows
