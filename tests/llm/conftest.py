@@ -25,9 +25,10 @@ def byte_bpe() -> Vocabulary:
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
-def corpus_dir(request: pytest.FixtureRequest, frame, tmp_path) -> str:
-    """Each set of corpus tables in turn."""
+def corpus_dir(request: pytest.FixtureRequest, frame, tmp_path, monkeypatch) -> str:
+    """Each set of corpus tables in turn. Tasks work through the sample in many slices, as they do on large data."""
     if request.param == "sample":
+        monkeypatch.setattr("lakesync.llm.arrays.SLICE_BYTES", 10_000)
         return sample_dir("sf0.001")
     nan, inf = float("nan"), float("inf")
     vectors = [(0, [1.0, 0.5]), (1, [1.0, 0.5]), (1, [1.0, 0.5]), (2, [0.5, 1.0]), (2, [-1.0, 0.0]), (20, [0.0, 0.0])]
