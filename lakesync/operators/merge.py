@@ -154,7 +154,7 @@ def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Seq
 
     ``ACTION`` is the action of the clause that applied, ``UNCHANGED`` if none did, or else
     ``NULL_KEY`` or ``CONFLICTING_KEY``, for which any target row stays as it is. ``KEPT`` says
-    whether the row belongs in the new table, ``BEFORE`` is the target's row as it was, and ``ROW_COUNT``
+    whether the row belongs in the new table, ``BEFORE`` is the target's old row, if any, and ``ROW_COUNT``
     counts the key's source rows.
     """
     key = key_columns(key)
@@ -180,7 +180,7 @@ def merge_outcome(target: DataFrame, prepared: DataFrame, key: Key, clauses: Seq
     actions = " ".join(f"WHEN {number} THEN '{clause.action}'" for number, clause in enumerate(clauses))
     action = F.expr(f"CASE _clause {actions} ELSE '{UNCHANGED}' END")
     kept = F.when(in_target(), action != DELETE).otherwise(action == INSERT)
-    before = F.expr(f"struct({', '.join(quoted(target.columns, TARGET))}) AS {BEFORE}")
+    before = F.when(in_target(), F.expr(f"struct({', '.join(quoted(target.columns, TARGET))})")).alias(BEFORE)
     # Exploding has the clause chosen once; Spark would copy a plain column into every later filter.
     return (
         pair_by_key(prepared, target, key)

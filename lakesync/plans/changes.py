@@ -55,7 +55,7 @@ def _recorded(table: Table, version: Version) -> DataFrame:
     is_new = F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE)
     image = F.when(is_new, F.struct(*quoted(version.schema.names))).otherwise(F.col(merge.BEFORE))
     feed = explode_labels(recorded_changes(table, version), CHANGE_TYPE, kinds)
-    return feed.select(CHANGE_TYPE, image.alias("_row")).select(CHANGE_TYPE, "_row.*")
+    return feed.select(CHANGE_TYPE, image.alias("_row")).where("_row IS NOT NULL").select(CHANGE_TYPE, "_row.*")
 
 
 def _compared(table: Table, old: Version, new: Version, key: Key | None) -> DataFrame:

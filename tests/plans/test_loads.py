@@ -104,6 +104,7 @@ def test_a_row_of_the_view_that_the_source_lacks_goes_straight_to_the_deleted_ro
     hard_delete_load(frame(SCHEMA, (9, "stray")), stage, "id", NOW, source_keys=frame(SCHEMA, *STORED))
     assert_same_rows(stage.read().select("id", "name"), STORED)
     assert_same_rows(table("stage_deleted_rows").read(), [(9, "stray", 1, NOW, NOW)])
+    assert table_changes(stage, "id", after=1).isEmpty()
 
 
 @pytest.mark.parametrize("commit", range(3))
