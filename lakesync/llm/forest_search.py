@@ -33,7 +33,7 @@ from lakesync.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 # The kinds of findings (kind, a, b): b links for the text a; enough links between a and b to connect each group;
-# every link, with its similarity; and b links whose similarity is a percent.
+# every link, with its similarity; and b texts whose weakest link in a tile has a similarity of a percent.
 DEGREE, BRIDGE, PAIR, _TALLY = range(4)
 
 # A family of up to so many blocks is simply compared in full.
@@ -64,7 +64,8 @@ class JoinSettings:
         """The longest prefix, up to the one that found these links, whose estimated recall reaches the target.
 
         A link that had the chance p of being found stands for 1 / p links. One more is assumed just at the
-        threshold, so that finding few links is not taken as proof that there are few.
+        threshold, so that finding few links is not taken as proof that there are few. The search counts only each
+        text's weakest link, so that the many strong links of one large family cannot outvote the rest.
         """
         similarity = np.maximum([0, *links_by_percent], 100 * self.threshold) / 100
         links = np.array([1, *links_by_percent.values()]) / self.forest.chance(similarity, prefix)
@@ -104,7 +105,7 @@ def search_forest(
             seats, _ = _seats(followers, groups, settings, scratch)
         passes.append(verified(seats, verifier))
         links_by_percent.update(dict(findings_of(_TALLY, passes[-1]).groupBy("a").sum("b").collect()))
-        log.info("Prefixes of %d labels give %d links between different texts", prefix, links_by_percent.total())
+        log.info("Searched prefixes of %d labels; %d links inform the recall", prefix, links_by_percent.total())
         searched, prefix = prefix, settings.needed_prefix(links_by_percent, prefix)
     return reduce(DataFrame.union, passes)
 
@@ -203,11 +204,13 @@ class _Verifier:
         left, right, similarity = self._links(tile)
         degree = np.bincount(np.r_[left, right], np.r_[copies[right], copies[left]], len(ids)).astype(np.int64)
         first = ids[first_of_group(len(ids), left, right)]
+        weakest = np.ones(len(ids))
+        np.minimum.at(weakest, np.r_[left, right], np.r_[similarity, similarity])
         parts = {
             DEGREE: (ids[degree > 0], degree[degree > 0]),
             BRIDGE: (first[first < ids], ids[first < ids]),
             PAIR: (ids[np.minimum(left, right)], ids[np.maximum(left, right)]),
-            _TALLY: np.unique((100 * similarity).astype(np.int64), return_counts=True),
+            _TALLY: np.unique((100 * weakest[degree > 0]).astype(np.int64), return_counts=True),
         }
         kinds = [*self.kinds, _TALLY]
         a, b = map(np.concatenate, zip(*map(parts.get, kinds)))
