@@ -55,8 +55,10 @@ class Changes:
             "census": file_census(F.when(is_outdated, F.col(FILE))),
         }
         counted, observation = observed(changed, measures)
+        # The rows inserted into an empty plain table get a folder of their own, which then serves as its data.
+        self._is_first_fill = not base.paths and base.layout == PLAIN
         with base.layout.joining(table.spark):
-            counted.write.parquet(location, mode="errorifexists", partitionBy=ACTION)
+            counted.write.parquet(location, mode="errorifexists", partitionBy=ACTION if self._is_first_fill else None)
         self._measured = observation.get
         self._rows = read_parquet(table.spark, [location], changed.schema)
         self.schema = base.schema if base.exists else changed.drop(ACTION, BEFORE, FILE, ROW).schema
@@ -73,7 +75,7 @@ class Changes:
         table, base = self._table, self._base
         if not self:
             return base
-        if not base.paths and base.layout == PLAIN and self._measured["inserted"]:
+        if self._is_first_fill and self._measured["inserted"]:
             return base.exchanging(Files(), [f"{self.location}/{ACTION}={INSERT}"])
         touched = table.files_in(base, self._measured["census"])
         if base.layout.is_bucketed_by(self._key) and not touched.singles:
