@@ -28,6 +28,9 @@ _CERTAIN_SPLITS = (
     (string.ascii_letters, ".,;:!?"),
 )
 
+# Longer chunks are left to the tokenizers library; tiktoken's matcher overflows on a very long run of blanks.
+_LONG_CHUNK_BYTES = 10_000
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a sentencepiece ``.model`` or a tokenizers ``.json`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
@@ -128,6 +131,7 @@ class ByteBpe(Vocabulary):
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         # The two libraries may know different versions of Unicode, which all agree up to the Cyrillic block.
         unusual = values_of(pc.match_substring_regex(chunks, r"[^\x00-\x{4FF}]"))
+        unusual |= values_of(pc.binary_length(chunks)) > _LONG_CHUNK_BYTES
         for special in self.specials:
             unusual |= values_of(pc.match_substring(chunks, special))
         fast, exact = self._by_rank.encode_ordinary, self._library_ids

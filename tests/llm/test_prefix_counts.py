@@ -27,6 +27,10 @@ def test_every_prefix_has_the_librarys_count(byte_bpe, texts):
     assert byte_bpe.encode(pa.array(texts)).to_pylist() == [library_ids(byte_bpe, text) for text in texts]
 
 
+def test_a_very_long_run_of_blanks_is_encoded(byte_bpe):
+    assert byte_bpe.encode(pa.array(["\n" * 1_200_001 + "a"])).value_lengths().to_pylist() == [600_002]
+
+
 def test_the_job_counts_as_the_library_does(spark, corpus_dir, corpus, byte_bpe):
     counts = [(doc_id, len((text or "").encode()), len(library_ids(byte_bpe, text or ""))) for doc_id, text in corpus]
     found = jobs.token_counts(spark, corpus_dir).drop("chars_within_limit")
