@@ -106,7 +106,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 200, code_names: i
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_bits: float = 16.0) -> DataFrame:
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``) in code points, end exclusive, ordered by start.
 
-    They are the secrets of ``KNOWN_FORMS``, and with kind ``random`` each token of ``min_length`` characters
+    They are the matches of ``KNOWN_FORMS``, and with kind ``random`` each token of ``min_length`` characters
     or more that has ``min_bits`` of evidence for every ``min_length`` of them. Spans of different kinds may
     overlap; at the same start they come in the order of the kinds.
 
@@ -121,7 +121,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20,
             token = match[match.lastindex]
             needed = min_bits * len(token) / min_length
             if len(token) >= least and (kind != RANDOM or model.log_likelihood_ratio(token) >= needed):
-                yield kind, *match.span(match.lastindex)
+                yield kind, *match.span()
 
     def scan(texts: pa.Array) -> dict[str, list]:
         found: list[list] = [[] for _ in range(len(texts))]
