@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.arrays import Words, fold_windows, slices
+from lakesync.llm.documents import sieve
 from lakesync.operators.skew import lookup
 from lakesync.sources.scratch import Scratch
 
@@ -27,32 +28,40 @@ _PASSAGES = (
 )
 _PASSAGE_ID = "xxhash64(text_hash, offset, length(text)) AS passage"
 
+# A shard with more different reference passages than this stems from a common phrase or a large family of copies.
+_MAX_SHARD_PASSAGES = 200
+
 
 def shard_passages(texts: DataFrame, window: int, max_shard_words: int, scratch: Scratch) -> tuple[DataFrame, ...]:
     """The reference passages of all shards, those to stream through them, and each shard's ``words``.
 
-    ``texts`` holds ``doc_id``, ``text_hash`` and ``text``. A shard has at most ``max_shard_words`` and the
-    words of one document: one that would be larger, as a common phrase makes it, is divided anew with each
-    whole window as its own anchor. Then the first document is the only reference needed.
+    ``texts`` holds ``doc_id``, ``text_hash`` and ``text``. A shard has at most ``max_shard_words`` and the words
+    of one document. One that would be larger, or that a common phrase crowds with passages, is divided anew with
+    each whole window as its own anchor. Then the first document is the only reference needed.
     """
     whole = texts.selectExpr("doc_id", "text_hash", "0L AS offset", "binary(text) AS text")
+    is_crowded = F.expr(f"words > {max_shard_words} OR passages > {_MAX_SHARD_PASSAGES}")
     passages = _route(whole, window, (window + 1) // 2, scratch)
-    references, sizes, largest = _references(passages, scratch)
-    if largest > max_shard_words:
-        crowded = sizes.where(F.col("words") > max_shard_words)
+    references = _references(passages, scratch)
+    sizes, measured = scratch.save(_sizes(references), crowded=F.count_if(is_crowded))
+    if measured["crowded"]:
+        crowded = sizes.where(is_crowded).select("shard")
         again = lookup(passages, crowded, "shard", "left_semi").select(*whole.columns)
-        others = lookup(passages, crowded, "shard", "left_anti")
-        passages = others.unionByName(_route(again, window, window, scratch))
-        references, sizes, _ = _references(passages, scratch)
+        divided = _route(scratch.save(again.repartition("doc_id")).rows, window, window, scratch)
+        passages = lookup(passages, crowded, "shard", "left_anti").unionByName(divided)
+        references = lookup(references, crowded, "shard", "left_anti").unionByName(_references(divided, scratch))
+        sizes = _sizes(references)
     return references, passages.where("is_streamed").drop("is_reference", "is_streamed"), sizes
 
 
-def _references(passages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, int]:
-    """Each shard's different reference passages with their first document, its size, and the largest size."""
+def _references(passages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each shard's different reference passages, with the first document of each."""
     different = passages.where("is_reference").groupBy("shard", "text", "words")
-    references = scratch.save(different.agg(F.min("doc_id").alias("doc_id"))).rows
-    sizes = scratch.save(references.groupBy("shard").agg(F.sum("words").alias("words")), largest=F.max("words"))
-    return references, sizes.rows, sizes.measures["largest"] or 0
+    return scratch.save(different.agg(F.min("doc_id").alias("doc_id"))).rows
+
+
+def _sizes(references: DataFrame) -> DataFrame:
+    return references.groupBy("shard").agg(F.sum("words").alias("words"), F.count("*").alias("passages"))
 
 
 def _route(passages: DataFrame, window: int, anchor_words: int, scratch: Scratch) -> DataFrame:
@@ -68,7 +77,8 @@ def _route(passages: DataFrame, window: int, anchor_words: int, scratch: Scratch
     is_reference = "doc_id = shard" if anchor_words == window else "doc_id < last"
     part = f"struct(shard, start, end, {is_reference} AS is_reference)"
     parts = shared.groupBy("doc_id", "passage").agg(F.expr(f"sort_array(collect_set({part})) AS parts"))
-    return scratch.save(passages.join(parts, ["doc_id", "passage"]).mapInArrow(_cut_out, _PASSAGES)).rows
+    parts = scratch.save(parts).rows
+    return scratch.save(sieve(passages, parts).join(parts, ["doc_id", "passage"]).mapInArrow(_cut_out, _PASSAGES)).rows
 
 
 def _anchors(passages: pa.RecordBatch, window: int, anchor_words: int) -> pa.RecordBatch:
