@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakesync.llm.arrays import as_lists, bounds_of, owners, values_of
 from lakesync.llm.documents import id_of, text_of, with_measures
-from lakesync.llm.line_features import FEATURES, OWN_FEATURES, line_features, with_neighbours
+from lakesync.llm.line_features import FEATURES, OWN_FEATURES, line_features, neighbourhood
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,8 @@ class LineCrf:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability that each line is good, given all lines of its text."""
-        scores = np.einsum("lf,f->l", with_neighbours(features, bounds), self.weights) + self.bias
+        blocks = zip(neighbourhood(features, bounds), np.split(self.weights, OWN_FEATURES * np.arange(1, 4)))
+        scores = sum(np.einsum("lf,f->l", block, weights) for block, weights in blocks) + self.bias
         return forward_backward(scores, self.transitions, bounds)[0]
 
 
@@ -120,7 +121,7 @@ def forward_backward(
 
 def fit_chains(features: np.ndarray, is_good: np.ndarray, bounds: np.ndarray, penalty: float) -> LineCrf:
     """The field of greatest penalized likelihood for lines with the labels ``is_good`` (0 or 1)."""
-    features = with_neighbours(features, bounds)
+    features = np.column_stack(list(neighbourhood(features, bounds)))
     centre, spread = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 0.05)
     design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
     later = np.delete(np.arange(len(features)), bounds[:-1])

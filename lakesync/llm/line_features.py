@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,15 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _own_features(lines, lengths, bounds), lengths, bounds
 
 
-def with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of the lines before and after it. It stands in for one that is missing."""
+def neighbourhood(own: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``FEATURES`` of each line in four blocks of columns: its own, those of the lines before and after it, and
+    whether it is the first and the last. A line stands in for a neighbour that it lacks."""
     line = np.arange(len(own))
     is_first, is_last = np.isin(line, bounds), np.isin(line + 1, bounds)
-    return np.column_stack([own, own[line - ~is_first], own[line + ~is_last], is_first, is_last])
+    yield own
+    yield own[line - ~is_first]
+    yield own[line + ~is_last]
+    yield np.column_stack([is_first, is_last])
 
 
 def _own_features(lines: pa.Array, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
