@@ -32,8 +32,9 @@ _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # The contractions that fall apart when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'ll", "'re", "'ve")
 
-# The most pairs of tokens that a task remembers the answer for.
-_REMEMBERED_PAIRS = 500_000
+# The most pairs of tokens, and the most short chunks, that a task remembers the answer for.
+_REMEMBERED = 400_000
+_SHORT_CHUNK_BYTES = 32
 
 
 def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -71,11 +72,12 @@ def truncate(counted: DataFrame, budget: Column | int) -> DataFrame:
 
 
 class PrefixCounter:
-    """The dynamic programme. It solves each distinct chunk of a batch once, and adds up the chunks of each text."""
+    """The dynamic programme. It solves each distinct chunk once, and adds up the chunks of each text."""
 
     def __init__(self, vocabulary: ByteBpe):
         self._vocabulary = vocabulary
         self._follows: dict[tuple[int | None, int], bool] = {}
+        self._solved: dict[str, bytes] = {}
         # The piece solved last, with the last token and the count of each of its prefixes.
         self._piece, self._last_tokens, self._counts = b"", [None], [0]
 
@@ -100,7 +102,11 @@ class PrefixCounter:
         counts: list[int] = []
         is_word = values_of(pc.match_substring_regex(chunks, _PLAIN_WORD)).tolist()
         for chunk, plain in zip(values_of(chunks), is_word):
-            counts += self._piece_counts(chunk.encode()) if plain else self._chunk_counts(chunk)
+            if (solved := self._solved.get(chunk)) is None:
+                solved = self._piece_counts(chunk.encode()) if plain else self._chunk_counts(chunk)
+                if len(solved) <= _SHORT_CHUNK_BYTES and len(self._solved) < _REMEMBERED:
+                    self._solved[chunk] = bytes(solved)
+            counts += solved
         counts, bounds = np.array(counts, np.int32), bytes_of(chunks)[1]
         steps = np.diff(counts, prepend=np.int32(0))
         steps[bounds[:-1]] = counts[bounds[:-1]]
@@ -156,7 +162,7 @@ class PrefixCounter:
         """Whether merging the bytes of the two tokens gives these tokens again."""
         pair = [token] if previous is None else [previous, token]
         merged = self._merger.tokenize("".join(map(self._merger.id_to_token, pair)))
-        if len(self._follows) >= _REMEMBERED_PAIRS:
+        if len(self._follows) >= _REMEMBERED:
             self._follows.clear()
         fits = self._follows[previous, token] = [found.id for found in merged] == pair
         return fits

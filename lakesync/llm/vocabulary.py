@@ -147,6 +147,9 @@ def split_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     )
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = before[data[:-1]] & after[data[1:]]
+    # It also splits between a two-byte character from U+00C0 on, where most alphabets lie, and a blank.
+    ends = np.flatnonzero((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)) + 2
+    is_cut[ends] = byte_set(BLANKS)[data[ends]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
