@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 from lakesync.functions.columns import require_columns
 from lakesync.llm.arrays import slices
 
-# A group is divided into more ranges than there are partitions, since hashing deals them out unevenly.
-_RANGES_PER_PARTITION = 4
-
 # The 64-bit words of a sieve, and so the most rows that it broadcasts.
 _SIEVE_WORDS = 1 << 19
 
@@ -93,12 +90,12 @@ def with_measures(docs: DataFrame, measure: Callable[..., Mapping], schema: str,
 def with_running_total(rows: DataFrame, name: str, group: Column, draw: Column, amount: Column) -> DataFrame:
     """Add a column ``name``: the sum of ``amount`` over the earlier rows of the same ``group``.
 
-    Rows are ordered by ``draw``, a 64-bit hash. Each group is divided into ranges of that hash, and only
-    the ranges' sums meet in one task, so a group may be of any size. ``rows`` is read twice.
+    Rows are ordered by ``draw``, a 64-bit hash. Each group is divided into ranges of that hash, one or two per
+    partition, and only the ranges' sums meet in one task, so a group may be of any size. ``rows`` is read twice.
     """
-    ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part, order, size, before = map(private_name, ("part", "order", "size", "before"))
-    place = F.struct(group.alias("group"), F.shiftright(order, 64 - ranges.bit_length()).alias("range"))
+    place = F.struct(group.alias("group"), F.shiftright(order, 64 - partitions.bit_length()).alias("range"))
     placed = rows.withColumns({order: draw, size: amount}).withColumn(part, place)
 
     earlier_ranges = Window.partitionBy(f"{part}.group").orderBy(f"{part}.range")
