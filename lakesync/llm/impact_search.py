@@ -21,7 +21,9 @@ from lakesync.sources.scratch import materialize
 # Inner products of vectors whose squared norms are below this fit into a long.
 _MAX_SQUARED_NORM = 2.0**62
 
-_PARTS = [field.name for field in fields(ImpactShard)]
+# The type in which each array of a shard is stored. The bound on the norm lets the components fit.
+_PARTS = {field.name: "long" if field.name == "ids" else "int" for field in fields(ImpactShard)}
+_NUMPY_TYPES = {"long": np.int64, "int": np.int32}
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -45,16 +47,17 @@ def build_impact_index(vectors: DataFrame, shard_vectors: int = 8192) -> DataFra
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         shard = ImpactShard.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-        parts = {name: as_lists(part.ravel(), [0, part.size]) for name, part in vars(shard).items()}
+        arrays = {name: getattr(shard, name).ravel().astype(_NUMPY_TYPES[kind]) for name, kind in _PARTS.items()}
+        parts = {name: as_lists(array, [0, len(array)]) for name, array in arrays.items()}
         return pa.table({"shard": rows["shard"][:1], **parts})
 
     shards = max(1, ceil(vectors.count() / shard_vectors))
     dealt = _one_per_id(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
-    schema = ", ".join(["shard long", *(f"{name} array<long>" for name in _PARTS)])
+    schema = ", ".join(["shard long", *(f"{name} array<{kind}>" for name, kind in _PARTS.items())])
     return materialize(dealt.groupBy("shard").applyInArrow(build, schema))
 
 
-def search_top_k(index: DataFrame, queries: DataFrame, k: int = 20, block_queries: int = 1024) -> DataFrame:
+def search_top_k(index: DataFrame, queries: DataFrame, k: int = 20, block_queries: int = 8192) -> DataFrame:
     """For each of the :func:`integer_vectors` in ``queries``, the ``k`` other ids of highest inner product.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the lower id. A query gets fewer
@@ -64,7 +67,7 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 20, block_querie
     def search(shard_row: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard_row) or not len(block):
             return _HITS.empty_table()
-        parts = {name: values_of(shard_row[name][0].values) for name in _PARTS}
+        parts = {name: values_of(shard_row[name][0].values).astype(np.int64) for name in _PARTS}
         shard = ImpactShard(**{**parts, "vectors": parts["vectors"].reshape(len(parts["ids"]), -1)})
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"], shard.vectors.shape[1])
         # One more than needed, since a query may find itself.
