@@ -123,7 +123,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot of each document in a mix that damps the larger sources, or null if the mix ends before its turn."""
     docs = _documents(spark, data_dir, "source")
-    return mix_sources(docs, tempered_weights(docs)).drop("text").withColumn("selected", F.isnotnull("slot"))
+    return mix_sources(docs, tempered_weights(docs)).drop("text")
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,22 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Interleaving sources at target weights, so that every prefix of the mix is within one block of them.
 
-The mix is a row of slots, each for one block of one source. Block k (from 0) of a source with weight w is
-released at slot floor(k / w) and is due before slot ceil((k + 1) / w). Each slot takes the released block with
-the earliest deadline. All deadlines are met, so after any t slots each source has had t * w blocks, give or
-take less than one. With whole-number shares the schedule repeats, so one period is enough to place every block.
+Each source's rows are shuffled and cut into blocks, which find their slots in :mod:`lakesync.llm.pfair`.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import require_columns
 from lakesync.llm.documents import private_name, with_running_total
+from lakesync.llm.pfair import Pfair
 from lakesync.sources.inline import inline_rows
+from lakesync.sources.scratch import materialize
 from lakesync.sources.storage import observed
 
-# The most slots in a period, and so the most rows of the schedule that is broadcast.
-MAX_PERIOD = 50_000
-
 Weights = Mapping[str | None, float]
 
 
@@ -57,83 +49,54 @@ def mix_sources(
     size: Column | int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``weight``, ``block``, ``release``, ``deadline`` and ``slot``. The mix is the order of slots.
+    """Add each row's ``weight`` and ``block`` and, if it is ``selected``, its ``release``, ``deadline`` and ``slot``.
 
     Each source's rows are shuffled by a hash of their id and cut into blocks of ``block_size``: a number of
-    rows, or of whatever ``size`` counts, such as tokens. A row belongs to the block in which it starts. The mix
-    ends at the first slot whose source has run out. Later blocks get a null slot, as do sources without weight.
+    rows, or of whatever ``size`` counts, such as tokens. A row belongs to the block in which it starts. The mix is
+    the order of the slots, and ends at the first one whose source has run out. Later blocks are not selected and
+    get nulls, as do sources without weight. Weights are followed exactly, however small they are or long the mix is,
+    and equal deadlines go to the source whose name sorts first. A caller that reads none of the last three columns
+    is spared one shuffle of the rows.
 
     The key None in ``weights`` stands for all sources that it does not name, null included. Repeated rows each
     take their place, and a null or negative size counts as 0. The text, whatever it is, serves only to shuffle
     rows with a null id. An empty table stays empty, and input columns named like the results are replaced.
-    See :func:`whole_shares` for the precision of the weights, and :func:`pfair_schedule` for ties.
     """
     require_columns(docs, ["doc_id", "text", "source"], "table of documents")
     spark, names = docs.sparkSession, sorted(weights.keys() - {None})
-    shares = whole_shares([weights.get(name, 0) for name in (*names, None)])
-    schedule, period = pfair_schedule(shares), sum(shares)
-    label, stream, before, turn, place = map(private_name, ("label", "stream", "before", "turn", "place"))
+    pfair = Pfair([weights.get(name, 0) for name in (*names, None)])
+    label, stream, block, weight, used, turn = map(private_name, ("label", "stream", "block", "weight", "used", "turn"))
 
-    streams = inline_rows(spark, ((name, n) for n, name in enumerate(names)), f"{label} string, {stream} int")
+    streams = inline_rows(spark, ((name, n) for n, name in enumerate(names)), f"{label} string, {stream} long")
     rows = docs.withColumn(label, F.col("source").cast("string")).join(F.broadcast(streams), label, "left")
     rows = rows.fillna({stream: len(names)})
-    available = dict(rows.groupBy(stream).agg(F.ceil(F.sum(_amount(size)) / block_size)).collect())
-    end = _first_empty_slot(schedule, available)
+    turns = _until_one_runs_out(pfair, rows.groupBy(stream).agg(F.ceil(F.sum(_amount(size)) / block_size)))
+    counts = dict(turns.groupBy("source").count().collect())
+    quotas = ((source, pfair.shares[source] / pfair.period, counts.get(source, 0)) for source in pfair.sources)
+    quotas = inline_rows(spark, quotas, f"{stream} long, {weight} double, {used} long")
 
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    rows = with_running_total(rows, before, F.col(stream), draw, _amount(size))
-    block, share = f"({before} div {block_size})", f"nullif(array({', '.join(map(str, shares))})[{stream}], 0)"
-    places = ((n, k, slot) for n, slots in enumerate(schedule) for k, slot in enumerate(slots))
-    one_period = inline_rows(spark, places, f"{stream} int, {turn} long, {place} long")
-    rows = rows.withColumn(turn, F.expr(f"{block} % {share}")).join(F.broadcast(one_period), [stream, turn], "left")
-    slot = F.expr(f"({block} div {share}) * {period} + {place}")
+    rows = with_running_total(rows, block, F.col(stream), draw, _amount(size))
+    rows = rows.withColumn(block, F.expr(f"{block} div {block_size}")).join(F.broadcast(quotas), stream, "left")
+    # The grouping shows Spark that a block has one turn, so it leaves out the join if nothing is read from it.
+    turns = turns.groupBy("source", "block").agg(F.max(F.struct("release", "deadline", "slot")))
+    rows = rows.join(turns.toDF(stream, block, turn), [stream, block], "left")
     results = {
-        "weight": F.expr(f"coalesce({share} / {max(period, 1)}, 0)"),
-        "block": F.expr(block),
-        "release": F.expr(f"{block} * {period} div {share}"),
-        "deadline": F.expr(f"(({block} + 1) * {period} + {share} - 1) div {share}"),
-        "slot": F.when(slot < end, slot),
+        "weight": F.coalesce(weight, F.lit(0.0)),
+        "block": F.col(block),
+        **{name: F.col(turn)[name] for name in ("release", "deadline", "slot")},
+        "selected": F.col(block) < F.coalesce(used, F.lit(0)),
     }
-    return rows.withColumns(results).drop(label, stream, before, turn, place)
-
+    return rows.withColumns(results).drop(label, stream, block, weight, used, turn)
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the exact proportions of ``weights``, if their sum can stay within ``MAX_PERIOD``.
 
-    Otherwise each share is rounded down to a multiple of 1 / ``MAX_PERIOD`` of the whole, which may be 0.
-    """
-    if not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative")
-    exact = [Fraction(str(weight)) for weight in weights]
-    if not (total := sum(exact)):
-        return [0] * len(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [weight * period // total for weight in exact]
-
-
-def pfair_schedule(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source's blocks in one period of ``sum(shares)``. Equal deadlines go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    releases = defaultdict(list, {0: [source for source, share in enumerate(shares) if share]})
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(len(slots[source]) * period // shares[source], slot + 1)].append(source)
-    return slots
-
-
-def _first_empty_slot(schedule: list[list[int]], available: Mapping[int, int]) -> int:
-    """The earliest slot of a block that its source, with so many ``available``, does not have."""
-    period, missing = sum(map(len, schedule)), []
-    for source, slots in enumerate(schedule):
-        if slots:
-            periods, turn = divmod(available.get(source, 0), len(slots))
-            missing.append(periods * period + slots[turn])
-    return min(missing, default=0)
+def _until_one_runs_out(pfair: Pfair, blocks: DataFrame) -> DataFrame:
+    """The schedule up to the first turn that a source, with its number of ``blocks``, cannot take."""
+    available = {**dict.fromkeys(range(len(pfair.shares)), 0), **dict(blocks.collect())}
+    horizon = min((pfair.deadline(source, available[source]) for source in pfair.sources), default=0)
+    turns = materialize(pfair.schedule(blocks.sparkSession, horizon))
+    is_missing = f"block >= array({', '.join(f'{count}L' for count in available.values())})[int(source)]"
+    return turns.where(F.col("slot") < (turns.where(is_missing).agg(F.min("slot")).first()[0] or 0))
 
 
 def _amount(size: Column | int) -> Column:

@@ -8,13 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakesync.llm import jobs
-from lakesync.llm.mixing import MAX_PERIOD, mix_sources, pfair_schedule, tempered_weights, whole_shares
+from lakesync.llm.mixing import mix_sources, tempered_weights
+from lakesync.llm.pfair import FRAME_SLOTS, Pfair, whole_shares
 from tests.llm.corpus import row
 from tests.support import assert_same_rows
 
 
 def assert_fair(mixed):
     blocks = {found.slot: found for found in mixed if found.slot is not None}
+    assert all(found.selected == (found.slot is not None) for found in mixed)
     weights, served = {found.source: found.weight for found in mixed}, Counter()
     for slot in range(len(blocks)):
         block = blocks[slot]
@@ -32,13 +34,48 @@ def sources(**sizes):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=12))
 def test_each_block_of_a_period_lies_in_its_window(shares):
-    schedule, period = pfair_schedule(shares), sum(shares)
+    period = sum(shares)
+    turns = list(Pfair(shares).fill(0, period))
+    schedule = [[slot for owner, *_, slot in turns if owner == source] for source in range(len(shares))]
     assert sorted(slot for slots in schedule for slot in slots) == list(range(period))
     for share, slots in zip(shares, schedule):
         assert len(slots) == share
         assert all(k * period // share <= slot and slot * share < (k + 1) * period for k, slot in enumerate(slots))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 500), min_size=1, max_size=12), st.integers(0, 600))
+def test_a_frame_continues_as_if_all_before_it_were_filled(shares, start):
+    pfair = Pfair(shares)
+    resumed = pfair.fill(start, start + 50, pfair.least_backlogs(0, start))
+    assert list(resumed) == list(pfair.fill(0, start + 50))[start:]
+
+
+def test_frames_together_give_earliest_deadline_first(spark):
+    weights = [2**0.5, 1, 1, 0.3, 0, 0.01, 0.004, 0.004, 1e-30]
+    pfair, served, expected = Pfair(weights), Counter(), []
+    for slot in range(2000):
+        released = [source for source in pfair.sources if pfair.release(source, served[source]) <= slot]
+        source = min(released, key=lambda source: pfair.deadline(source, served[source]))
+        expected.append((slot, source, served[source]))
+        served[source] += 1
+    assert_same_rows(pfair.schedule(spark, 2000, frame_slots=7).select("slot", "source", "block"), expected)
+
+
+def test_a_long_mix_keeps_the_smallest_weight_exactly(spark):
+    rows = 2 * FRAME_SLOTS + 9
+    source = "CASE WHEN id = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'books' ELSE 'web' END AS source"
+    table = spark.range(rows).selectExpr("id AS doc_id", "'' AS text", source)
+    mixed = mix_sources(table, tempered_weights(table, exponent=1))
+    is_fair = "selected AND block - slot * weight > -1 AND block + 1 - (slot + 1) * weight < 1"
+    assert mixed.where(is_fair).selectExpr("count(DISTINCT slot)", "max(slot)").first() == (rows, rows - 1)
+
+
+def test_selecting_rows_does_not_join_them_with_the_schedule(docs, capsys):
+    mix_sources(docs(sources(a=9, b=3)), {"a": 1, "b": 1}).where("selected").select("doc_id", "text").explain()
+    assert "deadline" not in capsys.readouterr().out
+
+
 def test_the_mix_lasts_until_a_source_runs_out(docs, as_if_huge):
     table = docs(sources(web=400, books=61, code=90, spam=5), "slot", "stream", "size")
     mixed = mix_sources(table, {"web": 0.5, "books": 0.3, "code": 0.2}, block_size=2).collect()
@@ -64,7 +101,8 @@ def test_tempering_damps_only_large_sources_and_pools_small_ones(docs):
 
 def test_awkward_weights():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert MAX_PERIOD - 2 <= sum(whole_shares([2**0.5, 1])) <= MAX_PERIOD
+    assert whole_shares([2**0.5, 1]) == [14142135623730951, 10**16]
+    assert whole_shares([1e-9, 1]) == [1, 10**9]
     with pytest.raises(ValueError):
         whole_shares([1, float("nan")])
 
