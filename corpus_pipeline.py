@@ -54,7 +54,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null source counts as one more source, and repeated rows each take a slot.
     """
     weights = tempered_weights(docs)
-    return _in_own_columns(docs, lambda rows: mix_sources(rows, weights).where("slot IS NOT NULL"), "source")
+    return _in_own_columns(docs, lambda rows: mix_sources(rows, weights).where("selected"), "source")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
