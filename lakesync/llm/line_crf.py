@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakesync.llm.arrays import as_lists, bounds_of, owners, values_of
 from lakesync.llm.documents import id_of, text_of, with_measures
 from lakesync.llm.line_features import FEATURES, OWN_FEATURES, line_features, neighbourhood
+from lakesync.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,15 @@ def train_line_crf(
     max_lines: int = 80_000,
     exchanged_share: float = 0.2,
     penalty: float = 3.0,
+    max_document_lines: int = 4_000,
 ) -> LineCrf:
     """Fit the field to documents whose ``labels`` (``doc_id``, ``quality`` 0 or 1) hold for all their lines.
 
     It is fitted on whole documents drawn by a hash of their id, at most ``max_documents`` with ``max_lines``
-    in all. Null and contradictory labels are passed over, and a repeated one counts once. With no labelled
-    document, every line gets the probability one half. ``penalty`` pulls the parameters towards zero.
+    in all. One with more than ``max_document_lines`` is not drawn, since it would crowd out the others. Null and
+    contradictory labels are passed over. A repeated label counts once, and so do rows that share an id, with the
+    least of their texts. With no labelled document, every line gets the probability one half. ``penalty`` pulls
+    the parameters towards zero.
 
     Such labels never change within a document. So that the field learns to judge lines and not only whole texts,
     ``exchanged_share`` of the lines swap places across the sample, each with its label.
@@ -57,11 +61,7 @@ def train_line_crf(
     agreed = usable.agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
     drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = docs.select(id_of(docs).alias("doc_id"), text_of(docs).alias("text")).join(F.broadcast(drawn), "doc_id")
-
-    described = with_measures(texts, _flat_features, "features array<float>").drop("text")
-    so_far = Window.orderBy(F.xxhash64("doc_id"), "features").rowsBetween(Window.unboundedPreceding, 0)
-    counted = described.withColumn("lines", F.sum(F.size("features")).over(so_far) / OWN_FEATURES)
-    sample = counted.where(F.col("lines") <= max_lines).toArrow().sort_by("lines")
+    sample = _described_sample(texts, max_lines, max_document_lines)
     if not len(sample):
         return LineCrf(np.zeros(FEATURES), 0.0, np.zeros((2, 2)))
     features = sample["features"].combine_chunks()
@@ -137,6 +137,18 @@ def fit_chains(features: np.ndarray, is_good: np.ndarray, bounds: np.ndarray, pe
     return LineCrf(weights, float(fitted[-5] - weights @ centre), fitted[-4:].reshape(2, 2))
 
 
+def _described_sample(texts: DataFrame, max_lines: int, max_document_lines: int) -> pa.Table:
+    """The ``label`` and ``features`` of as many drawn ``texts`` as fit. They are chosen by their line counts alone."""
+    own_lines = F.regexp_count("text", F.lit("\n")) + 1
+    with Scratch(texts.sparkSession) as scratch:
+        one_each = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).withColumn("lines", own_lines)
+        drawn = scratch.save(one_each.where(F.col("lines") <= min(max_lines, max_document_lines))).rows
+        so_far = F.sum("lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = drawn.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_lines)
+        described = with_measures(drawn.join(F.broadcast(chosen), "doc_id"), _flat_features, "features array<float>")
+        return described.select("so_far", "label", "features").toArrow().sort_by("so_far")
+
+
 def _flat_features(texts: pa.Array) -> dict:
     features, _, bounds = line_features(texts)
     return {"features": as_lists(features.ravel(), bounds * OWN_FEATURES)}

@@ -55,3 +55,14 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 3 = 1, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(jobs.quality_classifier(spark, str(tmp_path)), scored)
+
+
+def test_neither_a_huge_nor_a_repeated_document_crowds_out_the_sample(docs, frame):
+    labels = frame("doc_id long, quality int", *((doc_id, doc_id % 2) for doc_id in range(40)))
+    huge, repeated = (found.doc_id for found in labels.orderBy(F.xxhash64("doc_id")).take(2))
+    texts = [prose(doc_id) if doc_id % 2 else junk(doc_id) for doc_id in range(40)]
+    texts[huge] += "\n" * 600
+    rows = documents(*texts)
+    model = train_line_crf(docs(rows + [rows[repeated]] * 600), labels, max_lines=500)
+    good, bad = score_quality(docs(documents(prose(100), junk(100))), model).orderBy("doc_id").collect()
+    assert good.score > 0.8 and bad.score < 0.2
