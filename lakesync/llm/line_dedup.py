@@ -53,7 +53,9 @@ class LineIndex:
         with Scratch(docs.sparkSession) as scratch:
             lines = scratch.save(hash_lines(docs, min_length)).rows
             self.add(lines)
-            return _without_lines(docs, self.unowned(lines))
+            with self.table.head().layout.joining(docs.sparkSession):
+                owners = scratch.save(self.owners_of(lines)).rows
+            return _without_lines(docs, _unowned(lines, owners))
 
     def add(self, lines: DataFrame) -> None:
         """Enter those of :func:`hash_lines` that no run holds, each for its lowest ``doc_id``, and compact."""
@@ -76,13 +78,15 @@ class LineIndex:
             marks = {_LEVELS: [*levels[:first], levels[-1] + 1]}
             self.table.publish(head, "compact runs", by_bucket, kept=head.paths[:first], marks=marks, gather=False)
 
-    def unowned(self, lines: DataFrame) -> DataFrame:
-        """For each document among the added ``lines``, the ``positions`` of those that another one owns."""
+    def owners(self) -> DataFrame:
+        """Each hash in the index with the ``doc_id`` that owns it."""
         head = self.table.head()
-        owned = reduce(DataFrame.union, (self.table.scan(head, [path]) for path in head.paths))
-        # With the document in the join's key, even a line that every document holds is spread over all tasks.
-        others = lines.join(owned, [*_HASH, "doc_id"], "left_anti")
-        return materialize(others.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions")))
+        return reduce(DataFrame.union, (self.table.scan(head, [path]) for path in head.paths))
+
+    def owners_of(self, lines: DataFrame) -> DataFrame:
+        """The :meth:`owners` of some added ``lines``. Only their hashes are shuffled, however large the runs are."""
+        hashes = lines.select(*_HASH).distinct().hint("merge")
+        return reduce(DataFrame.union, (run.join(hashes, _HASH, "left_semi") for run in self._runs(self.table.head())))
 
     def _runs(self, head: Version) -> list[DataFrame]:
         return [head.layout.read(self.table.spark, [path], head.schema) for path in head.paths]
@@ -106,7 +110,7 @@ def dedup_lines(docs: DataFrame, batches: int = 4, fanout: int = 3, min_length:
             index.add(rest.where(F.col("doc_id") <= cut))
             rest = lines.where(F.col("doc_id") > cut)
         index.add(rest)
-        return _without_lines(docs, index.unowned(lines))
+        return _without_lines(docs, _unowned(lines, index.owners()))
 
 
 def line_key(line: Column) -> Column:
@@ -127,6 +131,13 @@ def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     return keys.selectExpr("doc_id", "text_hash", "position", "xxhash64(key) AS hash_a", "xxhash64(1, key) AS hash_b")
 
 
+def _unowned(lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """For each document among ``lines``, the ``positions`` of those that another one owns."""
+    # With the document in the join's key, even a line that every document holds is spread over all tasks.
+    others = lines.join(owners, [*_HASH, "doc_id"], "left_anti")
+    return materialize(others.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions")))
+
+
 def _without_lines(docs: DataFrame, unowned: DataFrame) -> DataFrame:
     lines, positions = private_name("lines"), private_name("positions")
     split = attach(docs, unowned, positions).withColumn(lines, F.split(text_of(docs), "\n"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakesync.llm.line_dedup import LineIndex, dedup_lines
+from lakesync.llm.line_dedup import LineIndex, dedup_lines, hash_lines
 from tests.llm.corpus import documents, row
 from tests.support import executed_plan
 
@@ -38,3 +38,14 @@ def test_an_index_remembers_across_sessions_and_compactions(docs, table):
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
     assert index.dedup_batch(docs([row(96, text)])).first().text == "the line of batch 4"
     assert sorted(owner.doc_id for owner in index.table.read().collect()) == [96, 97, 98, 99, 100]
+
+
+def test_a_batch_finds_its_owners_without_shuffling_the_runs(spark, docs, table):
+    index = LineIndex(table("lines"), buckets=3)
+    for batch in range(2):
+        index.add(hash_lines(docs([row(10 * batch + n, f"line {n} of batch {batch}") for n in range(10)])))
+    with index.table.head().layout.joining(spark):
+        owners = index.owners_of(hash_lines(docs([row(99, "line 3 of batch 0\nline 4 of batch 1")])))
+        assert sorted(owner.doc_id for owner in owners.collect()) == [3, 14]
+        steps = executed_plan(owners).partition("== Initial Plan ==")[0].split("SortMergeJoin")[1:]
+    assert len(steps) == 2 and not any("Exchange" in step.partition("FileScan")[0] for step in steps)
