@@ -80,7 +80,7 @@ def mix_sources(
     rows = rows.withColumn(block, F.expr(f"{block} div {block_size}")).join(F.broadcast(quotas), stream, "left")
     # The grouping shows Spark that a block has one turn, so it leaves out the join if nothing is read from it.
     turns = turns.groupBy("source", "block").agg(F.max(F.struct("release", "deadline", "slot")))
-    rows = rows.join(turns.toDF(stream, block, turn), [stream, block], "left")
+    rows = rows.join(turns.toDF(stream, block, turn).hint("merge"), [stream, block], "left")
     results = {
         "weight": F.coalesce(weight, F.lit(0.0)),
         "block": F.col(block),
