@@ -5,6 +5,7 @@ Each source's rows are shuffled and cut into blocks, which find their slots in :
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -28,18 +29,17 @@ def tempered_weights(
 ) -> Weights:
     """Weights in proportion to the sources' sizes, except that sizes above the mean count only to that power.
 
-    No source is asked for more than it has. The ``max_sources`` largest are named, if they hold at least
-    a tenth of an even share among that many. All others, and a null source, share the key None.
+    No source is asked for more than it has. The ``max_sources`` largest are named, and the mean is theirs. All
+    others lie below it, so they count in full, however many they are. They share the key None with a null source.
     """
     require_columns(docs, ["source"], "table of documents")
     sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_amount(size)).alias("size"))
-    sizes, corpus = observed(sizes, {"size": F.sum("size")})
-    largest = sizes.orderBy(F.desc("size"), "source").take(max_sources)
-    total = corpus.get["size"] if largest else 0
-    named = {name: amount for name, amount in largest if name is not None and 10 * max_sources * amount > total}
-    pooled = {name: amount for name, amount in {**named, None: total - sum(named.values())}.items() if amount}
-    mean = total / max(len(pooled), 1)
-    return {name: min(amount, round(mean * (amount / mean) ** exponent)) for name, amount in pooled.items()}
+    sizes, corpus = observed(sizes.where("size > 0"), {"size": F.sum("size")})
+    if not (largest := Counter(dict(sizes.orderBy(F.desc("size"), "source").take(max_sources)))):
+        return {}
+    mean = largest.total() / len(largest)
+    weights = {name: min(amount, round(mean * (amount / mean) ** exponent)) for name, amount in largest.items()}
+    return dict(Counter(weights) + Counter({None: corpus.get["size"] - largest.total()}))
 
 
 def mix_sources(
@@ -79,6 +79,7 @@ def mix_sources(
     rows = with_running_total(rows, block, F.col(stream), draw, _amount(size))
     rows = rows.withColumn(block, F.expr(f"{block} div {block_size}")).join(F.broadcast(quotas), stream, "left")
     # The grouping shows Spark that a block has one turn, so it leaves out the join if nothing is read from it.
+    # The turns grow with the corpus, and are therefore merged rather than broadcast.
     turns = turns.groupBy("source", "block").agg(F.max(F.struct("release", "deadline", "slot")))
     rows = rows.join(turns.toDF(stream, block, turn).hint("merge"), [stream, block], "left")
     results = {

@@ -99,6 +99,11 @@ def test_tempering_damps_only_large_sources_and_pools_small_ones(docs):
     assert tempered_weights(table, exponent=1, max_sources=2) == {"web": 640, "a": 60, None: 100}
 
 
+def test_many_small_sources_are_not_damped_as_if_they_were_one(docs):
+    table = docs(sources(web=9, books=7, **{f"site{number}": 2 for number in range(100)}))
+    assert tempered_weights(table, max_sources=2) == {"web": 8, "books": 7, None: 200}
+
+
 def test_awkward_weights():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([2**0.5, 1]) == [14142135623730951, 10**16]
