@@ -5,41 +5,40 @@ Each source's rows are shuffled and cut into blocks, which find their slots in :
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions.columns import require_columns
 from lakesync.llm.documents import private_name, with_running_total
-from lakesync.llm.pfair import Pfair
+from lakesync.llm.pfair import FRAME_SLOTS, schedule_sources, whole_shares
+from lakesync.operators.skew import lookup
 from lakesync.sources.inline import inline_rows
 from lakesync.sources.scratch import materialize
-from lakesync.sources.storage import observed
 
-Weights = Mapping[str | None, float]
+Weights = DataFrame | Mapping[str | None, float]
 
+# The most sources whose quotas are broadcast rather than joined by a shuffle.
+_MAX_BROADCAST_SOURCES = 100_000
+
+# What the key of a named source starts with, and the key of a null one, which sorts after them.
+_NAMED, _UNNAMED = "=", "?"
 
-def tempered_weights(
-    docs: DataFrame,
-    exponent: float = 0.5,
-    size: Column | int = 1,
-    max_sources: int = 1000,
-) -> Weights:
-    """Weights in proportion to the sources' sizes, except that sizes above the mean count only to that power.
 
-    No source is asked for more than it has. The ``max_sources`` largest are named, and the mean is theirs. All
-    others lie below it, so they count in full, however many they are. They share the key None with a null source.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, size: Column | int = 1) -> DataFrame:
+    """The ``weight`` of every ``source``: its size, except that sizes above the mean count only to that power.
+
+    No source is asked for more than it has. Null is a source like any other. One of size 0 has no weight, and does
+    not count towards the mean.
     """
     require_columns(docs, ["source"], "table of documents")
-    sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_amount(size)).alias("size"))
-    sizes, corpus = observed(sizes.where("size > 0"), {"size": F.sum("size")})
-    if not (largest := Counter(dict(sizes.orderBy(F.desc("size"), "source").take(max_sources)))):
-        return {}
-    mean = largest.total() / len(largest)
-    weights = {name: min(amount, round(mean * (amount / mean) ** exponent)) for name, amount in largest.items()}
-    return dict(Counter(weights) + Counter({None: corpus.get["size"] - largest.total()}))
+    sizes = materialize(docs.groupBy(F.col("source").cast("string")).agg(F.sum(_amount(size)).alias("size")))
+    total, count = sizes.selectExpr("sum(size)", "count_if(size > 0)").first()
+    mean = total / count if count else 1.0
+    damped = F.rint(mean * F.pow(F.col("size") / mean, exponent))
+    return sizes.select("source", F.least("size", damped).cast("long").alias("weight"))
 
 
 def mix_sources(
@@ -58,26 +57,29 @@ def mix_sources(
     and equal deadlines go to the source whose name sorts first. A caller that reads none of the last three columns
     is spared one shuffle of the rows.
 
-    The key None in ``weights`` stands for all sources that it does not name, null included. Repeated rows each
+    ``weights`` is a mapping, or a table with one row for each ``source`` and its ``weight``, which is never collected.
+    The key None, or a null ``source``, stands for all sources that it does not name, null included. Repeated rows each
     take their place, and a null or negative size counts as 0. The text, whatever it is, serves only to shuffle
     rows with a null id. An empty table stays empty, and input columns named like the results are replaced.
     """
     require_columns(docs, ["doc_id", "text", "source"], "table of documents")
-    spark, names = docs.sparkSession, sorted(weights.keys() - {None})
-    pfair = Pfair([weights.get(name, 0) for name in (*names, None)])
     label, stream, block, weight, used, turn = map(private_name, ("label", "stream", "block", "weight", "used", "turn"))
 
-    streams = inline_rows(spark, ((name, n) for n, name in enumerate(names)), f"{label} string, {stream} long")
-    rows = docs.withColumn(label, F.col("source").cast("string")).join(F.broadcast(streams), label, "left")
-    rows = rows.fillna({stream: len(names)})
-    turns = _until_one_runs_out(pfair, rows.groupBy(stream).agg(F.ceil(F.sum(_amount(size)) / block_size)))
-    counts = dict(turns.groupBy("source").count().collect())
-    quotas = ((source, pfair.shares[source] / pfair.period, counts.get(source, 0)) for source in pfair.sources)
-    quotas = inline_rows(spark, quotas, f"{stream} long, {weight} double, {used} long")
-
+    shares = _shares(docs.sparkSession, weights)
+    sizes = docs.groupBy(_source_key().alias("label")).agg(F.sum(_amount(size)).alias("size"))
+    sizes = sizes.join(shares.select("source"), F.col("label") == F.col("source"), "left")
+    sizes = materialize(sizes.fillna({"source": _UNNAMED}))
+    blocks = sizes.groupBy("source").agg(F.ceil(F.sum("size") / block_size).alias("blocks"))
+    turns = _until_one_runs_out(shares.where("share != '0'").join(blocks, "source", "left").fillna({"blocks": 0}))
+    quotas = sizes.join(shares.join(turns.groupBy("source").count(), "source", "left"), "source")
+    quotas = materialize(quotas.select("label", "source", "weight", "count").toDF(label, stream, weight, used))
+
+    rows, small = docs.withColumn(label, _source_key()), quotas.count() <= _MAX_BROADCAST_SOURCES
+    rows = rows.join(F.broadcast(quotas), label, "left") if small else _look_up(rows, quotas, label)
+    rows = rows.withColumn(stream, F.coalesce(stream, F.lit(_UNNAMED)))
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     rows = with_running_total(rows, block, F.col(stream), draw, _amount(size))
-    rows = rows.withColumn(block, F.expr(f"{block} div {block_size}")).join(F.broadcast(quotas), stream, "left")
+    rows = rows.withColumn(block, F.expr(f"{block} div {block_size}"))
     # The grouping shows Spark that a block has one turn, so it leaves out the join if nothing is read from it.
     # The turns grow with the corpus, and are therefore merged rather than broadcast.
     turns = turns.groupBy("source", "block").agg(F.max(F.struct("release", "deadline", "slot")))
@@ -91,13 +93,46 @@ def mix_sources(
     return rows.withColumns(results).drop(label, stream, block, weight, used, turn)
 
 
-def _until_one_runs_out(pfair: Pfair, blocks: DataFrame) -> DataFrame:
-    """The schedule up to the first turn that a source, with its number of ``blocks``, cannot take."""
-    available = {**dict.fromkeys(range(len(pfair.shares)), 0), **dict(blocks.collect())}
-    horizon = min((pfair.deadline(source, available[source]) for source in pfair.sources), default=0)
-    turns = materialize(pfair.schedule(blocks.sparkSession, horizon))
-    is_missing = f"block >= array({', '.join(f'{count}L' for count in available.values())})[int(source)]"
-    return turns.where(F.col("slot") < (turns.where(is_missing).agg(F.min("slot")).first()[0] or 0))
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The key of each ``source``, the digits of its exact ``share``, and its ``weight`` as a part of 1."""
+    if isinstance(weights, Mapping):
+        shares = whole_shares(list(weights.values()))
+        period = sum(shares) or 1
+        rows = ((name, str(share), share / period) for name, share in zip(weights, shares))
+        table = inline_rows(spark, rows, "source string, share string, weight double")
+        return table.withColumn("source", _source_key())
+    require_columns(weights, ["source", "weight"], "table of weights")
+    weights, weight = weights.select(_source_key().alias("source"), "weight"), F.col("weight")
+    usable = F.count_distinct(F.when((weight >= 0) & (weight < math.inf), F.col("source")))
+    total, is_valid = weights.agg(F.sum(weight).cast("double"), usable == F.count("*")).first()
+    if not is_valid:
+        raise ValueError("each source must have one weight, which is finite and not negative")
+    share = F.when(weight > 0, weight.cast("string")).otherwise("0")
+    return weights.select("source", share.alias("share"), (weight / (total or 1.0)).alias("weight"))
+
+
+def _until_one_runs_out(sources: DataFrame) -> DataFrame:
+    """The schedule up to the first turn that one of ``sources``, with its number of ``blocks``, cannot take."""
+    sources = materialize(sources)
+    count, due = sources.selectExpr("count(*)", "min(try_divide(blocks + 1, weight))").first()
+    # That turn comes before it is due. The margin covers the rounding of weights; the schedule itself is exact.
+    horizon = math.ceil(due * (1 + 1e-6)) if count else 0
+    # With no fewer slots in a frame than sources, the frames' copies of the sources do not outgrow the schedule.
+    turns = materialize(schedule_sources(sources, horizon, max(FRAME_SLOTS, count)))
+    missing = turns.join(sources.selectExpr("source", "blocks AS block"), ["source", "block"])
+    return turns.where(F.col("slot") < (missing.agg(F.min("slot")).first()[0] or 0))
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A :func:`lookup` in which the columns of ``rows`` are nested, so that they may have any names."""
+    own = private_name("own")
+    found = lookup(rows.select(key, F.struct("*").alias(own)), table, key)
+    return found.select(f"{own}.*", *table.drop(key).columns)
+
+
+def _source_key() -> Column:
+    """The column ``source`` as a key that is never null."""
+    return F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(_UNNAMED))
 
 
 def _amount(size: Column | int) -> Column:

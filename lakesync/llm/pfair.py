@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The slots that a task holds at a time.
+from lakesync.sources.inline import inline_rows
+
+# The slots that a task holds at a time, unless there are more sources than that.
 FRAME_SLOTS = 1 << 17
 
-_OPENING = ("start", "source", "block", "backlog")
+_OPENING = ("source", "block", "backlog")
 _TURN = ("source", "block", "release", "deadline", "slot")
 _MAX_LONG = 2**63 - 1
 
@@ -59,26 +61,9 @@ class Pfair:
         return -(-(block + 1) * self.period // self.shares[source])
 
     def schedule(self, spark: SparkSession, slots: int, frame_slots: int = FRAME_SLOTS) -> DataFrame:
-        """The ``source``, ``block``, ``release`` and ``deadline`` of each ``slot`` below ``slots``.
-
-        Equal deadlines go to the earlier source. The result is the same for any ``frame_slots``.
-        """
-
-        def open_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                latest = self.least_backlogs(max(start - frame_slots, 0), start)
-                yield _as_batch(((start, *found) for found in latest), _OPENING)
-
-        def fill_frame(opening: pa.Table) -> pa.Table:
-            starts, *latest = opening.select(_OPENING).to_pydict().values()
-            return pa.table(_as_batch(self.fill(starts[0], min(starts[0] + frame_slots, slots), zip(*latest)), _TURN))
-
-        # The work far outweighs the bytes, so the number of tasks is fixed rather than left to adaptive execution.
-        tasks = min(slots // frame_slots + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        openings = spark.range(0, slots, frame_slots, tasks).mapInArrow(open_frames, _as_schema(_OPENING))
-        since_release = Window.partitionBy("source", "block").orderBy("start")
-        openings = openings.withColumn("backlog", F.min("backlog").over(since_release))
-        return openings.repartition(tasks, "start").groupBy("start").applyInArrow(fill_frame, _as_schema(_TURN))
+        """The :func:`schedule_sources` of these sources."""
+        shares = ((source, str(self.shares[source])) for source in self.sources)
+        return schedule_sources(inline_rows(spark, shares, "source long, share string"), slots, frame_slots)
 
     def least_backlogs(self, start: int, end: int) -> Iterator[tuple[int, int, int]]:
         """Each source, its last block released before ``end``, and the least backlog since then or since ``start``."""
@@ -116,8 +101,44 @@ class Pfair:
                 yield self.release(source, block), source, block
 
 
-def _as_batch(rows: Iterable[tuple[int, ...]], names: Sequence[str]) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(names, np.fromiter(rows, (np.int64, len(names))).T)))
+def schedule_sources(shares: DataFrame, slots: int, frame_slots: int = FRAME_SLOTS) -> DataFrame:
+    """The ``source``, ``block``, ``release`` and ``deadline`` of each ``slot`` below ``slots``.
+
+    ``shares`` has one row for each ``source`` with its positive ``share``, a number or the digits of one. Each frame
+    gets a copy of these rows. Equal deadlines go to the source that sorts first. The result is the same for any
+    ``frame_slots``.
+    """
+
+    def open_frame(frame: pa.Table) -> pa.Table:
+        frame, pfair, start = _read_frame(frame)
+        latest = _as_columns(pfair.least_backlogs(max(start - frame_slots, 0), start), _OPENING)
+        return frame.append_column("block", [latest["block"]]).append_column("backlog", [latest["backlog"]])
+
+    def fill_frame(frame: pa.Table) -> pa.Table:
+        frame, pfair, start = _read_frame(frame)
+        latest = zip(pfair.sources, frame["block"].to_pylist(), frame["backlog"].to_pylist())
+        turns = _as_columns(pfair.fill(start, min(start + frame_slots, slots), latest), _TURN)
+        return pa.table({**turns, "source": frame["source"].take(turns["source"])})
+
+    # The work far outweighs the bytes, so the number of tasks is fixed rather than left to adaptive execution.
+    tasks = min(slots // frame_slots + 1, int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    source = f"source {dict(shares.dtypes)['source']}"
+    starts = f"explode(sequence(0L, {max(slots - 1, 0)}L, {frame_slots}L)) AS start"
+    frames = shares.selectExpr("source", "string(share) AS share", starts).repartition(tasks, "start").groupBy("start")
+    openings = frames.applyInArrow(open_frame, f"{source}, share string, start long, {_as_schema(_OPENING[1:])}")
+    since_release = Window.partitionBy("source", "block").orderBy("start")
+    openings = openings.withColumn("backlog", F.min("backlog").over(since_release)).repartition(tasks, "start")
+    return openings.groupBy("start").applyInArrow(fill_frame, f"{source}, {_as_schema(_TURN[1:])}")
+
+
+def _read_frame(frame: pa.Table) -> tuple[pa.Table, Pfair, int]:
+    """A frame's rows in the order of their sources, the windows of these, and the frame's first slot."""
+    frame = frame.sort_by("source")
+    return frame, Pfair(list(map(Fraction, frame["share"].to_pylist()))), frame["start"][0].as_py()
+
+
+def _as_columns(rows: Iterable[tuple[int, ...]], names: Sequence[str]) -> dict[str, pa.Array]:
+    return dict(zip(names, map(pa.array, np.fromiter(rows, (np.int64, len(names))).T)))
 
 
 def _as_schema(names: Sequence[str]) -> str:

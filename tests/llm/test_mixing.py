@@ -93,15 +93,40 @@ def test_blocks_can_be_measured_in_any_size(docs):
     assert 0 <= characters - 20 * served["b"] < 7
 
 
-def test_tempering_damps_only_large_sources_and_pools_small_ones(docs):
-    table = docs([*sources(web=640, a=60, b=60, c=39), row(None, None, source=None)])
-    assert tempered_weights(table) == {"web": 320, "a": 60, "b": 60, "c": 39, None: 1}
-    assert tempered_weights(table, exponent=1, max_sources=2) == {"web": 640, "a": 60, None: 100}
+def test_tempering_damps_only_large_sources(docs):
+    table, small = docs([*sources(web=640, a=60, b=60, c=39), row(None, None, source=None)]), dict(a=60, b=60, c=39)
+    assert dict(tempered_weights(table).collect()) == {"web": 320, **small, None: 1}
+    assert dict(tempered_weights(table, exponent=1).collect()) == {"web": 640, **small, None: 1}
 
 
 def test_many_small_sources_are_not_damped_as_if_they_were_one(docs):
-    table = docs(sources(web=9, books=7, **{f"site{number}": 2 for number in range(100)}))
-    assert tempered_weights(table, max_sources=2) == {"web": 8, "books": 7, None: 200}
+    sites = {f"site{number}": 2 for number in range(100)}
+    assert dict(tempered_weights(docs(sources(web=9, books=7, **sites))).collect()) == {"web": 4, "books": 4, **sites}
+
+
+def test_each_of_very_many_sources_keeps_to_its_own_weight(docs):
+    sites = {f"site{number}": 1 + number % 3 for number in range(1200)}
+    table = docs(sources(web=2404, **sites))
+    mixed = mix_sources(table, tempered_weights(table)).collect()
+    # The mean size is 4, so the web counts as sqrt(4 * 2404).
+    weights = {name: share / 2498 for name, share in {"web": 98, **sites}.items()}
+    assert {found.source: found.weight for found in mixed} == weights
+    assert assert_fair(mixed) >= Counter(web=98, **sites)
+
+
+def test_a_joined_table_of_weights_gives_the_mix_of_a_broadcast_mapping(docs, frame, as_if_huge, monkeypatch):
+    table = docs([*sources(web=200, books=30, spam=5, other=20), row(None, None, source=None)], "_salt", "a.b")
+    weights = {"web": 0.7, "books": 0.2, "spam": 0.0, None: 0.1}
+    expected = mix_sources(table, weights).drop("weight").collect()
+    monkeypatch.setattr("lakesync.llm.mixing._MAX_BROADCAST_SOURCES", 0)
+    mixed = mix_sources(table, frame("source string, weight double", *weights.items()))
+    assert_same_rows(mixed.drop("weight"), expected)
+
+
+@pytest.mark.parametrize("second", [("a", 1.0), ("b", -1.0), ("b", float("nan")), ("b", None)])
+def test_an_unusable_table_of_weights_is_refused(docs, frame, second):
+    with pytest.raises(ValueError):
+        mix_sources(docs(sources(a=1)), frame("source string, weight double", ("a", 1.0), second))
 
 
 def test_awkward_weights():
