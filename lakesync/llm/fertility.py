@@ -2,7 +2,8 @@
 
 Junk shows in its tokens: garbled text breaks into very short ones or raw bytes, and menus, filler and
 repeated words use few different ones. What is usual depends on the language and the script, so the
-corpus itself sets a band for each, and a text outside a band is rejected.
+corpus itself sets a band for each, and a text outside a band is rejected. A script with too few texts for
+that has a fixed band.
 """
 
 from __future__ import annotations
@@ -56,6 +57,27 @@ TOLERANCES = {
     "token_entropy": Tolerance(below=0.45, above=3.0, noise=12.0),
 }
 
+# What is usual for prose in each script, under sentence pieces and under a byte-level BPE: the fewest characters per
+# token, the greatest share of raw bytes, and the least and greatest entropy. The ranges are wide, since they must suit
+# all languages of a script. 'Other' stands for prose in a script that the vocabularies spell out in bytes.
+USUAL_PROSE = {
+    "Latin": {"pieces": (1.1, 0.1, 5.3, 8.0), "bytes": (0.8, 0.5, 5.1, 8.0)},
+    "Cyrillic": {"pieces": (1.2, 0.1, 5.0, 8.0), "bytes": (0.7, 0.6, 4.0, 8.0)},
+    "Greek": {"pieces": (0.8, 0.2, 4.0, 8.0), "bytes": (0.7, 0.7, 4.4, 8.0)},
+    "Arabic": {"pieces": (0.8, 0.2, 4.0, 8.0), "bytes": (0.7, 0.8, 4.3, 8.0)},
+    "Hebrew": {"pieces": (0.8, 0.2, 3.8, 8.0), "bytes": (0.6, 0.9, 3.5, 8.0)},
+    "Devanagari": {"pieces": (0.7, 0.2, 4.0, 8.0), "bytes": (0.5, 1.0, 3.1, 8.0)},
+    "Bengali": {"pieces": (0.7, 0.3, 4.0, 8.0), "bytes": (0.4, 1.0, 2.7, 8.0)},
+    "Tamil": {"pieces": (0.7, 0.3, 4.0, 8.0), "bytes": (0.3, 1.0, 2.4, 8.0)},
+    "Thai": {"pieces": (0.8, 0.1, 4.0, 8.0), "bytes": (0.4, 1.0, 2.4, 8.0)},
+    "Hangul": {"pieces": (0.6, 0.4, 4.0, 8.0), "bytes": (0.3, 1.0, 4.5, 8.0)},
+    "Hiragana": {"pieces": (0.7, 0.4, 4.0, 8.0), "bytes": (0.6, 0.8, 5.0, 8.0)},
+    "Katakana": {"pieces": (0.7, 0.4, 3.7, 8.0), "bytes": (0.6, 0.8, 4.5, 8.0)},
+    "Han": {"pieces": (0.5, 0.5, 3.3, 8.0), "bytes": (0.3, 1.0, 5.0, 8.0)},
+    "Other": {"pieces": (0.3, 1.0, 2.3, 6.0), "bytes": (0.3, 1.0, 2.3, 3.5)},
+}
+_MOST_CHARS_PER_TOKEN = 4.5
+
 
 def judge_fertility(
     docs: DataFrame,
@@ -119,7 +141,8 @@ def apply_bands(measured: DataFrame, bands: DataFrame, tolerances: Mapping[str,
     """Add ``outside_bands``, the names of the measures that reject a text, and ``kept``.
 
     A text is held against its language's band, or its script's if the language is null or has none. With
-    neither, only the base rules apply. It is kept if it passes these and lies within all bands.
+    neither, the band is its script's range in ``USUAL_PROSE``, widened by the tolerances; a vocabulary of a name not
+    listed there gets the span of both ranges. A text is kept if it passes the base rules and lies within all bands.
     """
     small, found = bands.count() <= _MAX_BROADCAST_BANDS, []
     for scope in _scopes(measured):
@@ -130,8 +153,9 @@ def apply_bands(measured: DataFrame, bands: DataFrame, tolerances: Mapping[str,
 
     verdicts = []
     for name, (vocabulary, value) in _rules(measured).items():
-        if tolerance := tolerances.get(name.removeprefix(f"{vocabulary}_")):
-            quartiles = F.coalesce(*(F.col(table)[name] for table in found))
+        if tolerance := tolerances.get(measure := name.removeprefix(f"{vocabulary}_")):
+            fixed = F.array_repeat(_nearest_usual(value, vocabulary, measure), 3)
+            quartiles = F.coalesce(*(F.col(table)[name] for table in found), fixed)
             tokens = F.col("fertility")[vocabulary]["n_tokens"]
             verdicts.append(F.when(_is_outside(value, quartiles, tokens, tolerance), name))
     outside = F.array_compact(F.array(*verdicts)).cast("array<string>")
@@ -153,6 +177,21 @@ def _rules(measured: DataFrame) -> dict[str, tuple[str, Column]]:
     }
 
 
+def _nearest_usual(value: Column, vocabulary: str, measure: str) -> Column:
+    """The point nearest to ``value`` in the range that ``USUAL_PROSE`` gives the text's script."""
+    ranges = []
+    for script, usual in USUAL_PROSE.items():
+        characters, raw, least, most = zip(*([usual[vocabulary]] if vocabulary in usual else usual.values()))
+        low, high = {
+            "chars_per_token": (min(characters), _MOST_CHARS_PER_TOKEN),
+            "fallback_share": (0.0, max(raw)),
+            "token_entropy": (min(least), max(most)),
+        }[measure]
+        ranges.append(f"'{script}', array({low}D, {high}D)")
+    ends = F.expr(f"map({', '.join(ranges)})[script]")
+    return F.least(F.greatest(value, ends[0]), ends[1])
+
+
 def _is_outside(value: Column, quartiles: Column, tokens: Column, tolerance: Tolerance) -> Column:
     distance = value - quartiles[1]
     least = F.when(distance < 0, tolerance.below).otherwise(tolerance.above)

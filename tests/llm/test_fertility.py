@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from lakesync.llm import jobs
-from lakesync.llm.fertility import judge_fertility, measure_fertility
+from lakesync.llm.fertility import SCRIPTS, USUAL_PROSE, judge_fertility, measure_fertility
 from tests.llm.corpus import documents, junk, prose, row, words_of
+from tests.llm.scripts import PASSAGES
 from tests.support import assert_same_rows, sample_dir
 
 # Turns the invented prose into an invented language in another script.
@@ -59,6 +60,17 @@ def test_each_language_and_script_is_held_against_its_own_bands(docs):
     assert (judged[122].script, judged[122].scope) == ("Cyrillic", "mine")
 
 
+def test_a_script_with_few_texts_is_held_against_a_fixed_band(docs):
+    rng, clean = random.Random(0), list(PASSAGES.values())
+    # Deliberately corrupted texts, made up for the test: words buried in one stray character, and bare numbers.
+    corrupt = [" ".join(word + "\x01" * 60 for word in words_of(text)) for text in clean]
+    corrupt.append(" ".join(str(rng.randrange(10**6)) for _ in range(200)))
+    judged = judge_fertility(docs(documents(*clean, *corrupt)), jobs.fertility_vocabularies()).collect()
+    assert {found.script for found in judged} == {*SCRIPTS, "Other"} == set(USUAL_PROSE)
+    assert not any(found.base_failed for found in judged)
+    assert {found.text for found in judged if found.kept} == set(clean)
+
+
 def test_labelled_clean_documents_stay_and_most_junk_goes(spark):
     labels = spark.read.parquet(f"{sample_dir('sf0.01')}/labels.parquet")
     judged = jobs.quality_rules(spark, sample_dir("sf0.01")).where("NOT base_failed").join(labels, "doc_id")
