@@ -1,7 +1,7 @@
 """Finding credentials in text: by their known forms, and by looking more like chance than like a name.
 
 Two character Markov models, one of random strings and one of ordinary identifiers, are counted from
-labelled samples. A long token is reported if the first explains it much better than the second.
+labelled samples. A token is reported if the first explains it much better than the second.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ _CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits,
 _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 
+# The place of each byte in the alphabet. Those that are not in it count as blanks.
+_CODES = bytes(max(_ALPHABET.find(chr(byte)), 0) for byte in range(256))
+
 # How far a model trusts the last two characters, the last one, and only the class of the last one.
 _TRUST = (0.45, 0.3, 0.25)
 
@@ -66,6 +69,14 @@ class RandomnessModel:
         codes = [_ALPHABET.index(character) for character in f"  {token}"]
         return float(self.bits[codes[:-2], codes[1:-1], codes[2:]].sum())
 
+    def score_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the end and the :meth:`log_likelihood_ratio` of every token in ``text``."""
+        codes = np.frombuffer(f"  {text} ".encode("ascii", "replace").translate(_CODES), np.uint8)
+        in_token = codes > 0
+        edges = np.flatnonzero(in_token[1:-1] != in_token[2:])
+        bits = self.bits[codes[:-2] * in_token[1:-1], codes[1:-1], codes[2:]]
+        return edges[::2], edges[1::2], np.add.reduceat(bits, edges, dtype=float)[::2]
+
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Count both models from rows of a ``token`` and a flag ``is_random``.
@@ -103,31 +114,35 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 200, code_names: i
     return from_prose.union(from_code).select(both).selectExpr("token", "place = 1 AS is_random")
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_bits: float = 16.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, per_length: int = 20, min_bits: float = 16.0) -> DataFrame:
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``) in code points, end exclusive, ordered by start.
 
-    They are the matches of ``KNOWN_FORMS``, and with kind ``random`` each token of ``min_length`` characters
-    or more that has ``min_bits`` of evidence for every ``min_length`` of them. Spans of different kinds may
-    overlap; at the same start they come in the order of the kinds.
+    They are the matches of ``KNOWN_FORMS``, and with kind ``random`` each token, however short, that has ``min_bits``
+    of evidence. One longer than ``per_length`` characters needs that much for every ``per_length`` of them. Spans of
+    different kinds may overlap; at the same start they come in the order of the kinds.
 
     Each row is scanned whole and by itself, also if it is very long, repeated or has a null id. A null or empty
     text has no spans, an empty table stays empty, and an input column ``secrets`` is replaced.
     """
-    forms = {**KNOWN_FORMS, RANDOM: (f"({_TOKEN_CHARACTER}{{{min_length},}})", min_length)}
 
-    def spans(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
-        pattern, least = forms[kind]
+    def known_spans(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
+        pattern, least = KNOWN_FORMS[kind]
         for match in re.finditer(pattern, text, re.ASCII):
-            token = match[match.lastindex]
-            needed = min_bits * len(token) / min_length
-            if len(token) >= least and (kind != RANDOM or model.log_likelihood_ratio(token) >= needed):
+            if len(match[match.lastindex]) >= least:
                 yield kind, *match.span()
 
+    def random_spans(text: str) -> Iterator[tuple[str, int, int]]:
+        starts, ends, bits = model.score_tokens(text)
+        for token in np.flatnonzero(bits >= min_bits * np.maximum(ends - starts, per_length) / per_length):
+            yield RANDOM, int(starts[token]), int(ends[token])
+
     def scan(texts: pa.Array) -> dict[str, list]:
         found: list[list] = [[] for _ in range(len(texts))]
-        for kind, (pattern, _) in forms.items():
+        for kind, (pattern, _) in KNOWN_FORMS.items():
             for row in np.flatnonzero(values_of(pc.match_substring_regex(texts, pattern))):
-                found[row] += spans(kind, texts[row].as_py())
+                found[row] += known_spans(kind, texts[row].as_py())
+        for of_text, text in zip(found, texts.to_pylist()):
+            of_text += random_spans(text)
         return {SECRETS: [sorted(of_text, key=lambda span: span[1]) for of_text in found]}
 
     return with_measures(docs, scan, f"{SECRETS} array<struct<kind: string, start: int, end: int>>")
