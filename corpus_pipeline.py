@@ -51,10 +51,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that get a slot in a mix in which sources above the mean size are damped by a square root.
 
-    A null source counts as one more source, and repeated rows each take a slot.
+    They come in the order of their slots. A null source counts as one more source, and repeated rows each take a slot.
     """
     weights = tempered_weights(docs)
-    return _in_own_columns(docs, lambda rows: mix_sources(rows, weights).where("selected"), "source")
+    return _in_own_columns(docs, lambda rows: mix_sources(rows, weights).where("selected").orderBy("slot"), "source")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

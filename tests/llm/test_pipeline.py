@@ -1,6 +1,7 @@
 """Each stage's decisions reach the next one."""
 
 import corpus_pipeline
+from lakesync.llm.mixing import mix_sources, tempered_weights
 from lakesync.sources.scratch import Scratch
 from tests.llm.corpus import edited, junk, prose, row
 
@@ -28,6 +29,13 @@ def test_each_stage_removes_what_it_is_there_for(spark, docs):
     assert set(kept["sequence_packing"]) == set(kept["source_mixing"])
 
 
+def test_the_mix_comes_in_the_order_of_its_slots(spark, docs, as_if_huge):
+    table = docs([row(n, prose(n, 5), source="web" if n < 80 else f"site{n % 4}") for n in range(120)], "slot")
+    slots = dict(mix_sources(table, tempered_weights(table)).where("selected").select("doc_id", "slot").collect())
+    mixed = corpus_pipeline.mix_to_target_weights(spark, table, "unused").collect()
+    assert [found.doc_id for found in mixed] == sorted(slots, key=slots.get)
+
+
 def test_the_whole_run_packs_some_of_the_documents(spark, corpus_dir, corpus):
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, corpus_dir).collect()}
     assert packed <= {doc_id for doc_id, text in corpus if text} and bool(packed) == bool(corpus)
